@@ -1,0 +1,11 @@
+"""Every query whose result can be stated exactly, against its DuckDB statement."""
+
+import pytest
+
+from millrace.queries.expected import expected_sql
+from tests.support import all_queries, assert_matches_sql
+
+
+@pytest.mark.parametrize("query", [query for query in all_queries() if expected_sql(query)])
+def test_query_matches_its_sql(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
