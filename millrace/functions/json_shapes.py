@@ -8,16 +8,21 @@ DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _STRING = f"(?:{DOUBLE_QUOTED}|{_SINGLE_QUOTED})"
 
+_INSTANT = r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?<zulu>Z)"'
+# What is left of a string that holds an ISO 8601 instant. Nothing is left of any other.
+BLANKED_INSTANT = "Z"
+
 _NODES = "array<struct<path:array<string>,text:string>>"
 
 
 def blank_strings(text: Column) -> Column:
-    """JSON text with every string value emptied and every key kept.
+    """JSON text with the content of every string value taken out and every key kept.
 
     Parsing a value as text loses the difference between ``"[1]"`` and ``[1]``. After blanking,
-    strings are exactly the values that parse to empty text.
+    no string can be mistaken for anything else.
     """
-    return F.regexp_replace(text, rf"""({_STRING}\s*+:)|(?=(["'])){_STRING}""", "$1$2$2")
+    key_or_value = rf"""(?<key>{_STRING}\s*+:)|(?=(?<quote>["']))(?:{_INSTANT}|{_STRING})"""
+    return F.regexp_replace(text, key_or_value, "${key}${quote}${zulu}${quote}")
 
 
 def outline(text: Column) -> Column:
@@ -34,7 +39,7 @@ def json_type(value: Column) -> Column:
     """The JSON type of a value that was parsed as text out of blanked JSON."""
     return (
         F.when(value.isNull(), "null")
-        .when(value == "", "string")
+        .when(value.isin("", BLANKED_INSTANT), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

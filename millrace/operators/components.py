@@ -1,41 +1,70 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup
+from millrace.schemas import columns
 from millrace.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` in the edges ``(node, other)`` with one member of its ``component``.
 
-    In each pass every node takes the name of whichever neighbour, itself included, hashes lowest.
-    That shrinks the graph by a constant factor whatever its shape, so even one long chain needs
-    only logarithmically many passes, each cheaper than the last.
+    In each pass every node takes the name of its leader: the node with the lowest hash among
+    those known to be connected to it. That shrinks the graph by a constant factor whatever its
+    shape, so even one long chain needs only logarithmically many passes, each cheaper than the
+    last. Edges from a node to itself are ignored.
     """
-    passes: list[Lookup] = []
+    passes: list[DataFrame] = []
     edges = _stored_without_loops(edges)
-    while not (leaders := Lookup(_leaders(edges, seed=len(passes)), ["node"])).is_empty:
-        passes.append(leaders)
+    while not edges.isEmpty():
+        leaders = Lookup(materialize(_leaders(edges, seed=len(passes))), ["node"])
+        passes.append(leaders.table)
         edges = _stored_without_loops(_rename_and_flip(_rename_and_flip(edges, leaders), leaders))
 
-    labels = leaders.table.toDF("node", "component")
-    for leaders in reversed(passes):
+    labels = passes.pop() if passes else edges
+    for earlier in reversed(passes):
         later = Lookup(labels.toDF("leader", "component"), ["leader"])
-        resolved = later.join(leaders.table, spread_by=["node"])
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(resolved.select("node", component))
-    return labels
+        resolved = later.join(earlier, spread_by=["node"])
+        labels = materialize(resolved.select("node", F.coalesce("component", "leader").alias("end")))
+    return labels.toDF("node", "component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
+    """Each node's leader, chosen among all nodes that some Arrow batch of edges connects it to.
+
+    These always include its neighbours, which is what guarantees progress. Looking further within
+    a batch costs no shuffle, and saves the many last passes over a graph that has become small.
+    """
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["node"], batch["other"]])
+            ranks = pa.concat_arrays([batch["node_rank"], batch["other_rank"]])
+            nodes = ends.take(compute.sort_indices(ranks)).unique()
+            left, right = compute.index_in(ends, value_set=nodes).to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[left] != root[right]).any():
+                lower, higher = np.sort([root[left], root[right]], axis=0)
+                np.minimum.at(root, higher, lower)
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "leader": nodes.take(root)})
+
+    def rank(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column).alias(f"{column}_rank")
 
-    lower_end = F.least(ranked("node"), ranked("other")).alias("candidate")
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), lower_end)
-    return offers.groupBy("node").agg(F.min("candidate")["leader"].alias("leader"))
+    kind = edges.schema["node"].dataType
+    ranked = edges.select("node", "other", rank("node"), rank("other"))
+    nominated = ranked.mapInArrow(nominate, columns(node=kind, leader=kind))
+    lowest = F.min(F.struct(rank("leader"), "leader"))["leader"]
+    return nominated.groupBy("node").agg(lowest.alias("leader"))
 
 
 def _rename_and_flip(edges: DataFrame, leaders: Lookup) -> DataFrame:

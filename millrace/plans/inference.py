@@ -12,11 +12,11 @@ from pyspark.sql import types as T
 from pyspark.util import inheritable_thread_target
 
 from millrace.functions.identifiers import table_folder
-from millrace.functions.json_shapes import json_type, nested_values
+from millrace.functions.json_shapes import BLANKED_INSTANT, json_type, nested_values
 from millrace.functions.payloads import REJECTED_TEXT, decode_utf8, parse_json, parsed_cleanly
 from millrace.operators.parsing import with_computed_once
 from millrace.plans.payloads import count_outlines
-from millrace.schemas import BOOLEAN, DOUBLE, LONG, POSITION, STRING, columns
+from millrace.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, POSITION, STRING, columns
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import ParquetTable, no_rows, quoted
 
@@ -24,6 +24,7 @@ from millrace.sources.tables import ParquetTable, no_rows, quoted
 # A path that none of them suits is text, which holds anything.
 _CANDIDATES = {
     "boolean": ["boolean"],
+    "instant": ["instant"],
     "integer": ["integer"],
     "big_integer": ["integer", "big_integer"],
     "number": ["integer", "big_integer", "number"],
@@ -32,6 +33,7 @@ _CANDIDATES = {
 }
 _SCALARS = {
     "boolean": BOOLEAN,
+    "instant": INSTANT,
     "integer": LONG,
     "big_integer": T.DecimalType(38, 0),
     "number": DOUBLE,
@@ -90,7 +92,8 @@ def _typed_paths(topic_records: DataFrame, min_fit: float, limit: int) -> DataFr
     def with_kind(value: Column) -> Column:
         text = value["text"]
         kind = (
-            F.when(text.isin("1", "-1"), "integer")
+            F.when(text == BLANKED_INSTANT, "instant")
+            .when(text.isin("1", "-1"), "integer")
             .when(text.isin("11", "-11"), "big_integer")
             .otherwise(json_type(text))
         )

@@ -7,12 +7,12 @@ each through a statement into which the values were pasted unescaped.
 from functools import reduce
 from operator import mul, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.identifiers import NULL_TEXT, name_time, or_null_text
 from millrace.functions.times import ZONE_REACH, ZONE_STEP, stamp_time
-from millrace.operators.parsing import with_fields
+from millrace.operators.parsing import with_computed_once, with_fields
 from millrace.operators.records import STAGED_FIELDS
 from millrace.plans.warehouse import CountedWarehouse
 from millrace.schemas import PARSED_MESSAGE
@@ -61,50 +61,45 @@ def salvage_product_rows(legacy_rows: DataFrame) -> DataFrame:
     The stamp is given if exactly one of the load's stamps fits the name, and the event id if the
     load leaves no doubt about it.
     """
-    name_second = F.unix_seconds(name_time(F.col("record_name")))
-    names = legacy_rows.select("load_ts", "record_name").distinct()
-    names = names.withColumn("name_second", name_second).where(F.col("name_second").isNotNull())
+    # A stamp fits if it is a whole zone offset away, so only seconds at the same place within the
+    # quarter hour are compared. Names and stamps are never paired, however large a load is.
+    zone_offsets_away = (
+        Window.partitionBy("load_ts", F.pmod("second", ZONE_STEP))
+        .orderBy("second")
+        .rangeBetween(-ZONE_REACH, ZONE_REACH)
+    )
+    n_fitting = F.sum("n_stamps").over(zone_offsets_away)
+    sole_stamp = F.when(n_fitting == 1, F.first("record_ts", True).over(zone_offsets_away))
     paired = (
-        _with_fitting_stamps(names, legacy_rows)
-        .groupBy("load_ts", "record_name")
-        .agg(
-            F.coalesce(F.sum("n_texts"), F.lit(0)).alias("n_fitting"),
-            F.when(F.sum("n_texts") == 1, F.min("record_ts")).alias("record_ts"),
-        )
+        _names_and_stamps_by_second(legacy_rows)
+        .withColumns({"n_fitting": n_fitting, "record_ts": sole_stamp})
+        .select("load_ts", F.explode("names").alias("record_name"), "n_fitting", "record_ts")
     )
     return paired.join(_sole_events(legacy_rows), ["load_ts", "record_name"], "left")
 
 
-def _with_fitting_stamps(names: DataFrame, legacy_rows: DataFrame) -> DataFrame:
-    """Join each name to the seconds in which its load has stamps that may be its own.
+def _names_and_stamps_by_second(legacy_rows: DataFrame) -> DataFrame:
+    """Per load and second, its names (a second has only so many) and its distinct stamps.
 
-    A stamp fits if it is a zone offset away from the name, or a second more. Joining on the place
-    within the quarter hour and on a coarse period bounds a name's candidates by the number of
-    zones, however large its load is.
+    A stamp also counts for the second before it, since the producer read its clock twice.
     """
+    name_second = F.unix_seconds(name_time(F.col("record_name")))
     stamp_second = F.unix_seconds(stamp_time(F.col("record_ts")))
-    stamps = (
-        legacy_rows.select("load_ts", "record_ts")
-        .distinct()
-        .withColumn("second", F.explode(F.sequence(stamp_second - 1, stamp_second)))
+    names = legacy_rows.select("load_ts", "record_name").distinct()
+    stamps = legacy_rows.select("load_ts", "record_ts").distinct()
+    stamps = stamps.withColumn("second", F.explode(F.array(stamp_second - 1, stamp_second)))
+    return (
+        with_computed_once(names, "second", name_second)
+        .unionByName(stamps, allowMissingColumns=True)
+        .where(F.col("second").isNotNull())
         .groupBy("load_ts", "second")
-        .agg(F.count("*").alias("n_texts"), F.min("record_ts").alias("record_ts"))
-        .withColumnRenamed("load_ts", "stamp_load_ts")
+        .agg(
+            F.collect_list("record_name").alias("names"),
+            F.count("record_ts").alias("n_stamps"),
+            F.min("record_ts").alias("record_ts"),
+        )
     )
 
-    def period(second: Column) -> Column:
-        return F.floor(second / (2 * ZONE_REACH))
-
-    name_second, second = F.col("name_second"), F.col("second")
-    periods = F.array(period(name_second - ZONE_REACH), period(name_second + ZONE_REACH))
-    fits = [
-        F.col("load_ts") == F.col("stamp_load_ts"),
-        F.col("period") == period(second),
-        F.pmod(name_second, ZONE_STEP) == F.pmod(second, ZONE_STEP),
-        F.abs(second - name_second) <= ZONE_REACH,
-    ]
-    return names.withColumn("period", F.explode(periods)).join(stamps, fits, "left")
-
 
 def _sole_events(legacy_rows: DataFrame) -> DataFrame:
     pair = F.struct("record_name", "record_event")

@@ -44,7 +44,7 @@ def ingest_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     target = work.copy("warehouse_rows", loads.WarehouseTable)
     settings = {
-        "envelopes": work.input_path("envelopes"),
+        "envelopes": {"path": work.input_path("envelopes"), "spread": True},
         "target": target.path,
         "checkpoint": work.path("checkpoint"),
         "drain": True,

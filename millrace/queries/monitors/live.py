@@ -7,7 +7,7 @@ from millrace.operators.spans import SPAN
 from millrace.queries.workspace import N_BATCHES, Workspace
 from millrace.schemas import POSITION
 from millrace.streaming import activity, routing, timeouts, windows
-from millrace.streaming.replay import Replay, shares_in_offset_order
+from millrace.streaming.replay import Replay
 
 
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_divert_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     on_time = work.table(routing.RecordTable, "on_time")
     late = work.table(routing.LateTable, "late")
     marks = work.table(routing.HighMarks, "marks")
-    log = Replay(shares_in_offset_order(work.read("topic_records"), N_BATCHES), work.path("replay"))
+    log = Replay.in_offset_order(work.read("topic_records"), work.path("replay"), N_BATCHES)
     log.run(
         lambda stream: routing.divert_late_records(stream, on_time, late, marks, work.schedule())
     )

@@ -9,17 +9,14 @@ from pyspark.sql import types as T
 from millrace.schemas import INPUT_TABLES
 from millrace.sources.locations import Location
 from millrace.sources.scratch import scratch_folder
-from millrace.sources.storage import Storage
 from millrace.sources.tables import FolderTable
-from millrace.streaming.replay import Replay, shares_in_stored_order
+from millrace.streaming.replay import Replay
 from millrace.streaming.runner import Schedule
 
 # The load stamp of the queries that must give the same rows on every run.
 FIXED_LOAD_TS = "2024-02-01 10:07:05.123"
 # Queries replay a table in this many batches, with a restart before each.
 N_BATCHES = 3
-# Below this size per core, a table in few files has too few row groups to keep the cores busy.
-_SPLIT_BYTES = 32 * 2**20
 
 
 class Workspace:
@@ -33,19 +30,18 @@ class Workspace:
         return posixpath.join(self.data_dir, f"{name}.parquet")
 
     def read(self, name: str, *, spread: bool = False) -> DataFrame:
-        """An input table. With ``spread``, a small one is dealt out to all cores for parsing."""
-        rows = self.spark.read.load(self.input_path(name), "parquet", INPUT_TABLES.get(name))
-        return self._spread(name, rows) if spread else rows
+        """An input table. Queries that parse every payload ask for it ``spread`` over the cores."""
+        location = Location(self.input_path(name), spread=spread)
+        return location.read(self.spark, INPUT_TABLES.get(name))
 
     def stream(self, name: str, *, spread: bool = False) -> DataFrame:
         """An input table as a stream, straight from its files."""
         schema = INPUT_TABLES.get(name) or self.read(name).schema
-        rows = Location(self.input_path(name)).stream(self.spark, schema)
-        return self._spread(name, rows) if spread else rows
+        return Location(self.input_path(name), spread=spread).stream(self.spark, schema)
 
     def replay(self, rows: DataFrame, n_shares: int = N_BATCHES) -> Replay:
         """A replay of input rows in their stored order."""
-        return Replay(shares_in_stored_order(rows, n_shares), self.path("replay"))
+        return Replay.in_stored_order(rows, self.path("replay"), n_shares)
 
     def path(self, name: str) -> str:
         return posixpath.join(self._folder, name)
@@ -71,9 +67,3 @@ class Workspace:
     @cached_property
     def _folder(self) -> str:
         return scratch_folder(self.spark, "query")
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        n_files, n_bytes = Storage(self.spark, self.input_path(name)).usage()
-        is_cramped = n_files < cores and 2**20 < n_bytes < cores * _SPLIT_BYTES
-        return rows.repartition(cores) if is_cramped else rows

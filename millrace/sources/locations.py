@@ -16,6 +16,7 @@ from millrace.sources.tables import CatalogTable, Connector, FolderTable, Sink
 from millrace.sources.versioned import VersionedTable
 
 PUBLISHED_RECORD = columns(topic=STRING, key=BINARY, value=BINARY, timestamp=INSTANT)
+_MIN_TASK_ROWS = 10_000
 
 # How a topic record is made from the columns of each format that carries topics. A topic folder
 # has no offsets of its own, so each file counts as a partition and its rows as that one's log.
@@ -41,6 +42,9 @@ class Location:
     ``format`` is any Spark data source, or ``topic`` for a folder that the publish job fills.
     ``schema`` declares, in DDL, the columns of files that are none of our usual tables. ``select``
     maps our column names to SQL expressions, for sources that name or type them differently.
+
+    ``spread`` deals a single Parquet file out to all cores if it has too few row groups to occupy
+    them. Any larger input has enough splits of its own, and is never shuffled for this.
     """
 
     path: str | None = None
@@ -49,6 +53,7 @@ class Location:
     options: Mapping[str, Any] = field(default_factory=dict)
     schema: str | None = None
     select: Mapping[str, str] = field(default_factory=dict)
+    spread: bool = False
 
     @classmethod
     def of(cls, setting: str | Mapping[str, Any]) -> Self:
@@ -93,7 +98,16 @@ class Location:
         if self.format == "topic":
             return self._project(reader.schema(PUBLISHED_RECORD).parquet(path))
         declared = self.schema or (None if self._expressions() else schema)
-        return self._project(reader.load(path, format=self.format, schema=declared))
+        rows = self._project(reader.load(path, format=self.format, schema=declared))
+        return self._spread(rows) if self.spread and self.format == "parquet" else rows
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        storage = Storage(rows.sparkSession, self.path)
+        if not storage.is_file():
+            return rows
+        n_rows, n_row_groups = storage.parquet_size()
+        n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_TASK_ROWS)
+        return rows.repartition(n_tasks) if n_tasks > 2 * n_row_groups else rows
 
     def _expressions(self) -> Mapping[str, str]:
         return self.select or _TOPIC_COLUMNS.get(self.format, {})

@@ -22,7 +22,8 @@ class Storage:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(root).getFileSystem(settings)
 
@@ -63,10 +64,14 @@ class Storage:
                 found.extend(DataFile(f"{name}/{path}", n_bytes) for path, n_bytes in below)
         return found
 
-    def usage(self, path: str = "") -> tuple[int, int]:
-        """The number of files and of bytes at or below a path."""
-        summary = self._fs.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
+    def parquet_size(self, path: str = "") -> tuple[int, int]:
+        """The number of rows and of row groups in one Parquet file, from its footer."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(self._fs.getConf(), self._path(path))
+        try:
+            return reader.getRecordCount(), reader.getRowGroups().size()
+        finally:
+            reader.close()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -26,8 +26,8 @@ def ingest_once(envelopes: DataFrame, target: DeliveryTable, schedule: Schedule)
 
     Every id stays in the checkpointed state for good. :func:`ingest_once_within` forgets them.
     """
-    messages = first_deliveries(envelopes.select(*_DELIVERY))
-    return start_stateful(with_fields(messages, "record_data"), target.append, schedule)
+    messages = with_fields(first_deliveries(envelopes.select(*_DELIVERY)), "record_data")
+    return start_stateful(messages, target.append, schedule, state_on_disk=True)
 
 
 def ingest_once_within(

@@ -1,6 +1,8 @@
 """Replaying a stored table as a stream, to rehearse a job and its restarts on past traffic."""
 
+import math
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,26 +12,52 @@ from millrace.operators.joins import Lookup
 from millrace.schemas import PARTITION
 from millrace.sources.storage import Storage
 
-SHARE = "share_no"
+_SHARE = "share_no"
+_MIN_FILE_ROWS = 8_000
 
 
 class Replay:
     """Rows that are delivered to a stream's folder one share after the other.
 
-    ``shared_rows`` has a ``share_no`` column, from :func:`shares_in_stored_order` or
-    :func:`shares_in_offset_order`. Every row is delivered, unchanged and exactly once.
+    Every row is delivered, unchanged and exactly once.
     """
 
-    def __init__(self, shared_rows: DataFrame, folder: str):
+    @classmethod
+    def in_stored_order(cls, rows: DataFrame, folder: str, n_shares: int) -> Self:
+        """Cut a freshly read table into equal shares of consecutive rows."""
+        numbered = rows.withColumn("_row_no", F.monotonically_increasing_id())
+        fractions = [share / n_shares for share in range(1, n_shares + 1)]
+        n_rows, cuts = numbered.agg(F.count("*"), F.percentile_approx("_row_no", fractions)).first()
+        share = sum(((F.col("_row_no") > cut).cast("int") for cut in cuts or []), F.lit(0))
+        return cls(numbered.withColumn(_SHARE, share).drop("_row_no"), folder, n_rows / n_shares)
+
+    @classmethod
+    def in_offset_order(cls, topic_records: DataFrame, folder: str, n_shares: int) -> Self:
+        """Cut every partition's offsets into equal ranges, as successive reads of a broker do."""
+        bounds = topic_records.groupBy(*PARTITION).agg(
+            F.min("log_offset").alias("_first"), F.max("log_offset").alias("_last")
+        )
+        bounded = Lookup(bounds, PARTITION).join(topic_records, spread_by=["log_offset"])
+        first, last = F.col("_first"), F.col("_last")
+        share = F.floor((F.col("log_offset") - first) / (last - first + 1.0) * n_shares)
+        shared = bounded.select(*topic_records.columns, share.alias(_SHARE))
+        return cls(shared, folder, topic_records.count() / n_shares)
+
+    def __init__(self, shared_rows: DataFrame, folder: str, rows_per_share: float):
         self._spark = shared_rows.sparkSession
-        self._schema = shared_rows.drop(SHARE).schema
+        self._schema = shared_rows.drop(_SHARE).schema
         self._storage = Storage(self._spark, folder)
-        shared_rows.write.partitionBy(SHARE).parquet(self._storage.locate("waiting"))
+
+        # A share needs a file for every core, or its batch would leave some of them idle.
+        rows_per_core = math.ceil(rows_per_share / self._spark.sparkContext.defaultParallelism)
+        writer = shared_rows.write.option("maxRecordsPerFile", max(rows_per_core, _MIN_FILE_ROWS))
+        writer.partitionBy(_SHARE).parquet(self._storage.locate("waiting"))
         self._storage.make_folder("delivered")
+
         files = self._storage.data_files("waiting")
         shares = {file.path.split("/")[0] for file in files}
         self.n_files = len(files)
-        self.waiting = sorted(shares, key=lambda share: int(share.removeprefix(f"{SHARE}=")))
+        self.waiting = sorted(shares, key=lambda share: int(share.removeprefix(f"{_SHARE}=")))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The delivered rows as a stream. A batch takes all new files unless they are limited."""
@@ -49,22 +77,3 @@ class Replay:
         while self.waiting:
             self.deliver(1)
             start_job(self.stream()).awaitTermination()
-
-
-def shares_in_stored_order(rows: DataFrame, n_shares: int) -> DataFrame:
-    """Cut a freshly read table into equal shares of consecutive rows; none is empty if possible."""
-    numbered = rows.withColumn("_row_no", F.monotonically_increasing_id())
-    fractions = [share / n_shares for share in range(1, n_shares)]
-    cuts = numbered.agg(F.percentile_approx("_row_no", fractions, 1000)).first()[0] or []
-    share = sum(((F.col("_row_no") > cut).cast("int") for cut in cuts), F.lit(0))
-    return numbered.withColumn(SHARE, share).drop("_row_no")
-
-
-def shares_in_offset_order(topic_records: DataFrame, n_shares: int) -> DataFrame:
-    """Cut every partition's offsets into equal ranges, as successive reads of a broker would."""
-    bounds = topic_records.groupBy(*PARTITION).agg(
-        F.min("log_offset").alias("_first"), F.max("log_offset").alias("_last")
-    )
-    bounded = Lookup(bounds, PARTITION).join(topic_records, spread_by=["log_offset"], how="inner")
-    progress = (F.col("log_offset") - F.col("_first")) / (F.col("_last") - F.col("_first") + 1.0)
-    return bounded.select(*topic_records.columns, F.floor(progress * n_shares).alias(SHARE))

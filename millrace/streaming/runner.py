@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources.tables import Batch
 
-# State that grows with traffic belongs on the executors' disks, not on their heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping a row count costs a second lookup for every new key.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -62,8 +63,14 @@ def start_stateful(
     write: Callable[[DataFrame, Batch], bool],
     schedule: Schedule,
     output_mode: str = "append",
+    *,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
-    """Like :func:`start`, for a stream with state. ``write`` tells whether it read the rows."""
+    """Like :func:`start`, for a stream with state. ``write`` tells whether it read the rows.
+
+    State that never expires should be ``state_on_disk`` rather than on the executors' heaps. A
+    state store that the session has chosen for itself is left as it is.
+    """
 
     def write_and_advance(rows: DataFrame, batch: Batch) -> None:
         # State only advances when a batch is computed, so that must happen even if it is stored.
@@ -71,7 +78,8 @@ def start_stateful(
             rows.write.format("noop").mode("append").save()
 
     spark = stream.sparkSession
-    settings = {k: v for k, v in _STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
+    wanted = _STATE_ON_DISK if state_on_disk else {}
+    settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     if schedule.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
     with _session_settings(spark, settings):

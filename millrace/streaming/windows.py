@@ -40,7 +40,7 @@ def count_by_event_time(
         byte_length("record_data").alias("n_bytes"),
     )
     messages = first_deliveries(deliveries).withColumn("n_messages", F.lit(1))
-    return start_stateful(messages, counts.merge, schedule)
+    return start_stateful(messages, counts.merge, schedule, state_on_disk=True)
 
 
 class ThroughputWindows(MergeTable):
