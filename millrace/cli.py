@@ -3,14 +3,15 @@
 import argparse
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.jobs import JOBS, SettingsError, find_job
+from millrace.jobs import JOBS, find_job
+from millrace.settings import SettingsError, as_table, is_required
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,53 +23,61 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         job = find_job(arguments.job)
-        settings = load_settings(arguments.job, arguments.settings, arguments.set)
+        file = arguments.settings
+        sections = tomllib.loads(file.read_text(encoding="utf-8")) if file else {}
+        settings = with_overrides(sections.get(arguments.job, {}), arguments.set)
         job.check(settings)
     except (SettingsError, OSError, tomllib.TOMLDecodeError) as error:
         parser.error(f"{error} (--list shows the jobs and their settings)")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"millrace {arguments.job}").getOrCreate()
-    result = job.start(spark, settings)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif isinstance(result, DataFrame) and arguments.output:
-        result.write.parquet(arguments.output)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=60)
-
-
-def load_settings(job: str, file: Path | None, overrides: Sequence[str] = ()) -> dict[str, Any]:
-    """The job's section of a TOML file, with ``key=value`` overrides applied."""
-    settings = tomllib.loads(file.read_text(encoding="utf-8")).get(job, {}) if file else {}
+    builder = SparkSession.builder.appName(f"millrace {arguments.job}")
+    spark = builder.config(map=sections.get("spark", {})).getOrCreate()
+    _finish(job.start(spark, settings), arguments.output)
+
+
+def with_overrides(settings: Mapping[str, Any], overrides: Sequence[str]) -> dict[str, Any]:
+    """Apply ``key=value`` overrides. Both sides are TOML, but text needs no quotes."""
     for override in overrides:
         key, separator, text = override.partition("=")
         if not separator:
             raise SettingsError(f"{override!r} is not of the form key=value")
-        *sections, name = key.split(".")
-        section = settings
-        for step in sections:
-            inner = section.get(step, {})
-            section[step] = {"path": inner} if isinstance(inner, str) else inner
-            section = section[step]
-        section[name] = _value(text)
-    return settings
+        try:
+            change = tomllib.loads(override)
+        except tomllib.TOMLDecodeError:
+            change = tomllib.loads(f"{key} = '''{text}'''")
+        settings = _merged(settings, change)
+    return dict(settings)
 
 
-def _value(text: str) -> Any:
-    try:
-        return tomllib.loads(f"value = {text}")["value"]
-    except tomllib.TOMLDecodeError:
-        return text
+def _merged(settings: Mapping[str, Any], change: Mapping[str, Any]) -> dict[str, Any]:
+    merged = dict(settings)
+    for name, value in change.items():
+        is_nested = isinstance(value, dict) and name in merged
+        merged[name] = _merged(as_table(name, merged[name]), value) if is_nested else value
+    return merged
+
+
+def _finish(result: Any, output: str | None) -> None:
+    match result:
+        case StreamingQuery():
+            result.awaitTermination()
+        case DataFrame() if output:
+            result.write.parquet(output)
+        case DataFrame():
+            result.show(truncate=60)
+        case list():
+            for item in result:
+                print(item)
 
 
 def _job_list() -> str:
     lines = []
     for name, job in JOBS.items():
-        required, optional = job.settings()
-        settings = " ".join([*sorted(required), *(f"[{setting}]" for setting in sorted(optional))])
-        lines.append(f"{name}: {job.summary}\n    {settings}")
+        settings = sorted(job.settings().values(), key=is_required, reverse=True)
+        shown = (s.name if is_required(s) else f"[{s.name}]" for s in settings)
+        lines.append(f"{name}: {job.summary}\n    {' '.join(shown)}")
     return "\n".join(lines)
 
 

@@ -5,13 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.conventions import KEY_SPACE, NAME_PREFIX, NULL_TEXT
 from millrace.functions.payloads import encode_json
 
-NAME_PREFIX = "FastMessage_"
-# What the first loader stored in place of a missing value.
-NULL_TEXT = "null"
-KEY_SPACE = 2**31
-
 _UUID4 = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
 

@@ -3,12 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive repeats keep the regex engine from recursing, however long a string is.
-DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-_SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
+from millrace.functions.payloads import JSON_WHITESPACE
+
+# Strings as the JSON reader accepts them. Possessive repeats keep the regex engine from recursing,
+# however long a string is.
+_ESCAPE = r"""\\(?:["'\\/bfnrt]|u\p{XDigit}{4})"""
+DOUBLE_QUOTED = rf'"(?:[^"\\\x00-\x1F]++|{_ESCAPE})*+"'
+_SINGLE_QUOTED = rf"'(?:[^'\\\x00-\x1F]++|{_ESCAPE})*+'"
 _STRING = f"(?:{DOUBLE_QUOTED}|{_SINGLE_QUOTED})"
 
-_INSTANT = r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(?<zulu>Z)"'
+_INSTANT = r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(Z)"'
 # What is left of a string that holds an ISO 8601 instant. Nothing is left of any other.
 BLANKED_INSTANT = "Z"
 
@@ -19,20 +23,23 @@ def blank_strings(text: Column) -> Column:
     """JSON text with the content of every string value taken out and every key kept.
 
     Parsing a value as text loses the difference between ``"[1]"`` and ``[1]``. After blanking,
-    no string can be mistaken for anything else.
+    no string can be mistaken for anything else. Blanking ends at a malformed string.
     """
-    key_or_value = rf"""(?<key>{_STRING}\s*+:)|(?=(?<quote>["']))(?:{_INSTANT}|{_STRING})"""
-    return F.regexp_replace(text, key_or_value, "${key}${quote}${zulu}${quote}")
+    up_to_value = rf"""\G((?:[^"']++|(?<!:){_STRING}\s*+:)*+)"""
+    opening_quote = r"""(?=(["']))"""
+    return F.regexp_replace(
+        text, f"{up_to_value}{opening_quote}(?:{_INSTANT}|{_STRING})", "$1$2$3$2"
+    )
 
 
 def outline(text: Column) -> Column:
-    """JSON text with strings blanked and each run of up to 18 digits turned into ``1``.
+    """JSON text with strings blanked and each run of up to 18 significant digits turned into ``1``.
 
-    Payloads that differ only in their values share an outline, so they can be counted together
-    before anything looks inside them.
+    Payloads that differ only in their values share an outline, which is readable exactly if they
+    are. They can therefore be counted together before anything parses them.
     """
-    digits_outside_strings = rf"""\G(?<before>(?:[^"'\d]++|{_STRING})*+)\d{{1,18}}"""
-    return F.regexp_replace(blank_strings(text), digits_outside_strings, "${before}1")
+    digits_outside_strings = rf"""\G((?:[^"'1-9]++|{_STRING})*+)\d{{1,18}}"""
+    return F.regexp_replace(blank_strings(text), digits_outside_strings, r"$1\1")
 
 
 def json_type(value: Column) -> Column:
@@ -64,7 +71,7 @@ def nested_values(blanked: Column) -> Column:
         deeper = _walk(below, F.concat(walk["visited"], walk["level"]))
         return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
 
-    root = _node(F.array(), F.ltrim(blanked, F.lit(" \t\r\n")))
+    root = _node(F.array(), F.ltrim(blanked, F.lit(JSON_WHITESPACE)))
     start = _walk(F.array(root).cast(_NODES), F.array().cast(_NODES))
     depth_bound = F.regexp_count(blanked, F.lit(r"[{\[]"))
     visited = F.aggregate(F.sequence(F.lit(0), depth_bound), start, descend)["visited"]

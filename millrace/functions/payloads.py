@@ -10,6 +10,7 @@ from millrace.schemas import STRING
 
 # The member of a parsed struct that is set when the text did not parse or did not fit the schema.
 REJECTED_TEXT = "_rejected_text"
+JSON_WHITESPACE = " \t\r\n"
 STRICT_NUMBERS = {"allowNonNumericNumbers": False}
 
 _WIRE_OPTIONS = {
@@ -45,6 +46,11 @@ def byte_length(data: Column | str) -> Column:
     return F.coalesce(F.octet_length(data), F.lit(0)).cast("bigint")
 
 
+def digest(data: Column | str) -> Column:
+    """The 32 bytes of a value's SHA-256, to compare and shuffle in its place; null for null."""
+    return F.unhex(F.sha2(data, 256))
+
+
 def parse_json(text: Column, schema: T.StructType) -> Column:
     """Parse an object under a schema, to a struct that :func:`parsed_cleanly` can judge."""
     options = {

@@ -5,6 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.conventions import STAMP_PATTERN
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -13,13 +15,9 @@ MICROS_PER_SECOND = 1_000_000
 ZONE_STEP = 15 * MINUTE
 ZONE_REACH = 14 * HOUR
 
-STAMP_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
-# What the first producers and loaders wrote: "ms" is minute and second, not milliseconds.
-OLD_STAMP_PATTERN = "yyyy-MM-dd HH:mm:ss.ms"
-PUBLISH_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
+_UNQUOTED_CSV = {"sep": "\x01", "escapeQuotes": False}
 
 # IANA zone names that the JVM leaves out, with the zone that each one stands for.
 _ZONE_ALIASES = {
@@ -75,13 +73,13 @@ def millis_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_millis(later) - F.unix_millis(earlier)
 
 
-def format_stamp(instant: Column, pattern: str = STAMP_PATTERN) -> Column:
-    """An instant as UTC text.
+def format_stamp(instant: Column, pattern: str = STAMP_PATTERN, zone: str = "UTC") -> Column:
+    """An instant as text, in one zone for all rows.
 
     ``date_format`` always prints in the session's zone. The CSV writer uses the same patterns
     but takes the zone as an option, so stamps come out alike on every cluster.
     """
-    options = {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\x01", "escapeQuotes": False}
+    options = {"timestampFormat": pattern, "timeZone": zone, **_UNQUOTED_CSV}
     return F.when(instant.isNotNull(), F.to_csv(F.struct(instant), options))
 
 

@@ -1,18 +1,11 @@
-"""Starting any job by its name and a table of settings.
+"""Every job that can be started by its name and a table of settings."""
 
-A job's settings are the parameters of its function. Inputs and tables are given as locations
-(see :class:`~millrace.sources.locations.Location`), and streaming jobs also take the fields of
-:class:`~millrace.streaming.runner.Schedule`.
-"""
-
-import dataclasses
-import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import SparkSession
 
+from millrace.conventions import PUBLISH_INTERVAL
 from millrace.operators import product
 from millrace.plans import (
     duplicates,
@@ -24,17 +17,17 @@ from millrace.plans import (
     loads,
     log_health,
     log_upkeep,
+    offsets,
     payloads,
     reconciliation,
     rejects,
     traffic,
     warehouse,
 )
-from millrace.schemas import INPUT_TABLES
-from millrace.sources.locations import Location
-from millrace.sources.tables import FolderTable, ParquetTable, Sink
+from millrace.settings import Job, SettingsError
+from millrace.sources import versioned
+from millrace.sources.tables import ParquetTable
 from millrace.sources.transport import SubscriptionFolder, TopicFolder
-from millrace.sources.versioned import VersionedTable
 from millrace.streaming import (
     activity,
     ingest,
@@ -45,103 +38,20 @@ from millrace.streaming import (
     upserts,
     windows,
 )
-from millrace.streaming.runner import Schedule
 
-_SCHEDULE_SETTINGS = {field.name for field in dataclasses.fields(Schedule)}
-# Inputs that a streaming job reads as a table.
-_STATIC_INPUTS = {"topic_routes"}
-# The ``layout`` of a warehouse target that is not a plain Parquet folder.
-_LAYOUTS = {
-    "by_event_day": warehouse.WarehouseByEventDay,
+_BY_DAY = {
     "by_load_day": warehouse.WarehouseByLoadDay,
-    "counted": warehouse.CountedWarehouse,
+    "by_event_day": warehouse.WarehouseByEventDay,
 }
-
-
-class SettingsError(ValueError):
-    """A job's name or settings are missing or unknown."""
-
-
-@dataclasses.dataclass(frozen=True)
-class Job:
-    """A library function, with the defaults that only matter when it is started from settings."""
-
-    function: Callable[..., Any]
-    # The kind of table that a bare path stands for, where the function accepts several.
-    folder_table: type[FolderTable] = ParquetTable
-    interval_seconds: float = Schedule.interval_seconds
-
-    @property
-    def summary(self) -> str:
-        return inspect.getdoc(self.function).splitlines()[0]
-
-    @property
-    def parameters(self) -> Mapping[str, inspect.Parameter]:
-        return inspect.signature(self.function).parameters
-
-    @property
-    def is_streaming(self) -> bool:
-        return "schedule" in self.parameters
-
-    def settings(self) -> tuple[set[str], set[str]]:
-        """The names of the required settings and of the optional ones."""
-        names = set(self.parameters) - {"spark", "schedule"}
-        required = {n for n in names if self.parameters[n].default is inspect.Parameter.empty}
-        if self.is_streaming:
-            names, required = names | _SCHEDULE_SETTINGS, required | {"checkpoint"}
-        return required, names - required
-
-    def check(self, settings: Mapping[str, Any]) -> None:
-        required, optional = self.settings()
-        if missing := required - set(settings):
-            raise SettingsError(f"missing settings: {', '.join(sorted(missing))}")
-        if unknown := set(settings) - required - optional:
-            raise SettingsError(f"unknown settings: {', '.join(sorted(unknown))}")
-
-    def start(self, spark: SparkSession, settings: Mapping[str, Any]) -> Any:
-        self.check(settings)
-        arguments = {
-            name: self._argument(spark, parameter, settings[name])
-            for name, parameter in self.parameters.items()
-            if name in settings
-        }
-        if "spark" in self.parameters:
-            arguments["spark"] = spark
-        if self.is_streaming:
-            timing = {name: settings[name] for name in _SCHEDULE_SETTINGS if name in settings}
-            arguments["schedule"] = Schedule(**{"interval_seconds": self.interval_seconds} | timing)
-        return self.function(**arguments)
-
-    def _argument(self, spark: SparkSession, parameter: inspect.Parameter, setting: Any) -> Any:
-        kind = parameter.annotation
-        if kind is DataFrame:
-            location, schema = Location.of(setting), INPUT_TABLES.get(parameter.name)
-            if self.is_streaming and parameter.name not in _STATIC_INPUTS:
-                return location.stream(spark, schema)
-            return location.read(spark, schema)
-        if inspect.isclass(kind) and issubclass(kind, Sink):
-            return self._table(spark, kind, setting)
-        if kind is T.StructType:
-            return T.DataType.fromDDL(setting)
-        return kind(**setting) if dataclasses.is_dataclass(kind) else setting
-
-    def _table(self, spark: SparkSession, kind: type[Sink], setting: Any) -> Sink:
-        fields = {"path": setting} if isinstance(setting, str) else dict(setting)
-        if kind not in (Sink, VersionedTable):
-            return kind(spark, **fields)
-        layout = fields.pop("layout", None)
-        if layout is not None and layout not in _LAYOUTS:
-            raise SettingsError(f"unknown layout {layout!r}; choose from {', '.join(_LAYOUTS)}")
-        return Location.of(fields).sink(spark, _LAYOUTS.get(layout, self.folder_table))
-
+_LOAD_TARGETS = {"plain": ParquetTable, **_BY_DAY}
 
 JOBS = {
     job.function.__name__: job
     for job in (
-        Job(publish.publish, TopicFolder, interval_seconds=2),
-        Job(publish.publish_rows, TopicFolder, interval_seconds=2),
-        Job(publish.relay, SubscriptionFolder),
-        Job(ingest.ingest),
+        Job(publish.publish, {"plain": TopicFolder}, PUBLISH_INTERVAL),
+        Job(publish.publish_rows, {"plain": TopicFolder}, PUBLISH_INTERVAL),
+        Job(publish.relay, {"plain": SubscriptionFolder}),
+        Job(ingest.ingest, _LOAD_TARGETS),
         Job(ingest.ingest_with_ledger),
         Job(ingest.ingest_with_quarantine),
         Job(ingest.ingest_added_fields),
@@ -161,15 +71,18 @@ JOBS = {
         Job(activity.watch_silences),
         Job(timeouts.watch_deliveries),
         Job(loads.archive_envelopes),
-        Job(loads.backfill),
+        Job(loads.backfill, _LOAD_TARGETS),
         Job(loads.insert_new_events),
-        Job(loads.load_from_commits),
         Job(loads.redrive_rejects),
+        Job(offsets.load_from_commits),
+        Job(offsets.rewind_to_time),
+        Job(offsets.retention_risk),
         Job(inference.load_inferred),
         Job(warehouse.reload_days),
         Job(warehouse.migrate_to_typed),
-        Job(warehouse.dedupe_warehouse, warehouse.WarehouseByLoadDay),
+        Job(warehouse.dedupe_warehouse, {**_BY_DAY, "counted": warehouse.CountedWarehouse}),
         Job(warehouse.compact_files),
+        Job(versioned.unused_folders, {"any": versioned.VersionedTable}),
         Job(load_files.export_load_files),
         Job(log_upkeep.compact_topics),
         Job(log_upkeep.apply_retention),
@@ -179,6 +92,7 @@ JOBS = {
         Job(legacy.repair_product_rows),
         Job(legacy.salvage_product_rows),
         Job(reconciliation.reconcile_relay),
+        Job(reconciliation.altered_in_relay),
         Job(reconciliation.republish_lost_records),
         Job(reconciliation.trace_events),
         Job(reconciliation.verify_loaded_values),

@@ -15,17 +15,15 @@ class Lookup:
     """A table with at most one row per key, to be joined to many rows.
 
     Its size is measured once. A small table is broadcast; a larger one is joined by
-    :func:`salted_join`, so that neither its growth nor a hot key can overload a task.
+    :func:`salted_join`, so that neither its growth nor a hot key can overload a task. Measuring
+    computes the table, so a costly one should be stored first.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
         row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        n_rows, n_bytes = (
-            table.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.sum(row_bytes)).first()
-        )
-        self.is_empty = n_rows == 0
+        n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.schemas import PARTITION
 
-# A block holds 65,536 consecutive offsets or values.
-BLOCK_BITS = 16
+# A block holds 16,384 consecutive offsets or values.
+BLOCK_BITS = 14
 
 
 def with_preceding_max(

@@ -91,9 +91,10 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters refer to instead of repeating its expression.
 
     The optimizer pushes a filter below a projection by pasting the expression into it, once for
-    every mention. It does not push a filter below the generator whose output it uses.
+    every mention. It does not push a filter below the generator whose output it uses. The value
+    is still computed by a projection, because only there is it compiled.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def _last_value_fits(blanked: Column, path: tuple[str, ...], kind: T.DataType) -> Column:

@@ -9,8 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.conventions import NAME_PREFIX, OLD_STAMP_PATTERN, PUBLISH_TIME_PATTERN, STAMP_PATTERN
 from millrace.functions.identifiers import (
-    NAME_PREFIX,
     event_id,
     message_name,
     or_null_text,
@@ -18,15 +18,7 @@ from millrace.functions.identifiers import (
     record_key,
 )
 from millrace.functions.payloads import encode_json, encode_utf8
-from millrace.functions.times import (
-    OLD_STAMP_PATTERN,
-    PUBLISH_TIME_PATTERN,
-    STAMP_PATTERN,
-    format_stamp,
-    publish_instant,
-    slot_start,
-    time_slot,
-)
+from millrace.functions.times import format_stamp, publish_instant, slot_start, time_slot
 from millrace.operators.parsing import with_fields
 from millrace.schemas import MESSAGE, MESSAGE_FIELDS, ORIGIN, PARSED_MESSAGE, POSITION
 
@@ -46,6 +38,7 @@ class MessageFormat:
     identity: Sequence[str] = ()
     name_prefix: str = NAME_PREFIX
     stamp_pattern: str = OLD_STAMP_PATTERN
+    stamp_zone: str = "UTC"
 
     def messages(self, rows: DataFrame) -> DataFrame:
         """One message per row, with the ``record_key`` to publish it under."""
@@ -53,7 +46,7 @@ class MessageFormat:
         return rows.select(
             message_name(created_at, self.name_prefix).alias("name"),
             event_id(self.identity).alias("eventId"),
-            format_stamp(created_at, self.stamp_pattern).alias("ingestionTs"),
+            format_stamp(created_at, self.stamp_pattern, self.stamp_zone).alias("ingestionTs"),
             record_key(self.identity).alias("record_key"),
         )
 
@@ -71,6 +64,7 @@ class RowFormat:
     keep: Sequence[str] = ()
     null_text: str | None = None
     stamp_pattern: str = STAMP_PATTERN
+    stamp_zone: str = "UTC"
     load_ts: str | None = None
     publish_batch_seconds: int | None = None
 
@@ -92,10 +86,10 @@ class RowFormat:
     def _load_stamp(self) -> Column:
         if self.load_ts is not None:
             return F.lit(self.load_ts)
+        loaded_at = F.current_timestamp()
         if seconds := self.publish_batch_seconds:
-            batch_end = slot_start(time_slot(publish_instant(), seconds) + 1, seconds)
-            return format_stamp(batch_end, self.stamp_pattern)
-        return format_stamp(F.current_timestamp(), self.stamp_pattern)
+            loaded_at = slot_start(time_slot(publish_instant(), seconds) + 1, seconds)
+        return format_stamp(loaded_at, self.stamp_pattern, self.stamp_zone)
 
 
 def to_published_records(

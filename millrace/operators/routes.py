@@ -1,8 +1,11 @@
-"""The per-topic settings that say where a topic's messages go."""
+"""The per-topic settings that say where a topic's messages go and how long they are kept."""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.times import HOUR, MICROS_PER_SECOND, instant_literal, micros_between
 from millrace.operators.joins import Lookup
 
 
@@ -24,3 +27,15 @@ class ActiveTopics:
             return routed.where(F.col("enabled") | ~is_record).drop("enabled")
         # Reading the rows twice is cheaper than sending the others through a shuffle.
         return self.keep(rows.where(is_record)).unionByName(rows.where(~is_record))
+
+
+def with_expiry(topic_records: DataFrame, topic_routes: DataFrame, as_of: datetime) -> DataFrame:
+    """Add ``has_expired``. A record of a topic without a route or a retention never expires."""
+    retentions = Lookup(topic_routes.select("topic", "retention_hours"), ["topic"])
+    retention = F.col("retention_hours").cast("bigint") * HOUR * MICROS_PER_SECOND
+    age = micros_between("sent_at", instant_literal(as_of))
+    return (
+        retentions.join(topic_records, spread_by=["log_offset"])
+        .withColumn("has_expired", F.coalesce(age > retention, F.lit(False)))
+        .drop("retention_hours")
+    )

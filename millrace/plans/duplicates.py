@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.identifiers import is_usable_id
+from millrace.functions.payloads import digest
 from millrace.operators.components import connected_components
 from millrace.operators.joins import Lookup, with_group_totals
 from millrace.operators.parsing import with_fields
@@ -34,8 +35,9 @@ def _anchors(envelopes: DataFrame) -> DataFrame:
     two anchors differ.
     """
     name, event, stamp = F.col("record_name"), F.col("record_event"), F.col("record_ts")
-    by_event = F.when(is_usable_id(event), F.array(event))
-    by_content = F.when(name.isNotNull() & stamp.isNotNull(), F.array(name, stamp))
+    has_content = name.isNotNull() & stamp.isNotNull()
+    by_event = F.when(is_usable_id(event), digest(F.concat(F.lit("id:"), event)))
+    by_content = F.when(has_content, digest(F.concat_ws(":", F.length(name), name, stamp)))
     link = F.explode(F.array(by_event, by_content)).alias("link")
     links = with_fields(envelopes, "record_data").select("message_id", link)
     links = materialize(links.where(F.col("link").isNotNull()).distinct())

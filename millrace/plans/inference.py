@@ -51,9 +51,12 @@ class InferredTable(NamedTuple):
     topic: str
     table: ParquetTable
 
+    def __str__(self) -> str:
+        return f"{self.topic}: {self.table.path} {self.table.schema.simpleString()}"
+
 
 def load_inferred(
-    topic_records: DataFrame, folder: str, min_fit: float = 0.95, max_fields: int = 1000
+    topic_records: DataFrame, folder: str, min_fit: float = 0.95, max_fields: int = 500
 ) -> list[InferredTable]:
     """Derive each topic's schema from all its payloads, and load it into a table below ``folder``.
 
@@ -64,7 +67,8 @@ def load_inferred(
     """
     spark = topic_records.sparkSession
     # Storing the log by topic first lets each table read only its own records.
-    by_topic = materialize(topic_records.withColumn("folder", table_folder(F.col("topic"))), "folder")
+    filed = topic_records.withColumn("folder", table_folder(F.col("topic")))
+    by_topic = materialize(filed, "folder")
     topics = by_topic.select("topic", "folder").distinct()
     schemas = topics.join(_typed_paths(by_topic, min_fit, max_fields + 1), "topic", "left")
 
@@ -93,8 +97,8 @@ def _typed_paths(topic_records: DataFrame, min_fit: float, limit: int) -> DataFr
         text = value["text"]
         kind = (
             F.when(text == BLANKED_INSTANT, "instant")
-            .when(text.isin("1", "-1"), "integer")
-            .when(text.isin("11", "-11"), "big_integer")
+            .when(text.rlike(r"\A-?\d\z"), "integer")
+            .when(text.rlike(r"\A-?\d+\z"), "big_integer")
             .otherwise(json_type(text))
         )
         return F.struct(value["path"].alias("path"), kind.alias("kind"))
@@ -130,6 +134,10 @@ class _Node:
     kind: str = "string"
     children: dict[str | None, "_Node"] = field(default_factory=dict)
 
+    def descendant(self, path: list[str | None]) -> "_Node":
+        """The node at a path below this one, which is added if it is missing."""
+        return reduce(lambda node, key: node.children.setdefault(key, _Node()), path, self)
+
     def data_type(self, *, as_columns: bool) -> T.DataType:
         """The type with the payload's own keys, or with keys turned into column names."""
         if self.kind == "array":
@@ -156,8 +164,7 @@ def _column_names(keys: dict[str, _Node]) -> Iterator[str]:
 def _typed_rows(records: DataFrame, paths: list[Row], is_whole: bool) -> DataFrame:
     root = _Node("object")
     for typed in paths:
-        node = reduce(lambda parent, key: parent.children.setdefault(key, _Node()), typed.path, root)
-        node.kind = typed.kind
+        root.descendant(typed.path).kind = typed.kind
     if root.children.pop(REJECTED_TEXT, None):
         is_whole = False
 
@@ -176,20 +183,18 @@ def _typed_rows(records: DataFrame, paths: list[Row], is_whole: bool) -> DataFra
 
 
 def _describe(topic: str, table: ParquetTable) -> DataFrame:
-    leaves = (
-        F.struct(
-            F.lit(".".join(path)).alias("column_path"),
-            F.lit(kind.simpleString()).alias("data_type"),
-            F.count(".".join(map(quoted, path))).alias("n_filled"),
-        )
-        for path, kind in _leaves(("payload",), table.schema["payload"].dataType)
+    leaves = dict(_leaves(("payload",), table.schema["payload"].dataType))
+    described = F.arrays_zip(
+        F.lit([".".join(path) for path in leaves]).alias("column_path"),
+        F.lit([kind.simpleString() for kind in leaves.values()]).alias("data_type"),
+        "n_filled",
     )
     counts = table.read().agg(
         F.count("*").alias("n_rows"),
         F.count("rescued_bytes").alias("n_rescued"),
-        F.array(*leaves).alias("leaves"),
+        F.array([F.count(".".join(map(quoted, path))) for path in leaves]).alias("n_filled"),
     )
-    return counts.select(F.lit(topic).alias("topic"), "n_rows", "n_rescued", F.inline("leaves"))
+    return counts.select(F.lit(topic).alias("topic"), "n_rows", "n_rescued", F.inline(described))
 
 
 def _leaves(

@@ -17,15 +17,15 @@ from millrace.functions.times import (
 )
 from millrace.operators.ordered import exact_percentiles, expand_range
 from millrace.operators.records import deliveries_by_origin
-from millrace.schemas import POSITION
+from millrace.schemas import POSITION, POSITION_KEY
 from millrace.sources.scratch import materialize
 
 
 def with_relay_time(topic_records: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Each record's position, ``sent_at`` and earliest publish instant, ``relayed_at``, if any."""
-    relayed = deliveries_by_origin(envelopes).groupBy(*POSITION)
+    relayed = deliveries_by_origin(envelopes).groupBy(*POSITION_KEY)
     relayed = relayed.agg(F.min("published_at").alias("relayed_at"))
-    return topic_records.select(*POSITION, "sent_at").join(relayed, POSITION, "left")
+    return topic_records.select(*POSITION, "sent_at").join(relayed, POSITION_KEY, "left")
 
 
 def relay_latency(topic_records: DataFrame, envelopes: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from operator import mul, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.identifiers import NULL_TEXT, name_time, or_null_text
+from millrace.conventions import NULL_TEXT
+from millrace.functions.identifiers import name_time, or_null_text
 from millrace.functions.times import ZONE_REACH, ZONE_STEP, stamp_time
 from millrace.operators.parsing import with_computed_once, with_fields
 from millrace.operators.records import STAGED_FIELDS
@@ -48,11 +49,11 @@ def repair_product_rows(
     has_a_value = reduce(or_, (F.col(name) != NULL_TEXT for name in _FIELDS))
     stored = (
         legacy_rows.where(has_a_value)
-        .groupBy(*_FIELDS)
+        .groupBy("record_event", "record_name", "record_ts")
         .agg(F.min("load_ts").alias("load_ts"), F.count("*").alias("n_copies"))
     )
     published = with_fields(topic_records, "value_bytes").select(*map(or_null_text, _FIELDS))
-    target.replace(target.folders(), stored.join(published.distinct(), _FIELDS))
+    target.replace(target.folders(), stored.join(published.distinct(), _FIELDS, "left_semi"))
 
 
 def salvage_product_rows(legacy_rows: DataFrame) -> DataFrame:

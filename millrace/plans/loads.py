@@ -1,4 +1,4 @@
-"""One-off loads: archives, replays, takeovers from a stopped loader, and recovered rejects."""
+"""One-off loads: archives, replayed subscriptions and recovered rejects."""
 
 import logging
 
@@ -7,25 +7,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.identifiers import is_usable_id
 from millrace.functions.payloads import decode_utf8
-from millrace.functions.times import MICROS_PER_SECOND, publish_instant
+from millrace.functions.times import publish_instant
 from millrace.functions.wrappers import payload_items, unwrap
-from millrace.operators.joins import Lookup
 from millrace.operators.parsing import complete_messages, with_fields
 from millrace.operators.records import RowFormat
-from millrace.schemas import (
-    ENVELOPE,
-    INT,
-    LOG_POSITION,
-    OFFSET_COMMIT,
-    PARSED_MESSAGE,
-    PARTITION,
-    STRING,
-    WAREHOUSE_ROW,
-    columns,
-)
+from millrace.schemas import ENVELOPE, INT, PARSED_MESSAGE, STRING, columns
 from millrace.sources.scratch import materialize
-from millrace.sources.tables import Batch, ParquetTable, Sink
-from millrace.streaming.ingest import RejectTable
+from millrace.sources.tables import ParquetTable, Sink
+from millrace.streaming.ingest import RejectTable, WarehouseTable
 
 logger = logging.getLogger(__name__)
 
@@ -45,12 +34,6 @@ def backfill(
     return n_records
 
 
-class WarehouseTable(ParquetTable):
-    """The four text columns that the ingest job fills."""
-
-    schema = WAREHOUSE_ROW
-
-
 def insert_new_events(
     envelopes: DataFrame, target: WarehouseTable, load_ts: str | None = None
 ) -> None:
@@ -70,56 +53,6 @@ def insert_new_events(
     target.append(missing.select("record_event", "earliest.*"))
 
 
-class PositionedMessageTable(ParquetTable):
-    """Parsed messages with their positions in the log."""
-
-    schema = columns(LOG_POSITION, PARSED_MESSAGE)
-
-
-class CommitTable(ParquetTable):
-    """The positions that readers of the topics have saved."""
-
-    schema = OFFSET_COMMIT
-
-
-def load_from_commits(
-    topic_records: DataFrame,
-    commits: CommitTable,
-    target: PositionedMessageTable,
-    consumer_group: str,
-) -> None:
-    """Load each partition from the position that a group saved last, then save the new ones.
-
-    The write is named after the commits that it starts from, and the new positions are read from
-    what it stored. A run that dies between the two steps is thus finished by the next one.
-    """
-    saved = commits.read().where(F.col("consumer_group") == consumer_group)
-    last = saved.groupBy(*PARTITION).agg(F.max(F.struct("committed_at", "next_offset")).alias("at"))
-    positions = Lookup(last.select(*PARTITION, "at.next_offset"), PARTITION)
-    unread = positions.join(topic_records, spread_by=["log_offset"]).where(
-        F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset"))
-    )
-    if unread.isEmpty():
-        return
-
-    group_digest, n_commits, last_commit_micros = saved.agg(
-        F.md5(F.lit(consumer_group)), F.count("*"), F.unix_micros(F.max("committed_at"))
-    ).first()
-    batch = Batch(group_digest, n_commits)
-    target.append(with_fields(unread, "value_bytes"), batch)
-
-    # The new commits must be the latest even if the stopped loader's clock ran ahead of ours.
-    after_last_commit = F.timestamp_micros(F.lit((last_commit_micros or 0) + MICROS_PER_SECOND))
-    reached = target.read_batch(batch).groupBy(*PARTITION)
-    commits.append(
-        reached.agg(
-            F.lit(consumer_group).alias("consumer_group"),
-            (F.max("log_offset") + 1).alias("next_offset"),
-            F.greatest(F.current_timestamp(), after_last_commit).alias("committed_at"),
-        ).repartition(1)  # One row per partition, in one file, so that all are saved or none.
-    )
-
-
 class RecoveredTable(ParquetTable):
     """Messages recovered from rejected payloads, numbered by their place in the payload."""
 

@@ -7,15 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.payloads import byte_length
-from millrace.functions.times import (
-    HOUR,
-    MICROS_PER_SECOND,
-    instant_literal,
-    micros_between,
-    utc_day,
-)
-from millrace.operators.joins import Lookup
-from millrace.schemas import DATE, PARTITION, POSITION, TOPIC_RECORD, columns
+from millrace.functions.times import utc_day
+from millrace.operators.routes import with_expiry
+from millrace.schemas import DATE, PARTITION, POSITION_KEY, TOPIC_RECORD, columns
 from millrace.sources.versioned import Folder, VersionedTable
 
 
@@ -39,7 +33,7 @@ def compact_topics(topic_records: DataFrame, target: LogByTopic) -> None:
     has_key = F.col("key_bytes").isNotNull()
     current = (
         topic_records.where(has_key)
-        .groupBy(*PARTITION, "key_bytes")
+        .groupBy("key_bytes", *PARTITION)
         .agg(F.max(F.struct("log_offset", "value_bytes", "sent_at")).alias("last"))
         .select(*PARTITION, "key_bytes", "last.*")
         .where(F.col("value_bytes").isNotNull())
@@ -77,15 +71,10 @@ def apply_retention(
     The records may be read from ``live`` itself. The archive is stored first and skips what it
     already holds, so a run that is interrupted or repeated neither loses nor doubles a record.
     """
-    retentions = Lookup(topic_routes.select("topic", "retention_hours"), ["topic"])
-    dated = retentions.join(topic_records, spread_by=["log_offset"])
-    retention = F.col("retention_hours").cast("bigint") * HOUR * MICROS_PER_SECOND
-    age = micros_between("sent_at", instant_literal(as_of))
-    has_expired = F.coalesce(age > retention, F.lit(False))
-
+    judged = with_expiry(topic_records, topic_routes, as_of)
     replaced = live.folders()
-    archive.append(_not_archived(dated.where(has_expired), archive))
-    live.replace(replaced, dated.where(~has_expired))
+    archive.append(_not_archived(judged.where(F.col("has_expired")), archive))
+    live.replace(replaced, judged.where(~F.col("has_expired")))
 
 
 def _not_archived(expired: DataFrame, archive: LogByDay) -> DataFrame:
@@ -93,4 +82,4 @@ def _not_archived(expired: DataFrame, archive: LogByDay) -> DataFrame:
         return expired
     first_day = expired.agg(F.unix_date(utc_day(F.min("sent_at")))).first()[0]
     archived = archive.read().where(F.unix_date("sent_day") >= F.lit(first_day))
-    return expired.join(archived, POSITION, "left_anti")
+    return expired.join(archived, POSITION_KEY, "left_anti")

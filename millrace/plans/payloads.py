@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.identifiers import is_usable_id, is_uuid4, name_time
 from millrace.functions.json_shapes import json_path, json_type, nested_values, outline
-from millrace.functions.payloads import decode_utf8
+from millrace.functions.payloads import JSON_WHITESPACE, decode_utf8
 from millrace.functions.times import (
     DAY,
     MICROS_PER_SECOND,
@@ -48,9 +48,14 @@ def payload_quality_daily(envelopes: DataFrame) -> DataFrame:
 
 def count_outlines(topic_records: DataFrame) -> DataFrame:
     """Per topic, the outlines of its readable payloads, with how often and when each was sent."""
-    readable = with_fields(topic_records, "value_bytes", {}).where("is_readable")
-    shape = outline(decode_utf8(F.col("value_bytes"))).alias("outline")
-    return readable.groupBy("topic", shape).agg(F.count("*").alias("n_records"), *_seen("sent_at"))
+    text = decode_utf8(F.col("value_bytes"))
+    opens_object = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+    counted = (
+        topic_records.where(opens_object)
+        .groupBy("topic", outline(text).alias("outline"))
+        .agg(F.count("*").alias("n_records"), *_seen("sent_at"))
+    )
+    return with_fields(counted, "outline", {}).where("is_readable").drop("is_readable")
 
 
 def payload_schema_census(topic_records: DataFrame) -> DataFrame:

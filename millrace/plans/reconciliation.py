@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.identifiers import is_usable_id, or_null_text
+from millrace.functions.payloads import digest
 from millrace.functions.times import instant_literal, publish_instant, stamp_time, utc_day
 from millrace.operators.joins import salted_join
 from millrace.operators.parsing import with_fields
 from millrace.operators.records import deliveries_by_origin, has_origin, to_envelopes
 from millrace.operators.routes import ActiveTopics
-from millrace.schemas import ORIGIN, POSITION
+from millrace.schemas import ORIGIN, POSITION, POSITION_KEY
 from millrace.sources.scratch import materialize
 from millrace.sources.transport import SubscriptionFolder
 
@@ -20,13 +21,9 @@ def reconcile_relay(
     topic_records: DataFrame, topic_routes: DataFrame, envelopes: DataFrame
 ) -> DataFrame:
     """The payloads that were relayed more or less often than they were sent, by content alone."""
-
-    def digest(payload: str) -> Column:
-        # Only these 32 bytes are shuffled, never the payloads.
-        return F.unhex(F.sha2(payload, 256)).alias("digest")
-
-    sent = ActiveTopics(topic_routes).keep(topic_records).select(digest("value_bytes"))
-    relayed = envelopes.select("message_id", digest("record_data")).distinct()
+    active_records = ActiveTopics(topic_routes).keep(topic_records)
+    sent = active_records.select(digest("value_bytes").alias("digest"))
+    relayed = envelopes.select("message_id", digest("record_data").alias("digest")).distinct()
     both = sent.unionByName(relayed, allowMissingColumns=True)
     n_sent, n_relayed = F.col("n_sent"), F.col("n_relayed")
     verdict = F.when(n_relayed < n_sent, "missing").when(n_sent == 0, "foreign")
@@ -46,6 +43,30 @@ def reconcile_relay(
     )
 
 
+def altered_in_relay(topic_records: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The messages whose payload is not that of the record they name as their origin.
+
+    ``sent_bytes`` and ``relayed_bytes`` are the two lengths, null for a null payload.
+    """
+
+    def fingerprint(payload: str, side: str) -> list[Column]:
+        n_bytes = F.octet_length(payload).cast("bigint")
+        return [digest(payload).alias(f"{side}_digest"), n_bytes.alias(f"{side}_bytes")]
+
+    sent = topic_records.select(*POSITION, *fingerprint("value_bytes", "sent"))
+    relayed = (
+        envelopes.where(has_origin())
+        .select("message_id", *ORIGIN, *fingerprint("record_data", "relayed"))
+        .withColumnsRenamed(dict(zip(ORIGIN, POSITION)))
+        .distinct()
+    )
+    return (
+        salted_join(relayed, sent, POSITION_KEY, ["message_id"], "inner")
+        .where(~F.col("sent_digest").eqNullSafe(F.col("relayed_digest")))
+        .select("message_id", *POSITION, "sent_bytes", "relayed_bytes")
+    )
+
+
 def republish_lost_records(
     topic_records: DataFrame,
     topic_routes: DataFrame,
@@ -57,8 +78,8 @@ def republish_lost_records(
     Records sent at ``sent_before`` or later may still be on their way and are left alone.
     """
     due = topic_records.where(F.col("sent_at") < instant_literal(sent_before))
-    relayed = deliveries_by_origin(subscription.read()).select(*POSITION).distinct()
-    lost = ActiveTopics(topic_routes).keep(due).join(relayed, POSITION, "left_anti")
+    relayed = deliveries_by_origin(subscription.read()).select(*POSITION_KEY).distinct()
+    lost = ActiveTopics(topic_routes).keep(due).join(relayed, POSITION_KEY, "left_anti")
     added = materialize(to_envelopes(lost))
     subscription.append(added)
     return added

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.conventions import LOAD_INTERVAL
 from millrace.functions.times import (
     HOUR,
     floor_time,
@@ -19,7 +20,7 @@ _SATURDAY = 5
 _WEEKEND_PRIOR = 100
 
 
-def batch_counts(envelopes: DataFrame, batch_seconds: int = 10) -> DataFrame:
+def batch_counts(envelopes: DataFrame, batch_seconds: int = LOAD_INTERVAL) -> DataFrame:
     """The deliveries in each interval of publish time; a null start for those without a time."""
     batch_start = floor_time(publish_instant(), batch_seconds).alias("batch_start")
     return envelopes.groupBy(batch_start).agg(F.count("*").alias("n_records"))

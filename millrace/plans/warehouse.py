@@ -8,19 +8,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.identifiers import NULL_TEXT, is_usable_id, name_time
+from millrace.conventions import NULL_TEXT
+from millrace.functions.identifiers import is_usable_id, name_time
 from millrace.functions.times import stamp_time, stamp_wall_clock, utc_day
 from millrace.operators.records import RowFormat
-from millrace.schemas import (
-    DATE,
-    INSTANT,
-    LONG,
-    PARSED_MESSAGE,
-    STRING,
-    WALL_CLOCK,
-    WAREHOUSE_ROW,
-    columns,
-)
+from millrace.schemas import DATE, INSTANT, LONG, STRING, WALL_CLOCK, WAREHOUSE_ROW, columns
 from millrace.sources.tables import ParquetTable
 from millrace.sources.versioned import Folder, VersionedTable
 
@@ -108,7 +100,7 @@ def dedupe_warehouse(target: VersionedTable) -> None:
     is_identified = is_usable_id(F.col("record_event"))
     messages = (
         rows.where(is_identified)
-        .groupBy(*PARSED_MESSAGE.names)
+        .groupBy("record_event", "record_name", "record_ts")
         .agg(F.min("load_ts").alias("load_ts"), *counts)
     )
     target.replace(folders, messages.union(rows.where(~is_identified).select(messages.columns)))

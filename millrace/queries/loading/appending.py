@@ -1,18 +1,18 @@
 """Loads that append one row for every message, across stops, crashes and changing schemas."""
 
 from contextlib import suppress
+from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.identifiers import NULL_TEXT
-from millrace.functions.times import OLD_STAMP_PATTERN
+from millrace.conventions import LOAD_INTERVAL, NULL_TEXT, OLD_STAMP_PATTERN
 from millrace.jobs import start_job
 from millrace.operators.joins import Lookup
 from millrace.operators.records import RowFormat
-from millrace.plans import inference, loads
+from millrace.plans import inference, loads, offsets
 from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
 from millrace.schemas import INSTANT, INT, LONG, PARSED_MESSAGE, POSITION, STRING, columns
 from millrace.sources.tables import Batch, ParquetTable
@@ -42,7 +42,7 @@ USER_COLUMNS = {
 def ingest_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the ingest job by name on a copy of the warehouse table, and return that table."""
     work = Workspace(spark, data_dir)
-    target = work.copy("warehouse_rows", loads.WarehouseTable)
+    target = work.copy("warehouse_rows", ingest.WarehouseTable)
     settings = {
         "envelopes": {"path": work.input_path("envelopes"), "spread": True},
         "target": target.path,
@@ -57,7 +57,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest in three runs from one checkpoint: half the envelopes, the rest, and nothing new."""
     work = Workspace(spark, data_dir)
     row_format = RowFormat(keep=["message_id", "run_no"])
-    schema = columns(columns(message_id=STRING, run_no=INT), loads.WarehouseTable.schema)
+    schema = columns(columns(message_id=STRING, run_no=INT), ingest.WarehouseTable.schema)
     target = work.table(ParquetTable, schema=schema).create()
     subscription = work.replay(work.read("envelopes"), n_shares=2)
     for run_no in (1, 2, 3):
@@ -114,9 +114,9 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_old_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest with the first loader's conventions: ``null`` as text and its 10-second stamps."""
     work = Workspace(spark, data_dir)
-    target = work.table(loads.WarehouseTable).create()
+    target = work.table(ingest.WarehouseTable).create()
     old_format = RowFormat(
-        null_text=NULL_TEXT, stamp_pattern=OLD_STAMP_PATTERN, publish_batch_seconds=10
+        null_text=NULL_TEXT, stamp_pattern=OLD_STAMP_PATTERN, publish_batch_seconds=LOAD_INTERVAL
     )
     envelopes = work.stream("envelopes", spread=True)
     ingest.ingest(envelopes, target, work.schedule(), old_format).awaitTermination()
@@ -137,7 +137,7 @@ def ingest_custom_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_added_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen a copy of the warehouse table by two new payload fields, and ingest into it."""
     work = Workspace(spark, data_dir)
-    target = work.copy("warehouse_rows", loads.WarehouseTable)
+    target = work.copy("warehouse_rows", ingest.WarehouseTable)
     added = {"schema_version": "schemaVersion", "channel": "channel"}
     ingest.ingest_added_fields(
         work.stream("envelopes", spread=True), target, work.schedule(), added, FIXED_LOAD_TS
@@ -191,7 +191,18 @@ def ingest_routed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_from_committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over from the stopped ``loader``, and return the records that it had not read."""
     work = Workspace(spark, data_dir)
-    target = work.table(loads.PositionedMessageTable)
-    commits = work.copy("offset_commits", loads.CommitTable)
-    loads.load_from_commits(work.read("topic_records", spread=True), commits, target, "loader")
+    target = work.table(offsets.PositionedMessageTable)
+    commits = work.copy("offset_commits", offsets.CommitTable)
+    offsets.load_from_commits(work.read("topic_records", spread=True), commits, target, "loader")
+    return target.read()
+
+
+def ingest_since_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the ``loader`` to the start of November, and return what it loads from there."""
+    work = Workspace(spark, data_dir)
+    target = work.table(offsets.PositionedMessageTable)
+    commits = work.copy("offset_commits", offsets.CommitTable)
+    since = datetime(2023, 11, 1, tzinfo=UTC)
+    offsets.rewind_to_time(work.read("topic_records"), commits, "loader", since)
+    offsets.load_from_commits(work.read("topic_records", spread=True), commits, target, "loader")
     return target.read()

@@ -1,9 +1,3 @@
-WITH positions AS (
-    SELECT * FROM commits WHERE consumer_group = 'loader'
-    QUALIFY row_number() OVER (
-        PARTITION BY topic, partition_no ORDER BY committed_at DESC, next_offset DESC NULLS LAST
-    ) = 1
-)
 SELECT topic, partition_no, log_offset, record_name, record_event, record_ts
-FROM parsed_log LEFT JOIN positions USING (topic, partition_no)
+FROM parsed_log LEFT JOIN loader_positions USING (topic, partition_no)
 WHERE next_offset IS NULL OR log_offset >= next_offset

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans import loads
 from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
-from millrace.streaming import redeliveries, upserts
+from millrace.streaming import ingest, redeliveries, upserts
 
 
 def ingest_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_dedupe_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame
 def ingest_new_events_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the subscription into a copy of the warehouse table, adding only unknown events."""
     work = Workspace(spark, data_dir)
-    target = work.copy("warehouse_rows", loads.WarehouseTable)
+    target = work.copy("warehouse_rows", ingest.WarehouseTable)
     loads.insert_new_events(work.read("envelopes", spread=True), target, FIXED_LOAD_TS)
     return target.read()
 

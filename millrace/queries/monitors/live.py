@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.spans import SPAN
-from millrace.queries.workspace import N_BATCHES, Workspace
+from millrace.queries.workspace import Workspace
 from millrace.schemas import POSITION
 from millrace.streaming import activity, routing, timeouts, windows
-from millrace.streaming.replay import Replay
 
 
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +73,8 @@ def stream_delivery_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_divert_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that were set aside for lying over ten minutes behind their partition."""
     work = Workspace(spark, data_dir)
-    on_time = work.table(routing.RecordTable, "on_time")
-    late = work.table(routing.LateTable, "late")
+    tables = work.table(routing.SplitLog)
     marks = work.table(routing.HighMarks, "marks")
-    log = Replay.in_offset_order(work.read("topic_records"), work.path("replay"), N_BATCHES)
-    log.run(
-        lambda stream: routing.divert_late_records(stream, on_time, late, marks, work.schedule())
-    )
-    return late.read().select(*POSITION, "sent_at", "high_mark")
+    log = work.replay(work.read("topic_records"), order_by="log_offset")
+    log.run(lambda stream: routing.divert_late_records(stream, tables, marks, work.schedule()))
+    return tables.table("late").read().select(*POSITION, "sent_at", "high_mark")

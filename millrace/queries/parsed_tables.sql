@@ -33,8 +33,8 @@ payloads AS (
         fields[list_position(keys, 'ingestionTs')] AS record_ts,
         epoch_ms(try_cast(regexp_extract(record_name, '^FastMessage_(\d{1,13})$', 1) AS BIGINT))
             AS named_at,
-        try_strptime(regexp_extract(record_ts, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'), '%Y-%m-%d %H:%M:%S')
-            AS stamped_at
+        try_strptime(regexp_extract(record_ts, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'),
+            '%Y-%m-%d %H:%M:%S') AS stamped_at
     FROM (
         -- Reversed, so that the last of a repeated key is found first.
         SELECT *, list_reverse(json_keys(doc)) AS keys,
@@ -77,10 +77,10 @@ stored_rows AS (
     SELECT *,
         epoch_ms(try_cast(regexp_extract(record_name, '^FastMessage_(\d{1,13})$', 1) AS BIGINT))
             AS named_at,
-        try_strptime(regexp_extract(record_ts, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'), '%Y-%m-%d %H:%M:%S')
-            AS stamped_at,
-        try_strptime(regexp_extract(load_ts, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'), '%Y-%m-%d %H:%M:%S')
-            AS loaded_at
+        try_strptime(regexp_extract(record_ts, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'),
+            '%Y-%m-%d %H:%M:%S') AS stamped_at,
+        try_strptime(regexp_extract(load_ts, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'),
+            '%Y-%m-%d %H:%M:%S') AS loaded_at
     FROM (
         SELECT *, false AS is_legacy FROM warehouse_rows UNION ALL SELECT *, true FROM legacy_rows
     )
@@ -90,6 +90,12 @@ legacy AS (SELECT * FROM stored_rows WHERE is_legacy),
 commits AS (
     SELECT * REPLACE (make_timestamp(epoch_us(committed_at)) AS committed_at) FROM offset_commits
 ),
+loader_positions AS (
+    SELECT * FROM commits WHERE consumer_group = 'loader'
+    QUALIFY row_number() OVER (
+        PARTITION BY topic, partition_no ORDER BY committed_at DESC, next_offset DESC NULLS LAST
+    ) = 1
+),
 stamped_outbox AS (
     SELECT *,
         make_timestamp(epoch_us(created_at)) AS created_utc,

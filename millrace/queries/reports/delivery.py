@@ -17,6 +17,12 @@ def reconcile_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def altered_in_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages whose payload was cut or changed between the log and the subscription."""
+    work = Workspace(spark, data_dir)
+    return reconciliation.altered_in_relay(work.read("topic_records"), work.read("envelopes"))
+
+
 def republish_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the lost records again to a copy of the subscription, and return their envelopes."""
     work = Workspace(spark, data_dir)

@@ -1,8 +1,10 @@
 """The health of the topic log and the rhythm of its traffic."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans import log_health, traffic
+from millrace.plans import log_health, offsets, traffic
 from millrace.queries.workspace import Workspace
 
 
@@ -17,6 +19,18 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.consumer_lag_history(work.read("offset_commits"), work.read("topic_records"))
 
 
+def retention_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stopped ``loader`` has not read, and how much of it retention would take away."""
+    work = Workspace(spark, data_dir)
+    return offsets.retention_risk(
+        work.read("topic_records"),
+        work.read("offset_commits"),
+        work.read("topic_routes"),
+        consumer_group="loader",
+        as_of=datetime(2023, 11, 6, tzinfo=UTC),
+    )
+
+
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each topic's records spread over its partitions, and the heaviest keys."""
     return log_health.partition_skew(Workspace(spark, data_dir).read("topic_records"))

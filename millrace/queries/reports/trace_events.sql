@@ -6,7 +6,8 @@ delivered AS (
     FROM parsed_deliveries GROUP BY ALL
 ),
 loaded AS (
-    SELECT record_event, count(*) AS n, min(loaded_at) AS first_loaded_at FROM warehouse GROUP BY ALL
+    SELECT record_event, count(*) AS n, min(loaded_at) AS first_loaded_at
+    FROM warehouse GROUP BY ALL
 )
 SELECT record_event AS event_id, coalesce(published.n, 0) AS n_published,
     coalesce(delivered.n, 0) AS n_delivered, coalesce(loaded.n, 0) AS n_loaded,

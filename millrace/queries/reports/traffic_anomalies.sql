@@ -3,7 +3,9 @@ WITH grid AS (
     FROM (SELECT DISTINCT topic FROM log), (SELECT DISTINCT sent_at::DATE AS sent_day FROM log),
         range(24) AS hours(hour_of_day)
 ),
-counts AS (SELECT topic, date_trunc('hour', sent_at) AS sent_hour, count(*) AS n FROM log GROUP BY ALL),
+counts AS (
+    SELECT topic, date_trunc('hour', sent_at) AS sent_hour, count(*) AS n FROM log GROUP BY ALL
+),
 centred AS (
     SELECT *, coalesce(n, 0) AS n_records,
         median(coalesce(n, 0)) OVER (PARTITION BY topic, hour_of_day) AS usual

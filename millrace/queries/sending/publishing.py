@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.conventions import DEFAULT_TOPIC, OLD_STAMP_PATTERN
 from millrace.functions.identifiers import message_name
 from millrace.functions.payloads import encode_json, encode_utf8
-from millrace.functions.times import DAY, OLD_STAMP_PATTERN, format_stamp, shift_to_zone
+from millrace.functions.times import DAY, format_stamp, shift_to_zone
 from millrace.jobs import start_job
 from millrace.operators.parsing import with_fields
 from millrace.operators.records import STAGED_FIELDS, MessageFormat, RowFormat, staged_as_messages
-from millrace.plans.loads import WarehouseTable
 from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
 from millrace.schemas import MESSAGE
 from millrace.sources.tables import ParquetTable
 from millrace.sources.transport import SubscriptionFolder, TopicFolder, envelopes_as_text
-from millrace.streaming.ingest import ingest, ingest_typed
-from millrace.streaming.publish import DEFAULT_TOPIC, publish, publish_rows, relay
+from millrace.streaming.ingest import WarehouseTable, ingest, ingest_typed
+from millrace.streaming.publish import publish, publish_rows, relay
 from millrace.streaming.runner import Schedule
 
 
@@ -25,7 +25,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     topic = work.table(TopicFolder, DEFAULT_TOPIC)
     settings = {
-        "outbox": work.input_path("outbox"),
+        "outbox": {"path": work.input_path("outbox"), "spread": True},
         "destination": topic.path,
         "topic": DEFAULT_TOPIC,
         "message_format": {"stamp_pattern": OLD_STAMP_PATTERN},
@@ -60,8 +60,9 @@ def publish_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     topic = work.table(TopicFolder, "table-rows")
     payload = ["outbox_id", "created_at", "note", "amount", "urgent", "tags", "device"]
+    outbox = work.stream("outbox", spread=True)
     publish_rows(
-        work.stream("outbox"), topic, work.schedule(), "table-rows", "producer_id", payload
+        outbox, topic, work.schedule(), "table-rows", key="producer_id", payload_columns=payload
     ).awaitTermination()
     return topic.read_text()
 
@@ -77,7 +78,7 @@ def publish_relay_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     topic = work.table(TopicFolder, DEFAULT_TOPIC)
     target = work.table(WarehouseTable).create()
-    publish(work.stream("outbox"), topic, work.schedule("publish")).awaitTermination()
+    publish(work.stream("outbox", spread=True), topic, work.schedule("publish")).awaitTermination()
     envelopes = _relayed(work, topic.stream()).stream()
     row_format = RowFormat(load_ts=FIXED_LOAD_TS)
     ingest(envelopes, target, work.schedule("ingest"), row_format).awaitTermination()

@@ -5,17 +5,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.identifiers import NULL_TEXT
+from millrace.conventions import LOAD_INTERVAL, NULL_TEXT
 from millrace.functions.payloads import decode_utf8
 from millrace.operators.parsing import with_fields, with_typed_fields
 from millrace.operators.product import batch_product
 from millrace.operators.records import RowFormat, staged_as_warehouse_rows
-from millrace.plans.loads import WarehouseTable
 from millrace.queries.workspace import FIXED_LOAD_TS, N_BATCHES, Workspace
 from millrace.schemas import MESSAGE, PARSED_MESSAGE, POSITION
 from millrace.sources.tables import Batch
 from millrace.sources.transport import SubscriptionFolder, envelopes_as_text
-from millrace.streaming.ingest import MessageTable
+from millrace.streaming.ingest import MessageTable, WarehouseTable
 from millrace.streaming.runner import start
 
 
@@ -84,7 +83,7 @@ def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load stamp that each envelope shares with the rest of its 10-second batch."""
-    row_format = RowFormat(keep=["message_id"], publish_batch_seconds=10)
+    row_format = RowFormat(keep=["message_id"], publish_batch_seconds=LOAD_INTERVAL)
     return row_format.stamp(Workspace(spark, data_dir).read("envelopes")).drop("record_data")
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.conventions import DEFAULT_TOPIC, OLD_STAMP_PATTERN
 from millrace.functions.identifiers import event_id, message_name, record_key
 from millrace.functions.payloads import encode_json
-from millrace.functions.times import OLD_STAMP_PATTERN, format_stamp
+from millrace.functions.times import format_stamp
 from millrace.operators.records import (
     MessageFormat,
     staged_as_messages,
@@ -15,7 +16,6 @@ from millrace.operators.records import (
 from millrace.queries.workspace import Workspace
 from millrace.schemas import MESSAGE
 from millrace.sources.transport import TopicFolder, envelopes_as_text
-from millrace.streaming.publish import DEFAULT_TOPIC
 
 _IDENTITY = ["outbox_id"]
 

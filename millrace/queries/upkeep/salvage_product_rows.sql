@@ -1,4 +1,6 @@
-WITH names AS (SELECT DISTINCT load_ts, record_name, named_at FROM legacy WHERE named_at IS NOT NULL),
+WITH names AS (
+    SELECT DISTINCT load_ts, record_name, named_at FROM legacy WHERE named_at IS NOT NULL
+),
 stamps AS (SELECT DISTINCT load_ts, record_ts, stamped_at FROM legacy),
 pairs AS (
     SELECT *, date_diff('second', date_trunc('second', named_at), stamped_at) + 56 * 900 AS lead,

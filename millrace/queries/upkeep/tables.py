@@ -54,11 +54,12 @@ def export_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work.path("export")
     rows = staged_as_warehouse_rows(work.read("staged_messages"), FIXED_LOAD_TS)
     load_files.export_load_files(rows, folder)
-    from_csv, from_json = (
-        load_files.read_load_files(spark, folder, name).select(F.lit(name).alias("file_format"), "*")
-        for name in ("csv", "json")
-    )
-    return from_csv.union(from_json)
+
+    def read_back(file_format: str) -> DataFrame:
+        exported = load_files.read_load_files(spark, folder, file_format)
+        return exported.select(F.lit(file_format).alias("file_format"), "*")
+
+    return read_back("csv").union(read_back("json"))
 
 
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:

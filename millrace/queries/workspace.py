@@ -39,9 +39,11 @@ class Workspace:
         schema = INPUT_TABLES.get(name) or self.read(name).schema
         return Location(self.input_path(name), spread=spread).stream(self.spark, schema)
 
-    def replay(self, rows: DataFrame, n_shares: int = N_BATCHES) -> Replay:
-        """A replay of input rows in their stored order."""
-        return Replay.in_stored_order(rows, self.path("replay"), n_shares)
+    def replay(
+        self, rows: DataFrame, n_shares: int = N_BATCHES, order_by: str | None = None
+    ) -> Replay:
+        """A replay of input rows, in their stored order unless a column is given."""
+        return Replay(rows, self.path("replay"), n_shares, order_by)
 
     def path(self, name: str) -> str:
         return posixpath.join(self._folder, name)

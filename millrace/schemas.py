@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from millrace.conventions import MESSAGE_KEYS
+
 BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
@@ -19,9 +21,11 @@ def columns(*leading: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType(fields + [T.StructField(name, kind) for name, kind in types.items()])
 
 
-MESSAGE = columns(name=STRING, eventId=STRING, ingestionTs=STRING)
+MESSAGE = columns(**dict.fromkeys(MESSAGE_KEYS, STRING))
 PARSED_MESSAGE = columns(record_name=STRING, record_event=STRING, record_ts=STRING)
 WAREHOUSE_ROW = columns(PARSED_MESSAGE, load_ts=STRING)
+# A record on its way to a topic, in the columns that a broker's Spark connector takes.
+PUBLISHED_RECORD = columns(topic=STRING, key=BINARY, value=BINARY, timestamp=INSTANT)
 LOG_POSITION = columns(topic=STRING, partition_no=LONG, log_offset=LONG)
 TOPIC_RECORD = columns(LOG_POSITION, key_bytes=BINARY, value_bytes=BINARY, sent_at=INSTANT)
 ENVELOPE = columns(
@@ -67,4 +71,6 @@ MESSAGE_FIELDS = dict(zip(PARSED_MESSAGE.names, MESSAGE.names))
 
 PARTITION = ["topic", "partition_no"]
 POSITION = [*PARTITION, "log_offset"]
+# The same columns as a key to sort or join on: Spark sorts fastest when the first one varies most.
+POSITION_KEY = POSITION[::-1]
 ORIGIN = ["origin_topic", "origin_partition", "origin_offset"]

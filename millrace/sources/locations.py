@@ -3,19 +3,19 @@
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any, Self
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from millrace.schemas import BINARY, INSTANT, STRING, columns
+from millrace.schemas import PUBLISHED_RECORD
+from millrace.sources.external import CatalogTable, Connector
 from millrace.sources.storage import Storage
-from millrace.sources.tables import CatalogTable, Connector, FolderTable, Sink
+from millrace.sources.tables import FolderTable, Sink
 from millrace.sources.versioned import VersionedTable
 
-PUBLISHED_RECORD = columns(topic=STRING, key=BINARY, value=BINARY, timestamp=INSTANT)
 _MIN_TASK_ROWS = 10_000
 
 # How a topic record is made from the columns of each format that carries topics. A topic folder
@@ -55,21 +55,16 @@ class Location:
     select: Mapping[str, str] = field(default_factory=dict)
     spread: bool = False
 
-    @classmethod
-    def of(cls, setting: str | Mapping[str, Any]) -> Self:
-        """Read a setting that is either a bare Parquet path or a table of the fields above."""
-        return cls(path=setting) if isinstance(setting, str) else cls(**setting)
-
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """Everything that is here now."""
-        if self.path and (versioned := VersionedTable.open_if_present(spark, self.path)):
-            return self._project(versioned.read())
+        if self.path and (versioned := VersionedTable(spark, self.path)).exists():
+            return self._project(versioned.read_as_stored())
         return self._load(spark.read, self.path, schema)
 
     def stream(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """Everything that is here or arrives later."""
         path = self.path
-        if path and VersionedTable.open_if_present(spark, path):
+        if path and VersionedTable(spark, path).exists():
             raise ValueError(f"{path} can be rewritten, so it cannot be read as a stream")
         if path and Storage(spark, path).is_file():
             # A file stream refuses a single file, but takes a pattern that matches only that one.

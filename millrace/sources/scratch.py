@@ -1,7 +1,9 @@
-"""Working space on the storage that the whole cluster shares."""
+"""Keeping intermediate rows for reuse, in ways that survive the loss of an executor."""
 
 import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,15 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for several actions. Lost blocks are rebuilt from their lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,9 +1,7 @@
-"""Tables that jobs append to: Parquet folders, catalog tables and connectors."""
+"""Parquet folders that jobs append to."""
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -89,9 +87,10 @@ class FolderTable(Sink):
 class ParquetTable(FolderTable):
     """An append-only folder of plain Parquet files, which any reader can open or stream.
 
-    A named batch is stored exactly once. Its files are written to a hidden folder, a receipt
-    records that they are complete, and only then do they move into the table. Sending the batch
-    again merely finishes any moves that a crash cut short.
+    Spark's own file sink would hide the rows that the folder already holds, and those that other
+    jobs add. So a micro-batch is written to a hidden folder, a receipt records that its files are
+    complete, and only then do they move into the table. Sending the batch again merely finishes
+    any moves that a crash cut short.
     """
 
     def create(self) -> Self:
@@ -151,12 +150,10 @@ class ParquetTable(FolderTable):
 class TableSet(ParquetTable):
     """Sibling Parquet tables of one schema, all filled in a single pass over each batch."""
 
+    # The column of the appended rows that names each one's table.
+    table_column: str
     partition_by = ("table_folder",)
 
-    @abstractmethod
-    def table_name(self) -> Column:
-        """The name of the table that a row belongs in."""
-
     def table(self, folder: str) -> ParquetTable:
         """One table of the set. A plain lower-case table name is its own folder name."""
         return ParquetTable(self.spark, self.storage.locate(folder), self.schema)
@@ -171,64 +168,13 @@ class TableSet(ParquetTable):
         return super().append(rows, batch or Batch(uuid4().hex, 0))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        folder = table_folder(self.table_name()).alias("table_folder")
+        folder = table_folder(F.col(self.table_column)).alias("table_folder")
         return rows.select(*self.schema.names, folder)
 
     def _final_folder(self, staged_folder: str) -> str:
         return staged_folder.removeprefix("table_folder=")
 
 
-class ExternalSink(Sink):
-    """A destination outside our folders. A batch repeated after a crash is written again."""
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
-        self._write(rows)
-        return True
-
-    def append_counted(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        # Not every connector reports observed metrics, so the rows are cached and counted.
-        with cached(rows):
-            self._write(rows)
-            return rows.count()
-
-    @abstractmethod
-    def _write(self, rows: DataFrame) -> None: ...
-
-
-class CatalogTable(ExternalSink):
-    """An existing table known to Spark as ``catalog.schema.table``, filled by column position."""
-
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
-        self.name = name
-
-    def stored_schema(self) -> T.StructType:
-        return self.spark.table(self.name).schema
-
-    def prepare(self) -> None:
-        self.stored_schema()
-
-    def _write(self, rows: DataFrame) -> None:
-        rows.write.insertInto(self.name)
-        # A stream writes through a copy of the session, which leaves ours with a stale listing.
-        self.spark.catalog.refreshTable(self.name)
-
-
-class Connector(ExternalSink):
-    """Any Spark data source, such as ``kafka`` or ``jdbc``, with its options passed through."""
-
-    def __init__(self, spark: SparkSession, source_format: str, options: Mapping[str, str]):
-        self.spark = spark
-        self.format = source_format
-        self.options = options
-
-    def stored_schema(self) -> T.StructType:
-        return self.spark.read.format(self.format).options(**self.options).load().schema
-
-    def _write(self, rows: DataFrame) -> None:
-        rows.write.format(self.format).options(**self.options).mode("append").save()
-
-
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -238,12 +184,3 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several actions. Lost blocks are rebuilt from their lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.payloads import decode_utf8
-from millrace.schemas import ENVELOPE
-from millrace.sources.locations import PUBLISHED_RECORD, Location
+from millrace.schemas import ENVELOPE, PUBLISHED_RECORD
+from millrace.sources.locations import Location
 from millrace.sources.tables import ParquetTable
 
 

@@ -46,26 +46,26 @@ class _Version(NamedTuple):
     folders: list[Folder]
     # Writer -> the number of the last batch that it stored.
     last_batches: dict[str, int]
+    needs_combining: bool = False
 
 
 class VersionedTable(FolderTable):
     """A table that changes in atomic steps. Read it with :meth:`read`, not by its path."""
 
-    @classmethod
-    def open_if_present(cls, spark: SparkSession, path: str) -> Self | None:
-        """The versioned table at a path, under the schema that it was last written with."""
-        table = cls(spark, path)
-        table.schema = table._latest().schema
-        return table if table.schema is not None else None
+    # Whether one key may lie in several folders, so that only the subclass can read the table.
+    needs_combining = False
+
+    def exists(self) -> bool:
+        return self.storage.exists(_version_file(1))
 
     def create(self) -> Self:
         """Create the table without rows, unless it exists."""
-        if self._latest_number() == 0:
+        if not self.exists():
             self._commit([], [], None)
         return self
 
     def stored_schema(self) -> T.StructType:
-        if self._latest_number() == 0:
+        if not self.exists():
             raise FileNotFoundError(f"the table {self.path} does not exist")
         derived = self.derived_columns()
         return T.StructType([field for field in self.schema if field.name not in derived])
@@ -74,16 +74,17 @@ class VersionedTable(FolderTable):
         """The folders that make up the table now, oldest first."""
         return self._latest().folders
 
-    def unused_folders(self) -> list[str]:
-        """Folders that are replaced or not committed. They may be cleared while no job runs."""
-        used = {folder.path for folder in self.folders()}
-        found = {posixpath.dirname(file.path) for file in self.storage.data_files()}
-        return sorted(self.storage.locate(path) for path in found - used)
-
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """The table as it stands, or only some of its folders. Later writes do not show."""
         return self.scan(self.folders() if folders is None else folders).to(self.schema)
 
+    def read_as_stored(self) -> DataFrame:
+        """The table under the schema that it was last written with, whatever its class."""
+        latest = self._latest()
+        if latest.needs_combining:
+            raise ValueError(f"{self.path} is a merge table, and must be read through its class")
+        return VersionedTable(self.spark, self.path, latest.schema).read(latest.folders)
+
     def scan(self, folders: Sequence[Folder]) -> DataFrame:
         """The bare file scan of some folders, on which Spark's ``_metadata`` column works."""
         if not folders:
@@ -132,6 +133,7 @@ class VersionedTable(FolderTable):
                 "schema": self.schema.jsonValue(),
                 "folders": [folder for folder in latest.folders if folder not in gone] + added,
                 "last_batches": latest.last_batches | stored,
+                "needs_combining": self.needs_combining,
             }
             try:
                 self.storage.create_text(_version_file(latest.number + 1), json.dumps(content))
@@ -144,9 +146,10 @@ class VersionedTable(FolderTable):
         if number == 0:
             return _Version(0, None, [], {})
         content = json.loads(self.storage.read_text(_version_file(number)))
+        schema = T.StructType.fromJson(content["schema"])
         folders = [Folder(*folder) for folder in content["folders"]]
         return _Version(
-            number, T.StructType.fromJson(content["schema"]), folders, content["last_batches"]
+            number, schema, folders, content["last_batches"], content["needs_combining"]
         )
 
     def _latest_number(self) -> int:
@@ -171,6 +174,7 @@ class MergeTable(VersionedTable):
     therefore costs about its own size, not the table's, and readers combine a few folders.
     """
 
+    needs_combining = True
     always_rewrite_bytes = 16 * 2**20
 
     @abstractmethod
@@ -199,5 +203,15 @@ class MergeTable(VersionedTable):
         return []
 
 
+def unused_folders(table: VersionedTable) -> list[str]:
+    """List a table's replaced and uncommitted folders, which may be cleared while no job runs."""
+    if not table.exists():
+        raise FileNotFoundError(f"{table.path} is not a versioned table")
+    used = {folder.path for folder in table.folders()}
+    found = {posixpath.dirname(file.path) for file in table.storage.data_files()}
+    written = {path for path in found if path.startswith("write_id=")}
+    return sorted(table.storage.locate(path) for path in written - used)
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"

@@ -31,7 +31,7 @@ class KeySessions(SpanTable):
     """The bursts of activity of each key of each topic."""
 
     schema = columns(columns(topic=STRING, key_bytes=BINARY), SPAN)
-    keys = ("topic", "key_bytes")
+    keys = ("key_bytes", "topic")
     max_pause_seconds = 30
 
 

@@ -20,12 +20,19 @@ from millrace.schemas import (
     WAREHOUSE_ROW,
     columns,
 )
-from millrace.sources.tables import Batch, ParquetTable, Sink, cached, quoted
+from millrace.sources.scratch import cached
+from millrace.sources.tables import Batch, ParquetTable, Sink, quoted
 from millrace.streaming.runner import Schedule, start
 
 logger = logging.getLogger(__name__)
 
 
+class WarehouseTable(ParquetTable):
+    """The four text columns that the ingest job fills."""
+
+    schema = WAREHOUSE_ROW
+
+
 class MessageTable(ParquetTable):
     """Parsed messages under the ids that the transport gave them."""
 

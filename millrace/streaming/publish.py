@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.conventions import DEFAULT_TOPIC
 from millrace.operators.records import MessageFormat, to_envelopes, to_published_records
 from millrace.schemas import MESSAGE
 from millrace.sources.tables import Sink, quoted
 from millrace.streaming.runner import Schedule, start
 
-DEFAULT_TOPIC = "fast-messages"
-
 
 def publish(
     outbox: DataFrame,

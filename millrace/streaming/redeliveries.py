@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 from pyarrow import RecordBatch, compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,15 +35,16 @@ def ingest_once_within(
     target: DeliveryTable,
     schedule: Schedule,
     memory: str = "10 minutes",
-    arrival_time: Column | None = None,
+    arrival_column: str | None = None,
 ) -> StreamingQuery:
     """Drop redeliveries that come within ``memory`` of the first delivery, in bounded state.
 
     Ids age by when they were read, not by when they were published. That clock never runs back,
     so the watermark can expire ids but never makes a first delivery late. A redelivery of a
-    forgotten id is loaded again.
+    forgotten id is loaded again. ``arrival_column`` names another clock that never runs back,
+    such as the time at which a broker appended the row.
     """
-    arrived_at = F.current_timestamp() if arrival_time is None else arrival_time
+    arrived_at = F.col(arrival_column) if arrival_column else F.current_timestamp()
     messages = (
         _thin_copies(envelopes.select(*_DELIVERY, arrived_at.alias("arrived_at")))
         .withWatermark("arrived_at", memory)

@@ -2,62 +2,34 @@
 
 import math
 from collections.abc import Callable
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.joins import Lookup
-from millrace.schemas import PARTITION
 from millrace.sources.storage import Storage
 
-_SHARE = "share_no"
 _MIN_FILE_ROWS = 8_000
 
 
 class Replay:
     """Rows that are delivered to a stream's folder one share after the other.
 
-    Every row is delivered, unchanged and exactly once.
+    The shares are about equally large and follow the numeric column ``order_by``, or else the
+    order in which the rows are stored. Every row is delivered, unchanged and exactly once.
     """
 
-    @classmethod
-    def in_stored_order(cls, rows: DataFrame, folder: str, n_shares: int) -> Self:
-        """Cut a freshly read table into equal shares of consecutive rows."""
-        numbered = rows.withColumn("_row_no", F.monotonically_increasing_id())
-        fractions = [share / n_shares for share in range(1, n_shares + 1)]
-        n_rows, cuts = numbered.agg(F.count("*"), F.percentile_approx("_row_no", fractions)).first()
-        share = sum(((F.col("_row_no") > cut).cast("int") for cut in cuts or []), F.lit(0))
-        return cls(numbered.withColumn(_SHARE, share).drop("_row_no"), folder, n_rows / n_shares)
-
-    @classmethod
-    def in_offset_order(cls, topic_records: DataFrame, folder: str, n_shares: int) -> Self:
-        """Cut every partition's offsets into equal ranges, as successive reads of a broker do."""
-        bounds = topic_records.groupBy(*PARTITION).agg(
-            F.min("log_offset").alias("_first"), F.max("log_offset").alias("_last")
-        )
-        bounded = Lookup(bounds, PARTITION).join(topic_records, spread_by=["log_offset"])
-        first, last = F.col("_first"), F.col("_last")
-        share = F.floor((F.col("log_offset") - first) / (last - first + 1.0) * n_shares)
-        shared = bounded.select(*topic_records.columns, share.alias(_SHARE))
-        return cls(shared, folder, topic_records.count() / n_shares)
-
-    def __init__(self, shared_rows: DataFrame, folder: str, rows_per_share: float):
-        self._spark = shared_rows.sparkSession
-        self._schema = shared_rows.drop(_SHARE).schema
+    def __init__(self, rows: DataFrame, folder: str, n_shares: int, order_by: str | None = None):
+        self._spark = rows.sparkSession
+        self._schema = rows.schema
         self._storage = Storage(self._spark, folder)
-
-        # A share needs a file for every core, or its batch would leave some of them idle.
-        rows_per_core = math.ceil(rows_per_share / self._spark.sparkContext.defaultParallelism)
-        writer = shared_rows.write.option("maxRecordsPerFile", max(rows_per_core, _MIN_FILE_ROWS))
-        writer.partitionBy(_SHARE).parquet(self._storage.locate("waiting"))
+        _write_shares(rows, self._storage.locate("waiting"), n_shares, order_by)
         self._storage.make_folder("delivered")
 
         files = self._storage.data_files("waiting")
-        shares = {file.path.split("/")[0] for file in files}
+        filled = {file.path.split("/")[0] for file in files}
         self.n_files = len(files)
-        self.waiting = sorted(shares, key=lambda share: int(share.removeprefix(f"{_SHARE}=")))
+        self.waiting = [share for n in range(n_shares) if (share := f"share={n}") in filled]
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The delivered rows as a stream. A batch takes all new files unless they are limited."""
@@ -77,3 +49,17 @@ class Replay:
         while self.waiting:
             self.deliver(1)
             start_job(self.stream()).awaitTermination()
+
+
+def _write_shares(rows: DataFrame, folder: str, n_shares: int, order_by: str | None) -> None:
+    place = F.col(order_by) if order_by else F.monotonically_increasing_id()
+    placed = rows.withColumn("share", place)
+    fractions = [n / n_shares for n in range(1, n_shares + 1)]
+    n_rows, ends = placed.agg(F.count("*"), F.percentile_approx("share", fractions)).first()
+    share = sum(((F.col("share") > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+
+    # A share needs a file for every core, or its batch would leave some of them idle.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(math.ceil(n_rows / n_shares / cores), _MIN_FILE_ROWS)
+    writer = placed.withColumn("share", share).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("share").parquet(folder)

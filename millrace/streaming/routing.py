@@ -1,6 +1,6 @@
 """Jobs that send each record of the log to exactly one of several tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,8 @@ from millrace.schemas import (
     TOPIC_RECORD,
     columns,
 )
-from millrace.sources.tables import Batch, ParquetTable, TableSet, cached
+from millrace.sources.scratch import cached
+from millrace.sources.tables import Batch, ParquetTable, TableSet
 from millrace.sources.versioned import MergeTable
 from millrace.streaming.runner import Schedule, start
 
@@ -27,9 +28,7 @@ class RoutedTables(TableSet):
     """One table of parsed messages for each target that a route names."""
 
     schema = columns(LOG_POSITION, columns(target_table=STRING), PARSED_MESSAGE)
-
-    def table_name(self) -> Column:
-        return F.col("target_table")
+    table_column = "target_table"
 
 
 class HoldingTable(ParquetTable):
@@ -64,16 +63,11 @@ def route_topics(
     return start(topic_records, load, schedule)
 
 
-class RecordTable(ParquetTable):
-    """Whole topic records."""
-
-    schema = TOPIC_RECORD
-
-
-class LateTable(ParquetTable):
-    """Whole topic records that came late, with the mark that they fell behind."""
+class SplitLog(TableSet):
+    """The tables ``main`` and ``late``: whole records, each with the mark it was judged by."""
 
     schema = columns(TOPIC_RECORD, high_mark=INSTANT)
+    table_column = "lane"
 
 
 class HighMarks(MergeTable):
@@ -87,8 +81,7 @@ class HighMarks(MergeTable):
 
 def divert_late_records(
     topic_records: DataFrame,
-    on_time: RecordTable,
-    late: LateTable,
+    tables: SplitLog,
     marks: HighMarks,
     schedule: Schedule,
     allowed_seconds: int = 10 * MINUTE,
@@ -99,13 +92,11 @@ def divert_late_records(
     where they begin and end does not change the result.
     """
     behind = micros_between("sent_at", "high_mark")
-    is_late = F.coalesce(behind > allowed_seconds * MICROS_PER_SECOND, F.lit(False))
+    lane = F.when(behind > allowed_seconds * MICROS_PER_SECOND, "late").otherwise("main")
 
     def divert(records: DataFrame, batch: Batch) -> None:
-        with cached(with_high_mark(records, marks.read())) as marked:
-            on_time.append(marked.where(~is_late), batch)
-            late.append(marked.where(is_late), batch)
-            # The marks move last, so a repeated batch is judged by the same marks as before.
-            marks.merge(marked.withColumn("high_mark", F.col("sent_at")), batch)
+        tables.append(with_high_mark(records, marks.read()).withColumn("lane", lane), batch)
+        # The marks move last, so a repeated batch is judged by the same marks as before.
+        marks.merge(records.withColumnRenamed("sent_at", "high_mark"), batch)
 
     return start(topic_records, divert, schedule)

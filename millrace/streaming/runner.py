@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.conventions import LOAD_INTERVAL
 from millrace.sources.tables import Batch
 
 _STATE_ON_DISK = {
@@ -29,7 +30,7 @@ class Schedule:
     """
 
     checkpoint: str
-    interval_seconds: float = 10
+    interval_seconds: float = LOAD_INTERVAL
     drain: bool = False
     state_partitions: int | None = None
 

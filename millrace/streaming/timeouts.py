@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, time_slot
 from millrace.operators.records import deliveries_by_origin
 from millrace.operators.routes import ActiveTopics
-from millrace.schemas import INSTANT, LOG_POSITION, POSITION, columns
+from millrace.schemas import INSTANT, LOG_POSITION, POSITION, POSITION_KEY, columns
 from millrace.sources.tables import Batch
 from millrace.sources.versioned import MergeTable
 from millrace.streaming.runner import Schedule, start
@@ -40,13 +40,13 @@ class UnmatchedTable(MergeTable):
         # The accepted range is as long as a slot, so where it overlaps one it reaches that slot's
         # start or end. The first and last delivery in each slot thus speak for all of them.
         slot = time_slot("first_published_at", self.timeout_seconds + self.clock_slack_seconds)
-        thinned = rows.groupBy(*POSITION, slot).agg(
+        thinned = rows.groupBy(*POSITION_KEY, slot).agg(
             F.max("sent_at").alias("sent_at"),
             F.min("first_published_at").alias("first_published_at"),
             F.max("last_published_at").alias("last_published_at"),
         )
 
-        position = Window.partitionBy(*POSITION)
+        position = Window.partitionBy(*POSITION_KEY)
         earliest = -self.clock_slack_seconds * MICROS_PER_SECOND
         latest = self.timeout_seconds * MICROS_PER_SECOND
         first_is_timely, last_is_timely = (

@@ -9,7 +9,6 @@ from millrace.operators.parsing import with_fields
 from millrace.operators.routes import ActiveTopics
 from millrace.schemas import (
     BINARY,
-    BOOLEAN,
     INSTANT,
     LONG,
     ORIGIN,
@@ -97,7 +96,8 @@ class MergedTransports(MergeTable):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         one_way = F.min("seen_on") == F.max("seen_on")
-        merged = rows.groupBy("source_id").agg(
+        # Ids all begin alike, so the aggregate sorts faster if their hash comes first.
+        merged = rows.groupBy(F.hash("source_id"), "source_id").agg(
             F.when(one_way, F.min("seen_on")).otherwise("both").alias("seen_on"),
             F.min(F.struct("message_id", *PARSED_MESSAGE.names)).alias("preferred"),
         )
