@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.payloads import JSON_WHITESPACE
+from millrace.conventions import MESSAGE_KEYS
+from millrace.functions.payloads import JSON_WHITESPACE, is_plain_message
 
 # Strings as the JSON reader accepts them. Possessive repeats keep the regex engine from recursing,
 # however long a string is.
@@ -15,6 +16,7 @@ _STRING = f"(?:{DOUBLE_QUOTED}|{_SINGLE_QUOTED})"
 _INSTANT = r'"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?(Z)"'
 # What is left of a string that holds an ISO 8601 instant. Nothing is left of any other.
 BLANKED_INSTANT = "Z"
+_PLAIN_OUTLINE = "{" + ",".join(f'"{key}":""' for key in MESSAGE_KEYS) + "}"
 
 _NODES = "array<struct<path:array<string>,text:string>>"
 
@@ -39,7 +41,9 @@ def outline(text: Column) -> Column:
     are. They can therefore be counted together before anything parses them.
     """
     digits_outside_strings = rf"""\G((?:[^"'1-9]++|{_STRING})*+)\d{{1,18}}"""
-    return F.regexp_replace(blank_strings(text), digits_outside_strings, r"$1\1")
+    derived = F.regexp_replace(blank_strings(text), digits_outside_strings, r"$1\1")
+    may_hold_instant = text.contains(f'{BLANKED_INSTANT}"')
+    return F.when(is_plain_message(text) & ~may_hold_instant, _PLAIN_OUTLINE).otherwise(derived)
 
 
 def json_type(value: Column) -> Column:

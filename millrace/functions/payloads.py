@@ -1,11 +1,13 @@
 """Payloads on the wire: JSON text in UTF-8."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.conventions import MESSAGE_KEYS
 from millrace.schemas import STRING
 
 # The member of a parsed struct that is set when the text did not parse or did not fit the schema.
@@ -20,6 +22,10 @@ _WIRE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Printable ASCII that needs no escape. The JVM tests listed characters faster than ranges.
+_PLAIN_CHARACTERS = re.escape("".join(sorted(set(map(chr, range(0x20, 0x7F))) - set('"\\'))))
+_PLAIN_MEMBERS = ",".join(f'"{key}":"[{_PLAIN_CHARACTERS}]*"' for key in MESSAGE_KEYS)
+
 
 def encode_json(*fields: Column | str) -> Column:
     """Columns as one compact JSON object, in order, with nulls and microseconds written out."""
@@ -51,6 +57,27 @@ def digest(data: Column | str) -> Column:
     return F.unhex(F.sha2(data, 256))
 
 
+def is_plain_message(data: Column) -> Column:
+    """Whether a payload is a message just as the publish job writes it, in ASCII without escapes.
+
+    Most are, and cutting one at its quotes is several times cheaper than parsing it.
+    """
+    return F.coalesce(data.cast("string").rlike(rf"\A\{{{_PLAIN_MEMBERS}\}}\z"), F.lit(False))
+
+
+def cut_at_quotes(data: Column) -> Column:
+    """The pieces of a plain message, from which :func:`plain_field` picks."""
+    return F.split(data.cast("string"), '"')
+
+
+def plain_field(pieces: Column, key: str) -> Column:
+    """One field of a plain message; null for any key but the three that it has."""
+    if key not in MESSAGE_KEYS:
+        return F.lit(None).cast(STRING)
+    # Each member has four pieces: what precedes it, its key, the colon and its value.
+    return F.get(pieces, 4 * MESSAGE_KEYS.index(key) + 3)
+
+
 def parse_json(text: Column, schema: T.StructType) -> Column:
     """Parse an object under a schema, to a struct that :func:`parsed_cleanly` can judge."""
     options = {

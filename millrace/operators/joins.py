@@ -1,14 +1,16 @@
 """Many-to-one joins that stay parallel when a single key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most tasks that the rows of one key are spread over.
-SALTS = 4096
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A key is split into parts of about this share of all rows, which bounds the number of hot keys.
+_PART_SHARE = 1 / 4096
+_MIN_PART_ROWS = 1_000
 
 
 class Lookup:
@@ -36,28 +38,28 @@ class Lookup:
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    """Join a table with one row per key, splitting each key by a hash of ``spread_by``.
+    """Join a table with one row per key, splitting each hot key by a hash of ``spread_by``.
 
-    A table row is copied only to the salts that its key really has, so the copies never
-    outnumber the rows and no list of hot keys is needed.
+    A first pass over the rows' keys finds the hot ones, and only their table rows are copied.
+    That pass decides how the work is spread, never what the result is.
     """
-    salted = rows.withColumn("_salt", _salt(spread_by))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    n_parts = _parts_per_key(rows, keys)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_parts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *totals: Column
-) -> DataFrame:
-    """Add each group's aggregates to its rows without gathering the group, as a window would.
-
-    Keys must not be null.
-    """
-    salted = rows.withColumn("_salt", _salt(spread_by))
-    groups = salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
-    copies = groups.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
-
-
-def _salt(spread_by: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
+def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The number of parts that a key is split into, from a frequent-items sketch of the rows."""
+    # As text, equal keys hash alike even where the two sides type them differently.
+    key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    n_hot = round(1 / _PART_SHARE)
+    sketch = F.call_function("approx_top_k", key, F.lit(n_hot), F.lit(4 * n_hot))
+    n_rows, frequent = rows.agg(F.count("*"), sketch).first()
+
+    part_rows = max(n_rows * _PART_SHARE, _MIN_PART_ROWS)
+    hot = {item: math.ceil(count / part_rows) for item, count in frequent if count > part_rows}
+    if not hot:
+        return F.lit(1)
+    parts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key.isin(list(hot)), parts[key]).otherwise(1)

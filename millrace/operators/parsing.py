@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.json_shapes import blank_strings, json_type
-from millrace.functions.payloads import decode_utf8, parse_json, parse_text_fields, parsed_cleanly
+from millrace.functions.payloads import (
+    cut_at_quotes,
+    decode_utf8,
+    is_plain_message,
+    parse_json,
+    parse_text_fields,
+    parsed_cleanly,
+    plain_field,
+)
 from millrace.functions.times import iso_instant
 from millrace.schemas import INSTANT, MESSAGE_FIELDS, STRING
 
@@ -22,15 +30,20 @@ def with_fields(
     A payload is readable if it begins with a whole JSON object. Keys are case-sensitive, and a
     field is null if it is missing, JSON null or in an unreadable payload. No row is dropped.
     """
-    parsed = F.col("_parsed")
-    is_readable = parsed_cleanly(parsed)
-    lifted = {name: F.when(is_readable, parsed[key]) for name, key in fields.items()}
-    parse = parse_text_fields(decode_utf8(F.col(payload)), fields.values())
-    return (
-        with_computed_once(rows, "_parsed", parse)
-        .withColumns({"is_readable": is_readable, **lifted})
-        .drop("_parsed")
+    data, is_plain, parsed, pieces = map(F.col, (payload, "_is_plain", "_parsed", "_pieces"))
+    parse = parse_text_fields(decode_utf8(data), fields.values())
+    rows = (
+        rows.withColumn("_is_plain", is_plain_message(data))
+        .withColumn("_parsed", F.when(~is_plain, parse))
+        .withColumn("_pieces", F.when(is_plain, cut_at_quotes(data)))
     )
+    is_clean = parsed_cleanly(parsed)
+    lifted = {
+        name: F.when(is_plain, plain_field(pieces, key)).when(is_clean, parsed[key])
+        for name, key in fields.items()
+    }
+    rows = with_computed_once(rows, {"is_readable": is_plain | is_clean, **lifted})
+    return rows.drop("_is_plain", "_parsed", "_pieces")
 
 
 def is_complete() -> Column:
@@ -80,21 +93,23 @@ def with_typed_fields(
 
     # Nearly every payload fits and is parsed once. Only the others get a second look.
     has_misfit = ~is_clean & parsed_cleanly(parse_text_fields(text, []))
-    rows = with_computed_once(rows, "_parsed", parse_json(text, wire_schema))
-    rows = with_computed_once(rows, "_blanked", F.when(has_misfit, blank_strings(text)))
+    rows = with_computed_once(rows, {"_parsed": parse_json(text, wire_schema)})
+    rows = with_computed_once(rows, {"_blanked": F.when(has_misfit, blank_strings(text))})
     lifted = {name: lift(path) for name, path in keys.items()}
     is_readable = is_clean | blanked.isNotNull()
     return rows.withColumns({"is_readable": is_readable, **lifted}).drop("_parsed", "_blanked")
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters refer to instead of repeating its expression.
+def with_computed_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that later filters refer to instead of repeating their expressions.
 
     The optimizer pushes a filter below a projection by pasting the expression into it, once for
-    every mention. It does not push a filter below the generator whose output it uses. The value
-    is still computed by a projection, because only there is it compiled.
+    every mention. It does not push a filter below the generator whose output it uses. The values
+    are still computed by a projection, because only there are they compiled.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    together = F.struct(*(value.alias(name) for name, value in values.items()))
+    computed = rows.withColumn("_computed", together).drop(*values)
+    return computed.select("*", F.inline(F.array("_computed"))).drop("_computed")
 
 
 def _last_value_fits(blanked: Column, path: tuple[str, ...], kind: T.DataType) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.identifiers import is_usable_id
 from millrace.functions.payloads import digest
 from millrace.operators.components import connected_components
-from millrace.operators.joins import Lookup, with_group_totals
+from millrace.operators.joins import Lookup
 from millrace.operators.parsing import with_fields
 from millrace.sources.scratch import materialize
 
@@ -23,8 +23,11 @@ def suspected_duplicate_groups(envelopes: DataFrame) -> DataFrame:
     members = components.join(anchored, spread_by=["message_id"]).select(
         "message_id", F.coalesce("component", "anchor").alias("component")
     )
-    totals = F.min("message_id").alias("group_id"), F.count("*").alias("group_size")
-    return with_group_totals(members, ["component"], ["message_id"], *totals).drop("component")
+    groups = members.groupBy("component").agg(
+        F.min("message_id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    groups = Lookup(materialize(groups), ["component"])
+    return groups.join(members, spread_by=["message_id"]).drop("component")
 
 
 def _anchors(envelopes: DataFrame) -> DataFrame:
@@ -38,14 +41,20 @@ def _anchors(envelopes: DataFrame) -> DataFrame:
     has_content = name.isNotNull() & stamp.isNotNull()
     by_event = F.when(is_usable_id(event), digest(F.concat(F.lit("id:"), event)))
     by_content = F.when(has_content, digest(F.concat_ws(":", F.length(name), name, stamp)))
-    link = F.explode(F.array(by_event, by_content)).alias("link")
-    links = with_fields(envelopes, "record_data").select("message_id", link)
-    links = materialize(links.where(F.col("link").isNotNull()).distinct())
-
-    totals = F.min("message_id").alias("anchor"), F.count("*").alias("n_holders")
-    return (
-        with_group_totals(links, ["link"], ["message_id"], *totals)
+    parsed = with_fields(envelopes, "record_data")
+    messages = parsed.select("message_id", by_event.alias("event"), by_content.alias("content"))
+    link = F.explode(F.array("event", "content")).alias("link")
+    links = materialize(messages.distinct()).select("message_id", link).dropna()
+
+    shared = (
+        links.groupBy("link")
+        .agg(F.min("message_id").alias("anchor"), F.count("*").alias("n_holders"))
         .where(F.col("n_holders") > 1)
+        .drop("n_holders")
+    )
+    return (
+        Lookup(materialize(shared), ["link"])
+        .join(links, spread_by=["message_id"], how="inner")
         .groupBy("message_id")
         .agg(F.min("anchor").alias("anchor"), F.max("anchor").alias("other_anchor"))
     )

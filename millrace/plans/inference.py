@@ -173,7 +173,7 @@ def _typed_rows(records: DataFrame, paths: list[Row], is_whole: bool) -> DataFra
         parse = parse_json(decode_utf8(F.col("value_bytes")), root.data_type(as_columns=False))
         # Casting renames the fields by position, before anything refers to them by name.
         named = parse.cast(root.data_type(as_columns=True).add(REJECTED_TEXT, STRING))
-        records = with_computed_once(records, "parsed", named)
+        records = with_computed_once(records, {"parsed": named})
         payload = F.col("parsed").dropFields(REJECTED_TEXT)
         fits = parsed_cleanly(F.col("parsed")) & F.lit(is_whole)
     rescued = F.when(~fits, F.col("value_bytes"))

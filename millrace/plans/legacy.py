@@ -90,7 +90,7 @@ def _names_and_stamps_by_second(legacy_rows: DataFrame) -> DataFrame:
     stamps = legacy_rows.select("load_ts", "record_ts").distinct()
     stamps = stamps.withColumn("second", F.explode(F.array(stamp_second - 1, stamp_second)))
     return (
-        with_computed_once(names, "second", name_second)
+        with_computed_once(names, {"second": name_second})
         .unionByName(stamps, allowMissingColumns=True)
         .where(F.col("second").isNotNull())
         .groupBy("load_ts", "second")

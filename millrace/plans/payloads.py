@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.identifiers import is_usable_id, is_uuid4, name_time
 from millrace.functions.json_shapes import json_path, json_type, nested_values, outline
-from millrace.functions.payloads import JSON_WHITESPACE, decode_utf8
+from millrace.functions.payloads import decode_utf8
 from millrace.functions.times import (
     DAY,
     MICROS_PER_SECOND,
@@ -48,11 +48,10 @@ def payload_quality_daily(envelopes: DataFrame) -> DataFrame:
 
 def count_outlines(topic_records: DataFrame) -> DataFrame:
     """Per topic, the outlines of its readable payloads, with how often and when each was sent."""
-    text = decode_utf8(F.col("value_bytes"))
-    opens_object = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+    text = F.col("text")
     counted = (
-        topic_records.where(opens_object)
-        .groupBy("topic", outline(text).alias("outline"))
+        topic_records.withColumn("text", decode_utf8(F.col("value_bytes")))
+        .groupBy("topic", F.when(text.contains("}"), outline(text)).alias("outline"))
         .agg(F.count("*").alias("n_records"), *_seen("sent_at"))
     )
     return with_fields(counted, "outline", {}).where("is_readable").drop("is_readable")
@@ -120,7 +119,7 @@ def producer_clock_offsets(topic_records: DataFrame) -> DataFrame:
     offset_minutes = F.when(F.abs(offset) <= ZONE_REACH, offset / MINUTE).cast("int")
     is_wrong = F.abs(micros_between("named_at", "sent_at")) > DAY * MICROS_PER_SECOND
     return (
-        with_computed_once(timed, "ahead_ms", ahead_ms)
+        with_computed_once(timed, {"ahead_ms": ahead_ms})
         .where(F.col("ahead_ms").isNotNull())
         .groupBy("topic", offset_minutes.alias("offset_minutes"))
         .agg(
@@ -149,12 +148,11 @@ def sample_payloads(envelopes: DataFrame, per_stratum: int = 20) -> DataFrame:
     drawn = messages.withColumn("draw", draw).where(F.col("draw") <= per_stratum)
     sizes = messages.groupBy("stratum").agg(F.count("*").alias("n_in_stratum"))
     sample = drawn.join(sizes, "stratum").select("message_id", "stratum.*", "n_in_stratum")
-    return with_payloads(sample, envelopes).withColumn("data_hex", F.hex("record_data")).drop(
-        "record_data"
-    )
+    data_hex = F.hex("record_data").alias("data_hex")
+    return _with_payloads(sample, envelopes).select(*sample.columns, data_hex)
 
 
-def with_payloads(chosen: DataFrame, envelopes: DataFrame) -> DataFrame:
+def _with_payloads(chosen: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Add ``record_data`` to rows that each name a different ``message_id``."""
     chosen = Lookup(materialize(chosen), ["message_id"])
     payloads = envelopes.select("message_id", "record_data")

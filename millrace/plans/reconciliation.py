@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.identifiers import is_usable_id, or_null_text
 from millrace.functions.payloads import digest
 from millrace.functions.times import instant_literal, publish_instant, stamp_time, utc_day
-from millrace.operators.joins import salted_join
+from millrace.operators.joins import Lookup, salted_join
 from millrace.operators.parsing import with_fields
 from millrace.operators.records import deliveries_by_origin, has_origin, to_envelopes
 from millrace.operators.routes import ActiveTopics
@@ -129,12 +129,15 @@ def verify_loaded_values(warehouse_rows: DataFrame, envelopes: DataFrame) -> Dat
     delivered = materialize(delivered.select("record_event", *compared).distinct())
     stored = warehouse_rows.where(is_identified).groupBy(*values).agg(F.count("*").alias("n_rows"))
     unconfirmed = stored.select("*", *compared).join(delivered, delivered.columns, "left_anti")
+    unconfirmed = materialize(unconfirmed)
+    doubted = Lookup(unconfirmed.select("record_event").distinct(), ["record_event"])
+    evidence = doubted.join(delivered, spread_by=["name", "stamp"], how="left_semi")
 
     facts = F.explode(
         F.create_map(F.lit("event"), F.lit(""), F.lit("name"), "name", F.lit("stamp"), "stamp")
     ).alias("part", "text")
-    known = delivered.select("record_event", facts).distinct()
-    claimed = materialize(unconfirmed).select(*values, "n_rows", facts)
+    known = evidence.select("record_event", facts).distinct()
+    claimed = unconfirmed.select(*values, "n_rows", facts)
     checked = salted_join(claimed, known, ["record_event", "part", "text"], values, "inner")
     return checked.groupBy(*values, "n_rows").agg(
         F.bool_or(F.col("part") == "name").alias("name_seen"),

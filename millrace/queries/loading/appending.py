@@ -13,10 +13,11 @@ from millrace.jobs import start_job
 from millrace.operators.joins import Lookup
 from millrace.operators.records import RowFormat
 from millrace.plans import inference, loads, offsets
-from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
-from millrace.schemas import INSTANT, INT, LONG, PARSED_MESSAGE, POSITION, STRING, columns
+from millrace.queries.workspace import FIXED_LOAD_TS, N_BATCHES, Workspace
+from millrace.schemas import DELIVERY, INSTANT, INT, LONG, PARSED_MESSAGE, POSITION, STRING, columns
 from millrace.sources.tables import Batch, ParquetTable
 from millrace.streaming import ingest, routing
+from millrace.streaming.replay import Replay
 
 USER_PAYLOAD = columns(
     id=LONG,
@@ -59,7 +60,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     row_format = RowFormat(keep=["message_id", "run_no"])
     schema = columns(columns(message_id=STRING, run_no=INT), ingest.WarehouseTable.schema)
     target = work.table(ParquetTable, schema=schema).create()
-    subscription = work.replay(work.read("envelopes"), n_shares=2)
+    subscription = Replay(work.read("envelopes").select(*DELIVERY), n_shares=2)
     for run_no in (1, 2, 3):
         subscription.deliver(1)
         envelopes = subscription.stream().withColumn("run_no", F.lit(run_no))
@@ -85,7 +86,7 @@ def ingest_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     target = work.table(ingest.BatchedMessageTable)
     ledger = work.table(ingest.Ledger, "ledger")
-    subscription = work.replay(work.read("envelopes"))
+    subscription = Replay(work.read("envelopes").select(*DELIVERY), N_BATCHES)
 
     def load_with(ledger: ingest.Ledger):
         return lambda stream: ingest.ingest_with_ledger(stream, target, ledger, work.schedule())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans import loads
 from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
+from millrace.schemas import DELIVERY
 from millrace.streaming import ingest, redeliveries, upserts
 
 
@@ -12,8 +13,7 @@ def ingest_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each message id exactly once, across batches and restarts."""
     work = Workspace(spark, data_dir)
     target = work.table(redeliveries.DeliveryTable)
-    subscription = work.replay(work.read("envelopes"))
-    subscription.run(lambda stream: redeliveries.ingest_once(stream, target, work.schedule()))
+    work.run_with_restart(redeliveries.ingest_once, work.backlog("envelopes", *DELIVERY), target)
     return target.read()
 
 
@@ -21,9 +21,8 @@ def stream_dedupe_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame
     """Load every first delivery and drop its redeliveries, remembering ids for ten minutes."""
     work = Workspace(spark, data_dir)
     target = work.table(redeliveries.DeliveryTable)
-    work.replay(work.read("envelopes")).run(
-        lambda stream: redeliveries.ingest_once_within(stream, target, work.schedule())
-    )
+    envelopes = work.backlog("envelopes", *DELIVERY)
+    work.run_with_restart(redeliveries.ingest_once_within, envelopes, target)
     return target.read()
 
 
@@ -39,8 +38,7 @@ def ingest_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each event, from the warehouse table and then the subscription."""
     work = Workspace(spark, data_dir)
     target = work.copy("warehouse_rows", upserts.LatestEvents)
-    subscription = work.replay(work.read("envelopes").select("record_data"))
-    subscription.run(lambda stream: upserts.upsert_latest(stream, target, work.schedule()))
+    work.run_with_restart(upserts.upsert_latest, work.backlog("envelopes", "record_data"), target)
     return target.read()
 
 
@@ -49,8 +47,8 @@ def ingest_keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     topic, fields = "user-records", ["email", "company", "country"]
     mirror = work.table(upserts.TopicMirror)
-    log = work.replay(work.read("topic_records").where(F.col("topic") == topic))
-    log.run(lambda stream: upserts.mirror_topic(stream, mirror, work.schedule(), topic))
+    records = work.backlog("topic_records", where=F.col("topic") == topic)
+    work.run_with_restart(upserts.mirror_topic, records, mirror, topic=topic)
     key_hex = F.hex("key_bytes").alias("key_hex")
     return mirror.current(*fields).select(key_hex, "changed_at", *fields)
 

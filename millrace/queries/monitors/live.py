@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.spans import SPAN
-from millrace.queries.workspace import Workspace
+from millrace.queries.workspace import N_BATCHES, Workspace
 from millrace.schemas import POSITION
 from millrace.streaming import activity, routing, timeouts, windows
+from millrace.streaming.replay import Replay
 
 
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages and their bytes by the hour in which they were created."""
     work = Workspace(spark, data_dir)
     counts = work.table(windows.HourlyCounts)
-    subscription = work.replay(work.read("envelopes").select("message_id", "record_data"))
-    subscription.run(lambda stream: windows.count_by_event_time(stream, counts, work.schedule()))
+    envelopes = work.backlog("envelopes", "message_id", "record_data")
+    work.run_with_restart(windows.count_by_event_time, envelopes, counts)
     return counts.read()
 
 
@@ -22,8 +23,8 @@ def stream_sliding_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's records and bytes over sliding five-minute windows."""
     work = Workspace(spark, data_dir)
     throughput = work.table(windows.ThroughputWindows)
-    log = work.replay(work.read("topic_records").select("topic", "value_bytes", "sent_at"))
-    log.run(lambda stream: windows.watch_throughput(stream, throughput, work.schedule()))
+    records = work.backlog("topic_records", "topic", "value_bytes", "sent_at")
+    work.run_with_restart(windows.watch_throughput, records, throughput)
     return throughput.read()
 
 
@@ -31,9 +32,8 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which more than a fifth of a topic's payloads were bad."""
     work = Workspace(spark, data_dir)
     alerts = work.table(windows.RejectAlerts)
-    envelopes = work.read("envelopes").select("origin_topic", "record_data", "publish_time")
-    subscription = work.replay(envelopes)
-    subscription.run(lambda stream: windows.alert_on_rejects(stream, alerts, work.schedule()))
+    envelopes = work.backlog("envelopes", "origin_topic", "record_data", "publish_time")
+    work.run_with_restart(windows.alert_on_rejects, envelopes, alerts)
     return alerts.read()
 
 
@@ -41,8 +41,8 @@ def stream_key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's bursts of activity, separated by pauses of more than 30 seconds."""
     work = Workspace(spark, data_dir)
     sessions = work.table(activity.KeySessions)
-    log = work.replay(work.read("topic_records").select("topic", "key_bytes", "sent_at"))
-    log.run(lambda stream: activity.track_key_sessions(stream, sessions, work.schedule()))
+    records = work.backlog("topic_records", "topic", "key_bytes", "sent_at")
+    work.run_with_restart(activity.track_key_sessions, records, sessions)
     return sessions.read().select("topic", F.hex("key_bytes").alias("key_hex"), *SPAN.names)
 
 
@@ -51,8 +51,8 @@ def stream_topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     spans = work.table(activity.TopicActivity, "activity")
     silences = work.table(activity.Silences)
-    log = work.replay(work.read("topic_records").select("topic", "sent_at"))
-    log.run(lambda stream: activity.watch_silences(stream, spans, silences, work.schedule()))
+    records = work.backlog("topic_records", "topic", "sent_at")
+    work.run_with_restart(activity.watch_silences, records, spans, silences)
     return silences.read()
 
 
@@ -75,6 +75,6 @@ def stream_divert_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     tables = work.table(routing.SplitLog)
     marks = work.table(routing.HighMarks, "marks")
-    log = work.replay(work.read("topic_records"), order_by="log_offset")
+    log = Replay(work.read("topic_records"), N_BATCHES, order_by="log_offset")
     log.run(lambda stream: routing.divert_late_records(stream, tables, marks, work.schedule()))
     return tables.table("late").read().select(*POSITION, "sent_at", "high_mark")

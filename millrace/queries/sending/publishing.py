@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from millrace.conventions import DEFAULT_TOPIC, OLD_STAMP_PATTERN
 from millrace.functions.identifiers import message_name
 from millrace.functions.payloads import encode_json, encode_utf8
-from millrace.functions.times import DAY, format_stamp, shift_to_zone
+from millrace.functions.times import format_stamp, shift_to_zone
 from millrace.jobs import start_job
 from millrace.operators.parsing import with_fields
 from millrace.operators.records import STAGED_FIELDS, MessageFormat, RowFormat, staged_as_messages
@@ -17,7 +16,6 @@ from millrace.sources.tables import ParquetTable
 from millrace.sources.transport import SubscriptionFolder, TopicFolder, envelopes_as_text
 from millrace.streaming.ingest import WarehouseTable, ingest, ingest_typed
 from millrace.streaming.publish import publish, publish_rows, relay
-from millrace.streaming.runner import Schedule
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +36,12 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_replay_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish with ids and keys derived from ``outbox_id``, stopping halfway and resuming."""
+    """Publish with ids and keys derived from ``outbox_id``, stopping early and resuming."""
     work = Workspace(spark, data_dir)
     topic = work.table(TopicFolder, DEFAULT_TOPIC)
-    outbox = work.replay(work.read("outbox").select("outbox_id", "created_at"), n_shares=2)
-    outbox.deliver()
-
-    def start(rows: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return publish(rows, topic, schedule, message_format=MessageFormat(identity=["outbox_id"]))
-
-    schedule = work.schedule()
-    if outbox.n_files > 1:
-        one_batch_a_day = Schedule(schedule.checkpoint, interval_seconds=DAY)
-        _stop_after_one_batch(start(outbox.stream(outbox.n_files // 2), one_batch_a_day))
-    start(outbox.stream(), schedule).awaitTermination()
+    outbox = work.backlog("outbox", "outbox_id", "created_at")
+    message_format = MessageFormat(identity=["outbox_id"])
+    work.run_with_restart(publish, outbox, topic, message_format=message_format)
     return topic.read_text()
 
 
@@ -120,10 +110,3 @@ def _relayed(work: Workspace, topic_records: DataFrame) -> SubscriptionFolder:
     subscription = work.table(SubscriptionFolder, "subscription")
     relay(topic_records, subscription, work.schedule("relay")).awaitTermination()
     return subscription
-
-
-def _stop_after_one_batch(query: StreamingQuery) -> None:
-    while query.isActive and query.lastProgress is None:
-        query.awaitTermination(0.02)
-    query.stop()
-    query.awaitTermination()

@@ -1,7 +1,5 @@
 """The steps from a subscription to a warehouse table."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +8,12 @@ from millrace.functions.payloads import decode_utf8
 from millrace.operators.parsing import with_fields, with_typed_fields
 from millrace.operators.product import batch_product
 from millrace.operators.records import RowFormat, staged_as_warehouse_rows
-from millrace.queries.workspace import FIXED_LOAD_TS, N_BATCHES, Workspace
+from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
 from millrace.schemas import MESSAGE, PARSED_MESSAGE, POSITION
 from millrace.sources.tables import Batch
 from millrace.sources.transport import SubscriptionFolder, envelopes_as_text
 from millrace.streaming.ingest import MessageTable, WarehouseTable
+from millrace.streaming.replay import Replay
 from millrace.streaming.runner import start
 
 
@@ -30,10 +29,7 @@ def micro_batched_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off a backlog of envelopes in micro-batches of a bounded number of files."""
     work = Workspace(spark, data_dir)
     received = work.table(SubscriptionFolder)
-    backlog = work.replay(work.read("envelopes"))
-    backlog.deliver()
-    paced = backlog.stream(files_per_batch=math.ceil(backlog.n_files / N_BATCHES))
-    start(paced, received.append, work.schedule()).awaitTermination()
+    start(work.backlog("envelopes"), received.append, work.schedule()).awaitTermination()
     return envelopes_as_text(received.read())
 
 
@@ -41,7 +37,7 @@ def resumed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receive the envelopes in two runs that share one checkpoint."""
     work = Workspace(spark, data_dir)
     received = work.table(SubscriptionFolder)
-    subscription = work.replay(work.read("envelopes"), n_shares=2)
+    subscription = Replay(work.read("envelopes"), n_shares=2)
     subscription.run(lambda stream: start(stream, received.append, work.schedule()))
     return envelopes_as_text(received.read())
 

@@ -1,21 +1,23 @@
 """The inputs and the working space of one query."""
 
 import posixpath
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.schemas import INPUT_TABLES
 from millrace.sources.locations import Location
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.tables import FolderTable
-from millrace.streaming.replay import Replay
+from millrace.streaming.replay import backlog_stream, drain_with_restart
 from millrace.streaming.runner import Schedule
 
 # The load stamp of the queries that must give the same rows on every run.
 FIXED_LOAD_TS = "2024-02-01 10:07:05.123"
-# Queries replay a table in this many batches, with a restart before each.
+# Queries whose result must not depend on batching take their input in this many batches.
 N_BATCHES = 3
 
 
@@ -39,11 +41,11 @@ class Workspace:
         schema = INPUT_TABLES.get(name) or self.read(name).schema
         return Location(self.input_path(name), spread=spread).stream(self.spark, schema)
 
-    def replay(
-        self, rows: DataFrame, n_shares: int = N_BATCHES, order_by: str | None = None
-    ) -> Replay:
-        """A replay of input rows, in their stored order unless a column is given."""
-        return Replay(rows, self.path("replay"), n_shares, order_by)
+    def backlog(self, name: str, *needed: str, where: Column | str = "true") -> DataFrame:
+        """An input table, or the ``needed`` columns of it, as a stream of several batches."""
+        schema = INPUT_TABLES[name]
+        schema = T.StructType([schema[column] for column in needed or schema.names])
+        return backlog_stream(self.spark, self.input_path(name), schema, N_BATCHES, where)
 
     def path(self, name: str) -> str:
         return posixpath.join(self._folder, name)
@@ -66,6 +68,10 @@ class Workspace:
         cores = self.spark.sparkContext.defaultParallelism
         return Schedule(self.path(f"checkpoints/{job}"), drain=True, state_partitions=cores)
 
+    def run_with_restart(self, job: Callable[..., StreamingQuery], *inputs, **options) -> None:
+        """Drain ``job(*inputs, schedule, **options)``, with a restart after its first batch."""
+        drain_with_restart(lambda schedule: job(*inputs, schedule, **options), self.schedule())
+
     @cached_property
     def _folder(self) -> str:
         return scratch_folder(self.spark, "query")

@@ -74,3 +74,5 @@ POSITION = [*PARTITION, "log_offset"]
 # The same columns as a key to sort or join on: Spark sorts fastest when the first one varies most.
 POSITION_KEY = POSITION[::-1]
 ORIGIN = ["origin_topic", "origin_partition", "origin_offset"]
+# What a loader needs of an envelope.
+DELIVERY = ["message_id", "record_data", "publish_time"]

@@ -13,6 +13,7 @@ from millrace.operators.parsing import is_complete, with_fields, with_typed_fiel
 from millrace.operators.records import RowFormat
 from millrace.schemas import (
     BINARY,
+    DELIVERY,
     LONG,
     MESSAGE_FIELDS,
     PARSED_MESSAGE,
@@ -104,7 +105,7 @@ def ingest_with_quarantine(
             target.append(judged.where(~is_rejected), batch)
             rejects.append(judged.where(is_rejected), batch)
 
-    return start(envelopes.select("message_id", "record_data", "publish_time"), load, schedule)
+    return start(envelopes.select(*DELIVERY), load, schedule)
 
 
 def ingest_added_fields(

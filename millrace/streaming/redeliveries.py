@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.parsing import with_fields
-from millrace.schemas import PARSED_MESSAGE, STRING, columns
+from millrace.schemas import DELIVERY, PARSED_MESSAGE, STRING, columns
 from millrace.sources.tables import ParquetTable
 from millrace.streaming.runner import Schedule, start_stateful
 
-_DELIVERY = ["message_id", "record_data", "publish_time"]
-
 
 class DeliveryTable(ParquetTable):
     """Parsed messages with their ids and publish times."""
@@ -26,7 +24,7 @@ def ingest_once(envelopes: DataFrame, target: DeliveryTable, schedule: Schedule)
 
     Every id stays in the checkpointed state for good. :func:`ingest_once_within` forgets them.
     """
-    messages = with_fields(first_deliveries(envelopes.select(*_DELIVERY)), "record_data")
+    messages = with_fields(first_deliveries(envelopes.select(*DELIVERY)), "record_data")
     return start_stateful(messages, target.append, schedule, state_on_disk=True)
 
 
@@ -46,7 +44,7 @@ def ingest_once_within(
     """
     arrived_at = F.col(arrival_column) if arrival_column else F.current_timestamp()
     messages = (
-        _thin_copies(envelopes.select(*_DELIVERY, arrived_at.alias("arrived_at")))
+        _thin_copies(envelopes.select(*DELIVERY, arrived_at.alias("arrived_at")))
         .withWatermark("arrived_at", memory)
         .dropDuplicatesWithinWatermark(["message_id"])
     )

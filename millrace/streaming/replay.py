@@ -1,17 +1,55 @@
-"""Replaying a stored table as a stream, to rehearse a job and its restarts on past traffic."""
+"""Streaming a stored table, to work off a backlog or to rehearse a job's restarts on it."""
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.times import DAY
+from millrace.sources.scratch import scratch_folder
 from millrace.sources.storage import Storage
+from millrace.streaming.runner import Schedule
 
 _MIN_FILE_ROWS = 8_000
 
 
+def backlog_stream(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    n_batches: int,
+    where: Column | str = "true",
+) -> DataFrame:
+    """A Parquet table, or the rows of it that meet a condition, as a stream of several batches.
+
+    A batch takes whole files. A table of enough files is therefore streamed where it lies, and
+    only one of fewer is first cut into more.
+    """
+    rows = spark.read.schema(schema).parquet(path).where(where)
+    n_files = len(rows.inputFiles())
+    if n_files < n_batches:
+        path = scratch_folder(spark, "backlog")
+        file_rows = _rows_per_file(spark, rows.count(), n_batches)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
+        n_files = len(Storage(spark, path).data_files())
+    reader = spark.readStream.option("maxFilesPerTrigger", _part_size(n_files, n_batches))
+    return reader.schema(schema).parquet(path).where(where)
+
+
+def drain_with_restart(start_job: Callable[[Schedule], StreamingQuery], schedule: Schedule) -> None:
+    """Stop a job after its first batch, then let it drain the rest from its checkpoint."""
+    first_run = start_job(replace(schedule, drain=False, interval_seconds=365 * DAY))
+    while first_run.isActive and first_run.lastProgress is None:
+        first_run.awaitTermination(0.02)
+    first_run.stop()
+    first_run.awaitTermination()
+    start_job(replace(schedule, drain=True)).awaitTermination()
+
+
 class Replay:
     """Rows that are delivered to a stream's folder one share after the other.
 
@@ -19,23 +57,18 @@ class Replay:
     order in which the rows are stored. Every row is delivered, unchanged and exactly once.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, n_shares: int, order_by: str | None = None):
+    def __init__(self, rows: DataFrame, n_shares: int, order_by: str | None = None):
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        self._storage = Storage(self._spark, folder)
+        self._storage = Storage(self._spark, scratch_folder(self._spark, "replay"))
         _write_shares(rows, self._storage.locate("waiting"), n_shares, order_by)
         self._storage.make_folder("delivered")
+        shares = (f"share={n}" for n in range(n_shares))
+        self.waiting = [share for share in shares if self._storage.exists(f"waiting/{share}")]
 
-        files = self._storage.data_files("waiting")
-        filled = {file.path.split("/")[0] for file in files}
-        self.n_files = len(files)
-        self.waiting = [share for n in range(n_shares) if (share := f"share={n}") in filled]
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The delivered rows as a stream. A batch takes all new files unless they are limited."""
+    def stream(self) -> DataFrame:
+        """The delivered rows as a stream, in which a batch takes all that is new."""
         reader = self._spark.readStream.schema(self._schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self._storage.locate("delivered"), recursiveFileLookup=True)
 
     def deliver(self, n_shares: int | None = None) -> None:
@@ -58,8 +91,18 @@ def _write_shares(rows: DataFrame, folder: str, n_shares: int, order_by: str | N
     n_rows, ends = placed.agg(F.count("*"), F.percentile_approx("share", fractions)).first()
     share = sum(((F.col("share") > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
 
-    # A share needs a file for every core, or its batch would leave some of them idle.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = max(math.ceil(n_rows / n_shares / cores), _MIN_FILE_ROWS)
-    writer = placed.withColumn("share", share).write.option("maxRecordsPerFile", rows_per_file)
+    file_rows = _rows_per_file(rows.sparkSession, n_rows, n_shares)
+    writer = placed.withColumn("share", share).write.option("maxRecordsPerFile", file_rows)
     writer.partitionBy("share").parquet(folder)
+
+
+def _rows_per_file(spark: SparkSession, n_rows: int, n_batches: int) -> int:
+    # A batch needs a file for every core, or it would leave some of them idle.
+    worthwhile = max(1, n_rows // (n_batches * _MIN_FILE_ROWS))
+    return _part_size(n_rows, n_batches * min(worthwhile, spark.sparkContext.defaultParallelism))
+
+
+def _part_size(n_items: int, n_parts: int) -> int:
+    """A size that cuts the items into ``n_parts`` nearly equal parts, or else into a few more."""
+    size = math.ceil(n_items / n_parts)
+    return max(1, size if size * (n_parts - 1) < n_items else size - 1)
