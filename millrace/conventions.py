@@ -5,6 +5,9 @@ Changing one of them changes the wire format, or how rows that are already store
 
 # The keys of a message's JSON object, in the order in which they are written.
 MESSAGE_KEYS = ("name", "eventId", "ingestionTs")
+# The two keys of the object in which a connector may wrap a message.
+CONNECTOR_SCHEMA_KEY = "schema"
+CONNECTOR_PAYLOAD_KEY = "payload"
 # A message's name is this prefix and the epoch milliseconds of its creation.
 NAME_PREFIX = "FastMessage_"
 # The topic that messages are published to.

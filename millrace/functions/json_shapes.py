@@ -98,6 +98,11 @@ def object_members(text: Column) -> Column:
     return F.transform(F.array(members), last_of_each)[0]
 
 
+def key_letters(key: Column) -> Column:
+    """A key without what misspellings usually change: case, dashes, underscores and spaces."""
+    return F.translate(F.lower(key), "-_ ", "")
+
+
 def _children(node: Column) -> Column:
     def child(key: Column, text: Column) -> Column:
         return _node(F.concat(node["path"], F.array(key)), text)

@@ -10,6 +10,7 @@ from millrace.operators import product
 from millrace.plans import (
     duplicates,
     estimates,
+    history,
     inference,
     latency,
     legacy,
@@ -20,6 +21,7 @@ from millrace.plans import (
     offsets,
     payloads,
     reconciliation,
+    recovery,
     rejects,
     traffic,
     warehouse,
@@ -73,7 +75,9 @@ JOBS = {
         Job(loads.archive_envelopes),
         Job(loads.backfill, _LOAD_TARGETS),
         Job(loads.insert_new_events),
-        Job(loads.redrive_rejects),
+        Job(history.load_key_history),
+        Job(recovery.redrive_rejects),
+        Job(recovery.mend_incomplete_messages),
         Job(offsets.load_from_commits),
         Job(offsets.rewind_to_time),
         Job(offsets.retention_risk),
@@ -99,9 +103,11 @@ JOBS = {
         Job(reconciliation.redelivery_report),
         Job(latency.relay_latency),
         Job(latency.relay_backlog),
+        Job(latency.relay_reordering),
         Job(latency.warehouse_freshness),
         Job(log_health.offset_gaps),
         Job(log_health.partition_skew),
+        Job(log_health.scattered_keys),
         Job(log_health.lateness_profile),
         Job(log_health.consumer_lag_history),
         Job(payloads.payload_quality_daily),
@@ -112,6 +118,7 @@ JOBS = {
         Job(rejects.cluster_rejected_payloads),
         Job(duplicates.suspected_duplicate_groups),
         Job(traffic.batch_counts),
+        Job(traffic.batch_interval_profile),
         Job(traffic.traffic_anomalies),
         Job(traffic.forecast_hourly_traffic),
         Job(estimates.sketch_events),

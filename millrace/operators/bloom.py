@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.layout import for_sketching
 from millrace.schemas import LONG, columns
 
 _WORDS = [f"word_{index}" for index in range(8)]
@@ -21,7 +22,7 @@ BLOOM_FILTER = columns(n_blocks=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
 
 def build_filter(rows: DataFrame, value: str) -> DataFrame:
     """The filter of a column's values, sized by how many distinct ones there are."""
-    n_values = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(value))).first()[0]
+    n_values = for_sketching(rows).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value))).first()[0]
     n_blocks = max(1, math.ceil(n_values / _VALUES_PER_BLOCK))
     blocks = rows.groupBy(F.lit(n_blocks).alias("n_blocks"), _block(value, n_blocks)).agg(
         *(F.bit_or(_bit(value, word)).alias(word) for word in _WORDS)

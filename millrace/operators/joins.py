@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.layout import for_sketching
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 # A key is split into parts of about this share of all rows, which bounds the number of hot keys.
@@ -55,7 +57,7 @@ def _parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
     n_hot = round(1 / _PART_SHARE)
     sketch = F.call_function("approx_top_k", key, F.lit(n_hot), F.lit(4 * n_hot))
-    n_rows, frequent = rows.agg(F.count("*"), sketch).first()
+    n_rows, frequent = for_sketching(rows).agg(F.count("*"), sketch).first()
 
     part_rows = max(n_rows * _PART_SHARE, _MIN_PART_ROWS)
     hot = {item: math.ceil(count / part_rows) for item, count in frequent if count > part_rows}

@@ -45,19 +45,21 @@ def with_preceding_max(
     )
 
 
-def with_high_mark(topic_records: DataFrame, earlier_marks: DataFrame | None = None) -> DataFrame:
-    """Add ``high_mark``: the latest ``sent_at`` at any lower offset of the record's partition."""
+def with_max_at_lower_offsets(
+    records: DataFrame, name: str, value: Column, initial: DataFrame | None = None
+) -> DataFrame:
+    """Add, as ``name``, the greatest value at any lower offset of each record's partition."""
+    block = F.shiftright("log_offset", BLOCK_BITS)
     return with_preceding_max(
-        topic_records,
-        "high_mark",
-        F.col("sent_at"),
-        keys=PARTITION,
-        order="log_offset",
-        block=F.shiftright("log_offset", BLOCK_BITS),
-        initial=earlier_marks,
+        records, name, value, keys=PARTITION, order="log_offset", block=block, initial=initial
     )
 
 
+def with_high_mark(topic_records: DataFrame, earlier_marks: DataFrame | None = None) -> DataFrame:
+    """Add ``high_mark``: the latest ``sent_at`` at any lower offset of the record's partition."""
+    return with_max_at_lower_offsets(topic_records, "high_mark", F.col("sent_at"), earlier_marks)
+
+
 def exact_percentiles(
     histogram: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """From an application row to a message, a topic record, an envelope and a warehouse row.
 
-Every step maps one row to one row, so it needs no shuffle and serves tables and streams alike.
+Every step looks at one row at a time, so it needs no shuffle and serves tables and streams alike.
 """
 
 from collections.abc import Mapping, Sequence
@@ -114,6 +114,12 @@ def to_envelopes(topic_records: DataFrame) -> DataFrame:
     )
 
 
+def keyed_changes(topic_records: DataFrame) -> DataFrame:
+    """The records that set or delete a key: those with one, and a readable value or none."""
+    keyed = with_fields(topic_records.where(F.col("key_bytes").isNotNull()), "value_bytes", {})
+    return keyed.where(F.col("is_readable") | F.col("value_bytes").isNull()).drop("is_readable")
+
+
 def has_origin() -> Column:
     """Whether an envelope names the whole position of the record that it relays."""
     topic, partition, offset = (F.col(name).isNotNull() for name in ORIGIN)

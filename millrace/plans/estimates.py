@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.identifiers import is_usable_id, name_time
 from millrace.functions.times import millis_between, publish_instant, utc_day
 from millrace.operators.bloom import BLOOM_FILTER, build_filter, with_filter_answer
+from millrace.operators.layout import for_sketching
 from millrace.operators.parsing import with_fields
 from millrace.schemas import BINARY, DATE, LONG, STRING, columns
 from millrace.sources.versioned import MergeTable, VersionedTable
@@ -41,7 +42,7 @@ class EventSketches(MergeTable):
 
 def sketch_events(topic_records: DataFrame, sketches: EventSketches) -> DataFrame:
     """Add new records to the stored sketches, and return the estimates that these now give."""
-    days = _usable_event_ids(topic_records, "value_bytes").groupBy(
+    days = _usable_event_ids(for_sketching(topic_records), "value_bytes").groupBy(
         "topic", utc_day("sent_at").alias("sent_day")
     )
     sketch = F.hll_sketch_agg("event_id", _SKETCH_BITS)
@@ -54,7 +55,7 @@ def approx_delay_quantiles(
 ) -> DataFrame:
     """Per topic, quantiles of the delay from a message's creation to its publishing."""
     delay = millis_between(name_time(F.col("record_name")), publish_instant())
-    named = with_fields(envelopes, "record_data", {"record_name": "name"})
+    named = with_fields(for_sketching(envelopes), "record_data", {"record_name": "name"})
     quantiles = F.percentile_approx("delay", [pct / 100 for pct in percents], _QUANTILE_ACCURACY)
     pairs = F.arrays_zip(F.lit(list(percents)).alias("pct"), "delay_ms")
     return (
@@ -77,7 +78,8 @@ def approx_hot_keys(topic_records: DataFrame, hot_share: float = 0.01) -> DataFr
         "approx_top_k", F.hex("key_bytes"), F.lit(n_reported), F.lit(n_counters)
     )
     return (
-        topic_records.where(F.col("key_bytes").isNotNull())
+        for_sketching(topic_records)
+        .where(F.col("key_bytes").isNotNull())
         .groupBy("topic")
         .agg(F.count("*").alias("n_keyed"), frequent.alias("frequent"))
         .select("topic", "n_keyed", F.inline("frequent").alias("key_hex", "approx_records"))

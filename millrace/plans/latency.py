@@ -15,9 +15,9 @@ from millrace.functions.times import (
     stamp_time,
     time_slot,
 )
-from millrace.operators.ordered import exact_percentiles, expand_range
+from millrace.operators.ordered import exact_percentiles, expand_range, with_max_at_lower_offsets
 from millrace.operators.records import deliveries_by_origin
-from millrace.schemas import POSITION, POSITION_KEY
+from millrace.schemas import PARTITION, POSITION, POSITION_KEY
 from millrace.sources.scratch import materialize
 
 
@@ -94,6 +94,23 @@ def relay_backlog(
     return checks.select("topic", checked_at, "n_waiting", "oldest_sent_at")
 
 
+def relay_reordering(topic_records: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Per partition, how many records were relayed before one with a lower offset, and how long.
+
+    A reader that applies messages in the order of their publishing is safe only where none was.
+    """
+    relayed = with_relay_time(topic_records, envelopes).where(F.col("relayed_at").isNotNull())
+    relayed = materialize(relayed.drop("sent_at"))
+    marked = with_max_at_lower_offsets(relayed, "earlier_relayed_at", F.col("relayed_at"))
+    overtook = F.col("relayed_at") < F.col("earlier_relayed_at")
+    lead = F.when(overtook, millis_between("relayed_at", "earlier_relayed_at"))
+    return marked.groupBy(*PARTITION).agg(
+        F.count("*").alias("n_relayed"),
+        F.count_if(overtook).alias("n_overtaking"),
+        F.max(lead).alias("max_lead_ms"),
+    )
+
+
 def warehouse_freshness(warehouse_rows: DataFrame, slow_after_ms: int = 60_000) -> DataFrame:
     """Per load hour, how old messages were when they were loaded, and how many came slowly."""
     loaded_at = stamp_time(F.col("load_ts"))

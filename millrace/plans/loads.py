@@ -1,4 +1,4 @@
-"""One-off loads: archives, replayed subscriptions and recovered rejects."""
+"""One-off loads: archives and replayed subscriptions."""
 
 import logging
 
@@ -6,22 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.identifiers import is_usable_id
-from millrace.functions.payloads import decode_utf8
 from millrace.functions.times import publish_instant
-from millrace.functions.wrappers import payload_items, unwrap
-from millrace.operators.parsing import complete_messages, with_fields
 from millrace.operators.records import RowFormat
-from millrace.schemas import ENVELOPE, INT, PARSED_MESSAGE, STRING, columns
-from millrace.sources.scratch import materialize
-from millrace.sources.tables import ParquetTable, Sink
-from millrace.streaming.ingest import RejectTable, WarehouseTable
+from millrace.schemas import ENVELOPE
+from millrace.sources.tables import Sink
+from millrace.streaming.ingest import WarehouseTable
 
 logger = logging.getLogger(__name__)
 
 
-def archive_envelopes(envelopes: DataFrame, archive: str) -> None:
+def archive_envelopes(envelopes: DataFrame, archive: str, compression: str = "none") -> None:
     """Store envelopes in a new folder as JSON lines, with their payloads in Base64."""
-    envelopes.write.json(archive)
+    envelopes.write.json(archive, compression=compression)
 
 
 def backfill(
@@ -51,33 +47,3 @@ def insert_new_events(
     loaded = target.read().select("record_event").distinct()
     missing = events.join(loaded, "record_event", "left_anti")
     target.append(missing.select("record_event", "earliest.*"))
-
-
-class RecoveredTable(ParquetTable):
-    """Messages recovered from rejected payloads, numbered by their place in the payload."""
-
-    schema = columns(columns(message_id=STRING, item_no=INT), PARSED_MESSAGE)
-
-
-def redrive_rejects(envelopes: DataFrame, recovered: RecoveredTable, rejects: RejectTable) -> None:
-    """Recover the messages in unreadable payloads that are merely wrapped or bundled in an array.
-
-    Envelopes that yield none go to ``rejects``. Those that an earlier run stored are skipped.
-    """
-    unreadable = (
-        with_fields(envelopes, "record_data", {})
-        .where(~F.col("is_readable"))
-        .select("message_id", "record_data", "publish_time")
-        .distinct()
-    )
-    unwrapped = unreadable.withColumn("text", unwrap(decode_utf8(F.col("record_data"))))
-    messages = complete_messages(payload_items(F.col("text")))
-    outcomes = materialize(unwrapped.withColumn("messages", messages).drop("text"))
-
-    def not_yet_in(table: ParquetTable) -> DataFrame:
-        stored = table.read().select("message_id").distinct()
-        return outcomes.join(stored, "message_id", "left_anti")
-
-    recovered.append(not_yet_in(recovered).select("message_id", F.inline("messages")))
-    hopeless = not_yet_in(rejects).where(F.get("messages", 0).isNull())
-    rejects.append(hopeless.withColumn("reason", F.lit("unrecoverable")))

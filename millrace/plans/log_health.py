@@ -15,20 +15,15 @@ from millrace.functions.times import (
     micros_between,
     time_slot,
 )
-from millrace.operators.ordered import BLOCK_BITS, with_high_mark, with_preceding_max
+from millrace.operators.ordered import with_high_mark, with_max_at_lower_offsets, with_preceding_max
 from millrace.schemas import PARTITION, POSITION
 from millrace.sources.scratch import materialize
 
 
 def offset_gaps(topic_records: DataFrame) -> DataFrame:
     """The ranges of offsets missing inside each partition, with the send times on either side."""
-    records = with_preceding_max(
-        topic_records.select(*POSITION, "sent_at"),
-        "before",
-        F.struct("log_offset", "sent_at"),
-        keys=PARTITION,
-        order="log_offset",
-        block=F.shiftright("log_offset", BLOCK_BITS),
+    records = with_max_at_lower_offsets(
+        topic_records.select(*POSITION, "sent_at"), "before", F.struct("log_offset", "sent_at")
     )
     first_missing, last_missing = F.col("before.log_offset") + 1, F.col("log_offset") - 1
     return records.where(first_missing <= last_missing).select(
@@ -61,6 +56,26 @@ def partition_skew(topic_records: DataFrame) -> DataFrame:
     return partitions.withColumn("load_ratio", F.col("n_records") / topic_mean)
 
 
+def scattered_keys(topic_records: DataFrame) -> DataFrame:
+    """The keys that lie in several partitions of a topic, where neither order nor deletes hold.
+
+    ``home_partition`` has most of the key's records, and ``n_strays`` counts all the others.
+    """
+    keyed = topic_records.where(F.col("key_bytes").isNotNull())
+    places = keyed.groupBy("key_bytes", *PARTITION).count()
+    home = F.min(F.struct(-F.col("count"), "partition_no"))["partition_no"]
+    return (
+        places.groupBy(F.hex("key_bytes").alias("key_hex"), "topic")
+        .agg(
+            F.count("*").alias("n_partitions"),
+            F.sum("count").alias("n_records"),
+            home.alias("home_partition"),
+            (F.sum("count") - F.max("count")).alias("n_strays"),
+        )
+        .where(F.col("n_partitions") > 1)
+    )
+
+
 def lateness_profile(
     topic_records: DataFrame,
     allowed_seconds: Sequence[int] = (0, 10, MINUTE, 10 * MINUTE, HOUR, DAY),

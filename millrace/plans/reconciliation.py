@@ -54,7 +54,7 @@ def altered_in_relay(topic_records: DataFrame, envelopes: DataFrame) -> DataFram
         return [digest(payload).alias(f"{side}_digest"), n_bytes.alias(f"{side}_bytes")]
 
     sent = topic_records.select(*POSITION, *fingerprint("value_bytes", "sent"))
-    relayed = (
+    relayed = materialize(
         envelopes.where(has_origin())
         .select("message_id", *ORIGIN, *fingerprint("record_data", "relayed"))
         .withColumnsRenamed(dict(zip(ORIGIN, POSITION)))

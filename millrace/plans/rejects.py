@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.json_shapes import object_members
+from millrace.functions.json_shapes import key_letters, object_members
 from millrace.functions.payloads import decode_utf8, is_utf8
 from millrace.functions.times import publish_instant
 from millrace.functions.wrappers import BYTE_ORDER_MARK, is_base64, is_quoted, unwrap
@@ -61,7 +61,7 @@ def _incomplete_shape() -> Column:
     keys = F.sort_array(object_members(F.col("text"))["key"])
 
     def complaint(column: str, key: str) -> Column:
-        lookalike = F.get(F.filter(keys, lambda other: _letters(other) == key.lower()), 0)
+        lookalike = F.get(F.filter(keys, lambda other: key_letters(other) == key.lower()), 0)
         problem = (
             F.when(F.array_contains(keys, key), "is null")
             .when(lookalike.isNotNull(), F.concat(F.lit("is spelled "), lookalike))
@@ -70,7 +70,7 @@ def _incomplete_shape() -> Column:
         return F.when(F.col(column).isNull(), F.concat(F.lit(f"{key} "), problem))
 
     required = [key.lower() for key in MESSAGE_FIELDS.values()]
-    is_a_message = F.exists(keys, lambda key: _letters(key).isin(required))
+    is_a_message = F.exists(keys, lambda key: key_letters(key).isin(required))
     complaints = F.concat_ws(", ", *(complaint(*field) for field in MESSAGE_FIELDS.items()))
     key_kinds = F.array_distinct(F.transform(keys, lambda key: F.regexp_replace(key, r"\d+", "9")))
     other_object = F.format_string("other object {%s}", F.array_join(key_kinds, ", "))
@@ -101,7 +101,3 @@ def _unreadable_shape() -> Column:
 
 def _is_unclosed(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\{")) > F.regexp_count(text, F.lit(r"\}"))
-
-
-def _letters(key: Column) -> Column:
-    return F.regexp_replace(F.lower(key), r"[-_ ]", "")

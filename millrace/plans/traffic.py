@@ -1,11 +1,16 @@
 """How much traffic there is: per batch, against its usual rhythm, and in the days ahead."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.conventions import LOAD_INTERVAL
+from millrace.functions.payloads import byte_length
 from millrace.functions.times import (
     HOUR,
+    MINUTE,
     floor_time,
     publish_instant,
     slot_start,
@@ -26,6 +31,33 @@ def batch_counts(envelopes: DataFrame, batch_seconds: int = LOAD_INTERVAL) -> Da
     return envelopes.groupBy(batch_start).agg(F.count("*").alias("n_records"))
 
 
+def batch_interval_profile(
+    envelopes: DataFrame, intervals: Sequence[int] = (LOAD_INTERVAL, MINUTE, 5 * MINUTE, HOUR)
+) -> DataFrame:
+    """For each choice of batch interval, how many batches there would be and how large.
+
+    Envelopes without a publish instant belong to no interval and are left out.
+    """
+    tick = math.gcd(*intervals)
+    sums = F.sum("n_records").alias("n_records"), F.sum("n_bytes").alias("n_bytes")
+    ticks = envelopes.groupBy(floor_time(publish_instant(), tick).alias("start")).agg(
+        F.count("*").alias("n_records"), F.sum(byte_length("record_data")).alias("n_bytes")
+    )
+    batch = F.floor(F.unix_seconds("start") / F.col("interval_seconds"))
+    batches = (
+        ticks.where(F.col("start").isNotNull())
+        .withColumn("interval_seconds", F.explode(F.lit(sorted(set(intervals)))))
+        .groupBy("interval_seconds", batch)
+        .agg(*sums)
+    )
+    return batches.groupBy("interval_seconds").agg(
+        F.count("*").alias("n_batches"),
+        F.avg("n_records").alias("mean_records"),
+        F.max("n_records").alias("max_records"),
+        F.max("n_bytes").alias("max_bytes"),
+    )
+
+
 def traffic_anomalies(
     topic_records: DataFrame, spreads: float = 5, share: float = 0.5, min_records: int = 5
 ) -> DataFrame:

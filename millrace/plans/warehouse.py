@@ -3,7 +3,6 @@
 import math
 from collections import defaultdict
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.conventions import NULL_TEXT
 from millrace.functions.identifiers import is_usable_id, name_time
 from millrace.functions.times import stamp_time, stamp_wall_clock, utc_day
+from millrace.operators.layout import deal_out
 from millrace.operators.records import RowFormat
 from millrace.schemas import DATE, INSTANT, LONG, STRING, WALL_CLOCK, WAREHOUSE_ROW, columns
 from millrace.sources.tables import ParquetTable
@@ -133,14 +133,6 @@ def compact_files(target: WarehouseByLoadDay, file_bytes: int = 128 * 2**20) ->
     if not wanted:
         return
 
-    # Each output file gets a task of its own. Rows are dealt out by where they lie, not by what
-    # they hold, so that even identical ones spread evenly.
-    day = F.coalesce(F.col("load_day").cast("string"), F.lit(""))
-    day_no = F.array_position(F.lit(list(wanted)), day).cast("int")
-    first_task = F.element_at(F.lit(list(accumulate(wanted.values(), initial=0))), day_no)
-    n_tasks = F.element_at(F.lit(list(wanted.values())), day_no)
-    task = first_task + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), n_tasks)
-
     folders = [folder for day in wanted for folder in by_day[day]]
-    rows = target.scan(folders).withColumn("task", task)
-    target.replace(folders, rows.repartitionById(sum(wanted.values()), "task"), keep_layout=True)
+    load_day = F.coalesce(F.col("load_day").cast("string"), F.lit(""))
+    target.replace(folders, deal_out(target.scan(folders), load_day, wanted), keep_layout=True)

@@ -12,8 +12,8 @@ from millrace.conventions import LOAD_INTERVAL, NULL_TEXT, OLD_STAMP_PATTERN
 from millrace.jobs import start_job
 from millrace.operators.joins import Lookup
 from millrace.operators.records import RowFormat
-from millrace.plans import inference, loads, offsets
-from millrace.queries.workspace import FIXED_LOAD_TS, N_BATCHES, Workspace
+from millrace.plans import inference, loads, offsets, recovery
+from millrace.queries.workspace import FIXED_LOAD_TS, N_BATCHES, USER_TOPIC, Workspace
 from millrace.schemas import DELIVERY, INSTANT, INT, LONG, PARSED_MESSAGE, POSITION, STRING, columns
 from millrace.sources.tables import Batch, ParquetTable
 from millrace.streaming import ingest, routing
@@ -130,7 +130,7 @@ def ingest_custom_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work.table(ParquetTable)
     records = work.stream("topic_records")
     ingest.ingest_typed_topic(
-        records, target, work.schedule(), "user-records", USER_PAYLOAD, USER_COLUMNS
+        records, target, work.schedule(), USER_TOPIC, USER_PAYLOAD, USER_COLUMNS
     ).awaitTermination()
     return target.read()
 
@@ -171,12 +171,20 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def redrive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that can be recovered from wrapped or bundled payloads."""
     work = Workspace(spark, data_dir)
-    recovered = work.table(loads.RecoveredTable)
+    recovered = work.table(recovery.RecoveredTable)
     rejects = work.table(ingest.RejectTable, "rejects")
-    loads.redrive_rejects(work.read("envelopes", spread=True), recovered, rejects)
+    recovery.redrive_rejects(work.read("envelopes", spread=True), recovered, rejects)
     return recovered.read()
 
 
+def mend_incomplete_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that can be recovered from payloads with misspelled keys or a wrapper."""
+    work = Workspace(spark, data_dir)
+    mended = work.table(recovery.MendedTable)
+    recovery.mend_incomplete_messages(work.read("envelopes", spread=True), mended)
+    return mended.read()
+
+
 def ingest_routed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log by its routes, and return the rows of all target tables and those held back."""
     work = Workspace(spark, data_dir)

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans import loads
-from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
+from millrace.operators.parsing import with_fields
+from millrace.plans import history, loads
+from millrace.queries.workspace import FIXED_LOAD_TS, USER_TOPIC, Workspace
 from millrace.schemas import DELIVERY
 from millrace.streaming import ingest, redeliveries, upserts
 
+_USER_FIELDS = {"email": "email", "company": "company", "country": "country"}
+
 
 def ingest_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each message id exactly once, across batches and restarts."""
@@ -45,12 +48,21 @@ def ingest_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the topic of user records, and return the users that are not deleted."""
     work = Workspace(spark, data_dir)
-    topic, fields = "user-records", ["email", "company", "country"]
     mirror = work.table(upserts.TopicMirror)
-    records = work.backlog("topic_records", where=F.col("topic") == topic)
-    work.run_with_restart(upserts.mirror_topic, records, mirror, topic=topic)
+    records = work.backlog("topic_records", where=F.col("topic") == USER_TOPIC)
+    work.run_with_restart(upserts.mirror_topic, records, mirror, topic=USER_TOPIC)
+    users = with_fields(mirror.current(), "value_bytes", _USER_FIELDS)
+    return users.select(F.hex("key_bytes").alias("key_hex"), "changed_at", *_USER_FIELDS)
+
+
+def ingest_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every user, with the time from which and until which it held."""
+    work = Workspace(spark, data_dir)
+    target = work.table(history.KeyHistory)
+    history.load_key_history(work.read("topic_records"), target, USER_TOPIC)
+    users = with_fields(target.read(), "value_bytes", _USER_FIELDS)
     key_hex = F.hex("key_bytes").alias("key_hex")
-    return mirror.current(*fields).select(key_hex, "changed_at", *fields)
+    return users.select(key_hex, "valid_from", "valid_to", *_USER_FIELDS)
 
 
 def ingest_two_transports(spark: SparkSession, data_dir: str) -> DataFrame:

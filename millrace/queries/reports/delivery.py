@@ -69,6 +69,12 @@ def relay_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.relay_backlog(work.read("topic_records"), work.read("envelopes"))
 
 
+def relay_reordering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, the records that reached the subscription ahead of a lower offset."""
+    work = Workspace(spark, data_dir)
+    return latency.relay_reordering(work.read("topic_records"), work.read("envelopes"))
+
+
 def warehouse_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load hour, how old messages were when they reached the warehouse."""
     return latency.warehouse_freshness(Workspace(spark, data_dir).read("warehouse_rows"))

@@ -36,6 +36,11 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.partition_skew(Workspace(spark, data_dir).read("topic_records"))
 
 
+def scattered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys whose records lie in more than one partition of a topic."""
+    return log_health.scattered_keys(Workspace(spark, data_dir).read("topic_records"))
+
+
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each choice of allowed lateness would lose."""
     return log_health.lateness_profile(Workspace(spark, data_dir).read("topic_records"))
@@ -46,6 +51,11 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.batch_counts(Workspace(spark, data_dir).read("envelopes"))
 
 
+def batch_interval_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many and how large the subscription's batches would be under each batch interval."""
+    return traffic.batch_interval_profile(Workspace(spark, data_dir).read("envelopes"))
+
+
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic's hours, flagged where they carried far more or less than usual."""
     return traffic.traffic_anomalies(Workspace(spark, data_dir).read("topic_records"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR, stamp_time, time_slot
+from millrace.operators.layout import deal_out
 from millrace.operators.records import staged_as_warehouse_rows
 from millrace.plans import load_files, log_upkeep, warehouse
 from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
@@ -84,8 +85,9 @@ def archive_expired_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_tasks_by_load_hour(warehouse_rows: DataFrame) -> DataFrame:
     """Give each hour of the day its own tasks, so that no file mixes hours, as in a stream."""
-    tasks_per_hour = math.ceil(warehouse_rows.sparkSession.sparkContext.defaultParallelism / 24)
     hour = F.coalesce(F.pmod(time_slot(stamp_time(F.col("load_ts")), HOUR), 24), F.lit(0))
-    task = hour * tasks_per_hour + F.pmod(F.hash("_metadata.row_index"), tasks_per_hour)
-    placed = warehouse_rows.withColumn("task", task.cast("int"))
-    return placed.repartitionById(24 * tasks_per_hour, "task")
+    sizes = dict(warehouse_rows.groupBy(hour).count().collect())
+    if not sizes:
+        return warehouse_rows
+    task_rows = sum(sizes.values()) / warehouse_rows.sparkSession.sparkContext.defaultParallelism
+    return deal_out(warehouse_rows, hour, {h: math.ceil(n / task_rows) for h, n in sizes.items()})

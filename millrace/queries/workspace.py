@@ -17,6 +17,8 @@ from millrace.streaming.runner import Schedule
 
 # The load stamp of the queries that must give the same rows on every run.
 FIXED_LOAD_TS = "2024-02-01 10:07:05.123"
+# The keyed topic that holds successive versions of users.
+USER_TOPIC = "user-records"
 # Queries whose result must not depend on batching take their input in this many batches.
 N_BATCHES = 3
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.identifiers import is_usable_id, name_time, position_id
 from millrace.operators.parsing import with_fields
+from millrace.operators.records import keyed_changes
 from millrace.operators.routes import ActiveTopics
 from millrace.schemas import (
     BINARY,
@@ -39,11 +40,8 @@ class LatestEvents(MergeTable):
 
 def upsert_latest(envelopes: DataFrame, target: LatestEvents, schedule: Schedule) -> StreamingQuery:
     """Keep the newest version of each event as corrections arrive, in whatever order."""
-
-    def upsert(rows: DataFrame, batch: Batch) -> None:
-        target.merge(with_fields(rows, "record_data"), batch)
-
-    return start(envelopes.select("record_data"), upsert, schedule)
+    versions = with_fields(envelopes, "record_data").select(*PARSED_MESSAGE.names)
+    return start(versions, target.merge, schedule)
 
 
 class TopicMirror(MergeTable):
@@ -62,11 +60,10 @@ class TopicMirror(MergeTable):
         last = rows.groupBy("key_bytes").agg(F.max(change).alias("last"))
         return last.select("key_bytes", "last.*")
 
-    def current(self, *fields: str) -> DataFrame:
-        """The keys that are not deleted, with ``changed_at`` and the named payload fields."""
+    def current(self) -> DataFrame:
+        """The keys that are not deleted, with their values and when they last changed."""
         live = self.read().where(F.col("value_bytes").isNotNull())
-        parsed = with_fields(live, "value_bytes", dict(zip(fields, fields)))
-        return parsed.select("key_bytes", F.col("sent_at").alias("changed_at"), *fields)
+        return live.select("key_bytes", F.col("sent_at").alias("changed_at"), "value_bytes")
 
 
 def mirror_topic(
@@ -76,13 +73,8 @@ def mirror_topic(
 
     Records without a key or with an unreadable value change nothing.
     """
-
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        is_change = F.col("is_readable") | F.col("value_bytes").isNull()
-        target.merge(with_fields(rows, "value_bytes", {}).where(is_change), batch)
-
-    keyed = topic_records.where((F.col("topic") == topic) & F.col("key_bytes").isNotNull())
-    return start(keyed, apply, schedule)
+    changes = keyed_changes(topic_records.where(F.col("topic") == topic))
+    return start(changes, target.merge, schedule)
 
 
 class MergedTransports(MergeTable):

@@ -38,10 +38,8 @@ ROUTES = [
 ]
 _TOPICS = ["fast-messages"] * 5 + ["user-records", "unrouted"] + [route[0] for route in ROUTES[:-1]]
 # Midnights, the edges of date parameters, and the hours in which clocks are set back.
-_MOMENTS = [
-    datetime(2023, month, day, hour, tzinfo=UTC)
-    for month, day, hour in [(10, 25, 0), (10, 28, 0), (10, 29, 1), (10, 30, 0), (11, 5, 4), (11, 5, 23)]
-]
+_HOURS = [(10, 25, 0), (10, 28, 0), (10, 29, 1), (10, 30, 0), (11, 5, 4), (11, 5, 23)]
+_MOMENTS = [datetime(2023, month, day, hour, tzinfo=UTC) for month, day, hour in _HOURS]
 _SECONDS = [0, 0, 10, 30, 60, 90, 300, 600, 1800, 2400, 3600, -60, -600]
 _MICROS = [0, 0, 0, 1, -1, 1000, 999_500]
 
@@ -115,7 +113,8 @@ class _Generator:
             {"eventid": "x", "": {"a.b": True, "a": {"b": False}}, "é": '{"not":["nested"]}'},
             {"name": {"k": [1, "2"]}, "ingestionTs": 17},
         ]
-        return json.dumps(fields | self.sometimes(0.2, extras, {}), indent=self.pick([None, 1]))
+        spacing = self.sometimes(0.3, [{}, {"indent": 1}], {"separators": (",", ":")})
+        return json.dumps(fields | self.sometimes(0.2, extras, {}), **spacing)
 
     def user_json(self) -> str:
         user = {
@@ -136,10 +135,13 @@ class _Generator:
     def damage(self, text: str) -> bytes | None:
         data = text.encode()
         damaged = [
-            *(None, None, b"", b" \n", b"{}", b"null", b"12", b"ping", b"a\xffb\xed\xa0\x80\xe2\x82"),
+            *(None, None, b"", b" \n", b"{}", b"null", b"12", b"ping"),
+            b"a\xffb\xed\xa0\x80\xe2\x82",
             data[: self.random.randrange(1, len(data))],
             data.replace(b"Fast", b"F\xe4st"),
             b'{"name":"draft",' + data[1:],
+            data.replace(b"eventId", self.pick([b"eventid", b"Event_ID"])),
+            json.dumps({"schema": None, "payload": self.pick([text, json.loads(text)])}).encode(),
             b"{'name':'a','eventId':'b','ingestionTs':'c'}",
             b"\xef\xbb\xbf" + data,
             json.dumps(json.dumps(text)).encode(),
