@@ -82,6 +82,7 @@ JOBS = {
         Job(offsets.rewind_to_time),
         Job(offsets.retention_risk),
         Job(inference.load_inferred),
+        Job(warehouse.create_warehouse, {"plain": ingest.WarehouseTable, **_BY_DAY}),
         Job(warehouse.reload_days),
         Job(warehouse.migrate_to_typed),
         Job(warehouse.dedupe_warehouse, {**_BY_DAY, "counted": warehouse.CountedWarehouse}),

@@ -109,7 +109,7 @@ def consumer_lag_history(offset_commits: DataFrame, topic_records: DataFrame) ->
         F.struct("committed_at", "next_offset"),
         keys=reader,
         order="committed_at",
-        block=time_slot("committed_at", DAY),
+        block=time_slot("committed_at", HOUR),
     )
     ends = _end_offsets(offset_commits, topic_records)
     behind = F.col("end_offset") - F.col("next_offset")

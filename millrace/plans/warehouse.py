@@ -1,4 +1,4 @@
-"""Upkeep of the warehouse table: reloading, typing, deduplicating and compacting it."""
+"""Upkeep of the warehouse table: creating, reloading, typing, deduplicating and compacting it."""
 
 import math
 from collections import defaultdict
@@ -13,10 +13,15 @@ from millrace.functions.times import stamp_time, stamp_wall_clock, utc_day
 from millrace.operators.layout import deal_out
 from millrace.operators.records import RowFormat
 from millrace.schemas import DATE, INSTANT, LONG, STRING, WALL_CLOCK, WAREHOUSE_ROW, columns
-from millrace.sources.tables import ParquetTable
+from millrace.sources.tables import FolderTable, ParquetTable
 from millrace.sources.versioned import Folder, VersionedTable
 
 
+def create_warehouse(target: FolderTable) -> None:
+    """Create an empty warehouse table for the ingest job, which never creates its own target."""
+    target.create()
+
+
 class WarehouseByEventDay(VersionedTable):
     """Warehouse rows stored by the UTC day in their names."""
 

@@ -25,7 +25,7 @@ from millrace.streaming.runner import Schedule
 # Inputs that even a streaming job reads as a table.
 _STATIC_INPUTS = {"topic_routes"}
 # Parameter types that leave the kind of table open, to be chosen by a ``layout`` setting.
-_OPEN_KINDS = (Sink, VersionedTable)
+_OPEN_KINDS = (Sink, FolderTable, VersionedTable)
 
 
 class SettingsError(ValueError):

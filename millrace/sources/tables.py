@@ -55,6 +55,14 @@ class FolderTable(Sink):
         if schema is not None:
             self.schema = schema
 
+    @abstractmethod
+    def create(self) -> Self:
+        """Create the table without rows, unless it exists."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands, which is empty until something is written."""
+
     def derived_columns(self) -> dict[str, Column]:
         """Partition columns that the table computes from the rows it is given."""
         return {}
@@ -94,7 +102,6 @@ class ParquetTable(FolderTable):
     """
 
     def create(self) -> Self:
-        """Create the table without rows, unless it exists."""
         if not self.storage.exists():
             self.append(no_rows(self.spark, self.schema))
         return self

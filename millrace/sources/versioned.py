@@ -59,7 +59,6 @@ class VersionedTable(FolderTable):
         return self.storage.exists(_version_file(1))
 
     def create(self) -> Self:
-        """Create the table without rows, unless it exists."""
         if not self.exists():
             self._commit([], [], None)
         return self

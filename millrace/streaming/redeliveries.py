@@ -43,12 +43,13 @@ def ingest_once_within(
     such as the time at which a broker appended the row.
     """
     arrived_at = F.col(arrival_column) if arrival_column else F.current_timestamp()
-    messages = (
+    deliveries = (
         _thin_copies(envelopes.select(*DELIVERY, arrived_at.alias("arrived_at")))
         .withWatermark("arrived_at", memory)
         .dropDuplicatesWithinWatermark(["message_id"])
     )
-    return start_stateful(with_fields(messages, "record_data"), target.append, schedule)
+    messages = with_fields(deliveries, "record_data")
+    return start_stateful(messages, target.append, schedule, state_on_disk=True)
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ def start_stateful(
 ) -> StreamingQuery:
     """Like :func:`start`, for a stream with state. ``write`` tells whether it read the rows.
 
-    State that never expires should be ``state_on_disk`` rather than on the executors' heaps. A
-    state store that the session has chosen for itself is left as it is.
+    State that grows with traffic should be ``state_on_disk`` rather than on the executors' heaps.
+    A state store that the session has chosen for itself is left as it is.
     """
 
     def write_and_advance(rows: DataFrame, batch: Batch) -> None:
@@ -83,13 +83,14 @@ def start_stateful(
     settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     if schedule.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
-    with _session_settings(spark, settings):
+    # A query copies the session's settings as it starts, so they can be restored right after.
+    with session_settings(spark, settings):
         return start(stream, write_and_advance, schedule, output_mode)
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    # A query copies the session's settings as it starts, so they can be restored right after.
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, time_slot
+from millrace.operators.parsing import with_computed_once
 from millrace.operators.records import deliveries_by_origin
 from millrace.operators.routes import ActiveTopics
 from millrace.schemas import INSTANT, LOG_POSITION, POSITION, POSITION_KEY, columns
@@ -19,6 +20,9 @@ class UnmatchedTable(MergeTable):
     A record has a ``sent_at``; a delivery has publish times instead. A record leaves the table as
     soon as a timely delivery is read, and a delivery as soon as its record is. Only the times in
     the rows decide, so either stream may run any distance ahead of the other.
+
+    A redelivery that is read after its record has left stays, without raising an alert. That
+    takes far less room than remembering every record that was on time.
     """
 
     schema = columns(
@@ -74,14 +78,12 @@ def watch_deliveries(
 ) -> StreamingQuery:
     """Keep an alert for each record of an active topic that has no timely envelope."""
     active_topics = ActiveTopics(topic_routes)
+    relayed = deliveries_by_origin(envelopes)
     deliveries = (
-        deliveries_by_origin(envelopes)
-        .where(F.col("published_at").isNotNull())
-        .select(
-            *POSITION,
-            F.col("published_at").alias("first_published_at"),
-            F.col("published_at").alias("last_published_at"),
-        )
+        with_computed_once(relayed, {"first_published_at": F.col("published_at")})
+        .where(F.col("first_published_at").isNotNull())
+        .select(*POSITION, "first_published_at")
+        .withColumn("last_published_at", F.col("first_published_at"))
     )
 
     def match(arrivals: DataFrame, batch: Batch) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.identifiers import name_time
 from millrace.functions.payloads import byte_length
 from millrace.functions.times import HOUR, MINUTE, floor_time, publish_instant
-from millrace.operators.parsing import is_complete, with_fields
+from millrace.operators.parsing import is_complete, with_computed_once, with_fields
 from millrace.schemas import DOUBLE, INSTANT, LONG, STRING, columns
 from millrace.sources.tables import Batch
 from millrace.sources.versioned import MergeTable, VersionedTable
@@ -101,10 +101,9 @@ def alert_on_rejects(
 
     The state holds two counts per topic and hour, so it does not grow with traffic.
     """
-    hour = floor_time(publish_instant(), HOUR)
-    timed = envelopes.withColumn("window_start", hour).where(F.col("window_start").isNotNull())
+    timed = with_computed_once(envelopes, {"window_start": floor_time(publish_instant(), HOUR)})
     standing = (
-        with_fields(timed, "record_data")
+        with_fields(timed.where(F.col("window_start").isNotNull()), "record_data")
         .groupBy("origin_topic", "window_start")
         .agg(F.count("*").alias("n_rows"), F.count_if(~is_complete()).alias("n_bad"))
         .withColumn("bad_share", F.col("n_bad") / F.col("n_rows"))

@@ -1,11 +1,15 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
-from millrace.streaming.runner import Schedule
+from millrace.operators import joins
+from millrace.sources.tables import FolderTable
+from millrace.streaming.runner import Schedule, session_settings
 from tests import made_up_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -22,27 +26,53 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data_dir" in metafunc.fixturenames:
         names = metafunc.config.getoption("--tables").split(",")
-        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+        metafunc.parametrize("data_dir", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    # The zone has daylight saving and a half-hour offset, so code that relies on it will fail.
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        # The zone has daylight saving and a half-hour offset, so code that relies on it will fail.
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # The rest only shortens the run of many tiny jobs.
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+    # A task gets a second attempt, as it would on a cluster.
+    session = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def set_conf(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Change session settings until the test ends."""
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
+
+
+@pytest.fixture
+def as_if_large(set_conf: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Plan as for large tables: nothing is broadcast, and shuffles keep their many tasks."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    set_conf(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
@@ -50,15 +80,32 @@ def test_data() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """A folder with all input tables."""
-    if request.param not in ("made-up", "empty"):
-        return str(request.getfixturevalue("test_data") / request.param)
-    folder = tmp_path_factory.mktemp(request.param)
-    made_up_tables.write(folder, made_up_tables.generate() if request.param == "made-up" else {})
+def made_up_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("made-up")
+    made_up_tables.write(folder, made_up_tables.generate())
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    made_up_tables.write(folder, {})
     return str(folder)
 
 
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest, made_up_dir: str, empty_dir: str) -> str:
+    """A folder with all input tables."""
+    own = {"made-up": made_up_dir, "empty": empty_dir}
+    return own.get(request.param) or str(request.getfixturevalue("test_data") / request.param)
+
+
+@pytest.fixture
+def new_table(spark: SparkSession, tmp_path: Path) -> Callable[..., FolderTable]:
+    """Open a table of some kind in a folder that does not exist yet."""
+    return lambda kind, **options: kind(spark, str(tmp_path / uuid4().hex), **options)
+
+
 @pytest.fixture
 def schedule(tmp_path: Path) -> Schedule:
     """Drain what is waiting and stop, under a checkpoint that belongs to the test."""

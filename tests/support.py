@@ -5,15 +5,19 @@ import inspect
 import json
 import pkgutil
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -74,6 +78,14 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert (surplus[:5], missing[:5]) == ([], [])
 
 
+def assert_maps(
+    spark: SparkSession, function: Callable[[Column], Column], kind: str, cases: Mapping
+) -> None:
+    """A column function turns each key of ``cases``, of the given type, into its value."""
+    given = table_of(spark, f"given {kind}", zip(cases))
+    assert dict(rows_of(given.select("given", function(F.col("given"))))) == cases
+
+
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
     expected = run_duckdb(statement, data_dir)
     assert actual.columns == expected.column_names
@@ -96,7 +108,8 @@ def after(seconds: float) -> datetime:
 
 
 def payload(name: str | None = "n", event: str | None = "e", stamp: str | None = "t") -> bytes:
-    return json.dumps({"name": name, "eventId": event, "ingestionTs": stamp}).encode()
+    message = {"name": name, "eventId": event, "ingestionTs": stamp}
+    return json.dumps(message, separators=(",", ":")).encode()
 
 
 def record(
@@ -129,10 +142,31 @@ class Inbox:
     def add(self, *rows: tuple) -> None:
         pq.write_table(_arrow_table(self.schema, rows), self.folder / f"{uuid4().hex}.parquet")
 
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(str(self.folder))
+
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(str(self.folder))
 
 
+class PlannedFailure(Exception):
+    """Stands in for a crash or an outage."""
+
+
+@contextmanager
+def failing(owner: object, method: str, on_call: int = 1) -> Iterator[None]:
+    """Make one call of an object's or a class's method fail before it does anything."""
+    original, calls = getattr(owner, method), count(1)
+
+    def fail_once(*arguments, **options):
+        if next(calls) == on_call:
+            raise PlannedFailure
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, fail_once):
+        yield
+
+
 def forget_last_commit(schedule: Schedule) -> None:
     """Leave a checkpoint as a crash would that came after a batch's writes, before its commit."""
     commits = Path(schedule.checkpoint, "commits")
@@ -143,3 +177,10 @@ def forget_last_commit(schedule: Schedule) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    # Hashing every column keeps the optimizer from dropping the steps that compute them.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*"))).collect()
+    return max(task[1] for task in tasks) / sum(task[1] for task in tasks)
