@@ -16,9 +16,9 @@ class ActiveTopics:
         active = topic_routes.where(F.col("enabled") & F.col("target_table").isNotNull())
         self._topics = Lookup(active.select("topic", "enabled"), ["topic"])
 
-    def keep(self, topic_records: DataFrame) -> DataFrame:
-        """The records of active topics."""
-        return self._topics.join(topic_records, spread_by=["log_offset"], how="left_semi")
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Of rows with a log position, those of active topics."""
+        return self._topics.join(rows, spread_by=["log_offset"], how="left_semi")
 
     def keep_among(self, rows: DataFrame, is_record: Column) -> DataFrame:
         """From records mixed with other rows, the records of active topics and all the others."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.schemas import INPUT_TABLES
 from millrace.sources.locations import Location
-from millrace.sources.scratch import scratch_folder
+from millrace.sources.scratch import shared_storage
 from millrace.sources.tables import FolderTable
 from millrace.streaming.replay import backlog_stream, drain_with_restart
 from millrace.streaming.runner import Schedule
@@ -76,4 +76,5 @@ class Workspace:
 
     @cached_property
     def _folder(self) -> str:
-        return scratch_folder(self.spark, "query")
+        storage = shared_storage(self.spark)
+        return storage.locate(storage.new_folder("query-"))

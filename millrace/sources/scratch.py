@@ -4,14 +4,34 @@ import posixpath
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from millrace.sources.storage import Storage
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path below ``spark.checkpoint.dir`` that nothing has used yet."""
-    return posixpath.join(_shared_folder(spark), "millrace", f"{purpose}-{uuid4().hex}")
+# Nothing reads the marker that Spark would add to every write.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+def shared_storage(spark: SparkSession) -> Storage:
+    """Our folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
+        folder = context.getCheckpointDir()
+    return Storage(spark, posixpath.join(folder, "millrace"))
+
+
+def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
+    """Write Parquet files to a new shared folder, which lasts until the application ends."""
+    storage = shared_storage(spark)
+    folder = storage.new_folder("step-")
+    writer.options(**NO_SUCCESS_MARKER).parquet(storage.locate(folder))
+    storage.remove_own(folder, at_exit=True)
+    return storage.locate(folder)
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -21,8 +41,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     loss of any executor. Unlike ``checkpoint()`` it keeps column pruning and size statistics.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    path = write_scratch(spark, rows.write.partitionBy(*partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -33,14 +52,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()

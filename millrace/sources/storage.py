@@ -1,6 +1,7 @@
 """The few file operations that tables need, on any file system that Spark can reach.
 
-There is deliberately no way to delete or overwrite a file.
+There is deliberately no way to overwrite a file, or to remove one that an earlier run or another
+job has made.
 """
 
 import posixpath
@@ -26,6 +27,7 @@ class Storage:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(root).getFileSystem(settings)
+        self._own_folders: set[str] = set()
 
     def locate(self, path: str) -> str:
         """The full path, as Spark's readers and writers take it."""
@@ -41,6 +43,22 @@ class Storage:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create the folder {self.locate(path)}")
 
+    def new_folder(self, prefix: str) -> str:
+        """Name a folder that nothing has used yet. Only such folders can be removed again."""
+        folder = f"{prefix}{uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
+    def remove_own(self, folder: str, *, at_exit: bool = False) -> None:
+        """Remove a folder that :meth:`new_folder` named, now or when the application ends."""
+        if folder not in self._own_folders:
+            raise PermissionError(f"{self.locate(folder)} was not made by this run")
+        self._own_folders.remove(folder)
+        if at_exit:
+            self._fs.deleteOnExit(self._path(folder))
+        else:
+            self._fs.delete(self._path(folder), True)
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that is still free."""
         if self.exists(destination):
@@ -53,7 +71,7 @@ class Storage:
     def data_files(self, folder: str = "") -> list[DataFile]:
         """The files at any depth below a folder, leaving out those that Spark treats as hidden."""
         found = []
-        for status in self._fs.listStatus(self._path(folder)):
+        for status in self._fs.listStatus(self._path(folder)) if self.exists(folder) else []:
             name = status.getPath().getName()
             if name.startswith(("_", ".")):
                 continue

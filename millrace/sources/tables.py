@@ -2,6 +2,7 @@
 
 import posixpath
 from abc import ABC, abstractmethod
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -10,7 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.identifiers import table_folder
-from millrace.sources.storage import Storage
+from millrace.sources.scratch import NO_SUCCESS_MARKER
+from millrace.sources.storage import DataFile, Storage
+
+# On an object store a move is a slow request, so many are made at a time.
+_CONCURRENT_MOVES = 32
 
 
 class Batch(NamedTuple):
@@ -89,7 +94,7 @@ class FolderTable(Sink):
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.partitionBy(*self.partition_by).mode("append")
-        writer.parquet(self.storage.locate(folder))
+        writer.options(**NO_SUCCESS_MARKER).parquet(self.storage.locate(folder))
 
 
 class ParquetTable(FolderTable):
@@ -135,21 +140,25 @@ class ParquetTable(FolderTable):
             self._write(self._arrange(rows), "")
             return True
         receipt = f"_receipts/{batch}"
-        is_new = not self.storage.exists(receipt)
-        if is_new:
-            staged = f"_staged/{uuid4().hex}"
-            self._write(self._arrange(rows), staged)
-            self.storage.create_text(receipt, staged)
-        self._move_in(self.storage.read_text(receipt), batch)
-        return is_new
+        if self.storage.exists(receipt):
+            self._move_in(self.storage.read_text(receipt), batch)
+            return False
+        staged = self.storage.new_folder("_staged/")
+        self._write(self._arrange(rows), staged)
+        self.storage.create_text(receipt, staged)
+        self._move_in(staged, batch)
+        self.storage.remove_own(staged)
+        return True
 
     def _move_in(self, staged: str, batch: Batch) -> None:
-        # An object store forgets a folder once its last file has moved out.
-        for file in self.storage.data_files(staged) if self.storage.exists(staged) else []:
+        def move(file: DataFile) -> None:
             folder, name = posixpath.split(file.path)
             destination = posixpath.join(self._final_folder(folder), f"{batch}-{name}")
             self.storage.move(f"{staged}/{file.path}", destination)
 
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(move, self.storage.data_files(staged)))
+
     def _final_folder(self, staged_folder: str) -> str:
         return staged_folder
 

@@ -3,20 +3,24 @@
 Spark's overwrite mode deletes before it writes, so a crash loses rows and a job cannot read the
 table that it rewrites. Here every write goes to a new folder, and a small numbered file lists the
 folders that make up the table. Writing the next such file is what changes the table.
+
+A running job removes its own replaced writes once readers have had time to finish with them. What
+earlier runs left behind is only listed, by :func:`unused_folders`.
 """
 
 import json
 import posixpath
+import time
 from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from millrace.functions.times import DAY
 from millrace.schemas import STRING, columns
 from millrace.sources.tables import Batch, FolderTable, no_rows
 
@@ -54,6 +58,13 @@ class VersionedTable(FolderTable):
 
     # Whether one key may lie in several folders, so that only the subclass can read the table.
     needs_combining = False
+    # How long a reader may take before the files that it began with can be gone.
+    keep_replaced_seconds = DAY
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+        super().__init__(spark, path, schema)
+        # This object's writes -> when each was found replaced, or None while it is in use.
+        self._own_writes: dict[str, float | None] = {}
 
     def exists(self) -> bool:
         return self.storage.exists(_version_file(1))
@@ -110,11 +121,22 @@ class VersionedTable(FolderTable):
         """
         if batch and batch.number <= self._latest().last_batches.get(batch.writer, -1):
             return False
-        write = f"write_id={uuid4().hex}"
+        write = self.storage.new_folder("write_id=")
         self._write(self._conform(rows) if keep_layout else self._arrange(rows), write)
         self._commit(folders, self._folders_of(write), batch)
+        self._own_writes[write] = None
+        self._remove_replaced_writes()
         return True
 
+    def _remove_replaced_writes(self) -> None:
+        in_use = {folder.path.partition("/")[0] for folder in self.folders()}
+        for write in self._own_writes.keys() - in_use:
+            if self._own_writes[write] is None:
+                self._own_writes[write] = time.monotonic()
+            elif time.monotonic() - self._own_writes[write] >= self.keep_replaced_seconds:
+                del self._own_writes[write]
+                self.storage.remove_own(write)
+
     def _folders_of(self, write: str) -> list[Folder]:
         sizes = defaultdict(list)
         for file in self.storage.data_files(write):

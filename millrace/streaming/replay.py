@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import DAY
-from millrace.sources.scratch import scratch_folder
+from millrace.sources.scratch import write_scratch
 from millrace.sources.storage import Storage
 from millrace.streaming.runner import Schedule
 
@@ -32,9 +32,8 @@ def backlog_stream(
     rows = spark.read.schema(schema).parquet(path).where(where)
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
-        path = scratch_folder(spark, "backlog")
         file_rows = _rows_per_file(spark, rows.count(), n_batches)
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
+        path = write_scratch(spark, rows.write.option("maxRecordsPerFile", file_rows))
         n_files = len(Storage(spark, path).data_files())
     reader = spark.readStream.option("maxFilesPerTrigger", _part_size(n_files, n_batches))
     return reader.schema(schema).parquet(path).where(where)
@@ -60,11 +59,10 @@ class Replay:
     def __init__(self, rows: DataFrame, n_shares: int, order_by: str | None = None):
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        self._storage = Storage(self._spark, scratch_folder(self._spark, "replay"))
-        _write_shares(rows, self._storage.locate("waiting"), n_shares, order_by)
+        self._storage = Storage(self._spark, _write_shares(rows, n_shares, order_by))
         self._storage.make_folder("delivered")
         shares = (f"share={n}" for n in range(n_shares))
-        self.waiting = [share for share in shares if self._storage.exists(f"waiting/{share}")]
+        self.waiting = [share for share in shares if self._storage.exists(share)]
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream, in which a batch takes all that is new."""
@@ -74,7 +72,7 @@ class Replay:
     def deliver(self, n_shares: int | None = None) -> None:
         """Let the next shares arrive, or all that are left."""
         for share in self.waiting[:n_shares]:
-            self._storage.move(f"waiting/{share}", f"delivered/{share}")
+            self._storage.move(share, f"delivered/{share}")
             self.waiting.remove(share)
 
     def run(self, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
@@ -84,7 +82,7 @@ class Replay:
             start_job(self.stream()).awaitTermination()
 
 
-def _write_shares(rows: DataFrame, folder: str, n_shares: int, order_by: str | None) -> None:
+def _write_shares(rows: DataFrame, n_shares: int, order_by: str | None) -> str:
     place = F.col(order_by) if order_by else F.monotonically_increasing_id()
     placed = rows.withColumn("share", place)
     fractions = [n / n_shares for n in range(1, n_shares + 1)]
@@ -93,7 +91,7 @@ def _write_shares(rows: DataFrame, folder: str, n_shares: int, order_by: str | N
 
     file_rows = _rows_per_file(rows.sparkSession, n_rows, n_shares)
     writer = placed.withColumn("share", share).write.option("maxRecordsPerFile", file_rows)
-    writer.partitionBy("share").parquet(folder)
+    return write_scratch(rows.sparkSession, writer.partitionBy("share"))
 
 
 def _rows_per_file(spark: SparkSession, n_rows: int, n_batches: int) -> int:

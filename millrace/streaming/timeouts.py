@@ -87,8 +87,7 @@ def watch_deliveries(
     )
 
     def match(arrivals: DataFrame, batch: Batch) -> None:
-        watched = active_topics.keep_among(arrivals, is_record=F.col("sent_at").isNotNull())
-        unmatched.merge(watched, batch)
+        unmatched.merge(active_topics.keep(arrivals), batch)
 
     records = topic_records.select(*POSITION, "sent_at")
     return start(records.unionByName(deliveries, allowMissingColumns=True), match, schedule)

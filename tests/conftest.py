@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.operators import joins
+from millrace.session import local_session
 from millrace.sources.tables import FolderTable
 from millrace.streaming.runner import Schedule, session_settings
 from tests import made_up_tables
@@ -32,22 +33,17 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "4",
         # The zone has daylight saving and a half-hour offset, so code that relies on it will fail.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
         # The rest only shortens the run of many tiny jobs.
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     # A task gets a second attempt, as it would on a cluster.
-    session = SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
+    session = local_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

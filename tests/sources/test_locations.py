@@ -4,7 +4,7 @@ import pytest
 
 from millrace.schemas import ENVELOPE, LONG, POSITION, PUBLISHED_RECORD, TOPIC_RECORD, columns
 from millrace.sources.locations import Location
-from millrace.sources.scratch import materialize, scratch_folder
+from millrace.sources.scratch import materialize, shared_storage
 from millrace.sources.tables import ParquetTable
 from millrace.sources.transport import TopicFolder
 from millrace.sources.versioned import VersionedTable
@@ -74,4 +74,4 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(spark, "step")
+        shared_storage(spark)

@@ -112,6 +112,20 @@ def test_the_second_of_two_rewrites_of_the_same_rows_fails(spark, versioned):
     assert versioned.read().count() == 1
 
 
+def test_a_job_removes_its_own_replaced_writes_and_no_others(spark, versioned):
+    VersionedTable(spark, versioned.path, IDS).append(spark.range(1))
+    (foreign,) = versioned.folders()
+    versioned.keep_replaced_seconds = 0
+    for n_rows in range(2, 6):
+        previous = versioned.read()
+        versioned.replace(versioned.folders(), spark.range(n_rows))
+    assert (previous.count(), versioned.read().count()) == (4, 5)
+    assert len(unused_folders(versioned)) == 2
+    with pytest.raises(PermissionError):
+        versioned.storage.remove_own(foreign.path)
+    assert versioned.storage.exists(foreign.path)
+
+
 class Totals(MergeTable):
     schema = columns(id=LONG, n=LONG)
     always_rewrite_bytes = 0

@@ -172,7 +172,6 @@ def forget_last_commit(schedule: Schedule) -> None:
     commits = Path(schedule.checkpoint, "commits")
     last = max(int(file.name) for file in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink()
 
 
 def physical_plan(rows: DataFrame) -> str:
