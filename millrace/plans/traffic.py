@@ -110,22 +110,26 @@ def forecast_hourly_traffic(
 
 
 def _learn_rhythm(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each topic's expected records by hour of day, and its factors for weekdays and weekends."""
-    # Capping the busiest hours keeps a one-off surge from being forecast for every day.
-    cap = F.ceil(F.percentile("n_records", 0.99).over(Window.partitionBy("topic")))
-    history = materialize(_with_calendar(history.withColumn("n", F.least("n_records", cap))))
-
-    # An hour counts twice for its own time of day and once for each neighbour. Decimals make the
-    # sums below independent of their order.
-    shift = F.explode(F.lit([-1, 0, 0, 1]))
+    """Each topic's typical records by hour of day, and its factors for weekdays and weekends."""
+    # Decimals make the sums independent of the order of the rows.
+    n_records = F.col("n_records").cast("decimal(20, 0)")
+    mean = F.avg(n_records).over(Window.partitionBy("topic", "hour_of_day"))
+    sent, usual = (
+        F.sum(column).over(Window.partitionBy("topic", "is_weekend")).cast("double")
+        for column in (n_records, "mean")
+    )
+    factor = (sent + _WEEKEND_PRIOR) / (usual + _WEEKEND_PRIOR)
+    history = _with_calendar(history).withColumn("mean", mean).withColumn("factor", factor)
+    history = materialize(history)
+
+    # An hour counts twice for its own time of day and once for each neighbour. The median keeps a
+    # one-off surge or outage from being forecast for every day.
     profile = (
-        history.withColumn("shift", shift)
+        history.withColumn("shift", F.explode(F.lit([-1, 0, 0, 1])))
         .groupBy("topic", _hour_of_day(F.col("shift")))
-        .agg((F.sum("n") / F.count("*")).cast("decimal(24, 6)").alias("expected"))
+        .agg(F.median(F.col("n_records") / F.col("factor")).alias("expected"))
     )
-    factor = (F.sum("n") + _WEEKEND_PRIOR) / (F.sum("expected").cast("double") + _WEEKEND_PRIOR)
-    factors = history.join(profile, ["topic", "hour_of_day"]).groupBy("topic", "is_weekend")
-    return profile, factors.agg(factor.alias("factor"))
+    return profile, history.select("topic", "is_weekend", "factor").distinct()
 
 
 def _hourly_counts(topic_records: DataFrame) -> DataFrame:

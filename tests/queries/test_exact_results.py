@@ -1,11 +1,15 @@
 """Every query whose result can be stated exactly, against its DuckDB statement."""
 
+import re
+
 import pytest
 
 from millrace.queries.expected import expected_sql
-from tests.support import all_queries, assert_matches_sql
+from tests.support import all_queries, assert_matches_sql, physical_plan
 
 
 @pytest.mark.parametrize("query", [query for query in all_queries() if expected_sql(query)])
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), expected_sql(query), data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, expected_sql(query), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(result))
