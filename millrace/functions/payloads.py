@@ -78,6 +78,12 @@ def plain_field(pieces: Column, key: str) -> Column:
     return F.get(pieces, 4 * MESSAGE_KEYS.index(key) + 3)
 
 
+def top_level_keys(data: Column) -> Column:
+    """The keys of a readable payload, in their order and with any repeats."""
+    parsed_keys = F.json_object_keys(decode_utf8(data))
+    return F.when(is_plain_message(data), F.lit(list(MESSAGE_KEYS))).otherwise(parsed_keys)
+
+
 def parse_json(text: Column, schema: T.StructType) -> Column:
     """Parse an object under a schema, to a struct that :func:`parsed_cleanly` can judge."""
     options = {

@@ -46,6 +46,19 @@ _BY_DAY = {
     "by_event_day": warehouse.WarehouseByEventDay,
 }
 _LOAD_TARGETS = {"plain": ParquetTable, **_BY_DAY}
+_REWRITABLE = {
+    "as_stored": versioned.VersionedTable,
+    "latest_events": upserts.LatestEvents,
+    "topic_mirror": upserts.TopicMirror,
+    "merged_transports": upserts.MergedTransports,
+    "high_marks": routing.HighMarks,
+    "hourly_counts": windows.HourlyCounts,
+    "throughput_windows": windows.ThroughputWindows,
+    "key_sessions": activity.KeySessions,
+    "topic_activity": activity.TopicActivity,
+    "unmatched": timeouts.UnmatchedTable,
+    "event_sketches": estimates.EventSketches,
+}
 
 JOBS = {
     job.function.__name__: job
@@ -87,7 +100,8 @@ JOBS = {
         Job(warehouse.migrate_to_typed),
         Job(warehouse.dedupe_warehouse, {**_BY_DAY, "counted": warehouse.CountedWarehouse}),
         Job(warehouse.compact_files),
-        Job(versioned.unused_folders, {"any": versioned.VersionedTable}),
+        Job(versioned.read_table, _REWRITABLE),
+        Job(versioned.unused_folders, _REWRITABLE),
         Job(load_files.export_load_files),
         Job(log_upkeep.compact_topics),
         Job(log_upkeep.apply_retention),

@@ -1,8 +1,9 @@
 """Spans of activity: runs of records without a long pause."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MICROS_PER_SECOND, micros_between, time_slot
@@ -10,6 +11,8 @@ from millrace.schemas import INSTANT, LONG, columns
 
 SPAN = columns(first_sent_at=INSTANT, last_sent_at=INSTANT, n_records=LONG)
 
+_MICROSECOND = Decimal(1) / MICROS_PER_SECOND
+
 
 def single_spans(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each record as a span of its own."""
@@ -28,12 +31,10 @@ def join_spans(spans: DataFrame, keys: Sequence[str], max_pause_seconds: int) ->
     joins those first. What is left to sort per key is bounded by the calendar, not by traffic.
     """
     pieces = _enclose(spans, keys, time_slot("first_sent_at", max_pause_seconds))
-    in_order = Window.partitionBy(*keys).orderBy("first_sent_at")
-    busy_until = F.max("last_sent_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = micros_between(busy_until, "first_sent_at")
-    pieces = pieces.withColumn("is_new", pause > max_pause_seconds * MICROS_PER_SECOND)
-    numbered = pieces.withColumn("span_no", F.count_if("is_new").over(in_order))
-    return _enclose(numbered, keys, F.col("span_no"))
+    # A piece keeps its session open for its own length and one pause more.
+    length = micros_between("first_sent_at", "last_sent_at") * F.lit(_MICROSECOND)
+    reach = F.make_interval(secs=length + max_pause_seconds)
+    return _enclose(pieces, keys, F.session_window("first_sent_at", reach))
 
 
 def _enclose(spans: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:

@@ -47,13 +47,15 @@ def repair_product_rows(
 ) -> None:
     """Fill the target with the combinations that were really published as one message."""
     has_a_value = reduce(or_, (F.col(name) != NULL_TEXT for name in _FIELDS))
+    # With both sides grouped by the same list, the join needs no shuffle of its own.
+    triple = ["record_event", "record_name", "record_ts"]
     stored = (
         legacy_rows.where(has_a_value)
-        .groupBy("record_event", "record_name", "record_ts")
+        .groupBy(*triple)
         .agg(F.min("load_ts").alias("load_ts"), F.count("*").alias("n_copies"))
     )
-    published = with_fields(topic_records, "value_bytes").select(*map(or_null_text, _FIELDS))
-    target.replace(target.folders(), stored.join(published.distinct(), _FIELDS, "left_semi"))
+    published = with_fields(topic_records, "value_bytes").select(*map(or_null_text, triple))
+    target.replace(target.folders(), stored.join(published.distinct(), triple, "left_semi"))
 
 
 def salvage_product_rows(legacy_rows: DataFrame) -> DataFrame:

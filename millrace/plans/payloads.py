@@ -141,13 +141,14 @@ def sample_payloads(envelopes: DataFrame, per_stratum: int = 20) -> DataFrame:
         with_fields(envelopes, "record_data")
         .select("message_id", "origin_topic", status.otherwise("incomplete").alias("status"))
         .distinct()
-        .select("message_id", F.struct(*stratum).alias("stratum"))
     )
     # Spark applies this limit within each task before it shuffles a stratum together.
-    draw = F.row_number().over(Window.partitionBy("stratum").orderBy(F.sha2("message_id", 256)))
+    draw = F.row_number().over(Window.partitionBy(*stratum).orderBy(F.sha2("message_id", 256)))
     drawn = messages.withColumn("draw", draw).where(F.col("draw") <= per_stratum)
-    sizes = messages.groupBy("stratum").agg(F.count("*").alias("n_in_stratum"))
-    sample = drawn.join(sizes, "stratum").select("message_id", "stratum.*", "n_in_stratum")
+    sizes = messages.groupBy(*stratum).agg(F.count("*").alias("n_in_stratum"))
+    # Unlike bare columns, structs that hold a null topic match each other.
+    key = F.struct(*stratum).alias("key")
+    sample = drawn.select("message_id", key).join(sizes.select("*", key), "key").drop("key")
     data_hex = F.hex("record_data").alias("data_hex")
     return _with_payloads(sample, envelopes).select(*sample.columns, data_hex)
 

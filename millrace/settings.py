@@ -10,8 +10,9 @@ A job's settings are the parameters of its function, and each is read by its ann
 
 import dataclasses
 import inspect
-from collections.abc import Callable, Iterable, Mapping
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from types import UnionType
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -56,17 +57,8 @@ class Job:
         return _settings_of(self.function) | (_settings_of(Schedule) if self.is_streaming else {})
 
     def check(self, settings: Mapping[str, Any]) -> None:
-        """Refuse missing and unknown settings, at any depth. This needs no Spark session."""
-        known = self.settings()
-        _check_names(settings, known)
-        for name, setting in settings.items():
-            kind = known[name].annotation
-            if kind is DataFrame or _is_table(kind) or dataclasses.is_dataclass(kind):
-                fields = as_table(name, setting)
-                if kind in _OPEN_KINDS:
-                    self._layout(fields.pop("layout", None))
-                taker = Location if kind in (DataFrame, *_OPEN_KINDS) else kind
-                _check_names(fields, _settings_of(taker), prefix=f"{name}.")
+        """Refuse missing, unknown and mistyped settings at any depth, without a Spark session."""
+        self._check(settings, self.settings(), prefix="")
 
     def start(self, spark: SparkSession, settings: Mapping[str, Any]) -> Any:
         """Call the function with the arguments that the settings describe."""
@@ -83,6 +75,20 @@ class Job:
             arguments["schedule"] = Schedule(**{"interval_seconds": self.interval_seconds} | timing)
         return self.function(**arguments)
 
+    def _check(
+        self, given: Mapping[str, Any], known: Mapping[str, inspect.Parameter], prefix: str
+    ) -> None:
+        _check_names(given, known, prefix)
+        for name, setting in given.items():
+            kind = known[name].annotation
+            if kind is DataFrame or _is_table(kind) or dataclasses.is_dataclass(kind):
+                fields = as_table(name, setting)
+                chosen = self._layout(fields.pop("layout", None)) if kind in _OPEN_KINDS else kind
+                taker = Location if kind in (DataFrame, Sink) else chosen
+                self._check(fields, _settings_of(taker), prefix=f"{prefix}{name}.")
+            elif not _is_of_kind(setting, kind):
+                raise SettingsError(f"{prefix}{name} cannot be {setting!r}")
+
     def _argument(self, spark: SparkSession, parameter: inspect.Parameter, setting: Any) -> Any:
         name, kind = parameter.name, parameter.annotation
         if kind is DataFrame:
@@ -90,12 +96,10 @@ class Job:
             is_stream = self.is_streaming and name not in _STATIC_INPUTS
             load = location.stream if is_stream else location.read
             return load(spark, INPUT_TABLES.get(name))
-        if kind in _OPEN_KINDS:
-            fields = as_table(name, setting)
-            layout = self._layout(fields.pop("layout", None))
-            return Location(**fields).sink(spark, layout)
         if _is_table(kind):
-            return kind(spark, **as_table(name, setting))
+            fields = as_table(name, setting)
+            table = self._layout(fields.pop("layout", None)) if kind in _OPEN_KINDS else kind
+            return Location(**fields).sink(spark, table) if kind is Sink else table(spark, **fields)
         if kind is T.StructType:
             return T.DataType.fromDDL(setting)
         return kind(**setting) if dataclasses.is_dataclass(kind) else setting
@@ -130,8 +134,17 @@ def _is_table(kind: Any) -> bool:
     return inspect.isclass(kind) and issubclass(kind, Sink)
 
 
+def _is_of_kind(setting: Any, kind: Any) -> bool:
+    if isinstance(kind, UnionType):
+        return any(_is_of_kind(setting, member) for member in get_args(kind))
+    # Text is a sequence too, but in place of a list it would be read letter by letter.
+    written_as = {Sequence: (list, tuple), float: (int, float), T.StructType: str}
+    kind = get_origin(kind) or kind
+    return isinstance(setting, written_as.get(kind, kind))
+
+
 def _check_names(
-    given: Iterable[str], known: Mapping[str, inspect.Parameter], prefix: str = ""
+    given: Mapping[str, Any], known: Mapping[str, inspect.Parameter], prefix: str
 ) -> None:
     problems = {
         "unknown": set(given) - set(known),

@@ -30,6 +30,8 @@ def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
     storage = shared_storage(spark)
     folder = storage.new_folder("step-")
     writer.options(**NO_SUCCESS_MARKER).parquet(storage.locate(folder))
+    # An object store has no folder yet if no row was written.
+    storage.make_folder(folder)
     storage.remove_own(folder, at_exit=True)
     return storage.locate(folder)
 

@@ -53,12 +53,12 @@ class FolderTable(Sink):
     schema: T.StructType | None = None
     partition_by: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str | None = None):
         self.spark = spark
         self.path = path
         self.storage = Storage(spark, path)
         if schema is not None:
-            self.schema = schema
+            self.schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @abstractmethod
     def create(self) -> Self:

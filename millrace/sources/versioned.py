@@ -61,13 +61,13 @@ class VersionedTable(FolderTable):
     # How long a reader may take before the files that it began with can be gone.
     keep_replaced_seconds = DAY
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str | None = None):
         super().__init__(spark, path, schema)
         # This object's writes -> when each was found replaced, or None while it is in use.
         self._own_writes: dict[str, float | None] = {}
 
     def exists(self) -> bool:
-        return self.storage.exists(_version_file(1))
+        return not self.storage.is_file() and self.storage.exists(_version_file(1))
 
     def create(self) -> Self:
         if not self.exists():
@@ -92,7 +92,7 @@ class VersionedTable(FolderTable):
         """The table under the schema that it was last written with, whatever its class."""
         latest = self._latest()
         if latest.needs_combining:
-            raise ValueError(f"{self.path} is a merge table, and must be read through its class")
+            raise ValueError(f"{self.path} is a merge table; read it by its class or layout")
         return VersionedTable(self.spark, self.path, latest.schema).read(latest.folders)
 
     def scan(self, folders: Sequence[Folder]) -> DataFrame:
@@ -224,6 +224,13 @@ class MergeTable(VersionedTable):
         return []
 
 
+def read_table(table: VersionedTable) -> DataFrame:
+    """The rows of a rewritable table as it stands, to preview or to export as plain Parquet."""
+    if not table.exists():
+        raise FileNotFoundError(f"{table.path} is not a versioned table")
+    return table.read_as_stored() if table.schema is None else table.read()
+
+
 def unused_folders(table: VersionedTable) -> list[str]:
     """List a table's replaced and uncommitted folders, which may be cleared while no job runs."""
     if not table.exists():

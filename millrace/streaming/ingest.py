@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.payloads import byte_length, decode_utf8, is_utf8
+from millrace.functions.payloads import byte_length, is_utf8, top_level_keys
 from millrace.operators.parsing import is_complete, with_fields, with_typed_fields
 from millrace.operators.records import RowFormat
 from millrace.schemas import (
@@ -124,7 +124,7 @@ def ingest_added_fields(
     added = columns(**dict.fromkeys(added_fields, STRING), unknown_keys=T.ArrayType(STRING))
     target.add_columns(columns(WAREHOUSE_ROW, added))
 
-    keys = F.json_object_keys(decode_utf8(F.col("record_data")))
+    keys = top_level_keys(F.col("record_data"))
     unknown = F.sort_array(F.array_except(keys, F.lit(list(fields.values()))))
     parsed = with_fields(row_format.stamp(envelopes), "record_data", fields)
     rows = parsed.withColumn("unknown_keys", F.when(F.col("is_readable"), unknown))

@@ -37,6 +37,8 @@ def test_bad_arguments_are_refused(capsys, arguments, complaint):
         ({"row_format": {"nulls": ""}}, "unknown settings: row_format.nulls"),
         ({"target": {"path": "out", "layout": "by_hour"}}, "unknown layout 'by_hour'"),
         ({"envelopes": 7}, "envelopes must be a path or a table"),
+        ({"drain": "no"}, "drain cannot be 'no'"),
+        ({"row_format": {"keep": "message_id"}}, "row_format.keep cannot be 'message_id'"),
     ],
 )
 def test_bad_settings_are_refused_at_any_depth(change, complaint):
@@ -77,14 +79,27 @@ def test_publishing_and_ingesting_have_their_own_default_pace(spark, new_table,
     assert start_job(spark, "ingest", dict.fromkeys(_INGEST, path)) == 10
 
 
-def test_rows_go_from_the_outbox_to_the_warehouse_and_a_report(spark, made_up_dir, tmp_path):
-    def run(job: str, *arguments: str, **settings: object) -> None:
-        overrides = (f"--set={name}={value}" for name, value in settings.items())
-        cli.main([job, *overrides, *arguments])
+def run(job: str, *arguments: str, **settings: object) -> None:
+    overrides = (f"--set={name}={value}" for name, value in settings.items())
+    cli.main([job, *overrides, *arguments])
 
-    def drain(job: str, **settings: object) -> None:
-        run(job, checkpoint=tmp_path / job, drain="true", **settings)
 
+@pytest.fixture
+def drain(tmp_path):
+    return lambda job, **settings: run(job, checkpoint=tmp_path / job, drain="true", **settings)
+
+
+def test_a_merge_table_is_exported_only_under_its_layout(spark, made_up_dir, tmp_path, drain):
+    table, export = tmp_path / "table", tmp_path / "export"
+    drain("upsert_latest", envelopes=f"{made_up_dir}/envelopes.parquet", target=table)
+    with pytest.raises(ValueError, match="is a merge table"):
+        run("read_table", table=table)
+    run("read_table", f"--output={export}", table=f"{{path='{table}', layout='latest_events'}}")
+    events = "SELECT DISTINCT record_event FROM messages WHERE record_event NOT IN ('', 'null')"
+    assert_rows(spark.read.parquet(str(export)).select("record_event"), exact(events, made_up_dir))
+
+
+def test_rows_go_from_the_outbox_to_the_warehouse_and_a_report(spark, made_up_dir, tmp_path, drain):
     topic, subscription, target, report = (tmp_path / name for name in "abcd")
     run("create_warehouse", target=target)
     drain("publish", outbox=f"{made_up_dir}/outbox.parquet", destination=topic)
