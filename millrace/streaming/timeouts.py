@@ -1,10 +1,18 @@
 """Matching the live log against the live subscription, to find records not relayed in time."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, time_slot
+from millrace.functions.times import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    instant_literal,
+    micros_between,
+    time_slot,
+)
 from millrace.operators.parsing import with_computed_once
 from millrace.operators.records import deliveries_by_origin
 from millrace.operators.routes import ActiveTopics
@@ -64,9 +72,13 @@ class UnmatchedTable(MergeTable):
         awaits_record = F.col("record_sent_at").isNull()
         return judged.where(is_alert | awaits_record).select(*self.schema.names)
 
-    def alerts(self) -> DataFrame:
-        """The records that were relayed too late, never, or not yet."""
-        return self.read().where(F.col("sent_at").isNotNull()).select(*POSITION, "sent_at")
+    def alerts(self, as_of: datetime | None = None) -> DataFrame:
+        """The records without a timely envelope, but for those that still have time ``as_of``."""
+        records = self.read().where(F.col("sent_at").isNotNull()).select(*POSITION, "sent_at")
+        if as_of is None:
+            return records
+        overdue_before = as_of - timedelta(seconds=self.timeout_seconds)
+        return records.where(F.col("sent_at") < instant_literal(overdue_before))
 
 
 def watch_deliveries(

@@ -33,6 +33,7 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.sql.shuffle.partitions": "4",
         # The zone has daylight saving and a half-hour offset, so code that relies on it will fail.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -89,11 +90,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def find_tables(test_data: Path, made_up_dir: str, empty_dir: str) -> Callable[[str], str]:
+    """The folder that a name given to ``--tables`` stands for."""
+    own = {"made-up": made_up_dir, "empty": empty_dir}
+    return lambda name: own.get(name, str(test_data / name))
+
+
 @pytest.fixture
-def data_dir(request: pytest.FixtureRequest, made_up_dir: str, empty_dir: str) -> str:
+def data_dir(request: pytest.FixtureRequest, find_tables: Callable[[str], str]) -> str:
     """A folder with all input tables."""
-    own = {"made-up": made_up_dir, "empty": empty_dir}
-    return own.get(request.param) or str(request.getfixturevalue("test_data") / request.param)
+    return find_tables(request.param)
 
 
 @pytest.fixture

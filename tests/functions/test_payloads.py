@@ -38,7 +38,7 @@ def test_every_layer_is_unwrapped_in_any_order(spark):
     deep = inner
     for _ in range(12):
         deep = in_base64(deep)
-    wrapped = [f"﻿﻿{inner}", json.dumps(in_base64("﻿" + json.dumps(inner))), deep]
+    wrapped = [f"\ufeff\ufeff{inner}", json.dumps(in_base64("\ufeff" + json.dumps(inner))), deep]
     untouched = [None, "", inner, "////", "e30", '"a" "b"', "'quoted'"]
     cases = dict.fromkeys(wrapped, inner) | {text: text for text in untouched}
     assert_maps(spark, wrappers.unwrap, "string", cases)

@@ -15,7 +15,7 @@ _READABLE = {
     b'{"name":12,"eventId":true,"ingestionTs":1.50}': ("12", "true", "1.5"),
     b'{"name":{"k": 1},"eventId":[1, 2],"ingestionTs":null}': ('{"k":1}', "[1,2]", None),
     b'{"name":"a\\"\\u00e9\\n","eventId":"e","ingestionTs":"t"}': ('a"é\n', "e", "t"),
-    b'{"name":"F\xe4st","eventId":"e","ingestionTs":"t"}': ("F�st", "e", "t"),
+    b'{"name":"F\xe4st","eventId":"e","ingestionTs":"t"}': ("F\ufffdst", "e", "t"),
     b'{"name":"a","eventId":"e","ingestionTs":"t","name":"b"}': ("b", "e", "t"),
     b'{"name":"a","name":null}': (None, None, None),
     b"{'name':'a'}": ("a", None, None),

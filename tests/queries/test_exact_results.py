@@ -1,6 +1,7 @@
 """Every query whose result can be stated exactly, against its DuckDB statement."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,8 +9,22 @@ from millrace.queries.expected import expected_sql
 from tests.support import all_queries, assert_matches_sql, physical_plan
 
 
-@pytest.mark.parametrize("query", [query for query in all_queries() if expected_sql(query)])
-def test_query_matches_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
+def compare(spark, query, data_dir):
+    result = query(spark.newSession(), data_dir)
     assert_matches_sql(result, expected_sql(query), data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, find_tables):
+    """All selected comparisons, running a few at a time because each leaves most cores idle."""
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    cases = [(case["query"], find_tables(case["data_dir"])) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, spark, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", [query for query in all_queries() if expected_sql(query)])
+def test_query_matches_its_sql(comparisons, data_dir, query):
+    comparisons[query, data_dir].result()

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from millrace.schemas import ENVELOPE, LONG, POSITION, PUBLISHED_RECORD, TOPIC_RECORD, columns
 from millrace.sources.locations import Location
@@ -19,6 +20,17 @@ def test_foreign_columns_are_mapped_to_ours(spark, tmp_path):
     assert_rows(location.read(spark, ENVELOPE), [("7", b"{}")])
 
 
+def test_the_rows_of_a_broker_connector_become_topic_records(spark, monkeypatch):
+    # The connector is not installed, so a made-up row in its columns stands in for it.
+    position = "topic string, partition int, offset long"
+    schema = f"key binary, value binary, {position}, timestamp timestamp, timestampType int"
+    fetched = table_of(spark, schema, [(b"k", b"v", "t", 3, 7, NOON, 0)])
+    monkeypatch.setattr(DataFrameReader, "load", lambda *_, **__: fetched)
+    records = Location(format="kafka", options={"subscribe": "t"}).read(spark, TOPIC_RECORD)
+    assert records.schema == TOPIC_RECORD
+    assert_rows(records, [("t", 3, 7, b"k", b"v", NOON)])
+
+
 def test_a_topic_folder_gives_equal_records_distinct_and_stable_positions(spark, tmp_path):
     topic, location = TopicFolder(spark, str(tmp_path)), Location(str(tmp_path), format="topic")
     records = table_of(spark, PUBLISHED_RECORD, [("t", b"k", b"v", NOON)] * 9)

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.operators.records import MessageFormat
 from millrace.schemas import INSTANT, LONG, columns
+from millrace.sources.locations import Location
 from millrace.sources.transport import SubscriptionFolder, TopicFolder
 from millrace.streaming.ingest import WarehouseTable, ingest
 from millrace.streaming.publish import publish, relay
@@ -49,6 +50,17 @@ def test_rows_without_a_clock_are_stamped_as_they_are_published(outbox, topic, s
         assert stamp == str(sent_at.year)
 
 
+def test_a_timer_can_be_published_as_a_heartbeat(spark, topic, schedule):
+    ticks = Location(format="rate-micro-batch", options={"rowsPerBatch": 1}).stream(spark)
+    paced = Schedule(schedule.checkpoint, interval_seconds=0.1)
+    query = publish(ticks, topic, paced, message_format=MessageFormat(clock=""))
+    while len(query.recentProgress) < 3:
+        query.awaitTermination(0.05)
+    query.stop()
+    names = [name for name, _, _ in messages_of(topic)]
+    assert len(set(names)) == len(names) >= 3
+
+
 def test_an_unreachable_destination_fails_before_the_first_batch(spark, outbox, tmp_path, schedule):
     (tmp_path / "file").touch()
     with pytest.raises(Exception, match="not a directory"):
