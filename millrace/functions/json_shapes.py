@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.conventions import MESSAGE_KEYS
-from millrace.functions.payloads import JSON_WHITESPACE, is_plain_message
+from millrace.functions.payloads import is_plain_message
 
 # Strings as the JSON reader accepts them. Possessive repeats keep the regex engine from recursing,
 # however long a string is.
@@ -75,7 +75,7 @@ def nested_values(blanked: Column) -> Column:
         deeper = _walk(below, F.concat(walk["visited"], walk["level"]))
         return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
 
-    root = _node(F.array(), F.ltrim(blanked, F.lit(JSON_WHITESPACE)))
+    root = _node(F.array(), F.regexp_replace(blanked, r"\A\s+", ""))
     start = _walk(F.array(root).cast(_NODES), F.array().cast(_NODES))
     depth_bound = F.regexp_count(blanked, F.lit(r"[{\[]"))
     visited = F.aggregate(F.sequence(F.lit(0), depth_bound), start, descend)["visited"]

@@ -12,7 +12,6 @@ from millrace.schemas import STRING
 
 # The member of a parsed struct that is set when the text did not parse or did not fit the schema.
 REJECTED_TEXT = "_rejected_text"
-JSON_WHITESPACE = " \t\r\n"
 STRICT_NUMBERS = {"allowNonNumericNumbers": False}
 
 _WIRE_OPTIONS = {
@@ -57,10 +56,19 @@ def digest(data: Column | str) -> Column:
     return F.unhex(F.sha2(data, 256))
 
 
+def object_text(data: Column) -> Column:
+    """A payload as text if it may be a JSON object, and null if it clearly is none.
+
+    The parser rejects a text by throwing an exception, which costs more than parsing a good one.
+    """
+    raw = data.cast("string")
+    return F.when(raw.contains("}") & raw.rlike(r"\A\s*\{"), decode_utf8(data))
+
+
 def is_plain_message(data: Column) -> Column:
     """Whether a payload is a message just as the publish job writes it, in ASCII without escapes.
 
-    Most are, and cutting one at its quotes is several times cheaper than parsing it.
+    Most are, and cutting one at its quotes costs about half as much as parsing it.
     """
     return F.coalesce(data.cast("string").rlike(rf"\A\{{{_PLAIN_MEMBERS}\}}\z"), F.lit(False))
 

@@ -47,7 +47,7 @@ def payload_items(text: Column) -> Column:
 def _inside_one_layer(text: Column) -> Column:
     unquoted = F.get(F.from_json(_bracketed(text), "array<string>"), 0)
     return (
-        F.when(text.startswith(BYTE_ORDER_MARK), F.ltrim(text, F.lit(BYTE_ORDER_MARK)))
+        F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2)))
         .when(is_quoted(text), unquoted)
         .when(is_base64(text), F.try_validate_utf8(F.unbase64(text).cast("string")))
     )

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from millrace.functions.json_shapes import blank_strings, json_type
 from millrace.functions.payloads import (
     cut_at_quotes,
-    decode_utf8,
     is_plain_message,
+    object_text,
     parse_json,
     parse_text_fields,
     parsed_cleanly,
@@ -31,7 +31,7 @@ def with_fields(
     field is null if it is missing, JSON null or in an unreadable payload. No row is dropped.
     """
     data, is_plain, parsed, pieces = map(F.col, (payload, "_is_plain", "_parsed", "_pieces"))
-    parse = parse_text_fields(decode_utf8(data), fields.values())
+    parse = parse_text_fields(object_text(data), fields.values())
     rows = (
         rows.withColumn("_is_plain", is_plain_message(data))
         .withColumn("_parsed", F.when(~is_plain, parse))
@@ -82,7 +82,7 @@ def with_typed_fields(
     instants = [path for path, kind in kinds.items() if kind == INSTANT]
     wire_schema = reduce(_with_text_at, instants, schema)
 
-    text = decode_utf8(F.col(payload))
+    text = object_text(F.col(payload))
     parsed, blanked = F.col("_parsed"), F.col("_blanked")
     is_clean = parsed_cleanly(parsed)
 

@@ -13,7 +13,7 @@ from pyspark.util import inheritable_thread_target
 
 from millrace.functions.identifiers import table_folder
 from millrace.functions.json_shapes import BLANKED_INSTANT, json_type, nested_values
-from millrace.functions.payloads import REJECTED_TEXT, decode_utf8, parse_json, parsed_cleanly
+from millrace.functions.payloads import REJECTED_TEXT, object_text, parse_json, parsed_cleanly
 from millrace.operators.parsing import with_computed_once
 from millrace.plans.payloads import count_outlines
 from millrace.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, POSITION, STRING, columns
@@ -170,7 +170,7 @@ def _typed_rows(records: DataFrame, paths: list[Row], is_whole: bool) -> DataFra
 
     payload, fits = F.lit(None).cast(STRING), F.lit(False)
     if root.children:
-        parse = parse_json(decode_utf8(F.col("value_bytes")), root.data_type(as_columns=False))
+        parse = parse_json(object_text(F.col("value_bytes")), root.data_type(as_columns=False))
         # Casting renames the fields by position, before anything refers to them by name.
         named = parse.cast(root.data_type(as_columns=True).add(REJECTED_TEXT, STRING))
         records = with_computed_once(records, {"parsed": named})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.identifiers import is_usable_id, is_uuid4, name_time
 from millrace.functions.json_shapes import json_path, json_type, nested_values, outline
-from millrace.functions.payloads import decode_utf8
+from millrace.functions.payloads import object_text
 from millrace.functions.times import (
     DAY,
     MICROS_PER_SECOND,
@@ -48,10 +48,9 @@ def payload_quality_daily(envelopes: DataFrame) -> DataFrame:
 
 def count_outlines(topic_records: DataFrame) -> DataFrame:
     """Per topic, the outlines of its readable payloads, with how often and when each was sent."""
-    text = F.col("text")
     counted = (
-        topic_records.withColumn("text", decode_utf8(F.col("value_bytes")))
-        .groupBy("topic", F.when(text.contains("}"), outline(text)).alias("outline"))
+        topic_records.withColumn("text", object_text(F.col("value_bytes")))
+        .groupBy("topic", outline(F.col("text")).alias("outline"))
         .agg(F.count("*").alias("n_records"), *_seen("sent_at"))
     )
     return with_fields(counted, "outline", {}).where("is_readable").drop("is_readable")
