@@ -46,6 +46,7 @@ _BY_DAY = {
     "by_event_day": warehouse.WarehouseByEventDay,
 }
 _LOAD_TARGETS = {"plain": ParquetTable, **_BY_DAY}
+_LOGS = {"by_day": log_upkeep.LogByDay, "by_topic": log_upkeep.LogByTopic}
 _REWRITABLE = {
     "as_stored": versioned.VersionedTable,
     "latest_events": upserts.LatestEvents,
@@ -103,7 +104,8 @@ JOBS = {
         Job(versioned.read_table, _REWRITABLE),
         Job(versioned.unused_folders, _REWRITABLE),
         Job(load_files.export_load_files),
-        Job(log_upkeep.compact_topics),
+        Job(log_upkeep.store_log),
+        Job(log_upkeep.compact_topics, _LOGS),
         Job(log_upkeep.apply_retention),
         Job(product.batch_product),
         Job(legacy.audit_product_loads),

@@ -1,16 +1,18 @@
-"""Upkeep of a stored topic log: compaction by key and retention by age."""
+"""A stored topic log and its upkeep: compaction by key and retention by age."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.payloads import byte_length
 from millrace.functions.times import utc_day
 from millrace.operators.routes import with_expiry
 from millrace.schemas import DATE, PARTITION, POSITION_KEY, TOPIC_RECORD, columns
 from millrace.sources.versioned import Folder, VersionedTable
+from millrace.streaming.runner import Schedule, start
 
 
 class LogByTopic(VersionedTable):
@@ -24,23 +26,25 @@ class LogByTopic(VersionedTable):
         return super().read(folders).fillna({"topic": ""})
 
 
-def compact_topics(topic_records: DataFrame, target: LogByTopic) -> None:
-    """Replace the target by the last record of each key in each partition.
+def compact_topics(log: VersionedTable, topic_records: DataFrame | None = None) -> None:
+    """Shrink a stored log to the last record of each key in each partition.
 
-    A key whose last record is a tombstone disappears, and records without a key all stay. The
-    records may be read from the target itself.
+    A key whose last record is a tombstone disappears, and records without a key all stay, as do
+    those appended meanwhile. Given ``topic_records``, the log is rebuilt from these instead.
     """
+    replaced = log.folders()
+    records = log.read(replaced) if topic_records is None else topic_records
     has_key = F.col("key_bytes").isNotNull()
     current = (
-        topic_records.where(has_key)
+        records.where(has_key)
         .groupBy("key_bytes", *PARTITION)
         .agg(F.max(F.struct("log_offset", "value_bytes", "sent_at")).alias("last"))
         .select(*PARTITION, "key_bytes", "last.*")
         .where(F.col("value_bytes").isNotNull())
     )
     # The aggregate has just spread the keys evenly, so shuffling the payloads again gains nothing.
-    kept = current.unionByName(topic_records.where(~has_key))
-    target.replace(target.folders(), kept, keep_layout=True)
+    kept = current.union(records.where(~has_key).select(current.columns))
+    log.replace(replaced, kept, keep_layout=True)
 
 
 class LogByDay(LogByTopic):
@@ -59,20 +63,27 @@ class LogByDay(LogByTopic):
         return days.agg(F.count("*").alias("n_records"), n_bytes.alias("n_bytes"))
 
 
+def store_log(topic_records: DataFrame, log: LogByDay, schedule: Schedule) -> StreamingQuery:
+    """Keep a copy of the live log by topic and day, for the reports, compaction and retention."""
+    return start(topic_records, log.append, schedule)
+
+
 def apply_retention(
-    topic_records: DataFrame,
-    topic_routes: DataFrame,
     live: LogByDay,
     archive: LogByDay,
+    topic_routes: DataFrame,
     as_of: datetime,
+    topic_records: DataFrame | None = None,
 ) -> None:
-    """Add the records past their topic's retention to the archive; make the rest the live log.
+    """Move the records past their topic's retention from the live log to the archive.
 
-    The records may be read from ``live`` itself. The archive is stored first and skips what it
-    already holds, so a run that is interrupted or repeated neither loses nor doubles a record.
+    The archive is stored first and skips what it already holds, so a run that is interrupted or
+    repeated neither loses nor doubles a record. Given ``topic_records``, these take the place of
+    what the live log holds.
     """
-    judged = with_expiry(topic_records, topic_routes, as_of)
     replaced = live.folders()
+    records = live.read(replaced) if topic_records is None else topic_records
+    judged = with_expiry(records, topic_routes, as_of)
     archive.append(_not_archived(judged.where(F.col("has_expired")), archive))
     live.replace(replaced, judged.where(~F.col("has_expired")))
 

@@ -75,7 +75,9 @@ class TypedWarehouse(ParquetTable):
 
 
 def migrate_to_typed(warehouse_rows: DataFrame, target: TypedWarehouse) -> None:
-    """Convert all-text rows to typed ones. A value that cannot be read becomes null."""
+    """Fill a new table with typed copies of all-text rows. An unreadable value becomes null."""
+    if target.storage.data_files():
+        raise FileExistsError(f"{target.path} already holds rows")
     target.append(
         warehouse_rows.select(
             F.nullif("record_name", F.lit(NULL_TEXT)).alias("message_name"),

@@ -67,7 +67,7 @@ def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with only the last record of each key, keys and values in hexadecimal."""
     work = Workspace(spark, data_dir)
     log = work.table(log_upkeep.LogByTopic)
-    log_upkeep.compact_topics(work.read("topic_records"), log)
+    log_upkeep.compact_topics(log, work.read("topic_records"))
     in_hex = F.hex("key_bytes").alias("key_hex"), F.hex("value_bytes").alias("value_hex")
     return log.read().select(*POSITION, *in_hex, "sent_at")
 
@@ -78,7 +78,7 @@ def archive_expired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     live = work.table(log_upkeep.LogByDay, "live")
     archive = work.table(log_upkeep.LogByDay, "archive")
     records, routes = work.read("topic_records"), work.read("topic_routes")
-    log_upkeep.apply_retention(records, routes, live, archive, datetime(2023, 11, 6, tzinfo=UTC))
+    log_upkeep.apply_retention(live, archive, routes, datetime(2023, 11, 6, tzinfo=UTC), records)
     archived = archive.daily_sizes().select(F.lit("archive").alias("store"), "*")
     return archived.union(live.daily_sizes().select(F.lit("live"), "*"))
 

@@ -30,7 +30,7 @@ _OPEN_KINDS = (Sink, FolderTable, VersionedTable)
 
 
 class SettingsError(ValueError):
-    """A job's name or settings are missing or unknown."""
+    """A job's name or settings are missing, unknown or of the wrong type."""
 
 
 @dataclasses.dataclass(frozen=True)
@@ -80,7 +80,7 @@ class Job:
     ) -> None:
         _check_names(given, known, prefix)
         for name, setting in given.items():
-            kind = known[name].annotation
+            kind = _kind_of(known[name])
             if kind is DataFrame or _is_table(kind) or dataclasses.is_dataclass(kind):
                 fields = as_table(name, setting)
                 chosen = self._layout(fields.pop("layout", None)) if kind in _OPEN_KINDS else kind
@@ -90,7 +90,7 @@ class Job:
                 raise SettingsError(f"{prefix}{name} cannot be {setting!r}")
 
     def _argument(self, spark: SparkSession, parameter: inspect.Parameter, setting: Any) -> Any:
-        name, kind = parameter.name, parameter.annotation
+        name, kind = parameter.name, _kind_of(parameter)
         if kind is DataFrame:
             location = Location(**as_table(name, setting))
             is_stream = self.is_streaming and name not in _STATIC_INPUTS
@@ -130,6 +130,10 @@ def _settings_of(function: Callable[..., Any]) -> dict[str, inspect.Parameter]:
     return {name: value for name, value in parameters.items() if name not in ("spark", "schedule")}
 
 
+def _kind_of(setting: inspect.Parameter) -> Any:
+    return DataFrame if setting.annotation == DataFrame | None else setting.annotation
+
+
 def _is_table(kind: Any) -> bool:
     return inspect.isclass(kind) and issubclass(kind, Sink)
 

@@ -136,6 +136,8 @@ class ParquetTable(FolderTable):
         return files.schema(self.schema or self.stored_schema()).parquet(self.path)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+        if self.storage.exists("_spark_metadata"):
+            raise ValueError(f"{self.path} belongs to a file sink, which would hide added rows")
         if batch is None:
             self._write(self._arrange(rows), "")
             return True

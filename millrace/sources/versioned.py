@@ -168,6 +168,8 @@ class VersionedTable(FolderTable):
             return _Version(0, None, [], {})
         content = json.loads(self.storage.read_text(_version_file(number)))
         schema = T.StructType.fromJson(content["schema"])
+        if self.schema is not None and schema.simpleString() != self.schema.simpleString():
+            raise ValueError(f"{self.path} holds another kind of table: {schema.simpleString()}")
         folders = [Folder(*folder) for folder in content["folders"]]
         return _Version(
             number, schema, folders, content["last_batches"], content["needs_combining"]

@@ -42,13 +42,18 @@ def backlog_stream(
 def drain_with_restart(start_job: Callable[[Schedule], StreamingQuery], schedule: Schedule) -> None:
     """Stop a job after its first batch, then let it drain the rest from its checkpoint."""
     first_run = start_job(replace(schedule, drain=False, interval_seconds=365 * DAY))
-    while first_run.isActive and first_run.lastProgress is None:
+    while first_run.isActive and not _has_triggered(first_run):
         first_run.awaitTermination(0.02)
     first_run.stop()
     first_run.awaitTermination()
     start_job(replace(schedule, drain=True)).awaitTermination()
 
 
+def _has_triggered(query: StreamingQuery) -> bool:
+    # A trigger that finds no input reports no progress.
+    return query.lastProgress is not None or query.status["message"].startswith("Waiting")
+
+
 class Replay:
     """Rows that are delivered to a stream's folder one share after the other.
 

@@ -90,7 +90,7 @@ def test_a_log_can_be_compacted_in_place_again_and_again(spark, new_table):
     log = new_table(log_upkeep.LogByTopic)
     log.append(table_of(spark, TOPIC_RECORD, kept + dropped))
     for _ in range(2):
-        log_upkeep.compact_topics(log.read(), log)
+        log_upkeep.compact_topics(log)
         assert_rows(log.read(), kept)
 
 
@@ -101,14 +101,42 @@ def test_interrupted_retention_neither_loses_nor_doubles(spark, new_table, route
     live, archive = stores.values()
     live.append(table_of(spark, TOPIC_RECORD, expired + fresh))
     with failing(stores[victim].storage, "create_text"), pytest.raises(PlannedFailure):
-        log_upkeep.apply_retention(live.read(), routes, live, archive, NOON)
+        log_upkeep.apply_retention(live, archive, routes, NOON)
     assert live.read().count() == 3
     for _ in range(2):
-        log_upkeep.apply_retention(live.read(), routes, live, archive, NOON)
+        log_upkeep.apply_retention(live, archive, routes, NOON)
     assert_rows(archive.read().drop("sent_day"), expired)
     assert_rows(live.read().drop("sent_day"), fresh)
 
 
+@pytest.mark.parametrize("job", ["compaction", "retention"])
+def test_upkeep_keeps_what_is_appended_meanwhile(spark, new_table, routes, monkeypatch, job):
+    log, archive = new_table(log_upkeep.LogByDay), new_table(log_upkeep.LogByDay)
+    log.append(table_of(spark, TOPIC_RECORD, [record(1)]))
+    read = log.read
+
+    def read_just_before_an_append(folders):
+        snapshot = read(folders)
+        log.append(table_of(spark, TOPIC_RECORD, [record(2)]))
+        return snapshot
+
+    monkeypatch.setattr(log, "read", read_just_before_an_append)
+    if job == "compaction":
+        log_upkeep.compact_topics(log)
+    else:
+        log_upkeep.apply_retention(log, archive, routes, NOON)
+    assert_rows(read().select("log_offset"), [(1,), (2,)])
+
+
+def test_a_migration_is_not_run_twice(spark, new_table):
+    target = new_table(warehouse.TypedWarehouse)
+    rows = table_of(spark, WAREHOUSE_ROW, [("n", "e", "t", None)])
+    warehouse.migrate_to_typed(rows, target)
+    with pytest.raises(FileExistsError):
+        warehouse.migrate_to_typed(rows, target)
+    assert target.read().count() == 1
+
+
 def test_lost_records_are_republished_once(spark, new_table, routes):
     records = table_of(spark, TOPIC_RECORD, [record(1, -1), record(2, -1), record(3)])
     subscription = new_table(SubscriptionFolder)

@@ -71,6 +71,20 @@ def test_added_columns_are_null_in_earlier_rows(spark, tmp_path):
     assert_rows(ParquetTable(spark, str(tmp_path)).read(), [(0, None)])
 
 
+def test_a_folder_of_the_file_sink_is_not_appended_to(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="belongs to a file sink"):
+        ParquetTable(spark, str(tmp_path)).append(spark.range(1))
+
+
+def test_a_table_is_not_rewritten_as_one_of_another_kind(spark, versioned):
+    versioned.append(spark.range(1))
+    mistaken = VersionedTable(spark, versioned.path, "note string")
+    with pytest.raises(ValueError, match="another kind of table"):
+        mistaken.replace(versioned.folders(), table_of(spark, "note string", [("a",)]))
+    assert_rows(versioned.read(), [(0,)])
+
+
 class Notes(TableSet):
     schema = columns(name=STRING, id=LONG)
     table_column = "name"

@@ -2,6 +2,7 @@ import pytest
 
 from millrace.streaming.replay import Replay, backlog_stream, drain_with_restart
 from millrace.streaming.runner import start
+from tests.support import Inbox
 
 
 class Recorder:
@@ -39,6 +40,12 @@ def test_the_restart_comes_after_the_first_batch(spark, tmp_path, schedule):
     assert [len(run.batches) for run in runs] == [1, 2]
 
 
+def test_a_restart_without_any_input_does_not_wait_for_some(spark, tmp_path, schedule):
+    inbox, recorder = Inbox(spark, tmp_path / "inbox", spark.range(0).schema), Recorder()
+    drain_with_restart(lambda schedule: start(inbox.stream(), recorder, schedule), schedule)
+    assert recorder.batches == []
+
+
 def test_shares_follow_the_chosen_order(spark, schedule):
     recorder = Recorder()
     replay = Replay(spark.range(8, -1, -1), n_shares=3, order_by="id")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from millrace.plans import log_upkeep
 from millrace.schemas import INPUT_TABLES, POSITION
 from millrace.sources.tables import FolderTable
 from millrace.sources.versioned import MergeTable
@@ -34,6 +35,7 @@ _JOBS = [
     activity.track_key_sessions,
     activity.watch_silences,
     timeouts.watch_deliveries,
+    log_upkeep.store_log,
 ]
 
 

@@ -1,14 +1,18 @@
 import tomllib
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from millrace import cli
 from millrace.jobs import JOBS, start_job
+from millrace.plans.log_upkeep import LogByDay
+from millrace.queries.expected import expected_sql
+from millrace.queries.upkeep.tables import archive_expired_records
 from millrace.settings import SettingsError
 from millrace.streaming import ingest, publish
 from millrace.streaming.ingest import WarehouseTable
-from tests.support import assert_rows, exact
+from tests.support import assert_rows, exact, rows_of, run_duckdb
 
 _EXAMPLE = Path(__file__).parents[1] / "examples" / "settings.toml"
 _INGEST = {"envelopes": "in", "target": "out", "checkpoint": "checkpoint"}
@@ -110,3 +114,15 @@ def test_rows_go_from_the_outbox_to_the_warehouse_and_a_report(spark, made_up_di
     expected = exact("SELECT message_name, old_stamp FROM stamped_outbox", made_up_dir)
     assert_rows(spark.read.parquet(str(target)).select("record_name", "record_ts"), expected)
     assert_rows(spark.read.parquet(str(report)).select("n_records"), [(len(expected),)])
+
+
+def test_a_log_is_stored_and_then_aged_in_place(spark, made_up_dir, tmp_path):
+    stores = {name: tmp_path / name for name in ("live", "archive")}
+    retain = partial(run, "apply_retention", topic_routes=f"{made_up_dir}/topic_routes.parquet")
+    records = f"{made_up_dir}/topic_records.parquet"
+    retain(as_of="2023-10-28T00:00:00Z", topic_records=records, **stores)
+    retain(as_of="2023-11-06T00:00:00Z", **stores)
+    expected = rows_of(run_duckdb(expected_sql(archive_expired_records), made_up_dir))
+    for name, path in stores.items():
+        sizes = LogByDay(spark, str(path)).daily_sizes()
+        assert_rows(sizes, [row[1:] for row in expected if row[0] == name])
