@@ -64,6 +64,25 @@ def test_a_crash_among_the_moves_is_finished_by_the_repeat(spark, tmp_path):
     assert_rows(spark.read.parquet(table.path), zip(range(8)))
 
 
+class ByDay(VersionedTable):
+    schema = columns(id=LONG, day=LONG)
+    partition_by = ("day",)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_partition_is_written_by_several_tasks(spark, new_table, set_conf, adaptive):
+    set_conf(
+        {
+            "spark.sql.adaptive.enabled": adaptive,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        }
+    )
+    table = new_table(ByDay)
+    table.append(spark.range(100_000).withColumn("day", F.least("id", F.lit(1))))
+    quiet, hot = table.folders()
+    assert quiet.n_files == 1 and hot.n_files >= 4
+
+
 def test_added_columns_are_null_in_earlier_rows(spark, tmp_path):
     ParquetTable(spark, str(tmp_path)).append(spark.range(1))
     for _ in range(2):
