@@ -15,6 +15,19 @@ _PART_SHARE = 1 / 4096
 _MIN_PART_ROWS = 1_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to broadcast. Only one of few rows is read for its bytes."""
+    if table.count() > MAX_BROADCAST_ROWS:
+        return False
+    (n_bytes,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcasting if its measured size allows that."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 class Lookup:
     """A table with at most one row per key, to be joined to many rows.
 
@@ -26,9 +39,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = table
         self.keys = list(keys)
-        row_bytes = F.octet_length(F.to_json(F.struct("*")))
-        n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
-        self.is_small = n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+        self.is_small = fits_broadcast(table)
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table to rows whose ``spread_by`` columns vary within a key."""

@@ -4,6 +4,7 @@ There is deliberately no way to overwrite a file, or to remove one that an earli
 job has made.
 """
 
+import os
 import posixpath
 from typing import NamedTuple
 from uuid import uuid4
@@ -99,14 +100,30 @@ class Storage:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. Fails if the name is taken."""
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all.
+
+        Of several writers that try the same name at once, all but one get ``FileExistsError``.
+        """
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid4().hex}")
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.move(draft, path)
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                # A POSIX rename would replace a rival's file, whereas a link refuses to.
+                os.link(self._local_path(draft), self._local_path(path))
+            else:
+                self.move(draft, path)
+        finally:
+            self._fs.delete(self._path(draft), False)
+
+    def _local_path(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
 
     def _path(self, path: str):
         return self._hadoop_path(self.locate(path))
