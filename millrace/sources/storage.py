@@ -34,6 +34,10 @@ class Storage:
         """The full path, as Spark's readers and writers take it."""
         return posixpath.join(self.root, path)
 
+    def qualified(self, path: str) -> str:
+        """The full path with its file system's scheme, for callers that would assume ``file:``."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str = "") -> bool:
         return self._fs.exists(self._path(path))
 
