@@ -33,7 +33,7 @@ def compile_transducer(entries: Mapping[bytes, Sequence[int]]) -> bytes:
             shared = commonprefix([ids for _, ids in behind]) if len(behind) > 1 else behind[0][1]
             target = state_of(behind, depth + 1, len(shared)) if byte else 0
             arcs.append((byte[0] if byte else _END, shared[n_written:], target))
-        return states.setdefault(tuple(arcs), len(states))
+        return states.setdefault(tuple(sorted(arcs)), len(states))
 
     root = state_of(sorted((word, tuple(ids)) for word, ids in entries.items()), 0, 0)
     keys = [state * _N_LABELS + label for arcs, state in states.items() for label, _, _ in arcs]
