@@ -8,11 +8,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import Codec
+from millrace.llm.chat import Template, format_conversations, masked_texts
 from millrace.llm.decontamination import find_contamination
-from millrace.llm.inputs import read_table, word_vocabulary
+from millrace.llm.html_examples import example_pages
+from millrace.llm.html_extraction import extract_main_text, train_block_classifier
+from millrace.llm.inputs import read_table, surrogate_key, word_vocabulary
+from millrace.llm.licenses import scan_licenses
+from millrace.llm.pii import replace_pii
 from millrace.llm.quality import judge_quality
 from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.suffix_dedup import remove_repeats
+from millrace.llm.warc import archive_pages, list_archived_pages
+from millrace.sources.scratch import shared_storage
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and list each one's record and payload as read back from the files."""
+    storage = shared_storage(spark)
+    folder = storage.new_folder("archive-")
+    archive_pages(read_table(spark, data_dir, "pages"), storage.qualified(folder))
+    storage.remove_own(folder, at_exit=True)
+    listed = list_archived_pages(spark, storage.qualified(folder))
+    return listed.withColumn("payload_digest", F.substring_index("payload_digest", ":", -1))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document is or states, and the most restrictive of their terms."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("license_ids", F.array_join("license_ids", ","))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +56,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train_block_classifier(example_pages(spark)))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a passage of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -58,6 +87,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text that are read back.
+
+    One digest covers a whole conversation, so each is formatted as a single row.
+    """
+    formatted = F.col("formatted")
+    read_back = format_conversations(turns, segment_turns=None).select(
+        "conv_id",
+        Template().parse(formatted).alias("turns"),
+        F.array_join(masked_texts(formatted, F.col("loss_mask")), "").alias("trained"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        _count(F.col("turns")).alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        _sha256(F.col("trained")).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the thresholds of its language and source keep it."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -66,6 +118,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many it got."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_pii(docs, surrogate_key(spark))
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)
 
