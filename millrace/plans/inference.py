@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.util import inheritable_thread_target
@@ -14,11 +14,12 @@ from pyspark.util import inheritable_thread_target
 from millrace.functions.identifiers import table_folder
 from millrace.functions.json_shapes import BLANKED_INSTANT, json_type, nested_values
 from millrace.functions.payloads import REJECTED_TEXT, object_text, parse_json, parsed_cleanly
+from millrace.operators.joins import Lookup
 from millrace.operators.parsing import with_computed_once
 from millrace.plans.payloads import count_outlines
 from millrace.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, POSITION, STRING, columns
 from millrace.sources.scratch import materialize
-from millrace.sources.tables import ParquetTable, no_rows, quoted
+from millrace.sources.tables import no_rows, quoted
 
 # The types that a path can get, narrowest first, with the kinds of value that each one holds.
 # A path that none of them suits is text, which holds anything.
@@ -45,53 +46,62 @@ _COLUMN_REPORT = columns(
 )
 
 
-class InferredTable(NamedTuple):
-    """The table that one topic was loaded into."""
+class InferredTables(NamedTuple):
+    """The tables of all topics that share a schema, one in each subfolder of ``path``."""
 
-    topic: str
-    table: ParquetTable
+    path: str
+    schema: T.StructType
+    n_topics: int
+
+    def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
+        """One topic's table, or all of them as one."""
+        rows = spark.read.schema(columns(self.schema, folder=STRING)).parquet(self.path)
+        is_wanted = F.lit(True) if topic is None else F.col("folder") == table_folder(F.lit(topic))
+        return rows.where(is_wanted).drop("folder")
 
     def __str__(self) -> str:
-        return f"{self.topic}: {self.table.path} {self.table.schema.simpleString()}"
+        return f"{self.path}: {self.n_topics} topics of {self.schema.simpleString()}"
 
 
 def load_inferred(
-    topic_records: DataFrame, folder: str, min_fit: float = 0.95, max_fields: int = 500
-) -> list[InferredTable]:
+    topic_records: DataFrame, folder: str, max_fields: int | None = None
+) -> list[InferredTables]:
     """Derive each topic's schema from all its payloads, and load it into a table below ``folder``.
 
-    A path gets the narrowest type that holds at least ``min_fit`` of its values, so a few faulty
-    payloads do not turn a column into text. Nothing is lost to that: a payload that does not fit
-    keeps its bytes in ``rescued_bytes``. So does every payload of a topic with more than
-    ``max_fields`` paths, of which only the commonest become columns.
+    Every path becomes a column of the narrowest type that holds all its values. A payload that
+    cannot be read keeps its bytes in ``rescued_bytes``. Topics of equal schema are written in one
+    job. If a topic has more than ``max_fields`` paths, the load fails before it writes anything.
     """
     spark = topic_records.sparkSession
-    # Storing the log by topic first lets each table read only its own records.
-    filed = topic_records.withColumn("folder", table_folder(F.col("topic")))
-    by_topic = materialize(filed, "folder")
-    topics = by_topic.select("topic", "folder").distinct()
-    schemas = topics.join(_typed_paths(by_topic, min_fit, max_fields + 1), "topic", "left")
-
-    def load(topic: Row) -> InferredTable:
-        paths = topic.paths or []
-        records = by_topic.where(F.col("folder") == topic.folder)
-        rows = _typed_rows(records, paths[:max_fields], is_whole=len(paths) <= max_fields)
-        table = ParquetTable(spark, f"{folder}/{topic.folder}", rows.schema)
-        rows.write.parquet(table.path)
-        return InferredTable(topic.topic, table)
+    topics = materialize(_typed_paths(topic_records))
+    if max_fields is not None and (wide := topics.where(F.size("paths") > max_fields).first()):
+        raise ValueError(f"topic {wide.topic} has {len(wide.paths)} fields, over {max_fields}")
+    schema_of = Lookup(topics.select("topic", "schema_id"), ["topic"])
+    schemas = topics.groupBy("schema_id", "paths").agg(
+        F.count("*").alias("n_topics"), F.min("topic").alias("low"), F.max("topic").alias("high")
+    )
+
+    def load(schema: Row) -> InferredTables:
+        nearby = topic_records.where(F.col("topic").between(schema.low, schema.high))
+        records = schema_of.join(nearby, spread_by=["log_offset"])
+        rows = _typed_rows(records.where(F.col("schema_id") == schema.schema_id), schema.paths)
+        path = f"{folder}/schema-{schema.schema_id}"
+        filed = rows.withColumn("folder", table_folder(F.col("topic")))
+        filed.write.partitionBy("folder").parquet(path)
+        return InferredTables(path, rows.schema, schema.n_topics)
 
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         return list(pool.map(inheritable_thread_target(spark)(load), schemas.collect()))
 
 
-def describe_inferred(spark: SparkSession, tables: list[InferredTable]) -> DataFrame:
+def describe_inferred(spark: SparkSession, loaded: list[InferredTables]) -> DataFrame:
     """Every payload column of the loaded tables, with its type and how many rows fill it."""
-    reports = (_describe(*loaded) for loaded in tables)
+    reports = (_describe(tables.read(spark)) for tables in loaded)
     return reduce(DataFrame.unionByName, reports, no_rows(spark, _COLUMN_REPORT))
 
 
-def _typed_paths(topic_records: DataFrame, min_fit: float, limit: int) -> DataFrame:
-    """Per topic, its commonest paths with their types, each one after the path that holds it."""
+def _typed_paths(topic_records: DataFrame) -> DataFrame:
+    """Per topic, all its ``paths`` in order with their types, and a ``schema_id`` for them."""
 
     def with_kind(value: Column) -> Column:
         text = value["text"]
@@ -103,28 +113,23 @@ def _typed_paths(topic_records: DataFrame, min_fit: float, limit: int) -> DataFr
         )
         return F.struct(value["path"].alias("path"), kind.alias("kind"))
 
-    def weight(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_records")))
-
-    needed = min_fit * weight(F.col("kind") != "null")
+    kinds = F.array_remove(F.collect_set("kind"), "null")
     suited = (
-        F.when(weight(F.col("kind").isin(kinds)) >= needed, name)
-        for name, kinds in _CANDIDATES.items()
+        F.when((F.size(kinds) > 0) & (F.size(F.array_except(kinds, F.lit(held))) == 0), name)
+        for name, held in _CANDIDATES.items()
     )
     values = F.array_distinct(F.transform(nested_values(F.col("outline")), with_kind))
     typed = (
         count_outlines(topic_records)
-        .select("topic", "n_records", F.inline(values))
+        .select("topic", F.inline(values))
         .groupBy("topic", "path")
-        .agg(F.sum("n_records").alias("n"), F.coalesce(*suited, F.lit("string")).alias("kind"))
-    )
-    commonest = Window.partitionBy("topic").orderBy(F.desc("n"), F.size("path"), "path")
-    return (
-        typed.withColumn("rank", F.row_number().over(commonest))
-        .where(F.col("rank") <= limit)
+        .agg(F.coalesce(*suited, F.lit("string")).alias("kind"))
         .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "path", "kind"))).alias("paths"))
+        .agg(F.sort_array(F.collect_list(F.struct("path", "kind"))).alias("paths"))
     )
+    topics = topic_records.select("topic").distinct().join(typed, "topic", "left")
+    paths = F.coalesce("paths", F.array())
+    return topics.withColumns({"paths": paths, "schema_id": F.md5(F.to_json(paths))})
 
 
 @dataclass
@@ -161,12 +166,11 @@ def _column_names(keys: dict[str, _Node]) -> Iterator[str]:
         yield name
 
 
-def _typed_rows(records: DataFrame, paths: list[Row], is_whole: bool) -> DataFrame:
+def _typed_rows(records: DataFrame, paths: list[Row]) -> DataFrame:
     root = _Node("object")
     for typed in paths:
         root.descendant(typed.path).kind = typed.kind
-    if root.children.pop(REJECTED_TEXT, None):
-        is_whole = False
+    is_whole = root.children.pop(REJECTED_TEXT, None) is None
 
     payload, fits = F.lit(None).cast(STRING), F.lit(False)
     if root.children:
@@ -182,19 +186,19 @@ def _typed_rows(records: DataFrame, paths: list[Row], is_whole: bool) -> DataFra
     )
 
 
-def _describe(topic: str, table: ParquetTable) -> DataFrame:
-    leaves = dict(_leaves(("payload",), table.schema["payload"].dataType))
+def _describe(rows: DataFrame) -> DataFrame:
+    leaves = dict(_leaves(("payload",), rows.schema["payload"].dataType))
     described = F.arrays_zip(
         F.lit([".".join(path) for path in leaves]).alias("column_path"),
         F.lit([kind.simpleString() for kind in leaves.values()]).alias("data_type"),
         "n_filled",
     )
-    counts = table.read().agg(
+    counts = rows.groupBy("topic").agg(
         F.count("*").alias("n_rows"),
         F.count("rescued_bytes").alias("n_rescued"),
         F.array([F.count(".".join(map(quoted, path))) for path in leaves]).alias("n_filled"),
     )
-    return counts.select(F.lit(topic).alias("topic"), "n_rows", "n_rescued", F.inline(described))
+    return counts.select("topic", "n_rows", "n_rescued", F.inline(described))
 
 
 def _leaves(

@@ -25,6 +25,11 @@ def load(spark, tmp_path):
     return load_topics
 
 
+def table_for(spark, loaded, topic):
+    (table,) = (rows for tables in loaded if not (rows := tables.read(spark, topic)).isEmpty())
+    return table
+
+
 def test_each_topic_gets_a_typed_nested_table(spark, load):
     user = {"id": 1, "at": "2023-10-25T12:00:00Z", "plan": {"paid": True, "hops": [{"cost": 1}]}}
     other_user = {"id": 2, "big": 10**20, "plan": {"hops": [{"cost": 0.5}, None]}}
@@ -41,29 +46,43 @@ def test_each_topic_gets_a_typed_nested_table(spark, load):
             ("Users", "payload.id", "string", 2),
         ],
     )
-    users = dict(tables)["users"].read()
+    users = table_for(spark, tables, "users")
     assert_rows(
         users.select("payload.at", "payload.big", "payload.plan.hops.cost", "rescued_bytes"),
         [(NOON, None, (1.0,), None), (None, Decimal(10**20), (0.5, None), None)],
     )
 
 
-def test_a_rare_misfit_keeps_its_bytes_instead_of_turning_the_column_into_text(load):
-    odd = [b'{"n":"many"}', b"not json", b"[1]"]
-    ((_, table),) = load({"t": [*({"n": n} for n in range(40)), *odd, None]})
-    assert table.schema["payload"].dataType.simpleString() == "struct<n:bigint>"
-    assert table.read().count() == 44
-    assert_rows(table.read().select("rescued_bytes").dropna(), zip(odd))
+def test_a_rare_value_widens_its_column_instead_of_being_lost(spark, load):
+    payloads = [{"v": 1, "n": 1}] * 96 + [{"v": 1.5, "n": "many"}] * 4
+    unreadable = [b"not json", b"[1]"]
+    (tables,) = load({"t": [*payloads, *unreadable, None]})
+    typed = [(1.0, "1", None)] * 96 + [(1.5, "many", None)] * 4
+    rescued = [(None, None, payload) for payload in [*unreadable, None]]
+    assert_rows(tables.read(spark).select("payload.v", "payload.n", "rescued_bytes"), typed + rescued)
+
+
+def test_awkward_keys_become_distinct_columns(spark, load):
+    (tables,) = load({"t": [{"id": 1, "ID": 2, "": 3, "a.b `c`": 4, "empty": {}}]})
+    assert sorted(map(str, tables.read(spark).first().payload)) == ["1", "2", "3", "4", "{}"]
+
+
+def test_nothing_is_lost_from_a_topic_with_very_many_keys_or_none(spark, load):
+    loaded = load({"wide": [{f"key{n}": n} for n in range(600)], "binary": [b"\xff"], "": [None]})
+    wide = table_for(spark, loaded, "wide")
+    assert len(wide.schema["payload"].dataType) == 600
+    assert wide.where("rescued_bytes IS NULL").count() == 600
+    assert_rows(table_for(spark, loaded, "binary").select("rescued_bytes"), [(b"\xff",)])
+    assert_rows(table_for(spark, loaded, "").select("topic"), [("",)])
 
 
-def test_awkward_keys_become_distinct_columns(load):
-    ((_, table),) = load({"t": [{"id": 1, "ID": 2, "": 3, "a.b `c`": 4, "empty": {}}]})
-    assert sorted(map(str, table.read().first().payload)) == ["1", "2", "3", "4", "{}"]
+def test_exceeding_a_field_limit_fails_before_any_write(load, tmp_path):
+    with pytest.raises(ValueError, match="topic t has 3 fields"):
+        load({"t": [{"a": 1, "b": 2, "c": 3}], "u": [{"a": 1}]}, max_fields=2)
+    assert not any(tmp_path.iterdir())
 
 
-def test_nothing_is_lost_from_a_topic_with_too_many_keys_or_none(load):
-    wide = [b'{"id":1,"key%d":1}' % n for n in range(9)]
-    tables = dict(load({"wide": wide, "binary": [b"\xff"]}, max_fields=3))
-    assert tables["wide"].schema["payload"].dataType.names == ["id", "key0", "key1"]
-    assert_rows(tables["wide"].read().select("rescued_bytes"), zip(wide))
-    assert_rows(tables["binary"].read().select("rescued_bytes"), [(b"\xff",)])
+def test_topics_of_one_schema_take_one_write(spark, load):
+    (tables,) = load({f"t{n}": [{"id": n}] for n in range(200)})
+    assert describe_inferred(spark, [tables]).count() == tables.n_topics == 200
+    assert_rows(spark.read.parquet(f"{tables.path}/folder=t7").select("payload.id"), [(7,)])
