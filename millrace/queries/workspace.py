@@ -12,7 +12,7 @@ from millrace.schemas import INPUT_TABLES
 from millrace.sources.locations import Location
 from millrace.sources.scratch import shared_storage
 from millrace.sources.tables import FolderTable
-from millrace.streaming.replay import backlog_stream, drain_with_restart
+from millrace.streaming.replay import MAX_BATCH_ROWS, backlog_stream, drain_with_restart
 from millrace.streaming.runner import Schedule
 
 # The load stamp of the queries that must give the same rows on every run.
@@ -43,11 +43,13 @@ class Workspace:
         schema = INPUT_TABLES.get(name) or self.read(name).schema
         return Location(self.input_path(name), spread=spread).stream(self.spark, schema)
 
-    def backlog(self, name: str, *needed: str, where: Column | str = "true") -> DataFrame:
+    def backlog(
+        self, name: str, *needed: str, where: Column | str = "true", max_rows: int = MAX_BATCH_ROWS
+    ) -> DataFrame:
         """An input table, or the ``needed`` columns of it, as a stream of several batches."""
         schema = INPUT_TABLES[name]
         schema = T.StructType([schema[column] for column in needed or schema.names])
-        return backlog_stream(self.spark, self.input_path(name), schema, N_BATCHES, where)
+        return backlog_stream(self.spark, self.input_path(name), schema, N_BATCHES, where, max_rows)
 
     def path(self, name: str) -> str:
         return posixpath.join(self._folder, name)

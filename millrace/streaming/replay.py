@@ -14,6 +14,8 @@ from millrace.sources.scratch import write_scratch
 from millrace.sources.storage import Storage
 from millrace.streaming.runner import Schedule
 
+MAX_BATCH_ROWS = 50_000_000
+
 _MIN_FILE_ROWS = 8_000
 
 
@@ -23,19 +25,26 @@ def backlog_stream(
     schema: T.StructType,
     n_batches: int,
     where: Column | str = "true",
+    max_batch_rows: int = MAX_BATCH_ROWS,
 ) -> DataFrame:
     """A Parquet table, or the rows of it that meet a condition, as a stream of several batches.
 
-    A batch takes whole files. A table of enough files is therefore streamed where it lies, and
-    only one of fewer is first cut into more.
+    There are as many more than ``n_batches`` as it takes for none to exceed ``max_batch_rows``. A
+    batch takes whole files, so a table is streamed where it lies unless its files are too few or
+    too large, in which case it is first cut into others.
     """
-    rows = spark.read.schema(schema).parquet(path).where(where)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
-        file_rows = _rows_per_file(spark, rows.count(), n_batches)
-        path = write_scratch(spark, rows.write.option("maxRecordsPerFile", file_rows))
-        n_files = len(Storage(spark, path).data_files())
-    reader = spark.readStream.option("maxFilesPerTrigger", _part_size(n_files, n_batches))
+    rows = spark.read.schema(schema).parquet(path)
+    files = rows.groupBy("_metadata.file_path").count()
+    n_files, file_rows = files.agg(F.count("*"), F.max("count")).first()
+    if n_files < n_batches or file_rows > max_batch_rows:
+        wanted = rows.where(where)
+        n_rows = wanted.count()
+        n_batches = max(n_batches, math.ceil(n_rows / max_batch_rows))
+        file_rows = _rows_per_file(spark, n_rows, n_batches)
+        path = write_scratch(spark, wanted.write.option("maxRecordsPerFile", file_rows))
+        n_files = math.ceil(n_rows / file_rows)
+    files_per_batch = min(_part_size(n_files, n_batches), max_batch_rows // file_rows)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.schema(schema).parquet(path).where(where)
 
 

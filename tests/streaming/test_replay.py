@@ -28,6 +28,18 @@ def test_a_backlog_comes_whole_in_several_batches(spark, tmp_path, schedule, n_r
     assert is_read_in_place == (n_files >= 3)
 
 
+@pytest.mark.parametrize(("n_rows", "n_files"), [(30, 3), (300, 30), (300, 4), (300, 1)])
+def test_a_larger_backlog_gives_more_batches_not_larger_ones(
+    spark, tmp_path, schedule, n_rows, n_files
+):
+    rows, path, recorder = spark.range(n_rows, numPartitions=n_files), f"{tmp_path}/t", Recorder()
+    rows.write.parquet(path)
+    backlog = backlog_stream(spark, path, rows.schema, 3, max_batch_rows=40)
+    start(backlog, recorder, schedule).awaitTermination()
+    assert max(map(len, recorder.batches)) <= 40
+    assert sorted(sum(recorder.batches, [])) == list(range(n_rows))
+
+
 def test_the_restart_comes_after_the_first_batch(spark, tmp_path, schedule):
     rows, path, runs = spark.range(6, numPartitions=3), f"{tmp_path}/t", []
     rows.write.parquet(path)
