@@ -97,8 +97,11 @@ def exact_percentiles(
 
 
 def expand_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row for every whole number from ``first`` to ``last``, a block at a time."""
+    """Repeat each row for every whole number from ``first`` to ``last``, in many tasks."""
     size = 2**BLOCK_BITS
     blocks = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(size))))
     block_last = F.least(F.col(name) + (size - 1), last)
-    return blocks.withColumn(name, F.explode(F.sequence(F.col(name), block_last)))
+    # Blocks are tiny next to what they expand to, so Spark must not merge their tasks by size.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = blocks.repartition(n_tasks, *blocks.columns)
+    return spread.withColumn(name, F.explode(F.sequence(F.col(name), block_last)))

@@ -3,6 +3,8 @@
 No ingest job does this. It exists to compare against tables that were loaded that way.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,39 @@ def batch_product(staged_messages: DataFrame, max_batch_rows: int | None = None)
     """
     if max_batch_rows is not None:
         _refuse_larger_batches(staged_messages, max_batch_rows)
-    chunks = _chunks(staged_messages)
+    return _combinations(_as_text(staged_messages))
+
+
+def distinct_batch_product(staged_messages: DataFrame) -> DataFrame:
+    """Each distinct row of :func:`batch_product` with its ``n_copies``, without making the copies.
+
+    Only each field's distinct values are combined, and their counts are multiplied.
+    """
+    fields = PARSED_MESSAGE.names
+    values = _as_text(staged_messages).unpivot("batch_id", fields, "field", "value")
+    counted = values.groupBy("batch_id", "field", "value").count()
+    rank = F.row_number().over(Window.partitionBy("batch_id", "field").orderBy("value"))
+    side_by_side = (
+        counted.withColumn("rank", rank)
+        .groupBy("batch_id", "rank")
+        .pivot("field", fields)
+        .agg(F.max(F.struct("value", "count")))
+    )
+    return _combinations(side_by_side).select(
+        "batch_id",
+        *(F.col(field)["value"].alias(field) for field in fields),
+        math.prod(F.col(field)["count"] for field in fields).alias("n_copies"),
+    )
+
+
+def _as_text(staged_messages: DataFrame) -> DataFrame:
+    texts = staged_messages.select("batch_id", *map(or_null_text, STAGED_FIELDS))
+    return texts.toDF("batch_id", *PARSED_MESSAGE.names)
+
+
+def _combinations(messages: DataFrame) -> DataFrame:
+    """Within each batch, every combination of the three fields' values that are not null."""
+    chunks = _chunks(messages)
     first, *others = PARSED_MESSAGE.names
 
     tiles = chunks.select("batch_id", "n_chunks", F.col("chunk").alias("tile"), first)
@@ -34,26 +68,25 @@ def batch_product(staged_messages: DataFrame, max_batch_rows: int | None = None)
         )
 
     # Tiles are tiny next to what they expand to, so Spark must not merge their tasks by size.
-    spark = staged_messages.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = tiles.repartition(n_tasks, "batch_id", "tile").select("batch_id", *PARSED_MESSAGE.names)
     for field in PARSED_MESSAGE.names:
         rows = rows.withColumn(field, F.explode(field))
     return rows
 
 
-def _chunks(staged_messages: DataFrame) -> DataFrame:
+def _chunks(messages: DataFrame) -> DataFrame:
     # Numbering puts a batch in one task, but that is only the cube root of its output.
     batch = Window.partitionBy("batch_id")
-    numbered = staged_messages.select(
+    fields = PARSED_MESSAGE.names
+    numbered = messages.select(
         "batch_id",
         F.ceil(F.count("*").over(batch) / _CHUNK_ROWS).alias("n_chunks"),
-        F.ceil(F.row_number().over(batch.orderBy(*STAGED_FIELDS)) / _CHUNK_ROWS).alias("chunk"),
-        *(or_null_text(staged) for staged in STAGED_FIELDS),
+        F.ceil(F.row_number().over(batch.orderBy(*fields)) / _CHUNK_ROWS).alias("chunk"),
+        *fields,
     )
-    lists = zip(STAGED_FIELDS, PARSED_MESSAGE.names)
     return numbered.groupBy("batch_id", "n_chunks", "chunk").agg(
-        *(F.collect_list(staged).alias(field) for staged, field in lists)
+        *(F.collect_list(field).alias(field) for field in fields)
     )
 
 

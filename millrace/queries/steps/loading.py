@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.conventions import LOAD_INTERVAL, NULL_TEXT
 from millrace.functions.payloads import decode_utf8
 from millrace.operators.parsing import with_fields, with_typed_fields
-from millrace.operators.product import batch_product
+from millrace.operators.product import distinct_batch_product
 from millrace.operators.records import RowFormat, staged_as_warehouse_rows
 from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
 from millrace.schemas import MESSAGE, PARSED_MESSAGE, POSITION
@@ -16,6 +16,8 @@ from millrace.streaming.ingest import MessageTable, WarehouseTable
 from millrace.streaming.replay import Replay
 from millrace.streaming.runner import start
 
+MICRO_BATCH_ROWS_PER_CORE = 2_500
+
 
 def drained_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the subscription as a stream, and return everything that it delivered."""
@@ -26,10 +28,12 @@ def drained_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def micro_batched_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off a backlog of envelopes in micro-batches of a bounded number of files."""
+    """Work off a backlog of envelopes in micro-batches whose size does not depend on its own."""
     work = Workspace(spark, data_dir)
     received = work.table(SubscriptionFolder)
-    start(work.backlog("envelopes"), received.append, work.schedule()).awaitTermination()
+    max_rows = MICRO_BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    envelopes = work.backlog("envelopes", max_rows=max_rows)
+    start(envelopes, received.append, work.schedule()).awaitTermination()
     return envelopes_as_text(received.read())
 
 
@@ -105,5 +109,4 @@ def staged_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counted_batch_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct row that the first loader wrote for a staged batch, and how often it did."""
-    rows = batch_product(Workspace(spark, data_dir).read("staged_messages"))
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    return distinct_batch_product(Workspace(spark, data_dir).read("staged_messages"))

@@ -63,3 +63,10 @@ def test_a_range_longer_than_a_block_is_expanded_whole(spark):
     last = 2**ordered.BLOCK_BITS + 5
     expanded = ordered.expand_range(spark.range(1), "n", F.lit(-3), F.lit(last))
     assert_rows(expanded.select("n"), zip(range(-3, last + 1)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_very_long_range_is_spread_over_tasks(spark):
+    expanded = ordered.expand_range(spark.range(1), "n", F.lit(1), F.lit(10_000_000))
+    assert expanded.count() == 10_000_000
+    assert largest_task_share(expanded) < 1 / 8

@@ -1,8 +1,9 @@
+from collections import Counter
 from itertools import product
 
 import pytest
 
-from millrace.operators.product import batch_product
+from millrace.operators.product import batch_product, distinct_batch_product
 from millrace.schemas import INPUT_TABLES
 from tests.support import assert_rows, largest_task_share, table_of
 
@@ -29,3 +30,11 @@ def test_a_batch_over_the_limit_fails_the_job(spark):
     assert batch_product(staged, max_batch_rows=3).count() == 27
     with pytest.raises(ValueError, match="batch 1 has 3 rows"):
         batch_product(staged, max_batch_rows=2)
+
+
+def test_copies_are_counted_without_being_made(spark):
+    rows, staged = one_batch(spark, 35)
+    equal = table_of(spark, INPUT_TABLES["staged_messages"], [(2, "n", None, "t")] * 10_000)
+    counts = Counter((1, a[1], b[2], c[3]) for a, b, c in product(rows, repeat=3))
+    expected = [(*row, n) for row, n in counts.items()] + [(2, "n", "null", "t", 10**12)]
+    assert_rows(distinct_batch_product(staged.union(equal)), expected)
