@@ -26,8 +26,10 @@ def unwrap(text: Column) -> Column:
         inner = state["inner"]
         return F.when(inner.isNull(), state).otherwise(_layers(inner, _inside_one_layer(inner)))
 
-    # Each layer makes a text longer, so its length bounds their number.
-    attempts = F.array_repeat(F.lit(True), F.octet_length(text) + 1)
+    # Base64 grows a text by a third. Quoting can grow it more slowly, by way of numeric escapes,
+    # but must escape two more characters each time, so k layers add at least k² bytes.
+    size = F.octet_length(text) + 1
+    attempts = F.array_repeat(F.lit(True), (F.log(4 / 3, size) + 2 * F.sqrt(size)).cast("int"))
     return F.aggregate(attempts, _layers(text, text), peel)["outer"]
 
 
@@ -46,19 +48,18 @@ def payload_items(text: Column) -> Column:
 
 def _inside_one_layer(text: Column) -> Column:
     unquoted = F.get(F.from_json(_bracketed(text), "array<string>"), 0)
-    return (
-        F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2)))
-        .when(is_quoted(text), unquoted)
-        .when(is_base64(text), F.try_validate_utf8(F.unbase64(text).cast("string")))
-    )
+    decoded = F.try_validate_utf8(F.unbase64(text).cast("string"))
+    return F.when(is_quoted(text), unquoted).when(is_base64(text), decoded)
 
 
 def _array_elements(text: Column) -> Column:
     # The parser ignores whatever follows a root value. Inside an object, with a second member
-    # that must be reached, trailing text is an error instead.
-    enclosed = F.concat(F.lit('{"items":'), text, F.lit(',"end":[]}'))
+    # that must be reached, trailing text is an error instead. That member is named by the text's
+    # digest, which the text cannot hold itself.
+    end = F.sha2(text, 256)
+    enclosed = F.concat(F.lit('{"items":'), text, F.lit(',"'), end, F.lit('":[]}'))
     members = F.from_json(enclosed, "map<string,array<string>>", STRICT_NUMBERS)
-    return F.when(F.size(members) == 2, members["items"])
+    return F.when(F.map_keys(members) == F.array(F.lit("items"), end), members["items"])
 
 
 def _bracketed(text: Column) -> Column:
@@ -66,4 +67,4 @@ def _bracketed(text: Column) -> Column:
 
 
 def _layers(outer: Column, inner: Column) -> Column:
-    return F.struct(outer.alias("outer"), inner.alias("inner"))
+    return F.struct(outer.alias("outer"), F.ltrim(inner, F.lit(BYTE_ORDER_MARK)).alias("inner"))
