@@ -1,6 +1,6 @@
 """A stored topic log and its upkeep: compaction by key and retention by age."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +56,18 @@ class LogByDay(LogByTopic):
     def derived_columns(self) -> dict[str, Column]:
         return {"sent_day": utc_day("sent_at")}
 
+    def folders_with(self, select: Callable[[DataFrame], DataFrame]) -> list[Folder]:
+        """The folders that hold any of the records that ``select`` keeps."""
+        folders, place = self.folders(), ("write_id", *self.partition_by)
+        selected = select(self.scan(folders).fillna({"topic": ""}))
+        places = selected.select(*(F.col(name).cast("string") for name in place)).fillna("")
+        found = set(places.distinct().collect())
+        return [
+            folder
+            for folder in folders
+            if tuple(folder.partition_value(name) or "" for name in place) in found
+        ]
+
     def daily_sizes(self) -> DataFrame:
         """The records, and the bytes of their keys and values, per topic and day."""
         n_bytes = F.sum(byte_length("key_bytes") + byte_length("value_bytes"))
@@ -77,15 +89,23 @@ def apply_retention(
 ) -> None:
     """Move the records past their topic's retention from the live log to the archive.
 
-    The archive is stored first and skips what it already holds, so a run that is interrupted or
-    repeated neither loses nor doubles a record. Given ``topic_records``, these take the place of
-    what the live log holds.
+    Only folders that hold such records have their payloads read and are replaced. The archive is
+    stored first and skips what it already holds, so a run that is interrupted or repeated neither
+    loses nor doubles a record. Given ``topic_records``, the live log is rebuilt from these instead.
     """
-    replaced = live.folders()
-    records = live.read(replaced) if topic_records is None else topic_records
-    judged = with_expiry(records, topic_routes, as_of)
-    archive.append(_not_archived(judged.where(F.col("has_expired")), archive))
-    live.replace(replaced, judged.where(~F.col("has_expired")))
+
+    def expired(records: DataFrame) -> DataFrame:
+        return with_expiry(records, topic_routes, as_of).where("has_expired")
+
+    if topic_records is not None:
+        replaced = live.folders()
+    elif replaced := live.folders_with(expired):
+        topic_records = live.read(replaced)
+    else:
+        return
+    judged = with_expiry(topic_records, topic_routes, as_of)
+    archive.append(_not_archived(judged.where("has_expired"), archive))
+    live.replace(replaced, judged.where("NOT has_expired"))
 
 
 def _not_archived(expired: DataFrame, archive: LogByDay) -> DataFrame:

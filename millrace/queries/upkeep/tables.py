@@ -75,10 +75,10 @@ def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_expired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each topic's retention, and return what the archive and the live log hold per day."""
     work = Workspace(spark, data_dir)
-    live = work.table(log_upkeep.LogByDay, "live")
+    live = work.copy("topic_records", log_upkeep.LogByDay)
     archive = work.table(log_upkeep.LogByDay, "archive")
-    records, routes = work.read("topic_records"), work.read("topic_routes")
-    log_upkeep.apply_retention(live, archive, routes, datetime(2023, 11, 6, tzinfo=UTC), records)
+    routes = work.read("topic_routes")
+    log_upkeep.apply_retention(live, archive, routes, datetime(2023, 11, 6, tzinfo=UTC))
     archived = archive.daily_sizes().select(F.lit("archive").alias("store"), "*")
     return archived.union(live.daily_sizes().select(F.lit("live"), "*"))
 

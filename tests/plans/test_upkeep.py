@@ -109,10 +109,25 @@ def test_interrupted_retention_neither_loses_nor_doubles(spark, new_table, route
     assert_rows(live.read().drop("sent_day"), fresh)
 
 
+def test_retention_rewrites_only_folders_with_expired_records(spark, new_table, routes):
+    live, archive = new_table(log_upkeep.LogByDay), new_table(log_upkeep.LogByDay)
+    unexpired = [record(1), record(2, DAY), record(3, -9 * DAY, topic="without route")]
+    live.append(table_of(spark, TOPIC_RECORD, unexpired))
+    untouched = live.folders()
+    live.append(table_of(spark, TOPIC_RECORD, [record(4, -2 * HOUR), record(5), record(6, -DAY)]))
+
+    log_upkeep.apply_retention(live, archive, routes, NOON)
+    assert live.folders()[:-1] == untouched
+    assert_rows(archive.read().select("log_offset"), zip([4, 6]))
+    files = live.storage.data_files(), archive.storage.data_files()
+    log_upkeep.apply_retention(live, archive, routes, NOON)
+    assert (live.storage.data_files(), archive.storage.data_files()) == files
+
+
 @pytest.mark.parametrize("job", ["compaction", "retention"])
 def test_upkeep_keeps_what_is_appended_meanwhile(spark, new_table, routes, monkeypatch, job):
     log, archive = new_table(log_upkeep.LogByDay), new_table(log_upkeep.LogByDay)
-    log.append(table_of(spark, TOPIC_RECORD, [record(1)]))
+    log.append(table_of(spark, TOPIC_RECORD, [record(0, -2 * HOUR), record(1)]))
     read = log.read
 
     def read_just_before_an_append(folders):
