@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MICROS_PER_SECOND, instant_literal
@@ -12,6 +12,8 @@ from millrace.operators.routes import with_expiry
 from millrace.schemas import LOG_POSITION, OFFSET_COMMIT, PARSED_MESSAGE, PARTITION, columns
 from millrace.sources.tables import Batch, ParquetTable
 
+_MAX_SCAN_BOUNDS = 32
+
 
 class PositionedMessageTable(ParquetTable):
     """Parsed messages with their positions in the log."""
@@ -56,12 +58,34 @@ def unread_records(
     )
     return (
         Lookup(positions, PARTITION)
-        .join(topic_records, spread_by=["log_offset"])
+        .join(topic_records.where(_within_lower_bounds(positions)), spread_by=["log_offset"])
         .where(F.col("next_offset").isNull() | (F.col("log_offset") >= F.col("next_offset")))
         .drop("next_offset")
     )
 
 
+def _within_lower_bounds(positions: DataFrame) -> Column:
+    """A condition in literals that all unread records meet, so that a scan can skip the others.
+
+    Each partition has a bound of its own while there are few. Beyond that, a topic's partitions
+    with similar positions share the lowest, and the bounds that skip the most are used.
+    """
+    known = positions.dropna()
+    n_sharing = known.count() // _MAX_SCAN_BOUNDS + 1
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy("next_offset"))
+    bounds = (
+        known.withColumn("group", F.ceil(rank / n_sharing))
+        .groupBy("topic", "group")
+        .agg(F.collect_list("partition_no").alias("partitions"), F.min("next_offset").alias("low"))
+        .orderBy(F.desc(F.col("low").cast("double") * F.size("partitions")))
+    )
+    condition = F.lit(True)
+    for bound in bounds.take(_MAX_SCAN_BOUNDS):
+        is_other = (F.col("topic") != bound.topic) | ~F.col("partition_no").isin(bound.partitions)
+        condition &= (F.col("log_offset") >= bound.low) | is_other
+    return condition
+
+
 def load_from_commits(
     topic_records: DataFrame,
     commits: CommitTable,

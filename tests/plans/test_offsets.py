@@ -1,9 +1,20 @@
+import re
+
 import pytest
 
 from millrace.functions.times import DAY
 from millrace.plans import offsets
-from millrace.schemas import OFFSET_COMMIT, TOPIC_RECORD
-from tests.support import NOON, PlannedFailure, after, assert_rows, failing, record, table_of
+from millrace.schemas import INPUT_TABLES, OFFSET_COMMIT, TOPIC_RECORD
+from tests.support import (
+    NOON,
+    PlannedFailure,
+    after,
+    assert_rows,
+    failing,
+    physical_plan,
+    record,
+    table_of,
+)
 
 
 @pytest.fixture
@@ -46,3 +57,28 @@ def test_a_group_can_be_moved_to_a_moment(spark, commits, target):
     offsets.rewind_to_time(log, commits, "loader", since=NOON)
     offsets.load_from_commits(log, commits, target, "loader")
     assert_rows(target.read().select("log_offset"), zip([3, 4]))
+
+
+@pytest.mark.parametrize("n_partitions", [3, 200])
+def test_scan_bounds_lose_no_unread_record(spark, n_partitions):
+    places = [(topic, partition) for topic in "tu" for partition in range(n_partitions)]
+    saved = {place: index % 5 or None for index, place in enumerate(places[1:])}
+    log = [record(offset, topic=t, partition=p) for t, p in places for offset in range(4)]
+    commits = table_of(spark, OFFSET_COMMIT, [("g", *place, n, NOON) for place, n in saved.items()])
+    unread = offsets.unread_records(table_of(spark, TOPIC_RECORD, log), commits, "g")
+    assert_rows(unread, [each for each in log if each[2] >= (saved.get(each[:2]) or 0)])
+
+
+def test_offsets_are_pushed_into_the_scan(spark, commits, target, tmp_path, set_conf, monkeypatch):
+    set_conf({"spark.sql.maxMetadataStringLength": "2000"})
+    log_up_to(spark, 5).write.parquet(f"{tmp_path}/log")
+    log, append, plans = spark.read.parquet(f"{tmp_path}/log"), target.append, []
+    monkeypatch.setattr(target, "append", lambda *given: plans.append(given[0]) or append(*given))
+
+    offsets.load_from_commits(log, commits, target, "loader")
+    offsets.rewind_to_time(log, commits, "loader", since=NOON)
+    offsets.load_from_commits(log, commits, target, "loader")
+    routes = table_of(spark, INPUT_TABLES["topic_routes"], [])
+    plans.append(offsets.retention_risk(log, commits.read(), routes, "loader", NOON))
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(log_offset,(\d)\)"
+    assert [re.search(pushed, physical_plan(plan))[1] for plan in plans] == ["2", "3", "5"]
