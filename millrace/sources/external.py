@@ -2,60 +2,115 @@
 
 from abc import abstractmethod
 from collections.abc import Mapping
+from functools import cached_property
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.sources.scratch import cached
-from millrace.sources.tables import Batch, Sink
+from millrace.sources.tables import Batch, ParquetTable, Sink, quoted
 
 
 class ExternalSink(Sink):
-    """A destination that keeps no receipts. A batch repeated after a crash is written again."""
+    """A destination that cannot keep receipts beside its rows.
+
+    If it can be read back and commits each write whole, give it a last, text column and name that
+    as ``batch_column``. Each row then records its batch, and a batch that is repeated after a crash
+    is found there. Without one, such a batch is written again.
+    """
+
+    def __init__(self, spark: SparkSession, batch_column: str | None):
+        self.spark = spark
+        self.batch_column = batch_column
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+        if self.batch_column:
+            name = F.lit(str(batch) if batch else None).cast("string")
+            if not self.read().where(F.col(quoted(self.batch_column)) == name).isEmpty():
+                return False
+            rows = rows.withColumn(self.batch_column, name)
         self._write(rows)
         return True
 
     def append_counted(self, rows: DataFrame, batch: Batch | None = None) -> int:
         # Not every connector reports observed metrics, so the rows are cached and counted.
         with cached(rows):
-            self._write(rows)
+            self.append(rows, batch)
             return rows.count()
 
+    def stored_schema(self) -> T.StructType:
+        return T.StructType([each for each in self.read().schema if each.name != self.batch_column])
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the destination holds now."""
+
     @abstractmethod
     def _write(self, rows: DataFrame) -> None: ...
 
 
 class CatalogTable(ExternalSink):
-    """An existing table known to Spark as ``catalog.schema.table``, filled by column position."""
+    """An existing table known to Spark as ``catalog.schema.table``, filled by column position.
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
+    A Parquet table without buckets needs no ``batch_column`` to store a repeated batch once. Its
+    folder keeps receipts, like that of a :class:`~millrace.sources.tables.ParquetTable`.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, batch_column: str | None = None):
+        super().__init__(spark, batch_column)
         self.name = name
 
-    def stored_schema(self) -> T.StructType:
-        return self.spark.table(self.name).schema
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+        if batch and self._folder and not self.batch_column:
+            is_new = self._folder.append(rows.toDF(*self._folder.schema.names), batch)
+            if self._folder.partition_by:
+                self.spark.catalog.recoverPartitions(self.name)
+        else:
+            is_new = super().append(rows, batch)
+        # A stream writes through a copy of the session, which leaves ours with a stale listing.
+        self.spark.catalog.refreshTable(self.name)
+        return is_new
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
 
     def prepare(self) -> None:
         self.stored_schema()
 
     def _write(self, rows: DataFrame) -> None:
         rows.write.insertInto(self.name)
-        # A stream writes through a copy of the session, which leaves ours with a stale listing.
-        self.spark.catalog.refreshTable(self.name)
+
+    @cached_property
+    def _folder(self) -> ParquetTable | None:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [self.name]).collect()
+        details = dropwhile(lambda row: row.col_name != "# Detailed Table Information", described)
+        facts = {row.col_name: row.data_type for row in details}
+        if facts.get("Provider", "").lower() != "parquet" or "Num Buckets" in facts:
+            return None
+        folder = ParquetTable(self.spark, facts["Location"], self.stored_schema())
+        listed = self.spark.catalog.listColumns(self.name)
+        folder.partition_by = tuple(column.name for column in listed if column.isPartition)
+        return folder
 
 
 class Connector(ExternalSink):
     """Any Spark data source, such as a broker's or a warehouse's, with its options passed on."""
 
-    def __init__(self, spark: SparkSession, source_format: str, options: Mapping[str, str]):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_format: str,
+        options: Mapping[str, str],
+        batch_column: str | None = None,
+    ):
+        super().__init__(spark, batch_column)
         self.format = source_format
         self.options = options
 
-    def stored_schema(self) -> T.StructType:
-        return self.spark.read.format(self.format).options(**self.options).load().schema
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.format).options(**self.options).load()
 
     def _write(self, rows: DataFrame) -> None:
         rows.write.format(self.format).options(**self.options).mode("append").save()

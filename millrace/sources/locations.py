@@ -45,6 +45,8 @@ class Location:
 
     ``spread`` deals a single Parquet file out to all cores if it has too few row groups to occupy
     them. Any larger input has enough splits of its own, and is never shuffled for this.
+
+    ``batch_column`` is where a catalog table or a connector records each row's batch.
     """
 
     path: str | None = None
@@ -54,6 +56,7 @@ class Location:
     schema: str | None = None
     select: Mapping[str, str] = field(default_factory=dict)
     spread: bool = False
+    batch_column: str | None = None
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """Everything that is here now."""
@@ -75,11 +78,11 @@ class Location:
     def sink(self, spark: SparkSession, folder_table: type[FolderTable]) -> Sink:
         """Open this place for writing, as a ``folder_table`` if it is one of our own folders."""
         if self.table:
-            return CatalogTable(spark, self.table)
+            return CatalogTable(spark, self.table, self.batch_column)
         if self.format in ("parquet", "topic"):
             return folder_table(spark, self.path)
         path = {"path": self.path} if self.path else {}
-        return Connector(spark, self.format, {**self.options, **path})
+        return Connector(spark, self.format, {**self.options, **path}, self.batch_column)
 
     def _load(
         self,

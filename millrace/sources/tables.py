@@ -1,5 +1,6 @@
 """Parquet folders that jobs append to."""
 
+import json
 import posixpath
 from abc import ABC, abstractmethod
 from concurrent.futures import ThreadPoolExecutor
@@ -114,15 +115,22 @@ class ParquetTable(FolderTable):
     def stored_schema(self) -> T.StructType:
         if not self.storage.exists():
             raise FileNotFoundError(f"the table {self.path} does not exist")
-        return self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+        if widenings := self.storage.data_files("_columns"):
+            latest = self.storage.read_text(f"_columns/{max(widenings).path}")
+            return T.StructType.fromJson(json.loads(latest))
+        return self.spark.read.parquet(self.path).schema
 
     def add_columns(self, added: T.StructType) -> None:
-        """Widen the table without rewriting it. Earlier rows read as null in the new columns."""
+        """Widen the table without rewriting it. Earlier rows read as null in the new columns.
+
+        The columns are also noted in a small file, which spares later jobs reading every footer.
+        """
         stored = self.stored_schema()
         missing = [field for field in added if field.name not in stored.names]
         self.schema = T.StructType([*stored, *missing])
         if missing:
             self.append(no_rows(self.spark, self.schema))
+            self.storage.create_text(f"_columns/{len(self.schema):06d}.json", self.schema.json())
 
     def read(self) -> DataFrame:
         schema = self.schema or self.stored_schema()

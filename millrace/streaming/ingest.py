@@ -77,24 +77,32 @@ def ingest(
 
 
 def ingest_with_ledger(
-    envelopes: DataFrame, target: BatchedMessageTable, ledger: Ledger, schedule: Schedule
+    envelopes: DataFrame, target: Sink, ledger: Sink, schedule: Schedule
 ) -> StreamingQuery:
-    """Ingest, and record each batch's count in a ledger. A crash leaves both tables right."""
+    """Ingest, and record each batch's count in a ledger. A crash leaves both tables right.
+
+    The two get the columns of :class:`BatchedMessageTable` and :class:`Ledger`.
+    """
     row_format = RowFormat(keep=["message_id"])
 
     def load(stamped: DataFrame, batch: Batch) -> None:
         batch_id = F.lit(batch.number).alias("batch_id")
-        n_records = target.append_counted(row_format.flatten(stamped).select("*", batch_id), batch)
+        messages = row_format.flatten(stamped).select("*", batch_id).to(BatchedMessageTable.schema)
+        n_records = target.append_counted(messages, batch)
         one_row = stamped.sparkSession.range(1, numPartitions=1)
-        ledger.append(one_row.select(batch_id, F.lit(n_records).alias("batch_rows")), batch)
+        entry = one_row.select(batch_id, F.lit(n_records).alias("batch_rows"))
+        ledger.append(entry.to(Ledger.schema), batch)
 
     return start(row_format.stamp(envelopes), load, schedule)
 
 
 def ingest_with_quarantine(
-    envelopes: DataFrame, target: MessageTable, rejects: RejectTable, schedule: Schedule
+    envelopes: DataFrame, target: Sink, rejects: Sink, schedule: Schedule
 ) -> StreamingQuery:
-    """Load complete messages, and put every other envelope in a reject table with a reason."""
+    """Load complete messages, and put every other envelope in a reject table with a reason.
+
+    The two get the columns of :class:`MessageTable` and :class:`RejectTable`.
+    """
 
     def load(rows: DataFrame, batch: Batch) -> None:
         judged = with_fields(rows, "record_data").withColumn("reason", _reject_reason())
@@ -102,8 +110,8 @@ def ingest_with_quarantine(
         # Only rejects need their bytes, which halves what is cached.
         judged = judged.withColumn("record_data", F.when(is_rejected, F.col("record_data")))
         with cached(judged):
-            target.append(judged.where(~is_rejected), batch)
-            rejects.append(judged.where(is_rejected), batch)
+            target.append(judged.where(~is_rejected).select(MessageTable.schema.names), batch)
+            rejects.append(judged.where(is_rejected).select(RejectTable.schema.names), batch)
 
     return start(envelopes.select(*DELIVERY), load, schedule)
 

@@ -9,28 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.parsing import with_fields
 from millrace.schemas import DELIVERY, PARSED_MESSAGE, STRING, columns
-from millrace.sources.tables import ParquetTable
+from millrace.sources.tables import ParquetTable, Sink
 from millrace.streaming.runner import Schedule, start_stateful
 
 
 class DeliveryTable(ParquetTable):
-    """Parsed messages with their ids and publish times."""
+    """Parsed messages with their ids and publish times: the columns that these jobs write."""
 
     schema = columns(columns(message_id=STRING, publish_time=STRING), PARSED_MESSAGE)
 
 
-def ingest_once(envelopes: DataFrame, target: DeliveryTable, schedule: Schedule) -> StreamingQuery:
+def ingest_once(envelopes: DataFrame, target: Sink, schedule: Schedule) -> StreamingQuery:
     """Load every message id exactly once, however late its redeliveries come.
 
     Every id stays in the checkpointed state for good. :func:`ingest_once_within` forgets them.
     """
-    messages = with_fields(first_deliveries(envelopes.select(*DELIVERY)), "record_data")
-    return start_stateful(messages, target.append, schedule, state_on_disk=True)
+    return _load(first_deliveries(envelopes.select(*DELIVERY)), target, schedule)
 
 
 def ingest_once_within(
     envelopes: DataFrame,
-    target: DeliveryTable,
+    target: Sink,
     schedule: Schedule,
     memory: str = "10 minutes",
     arrival_column: str | None = None,
@@ -48,8 +47,7 @@ def ingest_once_within(
         .withWatermark("arrived_at", memory)
         .dropDuplicatesWithinWatermark(["message_id"])
     )
-    messages = with_fields(deliveries, "record_data")
-    return start_stateful(messages, target.append, schedule, state_on_disk=True)
+    return _load(deliveries, target, schedule)
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -57,6 +55,11 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return _thin_copies(deliveries).dropDuplicates(["message_id"])
 
 
+def _load(deliveries: DataFrame, target: Sink, schedule: Schedule) -> StreamingQuery:
+    messages = with_fields(deliveries, "record_data").select(DeliveryTable.schema.names)
+    return start_stateful(messages, target.append, schedule, state_on_disk=True)
+
+
 def _thin_copies(deliveries: DataFrame) -> DataFrame:
     """Keep one row per id in each Arrow batch, ahead of the shuffle.
 
