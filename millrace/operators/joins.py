@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.operators.layout import for_sketching
 
@@ -17,8 +18,10 @@ _MIN_PART_ROWS = 1_000
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is small enough to broadcast. Only one of few rows is read for its bytes."""
-    if table.count() > MAX_BROADCAST_ROWS:
+    if (n_rows := table.count()) > MAX_BROADCAST_ROWS:
         return False
+    if all(isinstance(field.dataType, T.NumericType) for field in table.schema):
+        return 16 * len(table.columns) * n_rows <= MAX_BROADCAST_BYTES
     (n_bytes,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return (n_bytes or 0) <= MAX_BROADCAST_BYTES
 

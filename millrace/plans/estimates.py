@@ -11,6 +11,7 @@ from millrace.operators.bloom import BLOOM_FILTER, build_filter, with_filter_ans
 from millrace.operators.layout import for_sketching
 from millrace.operators.parsing import with_fields
 from millrace.schemas import BINARY, DATE, LONG, STRING, columns
+from millrace.sources.tables import Batch
 from millrace.sources.versioned import MergeTable, VersionedTable
 
 # 2**14 registers: at most 16 KB a sketch, and a standard error of 0.8%.
@@ -25,6 +26,7 @@ class EventSketches(MergeTable):
     """One HyperLogLog sketch of event ids per topic and day."""
 
     schema = columns(topic=STRING, sent_day=DATE, n_records=LONG, sketch=BINARY)
+    keys = ("topic", "sent_day")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("topic", "sent_day").agg(
@@ -40,13 +42,17 @@ class EventSketches(MergeTable):
         )
 
 
-def sketch_events(topic_records: DataFrame, sketches: EventSketches) -> DataFrame:
-    """Add new records to the stored sketches, and return the estimates that these now give."""
+def sketch_events(topic_records: DataFrame, sketches: EventSketches, load_name: str) -> DataFrame:
+    """Add new records to the stored sketches, and return the estimates that these now give.
+
+    A load whose name the sketches already know is not added again, so a job can be retried.
+    """
     days = _usable_event_ids(for_sketching(topic_records), "value_bytes").groupBy(
         "topic", utc_day("sent_at").alias("sent_day")
     )
     sketch = F.hll_sketch_agg("event_id", _SKETCH_BITS)
-    sketches.merge(days.agg(F.count("*").alias("n_records"), sketch.alias("sketch")))
+    added = days.agg(F.count("*").alias("n_records"), sketch.alias("sketch"))
+    sketches.merge(added, Batch(load_name, 0))
     return sketches.distinct_events()
 
 

@@ -10,7 +10,7 @@ def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events per topic and day, per topic and overall, from stored sketches."""
     work = Workspace(spark, data_dir)
     sketches = work.table(estimates.EventSketches, "sketches")
-    return estimates.sketch_events(work.read("topic_records", spread=True), sketches)
+    return estimates.sketch_events(work.read("topic_records", spread=True), sketches, "whole-log")
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from typing import NamedTuple, Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.times import DAY
@@ -25,6 +26,8 @@ from millrace.schemas import STRING, columns
 from millrace.sources.tables import Batch, FolderTable, no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Eight bytes each.
+_MAX_BROADCAST_HASHES = 4_000_000
 
 
 class ConcurrentRewriteError(RuntimeError):
@@ -192,22 +195,32 @@ class VersionedTable(FolderTable):
 class MergeTable(VersionedTable):
     """A table that each batch updates in place, by the rule in :meth:`combine`.
 
-    A small table is rewritten with every batch. In a large one a batch is merged with the recent,
-    small folders only, and an older folder is rewritten once the newer ones outweigh it. A batch
-    therefore costs about its own size, not the table's, and readers combine a few folders.
+    A batch goes to a folder of its own, and an older folder is rewritten with it only once the
+    newer ones outweigh it. A batch therefore costs about its own size, not the table's.
     """
 
     needs_combining = True
-    always_rewrite_bytes = 16 * 2**20
+    # Rows that differ in these columns have no bearing on each other.
+    keys: Sequence[str]
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
         """Reduce stored and new rows to table rows. Order and grouping must not matter."""
 
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
+        """The table's rows. Of the oldest folder, only keys that newer ones hold are regrouped."""
         folders = self.folders() if folders is None else folders
-        rows = super().read(folders)
-        return self.combine(rows).to(self.schema) if len(folders) > 1 else rows
+        if len(folders) < 2:
+            return super().read(folders)
+        oldest, newer = super().read(folders[:1]), super().read(folders[1:])
+        if newer.count() > _MAX_BROADCAST_HASHES:
+            return self.combine(oldest.union(newer)).to(self.schema)
+        key_hash = F.xxhash64(*self.keys)
+        changed = F.broadcast(newer.select(key_hash.alias("changed")))
+        touched, untouched = (
+            oldest.join(changed, key_hash == F.col("changed"), how) for how in ("semi", "anti")
+        )
+        return untouched.union(self.combine(touched.union(newer)).to(self.schema))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         return self.merge(rows, batch)
@@ -221,7 +234,7 @@ class MergeTable(VersionedTable):
     def _due_for_rewrite(self, folders: list[Folder]) -> list[Folder]:
         for index, folder in enumerate(folders):
             newer_bytes = sum(newer.n_bytes for newer in folders[index + 1 :])
-            if folder.n_bytes <= max(newer_bytes, self.always_rewrite_bytes):
+            if folder.n_bytes <= newer_bytes:
                 return folders[index:]
         return []
 

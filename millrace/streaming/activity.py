@@ -15,7 +15,6 @@ from millrace.streaming.runner import Schedule, start
 class SpanTable(MergeTable):
     """Runs of records per key with no pause longer than ``max_pause_seconds``."""
 
-    keys: tuple[str, ...]
     max_pause_seconds: int
 
     def __init__(self, spark: SparkSession, path: str, max_pause_seconds: int | None = None):

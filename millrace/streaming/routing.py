@@ -18,6 +18,7 @@ from millrace.schemas import (
     TOPIC_RECORD,
     columns,
 )
+from millrace.sources.scratch import cached
 from millrace.sources.tables import Batch, ParquetTable, TableSet
 from millrace.sources.versioned import MergeTable
 from millrace.streaming.runner import Schedule, start
@@ -53,10 +54,11 @@ def route_topics(
     routes = Lookup(decided, ["topic"])
 
     def load(records: DataFrame, batch: Batch) -> None:
-        routed = routes.join(records, spread_by=["log_offset"]).fillna({"outcome": "no_route"})
         is_loaded = F.col("outcome") == "loaded"
-        targets.append(with_fields(routed.where(is_loaded), "value_bytes"), batch)
-        held.append(routed.where(~is_loaded), batch)
+        with cached(records):
+            routed = routes.join(records, spread_by=["log_offset"]).fillna({"outcome": "no_route"})
+            targets.append(with_fields(routed.where(is_loaded), "value_bytes"), batch)
+            held.append(routed.where(~is_loaded), batch)
 
     return start(topic_records, load, schedule)
 
@@ -72,6 +74,7 @@ class HighMarks(MergeTable):
     """The latest send time seen so far in each partition."""
 
     schema = columns(topic=STRING, partition_no=LONG, high_mark=INSTANT)
+    keys = PARTITION
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PARTITION).agg(F.max("high_mark").alias("high_mark"))
@@ -93,8 +96,11 @@ def divert_late_records(
     lane = F.when(behind > allowed_seconds * MICROS_PER_SECOND, "late").otherwise("main")
 
     def divert(records: DataFrame, batch: Batch) -> None:
-        tables.append(with_high_mark(records, marks.read()).withColumn("lane", lane), batch)
-        # The marks move last, so a repeated batch is judged by the same marks as before.
-        marks.merge(records.withColumnRenamed("sent_at", "high_mark"), batch)
+        with cached(records):
+            # Two stages read the batch side by side, and each would fetch what is not cached yet.
+            records.count()
+            tables.append(with_high_mark(records, marks.read()).withColumn("lane", lane), batch)
+            # The marks move last, so a repeated batch is judged by the same marks as before.
+            marks.merge(records.withColumnRenamed("sent_at", "high_mark"), batch)
 
     return start(topic_records, divert, schedule)

@@ -36,6 +36,7 @@ class UnmatchedTable(MergeTable):
     schema = columns(
         LOG_POSITION, sent_at=INSTANT, first_published_at=INSTANT, last_published_at=INSTANT
     )
+    keys = POSITION_KEY
 
     def __init__(
         self,

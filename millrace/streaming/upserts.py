@@ -27,6 +27,7 @@ class LatestEvents(MergeTable):
     """The newest version of each event: by name time, then name, then stamp, with null lowest."""
 
     schema = columns(record_event=STRING, record_name=STRING, record_ts=STRING)
+    keys = ("record_event",)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         version = F.struct(name_time(F.col("record_name")), "record_name", "record_ts")
@@ -54,6 +55,7 @@ class TopicMirror(MergeTable):
     schema = columns(
         key_bytes=BINARY, sent_at=INSTANT, partition_no=LONG, log_offset=LONG, value_bytes=BINARY
     )
+    keys = ("key_bytes",)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         change = F.struct("sent_at", "partition_no", "log_offset", "value_bytes")
@@ -85,6 +87,7 @@ class MergedTransports(MergeTable):
     """
 
     schema = columns(columns(source_id=STRING, seen_on=STRING), PARSED_MESSAGE, message_id=STRING)
+    keys = ("source_id",)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         one_way = F.min("seen_on") == F.max("seen_on")

@@ -23,6 +23,7 @@ class HourlyCounts(MergeTable):
     """Messages and payload bytes by hour of creation; a null hour for those without a time."""
 
     schema = columns(window_start=INSTANT, n_messages=LONG, n_bytes=LONG)
+    keys = ("window_start",)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start").agg(
@@ -49,6 +50,7 @@ class ThroughputWindows(MergeTable):
     schema = columns(
         topic=STRING, window_start=INSTANT, n_records=LONG, n_bytes=LONG, max_bytes=LONG
     )
+    keys = ("topic", "window_start")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("topic", "window_start").agg(

@@ -91,10 +91,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def find_tables(test_data: Path, made_up_dir: str, empty_dir: str) -> Callable[[str], str]:
+def find_tables(
+    request: pytest.FixtureRequest, made_up_dir: str, empty_dir: str
+) -> Callable[[str], str]:
     """The folder that a name given to ``--tables`` stands for."""
     own = {"made-up": made_up_dir, "empty": empty_dir}
-    return lambda name: own.get(name, str(test_data / name))
+    return lambda name: own.get(name) or str(request.getfixturevalue("test_data") / name)
 
 
 @pytest.fixture

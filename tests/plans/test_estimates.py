@@ -12,13 +12,13 @@ def payload_of(event: str):
 
 def test_sketches_of_overlapping_loads_add_up_without_counting_twice(spark, new_table):
     sketches = new_table(estimates.EventSketches)
-    for first in (0, 30_000):
+    for first in (0, 30_000, 0):
         records = spark.range(first, first + 60_000).select(
             F.lit("t").alias("topic"),
             payload_of("id").alias("value_bytes"),
             F.timestamp_seconds(F.col("id") + first).alias("sent_at"),
         )
-        totals = estimates.sketch_events(records, sketches)
+        totals = estimates.sketch_events(records, sketches, load_name=f"from-{first}")
     overall = totals.where(F.col("topic").isNull()).first()
     assert overall.n_records == 120_000
     assert abs(overall.approx_events - 90_000) < 0.05 * 90_000

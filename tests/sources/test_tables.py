@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -136,6 +137,28 @@ def test_a_rewrite_keeps_what_was_appended_meanwhile_and_spares_readers(spark, v
     assert unused_folders(versioned) == [str(Path(versioned.path, folders[0].path))]
 
 
+def append_each(spark, path, ids):
+    table = VersionedTable(spark, path, IDS)
+    for each in ids:
+        table.append(spark.range(each, each + 1, numPartitions=1))
+
+
+def test_writers_that_race_keep_every_acknowledged_row(spark, versioned):
+    shares = [range(start, 100, 4) for start in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda ids: append_each(spark, versioned.path, ids), shares))
+    assert_rows(versioned.read(), zip(range(100)))
+
+
+def test_appends_that_race_with_compaction_are_kept(spark, versioned):
+    with ThreadPoolExecutor(2) as pool:
+        writers = [pool.submit(append_each, spark, versioned.path, range(n, 30, 2)) for n in (0, 1)]
+        while not all(writer.done() for writer in writers):
+            folders = versioned.folders()
+            versioned.replace(folders, versioned.read(folders).coalesce(1))
+    assert_rows(versioned.read(), zip(range(30)))
+
+
 def test_the_second_of_two_rewrites_of_the_same_rows_fails(spark, versioned):
     versioned.append(spark.range(2))
     folders = versioned.folders()
@@ -161,7 +184,7 @@ def test_a_job_removes_its_own_replaced_writes_and_no_others(spark, versioned):
 
 class Totals(MergeTable):
     schema = columns(id=LONG, n=LONG)
-    always_rewrite_bytes = 0
+    keys = ("id",)
 
     def combine(self, rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -175,3 +198,14 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
         totals.merge(spark.range(2).withColumn("n", F.lit(1)), Batch("a", number))
     assert totals.folders()[:1] == large and len(totals.folders()) <= 3
     assert_rows(totals.read().where("id < 3"), [(0, 6), (1, 6), (2, 1)])
+
+
+def test_reading_regroups_only_the_keys_of_newer_folders(spark, tmp_path, monkeypatch):
+    totals = Totals(spark, str(tmp_path))
+    for n_rows in (20_000, 2):
+        totals.merge(spark.range(n_rows).select(F.nullif("id", F.lit(0)), F.lit(1)).toDF("id", "n"))
+    assert_rows(totals.read().where("n > 1"), [(None, 2), (1, 2)])
+    regrouped = []
+    monkeypatch.setattr(totals, "combine", lambda rows: regrouped.append(rows.count()) or rows)
+    totals.read()
+    assert regrouped == [4]

@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 
 from millrace.plans import log_upkeep
 from millrace.schemas import INPUT_TABLES, POSITION
-from millrace.sources.tables import FolderTable
-from millrace.sources.versioned import MergeTable
+from millrace.sources.tables import ParquetTable, Sink
 from millrace.streaming import activity, ingest, redeliveries, routing, timeouts, upserts, windows
 from millrace.streaming.runner import Schedule
 from tests import made_up_tables
@@ -53,26 +52,28 @@ class Deployment:
                 self.others[name] = table_of(spark, INPUT_TABLES[name], _ROWS[name])
             elif name in INPUT_TABLES:
                 self.inboxes[name] = Inbox(spark, folder / name, INPUT_TABLES[name])
-            elif inspect.isclass(kind := parameter.annotation) and issubclass(kind, FolderTable):
-                self.tables[name] = kind(spark, str(folder / name))
+            elif inspect.isclass(kind := parameter.annotation) and issubclass(kind, Sink):
+                table = ParquetTable if kind is Sink else kind
+                self.tables[name] = table(spark, str(folder / name))
 
     def deliver(self, part: slice) -> None:
         for name, inbox in self.inboxes.items():
             inbox.add(*_ROWS[name][part])
 
-    def drain(self) -> None:
+    def drain(self) -> int:
+        """Run the job, and return how many rows it fetched from its sources."""
         streams = {name: inbox.stream() for name, inbox in self.inboxes.items()}
-        self.job(**streams, **self.tables, **self.others, schedule=self.schedule).awaitTermination()
+        query = self.job(**streams, **self.tables, **self.others, schedule=self.schedule)
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
 
 
 @pytest.mark.parametrize("job", _JOBS)
-def test_batches_crashes_and_restarts_change_nothing(spark, tmp_path, monkeypatch, job):
+def test_batches_crashes_and_restarts_change_nothing(spark, tmp_path, job):
     calm = Deployment(spark, job, tmp_path / "calm")
     calm.deliver(slice(None))
     calm.drain()
 
-    # Tables then behave like large ones, whose readers must combine several folders.
-    monkeypatch.setattr(MergeTable, "always_rewrite_bytes", 0)
     troubled = Deployment(spark, job, tmp_path / "troubled")
     troubled.deliver(slice(250))
     last_written = list(troubled.tables.values())[-1]
@@ -92,3 +93,10 @@ def test_batches_crashes_and_restarts_change_nothing(spark, tmp_path, monkeypatc
             found = found.exceptAll(of_read_records.where("sent_at IS NULL"))
         assert expected
         assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("job", [routing.route_topics, routing.divert_late_records])
+def test_a_batch_for_several_tables_is_fetched_once(spark, tmp_path, job):
+    deployment = Deployment(spark, job, tmp_path / "job")
+    deployment.deliver(slice(200))
+    assert deployment.drain() == 200
