@@ -10,6 +10,10 @@ from millrace.functions.payloads import encode_json
 
 _UUID4 = r"\A[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
+# The multiplier of the 32-bit MurmurHash2, and the seed that brokers' producers give it.
+_MURMUR_MULTIPLIER = 0x5BD1E995
+_MURMUR_SEED = 0x9747B28C
+
 
 def message_name(created_at: Column, prefix: str = NAME_PREFIX) -> Column:
     """The prefix followed by the epoch milliseconds of creation. Names may repeat."""
@@ -78,3 +82,28 @@ def table_folder(name: Column) -> Column:
     harmless = F.substring(F.regexp_replace(F.lower(name), r"[^a-z0-9-]", ""), 1, 64)
     disambiguated = F.concat(F.lit("t."), harmless, F.lit("."), F.md5(name))
     return F.when(name.rlike(r"\A[a-z0-9][a-z0-9_-]{0,127}\z"), name).otherwise(disambiguated)
+
+
+def key_number(key: Column) -> Column:
+    """The 31-bit number by which producers choose a key's partition; null for a null key."""
+
+    def times_constant(value: Column) -> Column:
+        return (value * _MURMUR_MULTIPLIER).bitwiseAND(0xFFFFFFFF)
+
+    def folded(value: Column, bits: int) -> Column:
+        return value.bitwiseXOR(F.shiftright(value, bits))
+
+    def little_endian(digits: Column) -> Column:
+        swapped = F.concat(*(F.substring(digits, start, 2) for start in (7, 5, 3, 1)))
+        return F.conv(swapped, 16, 10).cast("bigint")
+
+    def absorb(state: Column, digits: Column) -> Column:
+        word = little_endian(digits)
+        whole = times_constant(state).bitwiseXOR(times_constant(folded(times_constant(word), 24)))
+        return F.when(F.length(digits) == 8, whole).otherwise(times_constant(state.bitwiseXOR(word)))
+
+    def finish(state: Column) -> Column:
+        return folded(times_constant(folded(state, 13)), 15).bitwiseAND(0x7FFFFFFF)
+
+    words = F.regexp_extract_all(F.hex(key), F.lit(".{1,8}"), 0)
+    return F.aggregate(words, F.lit(_MURMUR_SEED).bitwiseXOR(F.length(key)), absorb, finish)

@@ -9,6 +9,7 @@ from millrace.conventions import PUBLISH_INTERVAL
 from millrace.operators import product
 from millrace.plans import (
     duplicates,
+    erasure,
     estimates,
     history,
     inference,
@@ -23,6 +24,8 @@ from millrace.plans import (
     reconciliation,
     recovery,
     rejects,
+    repartitioning,
+    table_changes,
     traffic,
     warehouse,
 )
@@ -32,6 +35,7 @@ from millrace.sources.tables import ParquetTable
 from millrace.sources.transport import SubscriptionFolder, TopicFolder
 from millrace.streaming import (
     activity,
+    enrichment,
     ingest,
     publish,
     redeliveries,
@@ -58,6 +62,8 @@ _REWRITABLE = {
     "key_sessions": activity.KeySessions,
     "topic_activity": activity.TopicActivity,
     "unmatched": timeouts.UnmatchedTable,
+    "enriched_outbox": enrichment.EnrichedOutbox,
+    "published_rows": table_changes.PublishedRows,
     "event_sketches": estimates.EventSketches,
 }
 
@@ -66,6 +72,7 @@ JOBS = {
     for job in (
         Job(publish.publish, {"plain": TopicFolder}, PUBLISH_INTERVAL),
         Job(publish.publish_rows, {"plain": TopicFolder}, PUBLISH_INTERVAL),
+        Job(table_changes.publish_changes, {"plain": TopicFolder}),
         Job(publish.relay, {"plain": SubscriptionFolder}),
         Job(ingest.ingest, _LOAD_TARGETS),
         Job(ingest.ingest_with_ledger),
@@ -74,10 +81,12 @@ JOBS = {
         Job(ingest.ingest_typed),
         Job(ingest.ingest_typed_topic),
         Job(redeliveries.ingest_once),
+        Job(redeliveries.ingest_once_with_quarantine),
         Job(redeliveries.ingest_once_within),
         Job(upserts.upsert_latest),
         Job(upserts.mirror_topic),
         Job(upserts.merge_transports),
+        Job(enrichment.enrich_as_of),
         Job(routing.route_topics),
         Job(routing.divert_late_records),
         Job(windows.count_by_event_time),
@@ -107,7 +116,10 @@ JOBS = {
         Job(log_upkeep.store_log),
         Job(log_upkeep.compact_topics, _LOGS),
         Job(log_upkeep.apply_retention),
+        Job(erasure.erase_deleted_users, _LOGS),
+        Job(repartitioning.repartition_topics, _LOGS),
         Job(product.batch_product),
+        Job(product.distinct_batch_product),
         Job(legacy.audit_product_loads),
         Job(legacy.audit_unsafe_batches),
         Job(legacy.repair_product_rows),

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import Lookup
 from millrace.schemas import PARTITION
+from millrace.sources.scratch import materialize
 
 # A block holds 16,384 consecutive offsets or values.
 BLOCK_BITS = 14
@@ -60,6 +62,25 @@ def with_high_mark(topic_records: DataFrame, earlier_marks: DataFrame | None = N
     return with_max_at_lower_offsets(topic_records, "high_mark", F.col("sent_at"), earlier_marks)
 
 
+def with_row_index(
+    rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Number each group's rows from 0, in an order without ties. Keys must not be null.
+
+    A range shuffle cuts all groups into balanced blocks, and each block learns from the sizes of
+    the others where its numbers begin. The blocks are stored, so a retry cannot cut them anew.
+    """
+    in_order = rows.orderBy(*keys, *order).withColumns(
+        {"_block": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    )
+    blocked = materialize(in_order)
+    blocks = blocked.groupBy(*keys, "_block").agg(F.count("*").alias("n"), F.min(name).alias(name))
+    n_before = F.sum("n").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("n")
+    shifts = materialize(blocks.select(*keys, "_block", (n_before - F.col(name)).alias("_shift")))
+    joined = Lookup(shifts, [*keys, "_block"]).join(blocked, spread_by=[name])
+    return joined.withColumn(name, F.col(name) + F.col("_shift")).drop("_block", "_shift")
+
+
 def exact_percentiles(
     histogram: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -25,6 +25,25 @@ class LogByTopic(VersionedTable):
         # Spark files empty text under the null partition, and a topic is never null.
         return super().read(folders).fillna({"topic": ""})
 
+    def of_topic(self, topic: str, folders: Sequence[Folder]) -> list[Folder]:
+        return [folder for folder in folders if (folder.partition_value("topic") or "") == topic]
+
+    def folders_with(
+        self, select: Callable[[DataFrame], DataFrame], folders: Sequence[Folder]
+    ) -> list[Folder]:
+        """Those of the folders that hold any of the records that ``select`` keeps."""
+        if not folders:
+            return []
+        place = ("write_id", *self.partition_by)
+        selected = select(self.scan(folders).fillna({"topic": ""}))
+        places = selected.select(*(F.col(name).cast("string") for name in place)).fillna("")
+        found = set(places.distinct().collect())
+        return [
+            folder
+            for folder in folders
+            if tuple(folder.partition_value(name) or "" for name in place) in found
+        ]
+
 
 def compact_topics(log: VersionedTable, topic_records: DataFrame | None = None) -> None:
     """Shrink a stored log to the last record of each key in each partition.
@@ -56,18 +75,6 @@ class LogByDay(LogByTopic):
     def derived_columns(self) -> dict[str, Column]:
         return {"sent_day": utc_day("sent_at")}
 
-    def folders_with(self, select: Callable[[DataFrame], DataFrame]) -> list[Folder]:
-        """The folders that hold any of the records that ``select`` keeps."""
-        folders, place = self.folders(), ("write_id", *self.partition_by)
-        selected = select(self.scan(folders).fillna({"topic": ""}))
-        places = selected.select(*(F.col(name).cast("string") for name in place)).fillna("")
-        found = set(places.distinct().collect())
-        return [
-            folder
-            for folder in folders
-            if tuple(folder.partition_value(name) or "" for name in place) in found
-        ]
-
     def daily_sizes(self) -> DataFrame:
         """The records, and the bytes of their keys and values, per topic and day."""
         n_bytes = F.sum(byte_length("key_bytes") + byte_length("value_bytes"))
@@ -99,7 +106,7 @@ def apply_retention(
 
     if topic_records is not None:
         replaced = live.folders()
-    elif replaced := live.folders_with(expired):
+    elif replaced := live.folders_with(expired, live.folders()):
         topic_records = live.read(replaced)
     else:
         return

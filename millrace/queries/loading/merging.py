@@ -1,5 +1,8 @@
 """Loads that store each message, event or key once, however often and late it arrives."""
 
+from contextlib import suppress
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from millrace.operators.parsing import with_fields
 from millrace.plans import history, loads
 from millrace.queries.workspace import FIXED_LOAD_TS, USER_TOPIC, Workspace
 from millrace.schemas import DELIVERY
-from millrace.streaming import ingest, redeliveries, upserts
+from millrace.sources.external import CatalogTable
+from millrace.sources.tables import Batch, no_rows
+from millrace.streaming import enrichment, ingest, redeliveries, upserts
 
 _USER_FIELDS = {"email": "email", "company": "company", "country": "country"}
 
@@ -20,6 +25,37 @@ def ingest_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+class _CrashingTable(CatalogTable):
+    """A table whose writer dies right after a write, before the batch is recorded as done."""
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+        super().append(rows, batch)
+        raise ConnectionError("planned failure of a recovery drill")
+
+
+def ingest_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each message once into two named tables, through a crash, and read both by name."""
+    work = Workspace(spark, data_dir)
+    target = work.catalog_table("target", work.read("warehouse_rows"))
+    rejects = work.catalog_table("rejects", no_rows(spark, ingest.RejectTable.schema))
+    envelopes = work.backlog("envelopes", *DELIVERY)
+
+    def load_into(table: CatalogTable) -> None:
+        job = redeliveries.ingest_once_with_quarantine(envelopes, table, rejects, work.schedule())
+        job.awaitTermination()
+
+    with suppress(StreamingQueryException):
+        load_into(_CrashingTable(spark, target.name))
+    # The restart repeats the failed batch first, so any other cause of failure surfaces here.
+    load_into(target)
+
+    loaded = target.read().select(F.lit("target").alias("stored_in"), "*")
+    rejected = rejects.read().select(
+        F.lit("rejects").alias("stored_in"), "message_id", F.hex("record_data").alias("data_hex")
+    )
+    return loaded.unionByName(rejected, allowMissingColumns=True)
+
+
 def stream_dedupe_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every first delivery and drop its redeliveries, remembering ids for ten minutes."""
     work = Workspace(spark, data_dir)
@@ -77,3 +113,13 @@ def ingest_two_transports(spark: SparkSession, data_dir: str) -> DataFrame:
         work.schedule(),
     ).awaitTermination()
     return target.read().drop("message_id")
+
+
+def stream_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outbox row with what the user topic said about its author when it was created."""
+    work = Workspace(spark, data_dir)
+    target = work.table(enrichment.EnrichedOutbox)
+    outbox = work.backlog("outbox", "outbox_id", "producer_id", "created_at")
+    records = work.backlog("topic_records", where=F.col("topic") == USER_TOPIC)
+    work.run_with_restart(enrichment.enrich_as_of, outbox, records, target, topic=USER_TOPIC)
+    return target.current()

@@ -3,14 +3,14 @@
 import math
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import HOUR, stamp_time, time_slot
 from millrace.operators.layout import deal_out
 from millrace.operators.records import staged_as_warehouse_rows
-from millrace.plans import load_files, log_upkeep, warehouse
-from millrace.queries.workspace import FIXED_LOAD_TS, Workspace
+from millrace.plans import erasure, load_files, log_upkeep, repartitioning, warehouse
+from millrace.queries.workspace import FIXED_LOAD_TS, USER_TOPIC, Workspace
 from millrace.schemas import POSITION
 
 
@@ -68,8 +68,27 @@ def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     log = work.table(log_upkeep.LogByTopic)
     log_upkeep.compact_topics(log, work.read("topic_records"))
-    in_hex = F.hex("key_bytes").alias("key_hex"), F.hex("value_bytes").alias("value_hex")
-    return log.read().select(*POSITION, *in_hex, "sent_at")
+    return log.read().select(*POSITION, *_content_in_hex())
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole log after the earlier records of deleted users have been erased from it."""
+    work = Workspace(spark, data_dir)
+    log = work.copy("topic_records", log_upkeep.LogByTopic)
+    erasure.erase_deleted_users(log, work.table(erasure.ErasureReceipts, "receipts"), USER_TOPIC)
+    return log.read().select(*POSITION, *_content_in_hex())
+
+
+def repartition_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Double each topic's partitions, and return the new log with each record's old position."""
+    work = Workspace(spark, data_dir)
+    log, moves = work.table(log_upkeep.LogByTopic), work.table(repartitioning.PositionMap, "moves")
+    records = work.read("topic_records")
+    doubled = (2 * F.count_distinct("partition_no")).alias("n_partitions")
+    repartitioning.repartition_topics(records, records.groupBy("topic").agg(doubled), log, moves)
+    new_names = {"log_offset": "new_offset", "partition_no": "new_partition"}
+    traced = log.read().withColumnsRenamed(new_names).join(moves.read(), [*new_names.values(), "topic"])
+    return traced.select(*moves.schema.names, *_content_in_hex())
 
 
 def archive_expired_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +102,10 @@ def archive_expired_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived.union(live.daily_sizes().select(F.lit("live"), "*"))
 
 
+def _content_in_hex() -> list[Column | str]:
+    return [F.hex("key_bytes").alias("key_hex"), F.hex("value_bytes").alias("value_hex"), "sent_at"]
+
+
 def _in_tasks_by_load_hour(warehouse_rows: DataFrame) -> DataFrame:
     """Give each hour of the day its own tasks, so that no file mixes hours, as in a stream."""
     hour = F.coalesce(F.pmod(time_slot(stamp_time(F.col("load_ts")), HOUR), 24), F.lit(0))

@@ -3,12 +3,14 @@
 import posixpath
 from collections.abc import Callable
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.schemas import INPUT_TABLES
+from millrace.sources.external import CatalogTable
 from millrace.sources.locations import Location
 from millrace.sources.scratch import shared_storage
 from millrace.sources.tables import FolderTable
@@ -21,6 +23,8 @@ FIXED_LOAD_TS = "2024-02-01 10:07:05.123"
 USER_TOPIC = "user-records"
 # Queries whose result must not depend on batching take their input in this many batches.
 N_BATCHES = 3
+# The setting that says, as catalog.schema, where queries create their named tables.
+NAMESPACE_SETTING = "spark.millrace.namespace"
 
 
 class Workspace:
@@ -67,6 +71,13 @@ class Workspace:
         table.append(self.read(name))
         return table
 
+    def catalog_table(self, name: str, rows: DataFrame) -> CatalogTable:
+        """A new table of this run, in the catalog and schema that the session's settings name."""
+        namespace = self.spark.conf.get(NAMESPACE_SETTING, "spark_catalog.default")
+        full_name = f"{namespace}.{name}_{uuid4().hex}"
+        rows.write.saveAsTable(full_name, "parquet", path=self.path(name))
+        return CatalogTable(self.spark, full_name)
+
     def schedule(self, job: str = "job") -> Schedule:
         """Drain what is waiting, and keep a checkpoint under the job's name."""
         cores = self.spark.sparkContext.defaultParallelism

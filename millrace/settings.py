@@ -17,6 +17,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from millrace.plans.log_upkeep import LogByTopic
 from millrace.schemas import INPUT_TABLES
 from millrace.sources.locations import Location
 from millrace.sources.tables import FolderTable, ParquetTable, Sink
@@ -26,7 +27,7 @@ from millrace.streaming.runner import Schedule
 # Inputs that even a streaming job reads as a table.
 _STATIC_INPUTS = {"topic_routes"}
 # Parameter types that leave the kind of table open, to be chosen by a ``layout`` setting.
-_OPEN_KINDS = (Sink, FolderTable, VersionedTable)
+_OPEN_KINDS = (Sink, FolderTable, VersionedTable, LogByTopic)
 
 
 class SettingsError(ValueError):

@@ -54,15 +54,20 @@ class Storage:
         self._own_folders.add(folder)
         return folder
 
+    def is_own(self, folder: str) -> bool:
+        """Whether :meth:`new_folder` named this folder, or one that it lies in."""
+        steps = posixpath.normpath(folder).split("/")
+        return any("/".join(steps[: n + 1]) in self._own_folders for n in range(len(steps)))
+
     def remove_own(self, folder: str, *, at_exit: bool = False) -> None:
-        """Remove a folder that :meth:`new_folder` named, now or when the application ends."""
-        if folder not in self._own_folders:
+        """Remove a folder that this run made, now or when the application ends."""
+        if not self.is_own(folder):
             raise PermissionError(f"{self.locate(folder)} was not made by this run")
-        self._own_folders.remove(folder)
+        self._own_folders.discard(folder)
         if at_exit:
             self._fs.deleteOnExit(self._path(folder))
-        else:
-            self._fs.delete(self._path(folder), True)
+        elif not self._fs.delete(self._path(folder), True) and self.exists(folder):
+            raise OSError(f"cannot remove {self.locate(folder)}")
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that is still free."""

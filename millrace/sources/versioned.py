@@ -87,6 +87,11 @@ class VersionedTable(FolderTable):
         """The folders that make up the table now, oldest first."""
         return self._latest().folders
 
+    def former_folders(self) -> list[Folder]:
+        """The folders that still exist but were replaced, or never became part of the table."""
+        written = {each for each in self._folders_of("") if each.path.startswith("write_id=")}
+        return sorted(written - set(self.folders()))
+
     def read(self, folders: Sequence[Folder] | None = None) -> DataFrame:
         """The table as it stands, or only some of its folders. Later writes do not show."""
         return self.scan(self.folders() if folders is None else folders).to(self.schema)
@@ -143,7 +148,7 @@ class VersionedTable(FolderTable):
     def _folders_of(self, write: str) -> list[Folder]:
         sizes = defaultdict(list)
         for file in self.storage.data_files(write):
-            sizes[posixpath.dirname(f"{write}/{file.path}")].append(file.n_bytes)
+            sizes[posixpath.dirname(posixpath.join(write, file.path))].append(file.n_bytes)
         return [Folder(path, len(files), sum(files)) for path, files in sorted(sizes.items())]
 
     def _commit(self, removed: Sequence[Folder], added: list[Folder], batch: Batch | None) -> None:
@@ -250,10 +255,7 @@ def unused_folders(table: VersionedTable) -> list[str]:
     """List a table's replaced and uncommitted folders, which may be cleared while no job runs."""
     if not table.exists():
         raise FileNotFoundError(f"{table.path} is not a versioned table")
-    used = {folder.path for folder in table.folders()}
-    found = {posixpath.dirname(file.path) for file in table.storage.data_files()}
-    written = {path for path in found if path.startswith("write_id=")}
-    return sorted(table.storage.locate(path) for path in written - used)
+    return [table.storage.locate(folder.path) for folder in table.former_folders()]
 
 
 def _version_file(number: int) -> str:

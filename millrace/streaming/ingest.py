@@ -65,7 +65,7 @@ def ingest(
 
     Redeliveries, late rows and bad payloads are all loaded. Each batch's count is logged.
     """
-    names = _matching_columns(target, row_format.rows(envelopes).schema)
+    names = matching_columns(target, row_format.rows(envelopes).schema)
 
     def load(stamped: DataFrame, batch: Batch) -> None:
         n_records = 0
@@ -105,7 +105,7 @@ def ingest_with_quarantine(
     """
 
     def load(rows: DataFrame, batch: Batch) -> None:
-        judged = with_fields(rows, "record_data").withColumn("reason", _reject_reason())
+        judged = with_fields(rows, "record_data").withColumn("reason", reject_reason())
         is_rejected = F.col("reason").isNotNull()
         # Only rejects need their bytes, which halves what is cached.
         judged = judged.withColumn("record_data", F.when(is_rejected, F.col("record_data")))
@@ -172,7 +172,8 @@ def ingest_typed_topic(
     return ingest_typed(records, target, schedule, payload_schema, paths, keep)
 
 
-def _reject_reason() -> Column:
+def reject_reason() -> Column:
+    """Why an envelope with its parsed fields cannot be loaded, or null if it can."""
     data = F.col("record_data")
     return (
         F.when(byte_length(data) == 0, "empty")
@@ -182,7 +183,8 @@ def _reject_reason() -> Column:
     )
 
 
-def _matching_columns(target: Sink, produced: T.StructType) -> list[str]:
+def matching_columns(target: Sink, produced: T.StructType) -> list[str]:
+    """The names of an existing table's columns. Raises unless rows fit them by position."""
     stored = target.stored_schema()
     if [field.dataType for field in stored] != [field.dataType for field in produced]:
         raise ValueError(

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.parsing import with_fields
-from millrace.schemas import DELIVERY, PARSED_MESSAGE, STRING, columns
-from millrace.sources.tables import ParquetTable, Sink
+from millrace.operators.records import RowFormat
+from millrace.schemas import DELIVERY, PARSED_MESSAGE, STRING, WAREHOUSE_ROW, columns
+from millrace.sources.scratch import cached
+from millrace.sources.tables import Batch, ParquetTable, Sink
+from millrace.streaming.ingest import RejectTable, matching_columns, reject_reason
 from millrace.streaming.runner import Schedule, start_stateful
 
 
@@ -27,6 +30,29 @@ def ingest_once(envelopes: DataFrame, target: Sink, schedule: Schedule) -> Strea
     return _load(first_deliveries(envelopes.select(*DELIVERY)), target, schedule)
 
 
+def ingest_once_with_quarantine(
+    envelopes: DataFrame, target: Sink, rejects: Sink, schedule: Schedule
+) -> StreamingQuery:
+    """Take every message id once: into an existing warehouse table if complete, else as a reject.
+
+    The warehouse table is filled by position, and the rejects have the columns of
+    :class:`~millrace.streaming.ingest.RejectTable`.
+    """
+    names = matching_columns(target, WAREHOUSE_ROW)
+    rejects.prepare()
+
+    def load(deliveries: DataFrame, batch: Batch) -> bool:
+        judged = with_fields(deliveries, "record_data").withColumn("reason", reject_reason())
+        complete = judged.where("reason IS NULL").select(WAREHOUSE_ROW.names).toDF(*names)
+        rejected = judged.where("reason IS NOT NULL").select(RejectTable.schema.names)
+        with cached(judged):
+            return any([target.append(complete, batch), rejects.append(rejected, batch)])
+
+    row_format = RowFormat(keep=["message_id", "publish_time"])
+    stamped = row_format.stamp(first_deliveries(envelopes.select(*DELIVERY)))
+    return start_stateful(stamped, load, schedule, state_on_disk=True)
+
+
 def ingest_once_within(
     envelopes: DataFrame,
     target: Sink,

@@ -59,6 +59,14 @@ def test_percentiles_are_exact(spark):
     assert_rows(found, map(brute_force, ["one", "two", "many"]))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_group_with_most_of_the_rows_is_numbered_across_tasks(spark):
+    rows = spark.range(5_000).select(F.greatest(F.lit(4_990), "id").alias("group"), -F.col("id"))
+    numbered = ordered.with_row_index(rows.toDF("group", "n"), "at", keys=["group"], order=["n"])
+    assert_rows(numbered, [(max(n, 4_990), -n, max(4_990 - n, 0)) for n in range(5_000)])
+    assert largest_task_share(numbered) < 1 / 2
+
+
 def test_a_range_longer_than_a_block_is_expanded_whole(spark):
     last = 2**ordered.BLOCK_BITS + 5
     expanded = ordered.expand_range(spark.range(1), "n", F.lit(-3), F.lit(last))

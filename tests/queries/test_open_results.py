@@ -55,6 +55,21 @@ def test_ingest_subscription(spark, data_dir):
     assert all(started <= row[3] <= wall_clock() for row in added)
 
 
+def test_ingest_catalog_tables(spark, data_dir):
+    started = wall_clock()
+    both = merging.ingest_catalog_tables(spark, data_dir)
+    is_good = "is_complete AND try(decode(record_data)) IS NOT NULL"
+    rejects = "SELECT 'rejects', NULL, NULL, NULL, NULL, message_id, hex(record_data) FROM messages"
+    assert_rows(both.where("stored_in <> 'target'"), exact(f"{rejects} WHERE NOT ({is_good})", data_dir))
+
+    table = Counter(rows_of(both.where("stored_in = 'target'")))
+    earlier = Counter(exact("SELECT 'target', *, NULL, NULL FROM warehouse_rows", data_dir))
+    added = list((table - earlier).elements())
+    expected = exact(f"SELECT {_FIELDS} FROM messages WHERE {is_good}", data_dir)
+    assert earlier <= table and Counter(row[1:4] for row in added) == Counter(expected)
+    assert all(started <= row[4] <= wall_clock() for row in added)
+
+
 def test_ingest_resume_after_stop(spark, data_dir):
     table = appending.ingest_resume_after_stop(spark, data_dir)
     expected = exact(_DELIVERED, data_dir)

@@ -3,8 +3,9 @@
 from uuid import uuid4
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
+from millrace.jobs import start_job
 from millrace.schemas import ENVELOPE, STRING, columns
 from millrace.sources.external import CatalogTable
 from millrace.streaming import ingest, redeliveries
@@ -16,6 +17,7 @@ _JOBS = {
     ingest.ingest_with_ledger: {ingest.BatchedMessageTable: 5, ingest.Ledger: 2},
     ingest.ingest_with_quarantine: {ingest.MessageTable: 4, ingest.RejectTable: 1},
     redeliveries.ingest_once: {redeliveries.DeliveryTable: 3},
+    redeliveries.ingest_once_with_quarantine: {ingest.WarehouseTable: 2, ingest.RejectTable: 1},
     redeliveries.ingest_once_within: {redeliveries.DeliveryTable: 3},
 }
 
@@ -51,3 +53,24 @@ def test_crashes_repeat_no_row(spark, tmp_path, schedule, job, layout):
     inbox.add(envelope("1"), envelope("3"))
     drain()
     assert [spark.table(table.name).count() for table in tables] == list(_JOBS[job].values())
+
+
+def test_tables_are_named_in_the_settings_and_must_exist(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", ENVELOPE)
+    inbox.add(envelope("1"))
+    target = create(spark, ingest.WarehouseTable.schema, "parquet")
+    settings = {
+        "envelopes": str(inbox.folder),
+        "rejects": {"table": create(spark, ingest.RejectTable.schema, "parquet").name},
+        "checkpoint": str(tmp_path / "checkpoint"),
+        "drain": True,
+    }
+
+    def load_into(name):
+        job = start_job(spark, "ingest_once_with_quarantine", settings | {"target": {"table": name}})
+        job.awaitTermination()
+
+    with pytest.raises(AnalysisException):
+        load_into("spark_catalog.default.missing")
+    load_into(target.name)
+    assert spark.table(target.name).count() == 1
