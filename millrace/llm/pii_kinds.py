@@ -162,7 +162,7 @@ def _name(identity: Column, role: Column, draw: Draw) -> Column:
 _SECRET_SETTING = (
     r"""(?=[\w-]{3,60}+["']? ?[:=])[\w-]*?"""
     r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
-    r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=[^\s"'\d]*+\d))"""
+    r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=[^\s"'\d]{0,99}+\d))"""
 )
 
 # Where two kinds could match at the same place, the earlier one wins.

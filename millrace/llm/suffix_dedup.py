@@ -97,7 +97,8 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 2**1
         ]
         return pa.Table.from_batches([known, copies, *found])
 
-    blocks = texts.mapInArrow(deal, "shard long, pieces binary")
+    # Which pieces are reduced depends on the order of the rows, so a retry must see the same one.
+    blocks = texts.sortWithinPartitions("id", "text_hash").mapInArrow(deal, "shard long, pieces binary")
     spans = blocks.groupBy("shard").applyInArrow(search, ", ".join(f"{n} long" for n in _SPAN.names))
     key = F.struct("id", "text_hash").alias("doc_key")
     return _longest_runs(spans.select(key, "start", F.expr("start + size").alias("end")))
