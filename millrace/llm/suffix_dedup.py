@@ -19,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from millrace.llm.batches import (
     GOLDEN,
@@ -98,8 +99,9 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 2**1
         return pa.Table.from_batches([known, copies, *found])
 
     # Which pieces are reduced depends on the order of the rows, so a retry must see the same one.
-    blocks = texts.sortWithinPartitions("id", "text_hash").mapInArrow(deal, "shard long, pieces binary")
-    spans = blocks.groupBy("shard").applyInArrow(search, ", ".join(f"{n} long" for n in _SPAN.names))
+    in_order = texts.sortWithinPartitions("id", "text_hash")
+    blocks = in_order.mapInArrow(deal, "shard long, numbers binary, text binary")
+    spans = blocks.groupBy("shard").applyInArrow(search, from_arrow_schema(_SPAN))
     key = F.struct("id", "text_hash").alias("doc_key")
     return _longest_runs(spans.select(key, "start", F.expr("start + size").alias("end")))
 
@@ -238,23 +240,38 @@ def _spans(
 def _pack(pieces: pa.RecordBatch, known: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     """One compressed block for each shard. Known repeats ride along, spread by their documents."""
     documents = (known["id"].to_numpy() ^ known["text_hash"].to_numpy()).view(np.uint64)
-    riders = [*known.columns, bucket_of(documents, n_buckets), pa.nulls(len(known), pa.binary())]
-    pieces = pa.concat_batches([pieces, pa.record_batch(riders, _PIECE)]).sort_by("bucket")
-    compressor = zstandard.ZstdCompressor(level=3)
-    blocks = {
-        shard: compressor.compress(pa.concat_batches([pieces[rows]]).serialize())
-        for shard, rows in equal_runs(pieces["bucket"].to_numpy() // _BUCKETS_PER_SHARD)
-    }
-    schema = pa.schema({"shard": pa.int64(), "pieces": pa.binary()})
-    return pa.record_batch([list(blocks), list(blocks.values())], schema)
+    riders = [*known.columns, bucket_of(documents, n_buckets), [b""] * len(known)]
+    pieces = pa.concat_batches([pieces, pa.record_batch(riders, _PIECE)])
+    shards = pieces["bucket"].to_numpy() // _BUCKETS_PER_SHARD
+    order = np.lexsort([pieces["id"].to_numpy(), shards])
+    text, borders = flat_bytes(pieces["content"].take(order))
+    numbers = np.stack([*(each.to_numpy()[order] for each in pieces.columns[:-1]), np.diff(borders)])
+    # Numbers compress far better with all their first bytes together, then their second, and so on.
+    planes = np.ascontiguousarray(numbers.T, "<i8").view(np.uint8).T
+
+    compress = zstandard.ZstdCompressor(level=3).compress
+    blocks = [
+        {
+            "shard": shard,
+            "numbers": compress(planes[:, rows].tobytes()),
+            "text": compress(text[borders[rows.start] : borders[rows.stop]]),
+        }
+        for shard, rows in equal_runs(shards[order])
+    ]
+    return pa.RecordBatch.from_pylist(blocks)
 
 
 def _unpack(blocks: pa.Table) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The pieces and the known repeats of a shard."""
-    buffers = (zstandard.decompress(block.as_py()) for block in blocks["pieces"])
-    pieces = pa.concat_batches([pa.ipc.read_record_batch(buffer, _PIECE) for buffer in buffers])
-    content = pieces["content"]
-    return pieces.filter(content.is_valid()), pieces.select(_SPAN.names).filter(content.is_null())
+
+    def inflated(column: str) -> list[np.ndarray]:
+        return [np.frombuffer(zstandard.decompress(each.as_py()), np.uint8) for each in blocks[column]]
+
+    planes = np.hstack([each.reshape(8 * len(_PIECE), -1) for each in inflated("numbers")])
+    *numbers, lengths = np.ascontiguousarray(planes.T).view("<i8").T
+    contents = as_binary(np.concatenate(inflated("text")), borders_of(lengths))
+    pieces = pa.record_batch([*numbers, contents.cast(pa.binary())], _PIECE)
+    return pieces.filter(lengths > 0), pieces.select(_SPAN.names).filter(lengths == 0)
 
 
 def _longest_runs(spans: DataFrame) -> DataFrame:
