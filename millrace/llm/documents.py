@@ -1,8 +1,8 @@
-"""Telling documents apart, and carrying findings about them back to their rows."""
+"""DataFrame steps and expressions that several of the corpus operators share."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import broadcast_if_small
@@ -36,3 +36,10 @@ def or_empty(column: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once even if a lambda uses it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def evenly_grouped(blocks: DataFrame, number: str) -> GroupedData:
+    """Group by consecutive numbers, dealt to the tasks in turn. Hashing would load some double."""
+    n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = blocks.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(n_tasks, number).groupBy(number)

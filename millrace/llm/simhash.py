@@ -29,7 +29,7 @@ from millrace.llm.batches import (
     flat_bytes,
     ranges,
 )
-from millrace.llm.documents import beside_findings, doc_key
+from millrace.llm.documents import beside_findings, doc_key, evenly_grouped
 from millrace.operators.components import connected_components
 from millrace.operators.joins import Lookup
 from millrace.sources.scratch import materialize
@@ -112,7 +112,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     # The fingerprints are far smaller than their variants, so their files make too few tasks.
     spread = fingerprints.select("fingerprint").repartition(n_buckets // 4 + 1)
     blocks = spread.mapInArrow(emit, "bucket long, variants binary, flips binary")
-    pairs = blocks.groupBy("bucket").applyInArrow(meet, "node long, other long").distinct()
+    pairs = evenly_grouped(blocks, "bucket").applyInArrow(meet, "node long, other long").distinct()
     return pairs.where(F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_distance)
 
 

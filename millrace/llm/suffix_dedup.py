@@ -33,7 +33,7 @@ from millrace.llm.batches import (
     mixed,
     ranges,
 )
-from millrace.llm.documents import beside_findings, doc_key, let, or_empty
+from millrace.llm.documents import beside_findings, doc_key, evenly_grouped, let, or_empty
 from millrace.llm.suffix_sort import sort_suffixes
 from millrace.sources.scratch import materialize
 
@@ -101,7 +101,7 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 2**1
     # Which pieces are reduced depends on the order of the rows, so a retry must see the same one.
     in_order = texts.sortWithinPartitions("id", "text_hash")
     blocks = in_order.mapInArrow(deal, "shard long, numbers binary, text binary")
-    spans = blocks.groupBy("shard").applyInArrow(search, from_arrow_schema(_SPAN))
+    spans = evenly_grouped(blocks, "shard").applyInArrow(search, from_arrow_schema(_SPAN))
     key = F.struct("id", "text_hash").alias("doc_key")
     return _longest_runs(spans.select(key, "start", F.expr("start + size").alias("end")))
 
