@@ -7,10 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from millrace.session import session_settings
 from millrace.sources.storage import Storage
 
 # Nothing reads the marker that Spark would add to every write.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Nothing reads a stored step's shuffles again, yet they would stay until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_storage(spark: SparkSession) -> Storage:
@@ -29,7 +32,8 @@ def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
     """Write Parquet files to a new shared folder, which lasts until the application ends."""
     storage = shared_storage(spark)
     folder = storage.new_folder("step-")
-    writer.options(**NO_SUCCESS_MARKER).parquet(storage.locate(folder))
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        writer.options(**NO_SUCCESS_MARKER).parquet(storage.locate(folder))
     # An object store has no folder yet if no row was written.
     storage.make_folder(folder)
     storage.remove_own(folder, at_exit=True)

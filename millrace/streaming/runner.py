@@ -1,13 +1,13 @@
 """Starting a stream: its trigger, its checkpoint and the name of each micro-batch."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.conventions import LOAD_INTERVAL
+from millrace.session import session_settings
 from millrace.sources.tables import Batch
 
 _STATE_ON_DISK = {
@@ -86,19 +86,3 @@ def start_stateful(
     # A query copies the session's settings as it starts, so they can be restored right after.
     with session_settings(spark, settings):
         return start(stream, write_and_advance, schedule, output_mode)
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some of a session's settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.operators import joins
-from millrace.session import local_session
+from millrace.session import local_session, session_settings
 from millrace.sources.tables import FolderTable
-from millrace.streaming.runner import Schedule, session_settings
+from millrace.streaming.runner import Schedule
 from tests import made_up_tables
 
 pytest.register_assert_rewrite("tests.support")
