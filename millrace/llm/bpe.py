@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from millrace.llm.batches import as_binary, byte_class, chunks, flat_bytes
 from millrace.llm.transducer import Transducer, compile_transducer
 from millrace.llm.vocabulary import Vocabulary, interleave, join_lists
-from millrace.sources.scratch import shared_storage
+from millrace.sources.scratch import materialize, shared_storage
 
 LEXICON_WORDS = 100_000
 
@@ -45,10 +45,11 @@ class Codec:
     def for_corpus(
         cls, docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS
     ) -> "Codec":
-        """A codec that knows the most frequent words of a ``text`` column, which may be empty."""
-        counts = count_words(docs).where(F.length("word") <= _MAX_LEXICON_WORD_BYTES)
-        frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(lexicon_words)
-        return cls(docs.sparkSession, vocabulary, [bytes(word) for word, _ in frequent.collect()])
+        """A codec that knows up to so many frequent words of a ``text`` column, which may be empty."""
+        is_short = F.length("word") <= _MAX_LEXICON_WORD_BYTES
+        counts = materialize(count_words(docs).where(is_short & (F.col("n") > 1)))
+        frequent = counts.where(F.col("n") > _count_to_exceed(counts, lexicon_words))
+        return cls(docs.sparkSession, vocabulary, frequent.toArrow()["word"].to_pylist())
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text."""
@@ -106,6 +107,16 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _count_to_exceed(counts: DataFrame, n_words: int) -> int:
+    """A count that at most ``n_words`` exceed. A top-k would have every task send that many."""
+    levels = counts.groupBy(F.ceil(32 * F.log2("n"))).agg(F.max("n"), F.count("*")).collect()
+    for _, highest, n_on_level in sorted(levels, reverse=True):
+        n_words -= n_on_level
+        if n_words < 0:
+            return highest
+    return 0
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space that a word follows. Also gives each text's first word."""
     data, borders = flat_bytes(texts)
