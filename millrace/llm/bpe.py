@@ -56,8 +56,8 @@ class Codec:
         vocabulary, lexicon_file = self.vocabulary, self.lexicon_file
 
         @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays(list(_encoded(texts, vocabulary, lexicon_file)))
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _encoded(batches, vocabulary, lexicon_file)
 
         return encode(text)
 
@@ -76,12 +76,9 @@ class Codec:
         vocabulary, lexicon_file = self.vocabulary, self.lexicon_file
 
         @F.arrow_udf("ids array<int>, decoded string")
-        def round_trip(texts: pa.Array) -> pa.Array:
-            parts = [
-                pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
-                for ids in _encoded(texts, vocabulary, lexicon_file)
-            ]
-            return pa.concat_arrays(parts)
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in _encoded(batches, vocabulary, lexicon_file):
+                yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
 
         return round_trip(text)
 
@@ -128,10 +125,12 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return as_binary(data, cuts), np.searchsorted(cuts, borders)
 
 
-def _encoded(texts: pa.Array, vocabulary: Vocabulary, lexicon_file: str) -> Iterator[pa.ListArray]:
+def _encoded(
+    batches: Iterator[pa.Array], vocabulary: Vocabulary, lexicon_file: str
+) -> Iterator[pa.ListArray]:
     lexicon = Transducer(SparkFiles.get(lexicon_file))
-    for rows in chunks(texts, _CHUNK_BYTES):
-        words, firsts = _words(texts[rows])
+    for chunk in (texts[rows] for texts in batches for rows in chunks(texts, _CHUNK_BYTES)):
+        words, firsts = _words(chunk)
         words = words.dictionary_encode()
         is_known, known = lexicon.look_up(words.dictionary)
         unseen = vocabulary.encode_words(words.dictionary.filter(~is_known).to_numpy(False))
