@@ -186,16 +186,17 @@ def _verified(probes: DataFrame, prefixes: DataFrame, matching: Matching) -> Dat
     passage = F.slice("context", (start - F.col("context_start") + 1).cast("int"), length)
     passage = passage.cast("array<string>")
     shared = F.array_intersect(_shingles(passage, matching), _shingles(F.col("words"), matching))
+    is_match = F.size(shared) >= n_needed
+    if matching.min_containment == 1:
+        is_match = passage == F.col("words")
 
-    matches = (
+    return (
         probes.join(broadcast_if_small(prefixes), "token")
         .where(long_enough)
         .withColumn("start", F.explode(starts))
-        .where((n_possible >= n_needed) & (F.size(shared) >= n_needed))
+        .where((n_possible >= n_needed) & is_match)
+        .select("doc_key", "words", "start")
     )
-    if matching.min_containment == 1:
-        matches = matches.where(passage == F.col("words"))
-    return matches.select("doc_key", "words", "start")
 
 
 class _Words:
