@@ -1,17 +1,17 @@
-"""Finding the DuckDB statement of a query's result."""
+"""Finding the DuckDB statement of a query's result, in a checkout. They are not installed."""
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 
 def expected_sql(query: Callable) -> str | None:
     """The statement in the ``.sql`` file beside a query, or None if its result is not fixed."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return over_parsed_tables(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 
 def over_parsed_tables(statement: str) -> str:
     """Put the shared definitions of ``parsed_tables.sql`` in front of a statement."""
-    shared = (resources.files(__package__) / "parsed_tables.sql").read_text(encoding="utf-8")
+    shared = Path(__file__).with_name("parsed_tables.sql").read_text(encoding="utf-8")
     return f"{shared}SELECT * FROM (\n{statement}\n)"

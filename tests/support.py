@@ -24,7 +24,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import millrace.queries
 from millrace.queries.expected import over_parsed_tables
 from millrace.streaming.runner import Schedule
-from tests.made_up_tables import SCHEMAS
 
 NOON = datetime(2023, 10, 25, 12, tzinfo=UTC)
 
@@ -45,8 +44,8 @@ def all_queries() -> list[Callable[[SparkSession, str], DataFrame]]:
 def run_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run a statement with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(statement).to_arrow_table()
 
 
