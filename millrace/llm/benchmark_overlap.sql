@@ -21,14 +21,16 @@ passages AS (
     ), (SELECT DISTINCT size FROM windows)
 ),
 hits AS (
-    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    SELECT doc_id, count(DISTINCT place) AS n_hit,
+        list_sort(list(DISTINCT item_id::VARCHAR)) AS items
     FROM (
         SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
         FROM passages JOIN windows USING (size, passage)
     )
     GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
     items IS NOT NULL AS contaminated
 FROM split LEFT JOIN hits USING (doc_id)

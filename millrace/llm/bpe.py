@@ -45,7 +45,7 @@ class Codec:
     def for_corpus(
         cls, docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS
     ) -> "Codec":
-        """A codec that knows up to so many frequent words of a ``text`` column, which may be empty."""
+        """A codec that knows up to so many of the most frequent words in a ``text`` column."""
         is_short = F.length("word") <= _MAX_LEXICON_WORD_BYTES
         counts = materialize(count_words(docs).where(is_short & (F.col("n") > 1)))
         frequent = counts.where(F.col("n") > _count_to_exceed(counts, lexicon_words))

@@ -83,27 +83,29 @@ def format_conversations(
 
     A null role or text is empty, and invalid UTF-8 reads as U+FFFD. Rows without an id form one
     conversation. Turns without a number come last, in a null segment. Equal numbers are ordered by
-    role and text, and a repeated row is a repeated turn. Other columns are ignored, and an empty
-    table gives an empty result.
+    role and text as rendered, and a repeated row is a repeated turn. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     source = F.struct(*(F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")))
     segment = F.floor(F.col("turn") / segment_turns) if segment_turns else F.lit(0).cast("long")
-    rendered = turns.select("conv_id", segment.alias("segment"), "turn", source.alias("source")).select(
+    rendered = turns.select("conv_id", "turn", source.alias("source")).select(
         "conv_id",
-        "segment",
+        segment.alias("segment"),
         "turn",
         _escaped_until_identical(F.col("source"), template).alias("rendered"),
         (F.col("source.role") == trained_role).alias("is_trained"),
         F.xxhash64("source").alias("source_hash"),
     )
 
-    in_order = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), "rendered")
+    own_segment = Window.partitionBy("conv_id", "segment")
+    in_order = own_segment.orderBy(F.asc_nulls_last("turn"), "rendered")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = template.as_text(F.col("rendered"))
 
     def body_span(length, prefix: str) -> list[Column]:
         start = F.sum(length(whole)).over(so_far) - length(whole) + length("rendered.head")
-        return [start.alias(f"{prefix}start"), (start + length("rendered.body")).alias(f"{prefix}end")]
+        end = start + length("rendered.body")
+        return [start.alias(f"{prefix}start"), end.alias(f"{prefix}end")]
 
     span = F.struct(*body_span(F.length, ""), *body_span(F.octet_length, "byte_"))
     placed = F.struct(

@@ -84,7 +84,8 @@ def find_contamination(
     """
     probes, windows, matches = _search(docs, benchmark, matching)
     passage = F.struct("start", (F.col("start") + F.size("words")).alias("end"))
-    passages = matches.groupBy("doc_key").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
+    in_order = F.sort_array(F.collect_set(passage))
+    passages = matches.groupBy("doc_key").agg(in_order.alias("passages"))
     items = (
         matches.select("doc_key", "words")
         .distinct()

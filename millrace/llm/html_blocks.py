@@ -60,7 +60,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
         parts.clear()
         linked_parts.clear()
 
-    for text, _, closes, tag, attributes in _TOKEN.findall(html.removeprefix("﻿")):
+    for text, _, closes, tag, attributes in _TOKEN.findall(html.removeprefix("\ufeff")):
         if text:
             parts.append(_decoded(text) if "&" in text else text)
             if in_link:

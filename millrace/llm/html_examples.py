@@ -78,7 +78,8 @@ class _Page:
             shortest, longest = (1, 12) if is_marked and draw.random() < 0.4 else (15, 150)
             parts.append(self._main("p", self._words(shortest, longest), link))
             if is_marked and draw.random() < 0.1:
-                parts += [self._main("p", "", self._words(1, 8)), self._main("p", self._words(1, 80))]
+                parts.append(self._main("p", "", link=self._words(1, 8)))
+                parts.append(self._main("p", self._words(1, 80)))
             if draw.random() < 0.1:
                 parts.append(self._advert() or self._links())
         return "".join(parts)

@@ -113,7 +113,8 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     swapped = F.when(F.col("kind") == "name", pii_names.swapped_given_name(F.col("identity"), key))
     entities = mentions.groupBy("kind", "identity").agg(F.min("role").alias("role"))
     entities = materialize(entities.withColumn("surrogate", swapped))
-    settled, pending = [entities.where("surrogate IS NOT NULL")], entities.where("surrogate IS NULL")
+    settled = [entities.where("surrogate IS NOT NULL")]
+    pending = entities.where("surrogate IS NULL")
 
     for attempt in range(_MAX_ATTEMPTS):
         assigned = reduce(DataFrame.unionByName, settled)
@@ -160,7 +161,8 @@ def _classified(mention: Column) -> Column:
         groups = (F.regexp_extract(mention, whole, group) for group in (1, 2))
         return F.when(mention.rlike(whole), described(kind, *groups))
 
-    return F.coalesce(*(if_in_form(*form) for form in _FORMS), described("name", F.lit(""), mention))
+    bare_name = described("name", F.lit(""), mention)
+    return F.coalesce(*(if_in_form(*form) for form in _FORMS), bare_name)
 
 
 def _by_kind(expression: Callable[[Kind], Column]) -> Column:

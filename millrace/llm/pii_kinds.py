@@ -13,6 +13,8 @@ from millrace.llm.documents import let
 # After so many collisions, a format is taken to be crowded and is widened.
 _ATTEMPTS_PER_WIDTH = 4
 _CASED = r"\p{Ll}\p{Lu}"
+_MAILBOX = rf"[\w{_CASED}][\w{_CASED}.%+-]{{0,254}}+"
+_DOMAIN = rf"(?:[\w{_CASED}-]++\.){{1,9}}[{_CASED}]{{2,}}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 
@@ -178,7 +180,7 @@ KINDS = {
         _secret,
     ),
     "email": Kind(
-        {"": rf"[\w{_CASED}][\w{_CASED}.%+-]{{0,254}}+@(?:[\w{_CASED}-]++\.){{1,9}}[{_CASED}]{{2,}}+"},
+        {"": f"{_MAILBOX}@{_DOMAIN}"},
         _email,
         F.lower,
         _with_case_of,

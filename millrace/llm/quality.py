@@ -117,9 +117,10 @@ def fit_thresholds(sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
     def if_enough(name: str) -> Column:
         return F.when(F.col(f"{name}.q.n") >= policy.min_documents, F.col(f"{name}.q"))
 
+    same_language = F.expr("own.rule = wider.rule AND own.lang <=> wider.lang")
     levels = (
         quartiles("own", "lang", "source")
-        .join(quartiles("wider", "lang"), F.expr("own.rule = wider.rule AND own.lang <=> wider.lang"))
+        .join(quartiles("wider", "lang"), same_language)
         .join(quartiles("corpus"), F.expr("own.rule = corpus.rule"))
     )
     usual = F.coalesce(if_enough("own"), if_enough("wider"), "corpus.q")
@@ -216,7 +217,8 @@ def _line_counts(
 
 def _repeat_words(data: np.ndarray, words: Runs) -> np.ndarray:
     encoded = words.contents(data).dictionary_encode()
-    numbers, n_distinct, owners = encoded.indices.to_numpy(), len(encoded.dictionary), words.owners()
+    numbers, n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
+    owners = words.owners()
     starts = np.flatnonzero(owners[: 1 - _REPEAT_WINDOW] == owners[_REPEAT_WINDOW - 1 :])
 
     # A window's text and words are the digits of one number, renumbered before it could overflow.

@@ -1,7 +1,10 @@
 -- Texts are cut into overlapping parts first, as finding a place in a long one is slow.
 WITH parts AS (
     SELECT doc_id, part, substr(digits, 2 * part + 1, 2 * 199) AS digits
-    FROM (SELECT doc_id, hex(text) AS digits, unnest(range(0, strlen(text), 100)) AS part FROM documents)
+    FROM (
+        SELECT doc_id, hex(text) AS digits, unnest(range(0, strlen(text), 100)) AS part
+        FROM documents
+    )
 ),
 suffixes AS (
     SELECT doc_id, part + step AS start, unhex(substr(digits, 2 * step + 1, 200)) AS head
@@ -14,7 +17,8 @@ repeats AS (
 ),
 covered AS (
     SELECT *, bool_or(is_repeat) OVER (in_text ROWS 99 PRECEDING) AS is_removed,
-        bool_or(is_repeat) OVER (in_text ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS follows_removed
+        bool_or(is_repeat) OVER (in_text ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING)
+            AS follows_removed
     FROM repeats
     WINDOW in_text AS (PARTITION BY doc_id ORDER BY start)
 )

@@ -245,9 +245,9 @@ def _pack(pieces: pa.RecordBatch, known: pa.RecordBatch, n_buckets: int) -> pa.R
     shards = pieces["bucket"].to_numpy() // _BUCKETS_PER_SHARD
     order = np.lexsort([pieces["id"].to_numpy(), shards])
     text, borders = flat_bytes(pieces["content"].take(order))
-    numbers = np.stack([*(each.to_numpy()[order] for each in pieces.columns[:-1]), np.diff(borders)])
+    numbers = [*(each.to_numpy()[order] for each in pieces.columns[:-1]), np.diff(borders)]
     # Numbers compress far better with all their first bytes together, then their second, and so on.
-    planes = np.ascontiguousarray(numbers.T, "<i8").view(np.uint8).T
+    planes = np.column_stack(numbers).astype("<i8").view(np.uint8).T
 
     compress = zstandard.ZstdCompressor(level=3).compress
     blocks = [
@@ -265,7 +265,8 @@ def _unpack(blocks: pa.Table) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The pieces and the known repeats of a shard."""
 
     def inflated(column: str) -> list[np.ndarray]:
-        return [np.frombuffer(zstandard.decompress(each.as_py()), np.uint8) for each in blocks[column]]
+        contents = (zstandard.decompress(each.as_py()) for each in blocks[column])
+        return [np.frombuffer(content, np.uint8) for content in contents]
 
     planes = np.hstack([each.reshape(8 * len(_PIECE), -1) for each in inflated("numbers")])
     *numbers, lengths = np.ascontiguousarray(planes.T).view("<i8").T

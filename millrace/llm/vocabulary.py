@@ -29,7 +29,7 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
     chr(0x100 + index): byte for index, byte in enumerate(_INVISIBLE)
 }
 # Below the combining marks, text is always in NFC and all versions of Unicode agree.
-_FIRST_COMBINING_MARK = "̀"
+_FIRST_COMBINING_MARK = "\u0300"
 # Longer pieces are merged one at a time with a heap, as side by side they take quadratic time.
 _MAX_SIDE_BY_SIDE_BYTES = 48
 

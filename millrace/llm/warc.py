@@ -29,10 +29,12 @@ def archive_pages(
     page = F.struct(F.col("page_id").isNull().alias("is_last"), "page_id", "url")
     payload = or_empty("html").cast("binary")
     # Equal SHA-1 digests can be forged, so payloads are grouped by SHA-256.
-    rows = pages.select(page.alias("page"), payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    key = F.sha2(payload, 256)
+    rows = pages.select(page.alias("page"), payload.alias("payload"), key.alias("key"))
     shared = rows.where(F.length("payload") >= min_revisit_bytes)
 
-    copies = materialize(_each_copy(shared, payload_digest(F.col("payload")).alias("payload_digest")))
+    digest = payload_digest(F.col("payload")).alias("payload_digest")
+    copies = materialize(_each_copy(shared, digest))
     originals = copies.groupBy("key").agg(F.min("page").alias("original"), F.count("*").alias("n"))
     revisited = Lookup(materialize(originals.where("n > 1")), ["key"])
     revisits = (
@@ -59,7 +61,6 @@ def archive_pages(
             *columns,
         )
 
-    digest = payload_digest(F.col("payload")).alias("payload_digest")
     archive = records(responses, "response", digest, "payload").unionByName(
         records(revisits, "revisit", "payload_digest", "refers_to", "profile"),
         allowMissingColumns=True,
@@ -116,4 +117,5 @@ def _each_copy(rows: DataFrame, carried: Column) -> DataFrame:
 def _record_id(page: str, copy_no: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response before either is written."""
     digits = F.md5(F.concat_ws(" ", F.to_json(page), "key", copy_no))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    fields = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -285,7 +285,7 @@ def _record_of(row: dict[str, Any]) -> bytes:
         "WARC-Record-ID": given.get("record_id") or f"<{uuid4().urn}>",
         "WARC-Date": date.isoformat().replace("+00:00", "Z"),
     }
-    headers |= {_header_of(name): str(value) for name, value in given.items() if name not in _DERIVED}
+    headers |= {_header_of(name): str(given[name]) for name in given if name not in _DERIVED}
     block = given.get("payload", b"")
     if status := given.get("http_status"):
         lines = [f"HTTP/1.1 {status} {responses.get(status, '')}"]

@@ -16,7 +16,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "One",
     "one TWO",
-    "İstanbul ΣΟΦΟΣ straße é  wide space　\u0085 日本語のテキスト 👩‍👩‍👧",
+    "İstanbul ΣΟΦΟΣ straße e\u0301 \u00a0wide\u2003space\u3000\u0085",
+    "日本語のテキスト 👩\u200d👩\u200d👧",
     "nul\x00inside and \x1c\x1f controls\x7f",
     "it's  they'LL 'tis ''s 3.14 <|endoftext|>x<|startoftext|> <|ENDOFTEXT|>",
     "a" * 700,

@@ -15,7 +15,7 @@ from millrace.llm.vocabulary import Vocabulary
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows
 from tests.support import assert_maps, assert_rows
 
-_TRICKY = ["'s", "'LL", " ", "\n", " ", "́", "<|endoftext|>", "Σ", "İ", "7", "aaa", "!"]
+_TRICKY = ["'s", "'LL", " ", "\n", "\u00a0", "\u0301", "<|endoftext|>", "Σ", "İ", "7", "aaa", "!"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -75,7 +75,7 @@ def test_every_latin_character_is_treated_as_the_library_does(vocabulary, librar
 
 @pytest.mark.parametrize("lexicon_words", [0, 500])
 def test_whole_texts_go_both_ways_as_in_the_library(spark, vocabulary, library, lexicon_words):
-    spaces = "a  b \n c   d   e\n\n f  ́ ¡g …h "
+    spaces = "a  b \n c\u00a0 \u00a0d \u2003 e\n\n f  \u0301 ¡g …h "
     rows = with_odd_rows([prose(1, 900), spaces, prose(2, 900).replace(" ", ""), "=" * 4_001])
     docs = documents(spark, rows)
     codec = Codec.for_corpus(docs, vocabulary, lexicon_words)

@@ -34,7 +34,8 @@ def test_turns_and_trained_texts_come_back_exactly(spark, template):
     expected = []
     for conv_id, group in groupby(plain, lambda row: row[-1]):
         turns = tuple(row[3:5] for row in group)
-        expected.append((conv_id, turns, tuple(text for role, text in turns if role == "assistant")))
+        answers = tuple(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, turns, answers))
 
     turns = with_clashing_columns(table_of(spark, TURNS, rows))
     formatted, text = format_conversations(turns, template, segment_turns=None), F.col("formatted")

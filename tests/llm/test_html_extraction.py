@@ -36,7 +36,7 @@ def extract(spark, tree, pages):
         ("&lt;p&gt; &amp;amp; &#x41;&#0066; 1 < 2 <3", ["<p> &amp; AB 1 < 2 <3"]),
         ("<script>a='</p>'</SCRIPT >x<!-- <p>y -->z<style>p{}", ["xz"]),
         ("""<p title="a > b" lang=it's>x</p><svg/>y<title>t</title><p""", ["x", "y"]),
-        ("&#" + "9" * 5_000 + ";&#" + "0" * 5_000 + "65;", ["�A"]),
+        ("&#" + "9" * 5_000 + ";&#" + "0" * 5_000 + "65;", ["\ufffdA"]),
         ("<div>" * 50_000 + "</span></p>" * 50_000 + "deep" + "<a b='" * 50_000, ["deep"]),
     ],
     ids=range(6),
@@ -59,8 +59,9 @@ def test_a_tree_learns_a_rule_that_no_single_split_shows():
 
 def test_layouts_that_the_tree_has_not_seen_give_their_articles(spark, tree):
     pages = [
-        f"<body class=has-sidebar><div role=banner>Site</div><div class='cookie-bar'>{COMMENT}</div>"
-        f"<main><article><header><h1>Title</h1></header><p>{FIRST}<div class=shareBox>Tell all</div>"
+        f"<body class=has-sidebar><div role=banner>Site</div>"
+        f"<div class='cookie-bar'>{COMMENT}</div><main>"
+        f"<article><header><h1>Title</h1></header><p>{FIRST}<div class=shareBox>Tell all</div>"
         f"<p>Yes.<p>{SECOND}<form><p>{COMMENT}</form><p hidden>{COMMENT}</p></article>"
         f"<div id=comments><article><p>{COMMENT}</article></div></main><p>{COMMENT}",
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}"

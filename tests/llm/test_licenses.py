@@ -30,7 +30,7 @@ def test_layout_does_not_matter_but_wording_does(spark):
     mit, bsd = full_text("MIT"), full_text("BSD-3-Clause")
     texts = [
         f"MIT License\n\nCopyright 2030 Nobody\n\n{textwrap.fill(mit, 23)}",
-        bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace("copyright holder", "copyright owner"),
+        bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace("holder", "owner"),
         mit.replace("without restriction", "with restrictions"),
         f"{mit} It shall be used for good.",
     ]

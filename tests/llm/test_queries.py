@@ -40,7 +40,7 @@ def test_simhash_groups(spark, folder, texts):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     group = components(prints.values(), close_pairs(prints.values(), 3))
     expected = [
-        (doc_id, f"{own % 2**64:016x}", min(other for other in prints if prints[other] in group[own]))
+        (doc_id, f"{own % 2**64:016x}", min(n for n in prints if prints[n] in group[own]))
         for doc_id, own in prints.items()
     ]
     assert_rows(queries.simhash_groups(spark, folder), expected)
@@ -63,7 +63,8 @@ def test_quality_verdicts(spark, folder, texts):
 
 
 def test_document_licenses(spark, folder, texts):
-    expected = [(n, bool(re.search("(?i)licensed? |license\\.|rights reserved", text))) for n, text in texts.items()]
+    notice = re.compile("licen[cs]e|rights reserved", re.IGNORECASE)
+    expected = [(doc_id, bool(notice.search(text))) for doc_id, text in texts.items()]
     found = queries.document_licenses(spark, folder).selectExpr("doc_id", "license_ids <> ''")
     assert any(has_notice for _, has_notice in expected)
     assert_rows(found, expected)
@@ -71,7 +72,9 @@ def test_document_licenses(spark, folder, texts):
 
 def test_surrogate_texts(spark, folder, texts, set_conf):
     set_conf({"spark.millrace.surrogate.secret": "made up for the test"})
-    private = re.compile(r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|\w*\d\w{15,}|AKIA\w+")
+    private = re.compile(
+        r"[\w.]+@[\w.]+\w|\(\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|\w*\d\w{15,}|AKIA\w+"
+    )
     results = rows_of(queries.surrogate_texts(spark, folder))
     assert len(results) == len(texts) and any(n_replaced for _, _, n_replaced in results)
     for doc_id, text, n_replaced in results:

@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import NOON, assert_rows, physical_plan, rows_of, table_of
 
 PAGES = "page_id long, url string, html string"
+RECORDS = "record_type string, target_uri string, date timestamp, http_status int, payload binary"
 PACKINGS = {
     "plain": lambda records: b"".join(records),
     "members with lengths": lambda records: b"".join(gzip_member(each, 6) for each in records),
@@ -53,10 +54,11 @@ def test_payloads_are_decoded_however_many_others_are_skipped(packing, step):
     noise, nested = random.Random(0).randbytes(70_000), encode_record({"WARC-Type": "x"}, b"in")
     zipped = gzip.compress(b"hello")
     chunked = b"3;x\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (zipped[:3], len(zipped) - 3, zipped[3:])
+    codings = b"Transfer-Encoding: chunked\r\ncontent-encoding:\r\n GZIP\r\n"
     cases = [
         (response(b"", noise), noise),
         (encode_record({}, nested), nested),
-        (response(b"Transfer-Encoding: chunked\r\ncontent-encoding:\r\n GZIP\r\n", chunked), b"hello"),
+        (response(codings, chunked), b"hello"),
         (response(b"Content-Encoding: gzip\r\n", b"not gzip"), b"not gzip"),
         (encode_record({}, b""), b""),
         (response(b"", b"\r\n\r\n" * 50_000), b"\r\n\r\n" * 50_000),
@@ -102,8 +104,7 @@ def archive(spark, tmp_path_factory):
         )
         for n in range(90)
     ]
-    schema = "record_type string, target_uri string, date timestamp, http_status int, payload binary"
-    table, folder = table_of(spark, schema, rows), str(tmp_path_factory.mktemp("archive"))
+    table, folder = table_of(spark, RECORDS, rows), str(tmp_path_factory.mktemp("archive"))
     register(spark)
     table.coalesce(1).write.format("warc").mode("append").save(folder, split_bytes=2_000)
     return table, folder
@@ -129,7 +130,8 @@ def test_header_predicates_are_pushed_down_with_sql_semantics(spark, archive, co
 def test_a_pushed_predicate_does_not_stick_to_the_table(spark, archive):
     table, folder = archive
     records = read_warc(spark, folder, table.columns)
-    requests, responses = (records.where(F.col("record_type") == t) for t in ("request", "response"))
+    requests = records.where("record_type = 'request'")
+    responses = records.where("record_type = 'response'")
     assert_rows(requests.union(responses), rows_of(table.where("record_type <> 'metadata'")))
     assert records.count() == 90
 
