@@ -100,7 +100,8 @@ def key_number(key: Column) -> Column:
     def absorb(state: Column, digits: Column) -> Column:
         word = little_endian(digits)
         whole = times_constant(state).bitwiseXOR(times_constant(folded(times_constant(word), 24)))
-        return F.when(F.length(digits) == 8, whole).otherwise(times_constant(state.bitwiseXOR(word)))
+        remainder = times_constant(state.bitwiseXOR(word))
+        return F.when(F.length(digits) == 8, whole).otherwise(remainder)
 
     def finish(state: Column) -> Column:
         return folded(times_constant(folded(state, 13)), 15).bitwiseAND(0x7FFFFFFF)

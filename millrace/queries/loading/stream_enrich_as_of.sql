@@ -1,6 +1,6 @@
 SELECT outbox_id, producer_id, created_utc AS created_at,
-    CASE WHEN sent_at IS NULL THEN 'unknown' WHEN value_bytes IS NULL THEN 'deleted' ELSE 'found' END
-        AS user_state,
+    CASE WHEN sent_at IS NULL THEN 'unknown' WHEN value_bytes IS NULL THEN 'deleted'
+        ELSE 'found' END AS user_state,
     sent_at AS changed_at,
     fields[list_position(keys, 'company')] AS company,
     fields[list_position(keys, 'country')] AS country

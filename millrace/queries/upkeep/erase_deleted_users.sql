@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT *, if(topic = 'user-records',
-        coalesce(key_bytes, encode('user-' || fields[list_position(keys, 'id')])), NULL) AS user_key,
+        coalesce(key_bytes, encode('user-' || fields[list_position(keys, 'id')])),
+        NULL) AS user_key,
         row_number() OVER (ORDER BY sent_at, partition_no, log_offset) AS place
     FROM parsed_log
 )

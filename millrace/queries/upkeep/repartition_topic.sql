@@ -1,7 +1,8 @@
 WITH key_words AS (
     SELECT key_bytes, octet_length(key_bytes) AS size,
         list_transform(regexp_extract_all(hex(key_bytes) || '00000000', '.{8}'),
-            lambda word: ('0x' || word[7:8] || word[5:6] || word[3:4] || word[1:2])::BIGINT) AS words
+            lambda word: ('0x' || word[7:8] || word[5:6] || word[3:4] || word[1:2])::BIGINT
+        ) AS words
     FROM (SELECT DISTINCT key_bytes FROM log WHERE key_bytes IS NOT NULL)
 ),
 hashes AS (
@@ -22,7 +23,7 @@ placed AS (
     FROM log LEFT JOIN hashes USING (key_bytes)
 )
 SELECT topic, partition_no, log_offset, new_partition,
-    row_number() OVER (PARTITION BY topic, new_partition ORDER BY mark, partition_no, log_offset) - 1
-        AS new_offset,
+    row_number() OVER (PARTITION BY topic, new_partition ORDER BY mark, partition_no, log_offset)
+        - 1 AS new_offset,
     hex(key_bytes) AS key_hex, hex(value_bytes) AS value_hex, sent_at
 FROM placed

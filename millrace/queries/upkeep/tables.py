@@ -87,7 +87,8 @@ def repartition_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     doubled = (2 * F.count_distinct("partition_no")).alias("n_partitions")
     repartitioning.repartition_topics(records, records.groupBy("topic").agg(doubled), log, moves)
     new_names = {"log_offset": "new_offset", "partition_no": "new_partition"}
-    traced = log.read().withColumnsRenamed(new_names).join(moves.read(), [*new_names.values(), "topic"])
+    moved = log.read().withColumnsRenamed(new_names)
+    traced = moved.join(moves.read(), [*new_names.values(), "topic"])
     return traced.select(*moves.schema.names, *_content_in_hex())
 
 

@@ -32,7 +32,9 @@ class EnrichedOutbox(MergeTable):
 
     keys = ("outbox_id",)
 
-    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = ("company", "country")):
+    def __init__(
+        self, spark: SparkSession, path: str, fields: Sequence[str] = ("company", "country")
+    ):
         self.fields = list(fields)
         change = columns(_CHANGE, **dict.fromkeys(fields, STRING))
         super().__init__(spark, path, columns(_ROW, change=change))
@@ -91,7 +93,7 @@ def enrich_as_of(
 
 
 def _with_change_in_force(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows with the latest change of their key up to their time, unless they have it already."""
+    """Each row with the latest change of its key up to its time, unless it has that already."""
     rows = rows.withColumnRenamed("change", "known").withColumn("is_row", F.lit(True))
     is_placed = F.col("key_bytes").isNotNull() & F.col("created_at").isNotNull()
     # At the same instant, a change comes before a row.

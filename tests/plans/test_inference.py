@@ -59,7 +59,8 @@ def test_a_rare_value_widens_its_column_instead_of_being_lost(spark, load):
     (tables,) = load({"t": [*payloads, *unreadable, None]})
     typed = [(1.0, "1", None)] * 96 + [(1.5, "many", None)] * 4
     rescued = [(None, None, payload) for payload in [*unreadable, None]]
-    assert_rows(tables.read(spark).select("payload.v", "payload.n", "rescued_bytes"), typed + rescued)
+    found = tables.read(spark).select("payload.v", "payload.n", "rescued_bytes")
+    assert_rows(found, typed + rescued)
 
 
 def test_awkward_keys_become_distinct_columns(spark, load):

@@ -60,7 +60,8 @@ def test_ingest_catalog_tables(spark, data_dir):
     both = merging.ingest_catalog_tables(spark, data_dir)
     is_good = "is_complete AND try(decode(record_data)) IS NOT NULL"
     rejects = "SELECT 'rejects', NULL, NULL, NULL, NULL, message_id, hex(record_data) FROM messages"
-    assert_rows(both.where("stored_in <> 'target'"), exact(f"{rejects} WHERE NOT ({is_good})", data_dir))
+    rejected = exact(f"{rejects} WHERE NOT ({is_good})", data_dir)
+    assert_rows(both.where("stored_in <> 'target'"), rejected)
 
     table = Counter(rows_of(both.where("stored_in = 'target'")))
     earlier = Counter(exact("SELECT 'target', *, NULL, NULL FROM warehouse_rows", data_dir))

@@ -67,8 +67,8 @@ def test_tables_are_named_in_the_settings_and_must_exist(spark, tmp_path):
     }
 
     def load_into(name):
-        job = start_job(spark, "ingest_once_with_quarantine", settings | {"target": {"table": name}})
-        job.awaitTermination()
+        named = settings | {"target": {"table": name}}
+        start_job(spark, "ingest_once_with_quarantine", named).awaitTermination()
 
     with pytest.raises(AnalysisException):
         load_into("spark_catalog.default.missing")

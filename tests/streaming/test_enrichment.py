@@ -51,7 +51,8 @@ def test_arrival_order_and_repeated_batches_change_nothing(
     spark, tmp_path, new_table, schedule, arrivals
 ):
     row = columns(outbox_id=LONG, producer_id=LONG, created_at=INSTANT)
-    outbox, log = Inbox(spark, tmp_path / "outbox", row), Inbox(spark, tmp_path / "log", TOPIC_RECORD)
+    outbox = Inbox(spark, tmp_path / "outbox", row)
+    log = Inbox(spark, tmp_path / "log", TOPIC_RECORD)
     target = new_table(EnrichedOutbox, fields=["plan"])
     for number, (rows, changes) in enumerate(arrivals):
         if number == 2:
