@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import as_binary, byte_class, chunks, flat_bytes
+from millrace.llm.documents import use_small_batches
 from millrace.llm.transducer import Transducer, compile_transducer
 from millrace.llm.vocabulary import Vocabulary, interleave, join_lists
 from millrace.sources.scratch import materialize, shared_storage
@@ -23,7 +24,7 @@ from millrace.sources.scratch import materialize, shared_storage
 LEXICON_WORDS = 100_000
 
 _MAX_LEXICON_WORD_BYTES = 64
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 # The bytes that a white space character can begin with in UTF-8.
 _MAY_BEGIN_SPACE = byte_class(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
@@ -96,10 +97,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["text"], 4 * _CHUNK_BYTES):
+            for rows in chunks(batch["text"], 8 * _CHUNK_BYTES):
                 words, counts = _words(batch["text"][rows])[0].value_counts().flatten()
                 yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
 
+    use_small_batches(docs.sparkSession)
     counted = docs.select("text").mapInArrow(count, "word binary, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 

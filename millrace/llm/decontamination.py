@@ -30,7 +30,7 @@ from millrace.llm.batches import (
     mixed,
     ranges,
 )
-from millrace.llm.documents import beside_findings, doc_key, let
+from millrace.llm.documents import beside_findings, doc_key, let, use_small_batches
 from millrace.operators.joins import broadcast_if_small
 from millrace.sources.scratch import materialize
 
@@ -126,6 +126,7 @@ def _search(
     if not 0 < matching.min_containment <= 1:
         raise ValueError("min_containment must be above 0 and at most 1")
 
+    use_small_batches(docs.sparkSession)
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("all"))
     each_window = F.explode(_sliding(F.col("all"), matching.window_words)).alias("words")

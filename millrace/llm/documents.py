@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import broadcast_if_small
 
 _LAST_ID = 2**63 - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def doc_key() -> Column:
@@ -43,3 +44,13 @@ def evenly_grouped(blocks: DataFrame, number: str) -> GroupedData:
     n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = blocks.withColumn(number, F.col(number).cast("int"))
     return numbered.repartitionById(n_tasks, number).groupBy(number)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MiB at a time, unless the session has chosen a size for itself.
+
+    Spark's default is 16 times that. Both the JVM and the worker hold a few batches outside the
+    heap, and keep that memory afterwards.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2**22)

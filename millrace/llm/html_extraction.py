@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.llm.batches import chunks
 from millrace.llm.decision_tree import Tree, classify, grow_tree
-from millrace.llm.documents import let, or_empty
+from millrace.llm.documents import let, or_empty, use_small_batches
 from millrace.llm.html_blocks import BLOCKS, text_blocks
 
 
@@ -53,6 +53,7 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     def text_if_main(block: Column, features: dict[str, Column]) -> Column:
         return F.when(classify(tree, features), block["text"])
 
+    use_small_batches(pages.sparkSession)
     text = F.array_join(_for_each_block(F.col("html"), text_if_main), "\n\n")
     extracted = pages.withColumn("html", _blocks(F.col("html"))).withColumn("text", text)
     return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import quantiles
 from millrace.llm.batches import NOT_SPACE, Runs, byte_class, changes, chunks, find_runs, flat_bytes
+from millrace.llm.documents import use_small_batches
 from millrace.operators.joins import Lookup
 from millrace.sources.scratch import materialize
 
@@ -149,6 +150,7 @@ def text_counts(text: Column) -> Column:
 
 
 def _measured(docs: DataFrame, *carried: Column) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     counted = docs.select(*carried, "lang", "source", text_counts(F.col("text")).alias("counts"))
     n_words, n_repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * n_repeats > MAX_REPEAT_PERCENT * n_words)

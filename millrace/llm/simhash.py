@@ -29,7 +29,7 @@ from millrace.llm.batches import (
     flat_bytes,
     ranges,
 )
-from millrace.llm.documents import beside_findings, doc_key, evenly_grouped
+from millrace.llm.documents import beside_findings, doc_key, evenly_grouped, use_small_batches
 from millrace.operators.components import connected_components
 from millrace.operators.joins import Lookup
 from millrace.sources.scratch import materialize
@@ -118,6 +118,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key, id and fingerprint, with the key and id of its group's ``first`` document."""
+    use_small_batches(docs.sparkSession)
     simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(doc_key(), "doc_id", simhash))
     itself = F.struct("doc_key", "doc_id")

@@ -33,7 +33,14 @@ from millrace.llm.batches import (
     mixed,
     ranges,
 )
-from millrace.llm.documents import beside_findings, doc_key, evenly_grouped, let, or_empty
+from millrace.llm.documents import (
+    beside_findings,
+    doc_key,
+    evenly_grouped,
+    let,
+    or_empty,
+    use_small_batches,
+)
 from millrace.llm.suffix_sort import sort_suffixes
 from millrace.sources.scratch import materialize
 
@@ -79,6 +86,7 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 100, bucket_size: int = 2**1
     """The runs that :func:`remove_repeats` removes, as rows of ``doc_key, start, end``."""
     if min_bytes < _ANCHOR_BYTES:
         raise ValueError(f"a repeat must have at least {_ANCHOR_BYTES} bytes")
+    use_small_batches(docs.sparkSession)
     texts = docs.select(doc_key(), "text").select("doc_key.*", "text")
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     n_buckets = (n_bytes or 0) // bucket_size + 1

@@ -21,6 +21,7 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 # The format spells visible Latin-1 bytes as themselves, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -46,7 +47,7 @@ class Vocabulary:
         model = spec["model"]
         self._marks_word_ends = _marks_word_ends(spec)
         self._split = regex.compile(_WORD_PATTERN if self._marks_word_ends else _BYTE_LEVEL_PATTERN)
-        library = Tokenizer.from_str(definition)
+        library = Tokenizer.from_str(json.dumps(spec | {"model": _NO_MODEL}))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
 
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
