@@ -1,6 +1,6 @@
 """Loading topics whose payload schema nobody declared."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -14,6 +14,7 @@ from pyspark.util import inheritable_thread_target
 from millrace.functions.identifiers import table_folder
 from millrace.functions.json_shapes import BLANKED_INSTANT, json_type, nested_values
 from millrace.functions.payloads import REJECTED_TEXT, object_text, parse_json, parsed_cleanly
+from millrace.functions.times import iso_instant
 from millrace.operators.joins import Lookup
 from millrace.operators.parsing import with_computed_once
 from millrace.plans.payloads import count_outlines
@@ -21,17 +22,8 @@ from millrace.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, POSITION, STRING, c
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import no_rows, quoted
 
-# The types that a path can get, narrowest first, with the kinds of value that each one holds.
-# A path that none of them suits is text, which holds anything.
-_CANDIDATES = {
-    "boolean": ["boolean"],
-    "instant": ["instant"],
-    "integer": ["integer"],
-    "big_integer": ["integer", "big_integer"],
-    "number": ["integer", "big_integer", "number"],
-    "array": ["array"],
-    "object": ["object"],
-}
+# Each of these holds the ones before it.
+_NUMBERS = ["integer", "big_integer", "number"]
 _SCALARS = {
     "boolean": BOOLEAN,
     "instant": INSTANT,
@@ -68,9 +60,13 @@ def load_inferred(
 ) -> list[InferredTables]:
     """Derive each topic's schema from all its payloads, and load it into a table below ``folder``.
 
-    Every path becomes a column of the narrowest type that holds all its values. A payload that
-    cannot be read keeps its bytes in ``rescued_bytes``. Topics of equal schema are written in one
-    job. If a topic has more than ``max_fields`` paths, the load fails before it writes anything.
+    Every path becomes a column of the narrowest type that holds all its values. Where only text
+    would, as for an id that is now and then a word, the column takes the commonest type, and a
+    second one, ``NAME_text``, keeps every value as text. A payload that cannot be read keeps its
+    bytes in ``rescued_bytes``.
+
+    Topics of equal schema are written in one job. If a topic has more than ``max_fields`` paths,
+    the load fails before it writes anything.
     """
     spark = topic_records.sparkSession
     topics = materialize(_typed_paths(topic_records))
@@ -113,19 +109,22 @@ def _typed_paths(topic_records: DataFrame) -> DataFrame:
         )
         return F.struct(value["path"].alias("path"), kind.alias("kind"))
 
-    kinds = F.array_remove(F.collect_set("kind"), "null")
-    suited = (
-        F.when((F.size(kinds) > 0) & (F.size(F.array_except(kinds, F.lit(held))) == 0), name)
-        for name, held in _CANDIDATES.items()
-    )
+    width = F.array_position(F.lit(_NUMBERS), F.col("kind"))
+    family = F.when(width > 0, "number").when(F.col("kind") != "null", F.col("kind"))
+    commonest = F.max(F.when(F.col("family").isNotNull(), F.struct("n", "kind")))["kind"]
     values = F.array_distinct(F.transform(nested_values(F.col("outline")), with_kind))
     typed = (
         count_outlines(topic_records)
-        .select("topic", F.inline(values))
+        .select("topic", "n_records", F.inline(values))
+        .groupBy("topic", "path", family.alias("family"))
+        .agg(F.sum("n_records").alias("n"), F.max_by("kind", width).alias("kind"))
         .groupBy("topic", "path")
-        .agg(F.coalesce(*suited, F.lit("string")).alias("kind"))
+        .agg(
+            F.coalesce(commonest, F.lit("string")).alias("kind"),
+            ((F.count("family") > 1) & (commonest != "string")).alias("is_mixed"),
+        )
         .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("path", "kind"))).alias("paths"))
+        .agg(F.sort_array(F.collect_list(F.struct("path", "kind", "is_mixed"))).alias("paths"))
     )
     topics = topic_records.select("topic").distinct().join(typed, "topic", "left")
     paths = F.coalesce("paths", F.array())
@@ -137,6 +136,7 @@ class _Node:
     """A path of the payload. The child under ``None`` stands for an array's elements."""
 
     kind: str = "string"
+    is_mixed: bool = False
     children: dict[str | None, "_Node"] = field(default_factory=dict)
 
     def descendant(self, path: list[str | None]) -> "_Node":
@@ -144,18 +144,50 @@ class _Node:
         return reduce(lambda node, key: node.children.setdefault(key, _Node()), path, self)
 
     def data_type(self, *, as_columns: bool) -> T.DataType:
-        """The type with the payload's own keys, or with keys turned into column names."""
+        """The type to parse by, with the payload's own keys or with column names for them."""
+
+        def type_of(child: _Node) -> T.DataType:
+            return STRING if child.is_mixed else child.data_type(as_columns=as_columns)
+
         if self.kind == "array":
-            return T.ArrayType(self.children.get(None, _Node()).data_type(as_columns=as_columns))
-        members = {key: child for key, child in self.children.items() if key is not None}
-        if self.kind != "object" or not members:
+            return T.ArrayType(type_of(self.children.get(None, _Node())))
+        if not (members := self._members()):
             return _SCALARS.get(self.kind, STRING)
         names = _column_names(members) if as_columns else members
-        kinds = (child.data_type(as_columns=as_columns) for child in members.values())
-        return T.StructType([T.StructField(*pair) for pair in zip(names, kinds)])
+        return T.StructType(list(map(T.StructField, names, map(type_of, members.values()))))
 
-
-def _column_names(keys: dict[str, _Node]) -> Iterator[str]:
+    def with_mixed_typed(self, parsed: Column) -> Column:
+        """A parsed value in which each mixed member is typed, and its text follows the members."""
+        if not self._holds_mixed():
+            return parsed
+        if self.kind == "array":
+            element = self.children.get(None, _Node())
+            return parsed if element.is_mixed else F.transform(parsed, element.with_mixed_typed)
+        members = dict(zip(_column_names(self._members()), self._members().values()))
+        mixed = [name for name, child in members.items() if child.is_mixed]
+        values = [child._typed(parsed[name]) for name, child in members.items()]
+        values += [parsed[name] for name in mixed]
+        names = _column_names([*members, *(f"{name}_text" for name in mixed)])
+        rebuilt = F.struct(*(value.alias(name) for name, value in zip(names, values)))
+        return F.when(parsed.isNotNull(), rebuilt) if members else parsed
+
+    def _typed(self, parsed: Column) -> Column:
+        kind = self.data_type(as_columns=False)
+        if self.is_mixed and isinstance(kind, (T.ArrayType, T.StructType)):
+            parsed = F.from_json(parsed, kind).cast(self.data_type(as_columns=True))
+        elif self.is_mixed:
+            parsed = iso_instant(parsed) if kind == INSTANT else parsed.try_cast(kind)
+        return self.with_mixed_typed(parsed)
+
+    def _members(self) -> dict[str, "_Node"]:
+        keyed = {key: child for key, child in self.children.items() if key is not None}
+        return keyed if self.kind == "object" else {}
+
+    def _holds_mixed(self) -> bool:
+        return any(child.is_mixed or child._holds_mixed() for child in self.children.values())
+
+
+def _column_names(keys: Iterable[str]) -> Iterator[str]:
     # Keys that differ only in case are different fields, but would be the same column.
     taken = set()
     for key in keys:
@@ -169,7 +201,8 @@ def _column_names(keys: dict[str, _Node]) -> Iterator[str]:
 def _typed_rows(records: DataFrame, paths: list[Row]) -> DataFrame:
     root = _Node("object")
     for typed in paths:
-        root.descendant(typed.path).kind = typed.kind
+        node = root.descendant(typed.path)
+        node.kind, node.is_mixed = typed.kind, typed.is_mixed
     is_whole = root.children.pop(REJECTED_TEXT, None) is None
 
     payload, fits = F.lit(None).cast(STRING), F.lit(False)
@@ -178,7 +211,7 @@ def _typed_rows(records: DataFrame, paths: list[Row]) -> DataFrame:
         # Casting renames the fields by position, before anything refers to them by name.
         named = parse.cast(root.data_type(as_columns=True).add(REJECTED_TEXT, STRING))
         records = with_computed_once(records, {"parsed": named})
-        payload = F.col("parsed").dropFields(REJECTED_TEXT)
+        payload = root.with_mixed_typed(F.col("parsed").dropFields(REJECTED_TEXT))
         fits = parsed_cleanly(F.col("parsed")) & F.lit(is_whole)
     rescued = F.when(~fits, F.col("value_bytes"))
     return records.select(

@@ -57,12 +57,24 @@ def test_a_rare_value_widens_its_column_instead_of_being_lost(spark, load):
     payloads = [{"v": 1, "n": 1}] * 96 + [{"v": 1.5, "n": "many"}] * 4
     unreadable = [b"not json", b"[1]"]
     (tables,) = load({"t": [*payloads, *unreadable, None]})
-    typed = [(1.0, "1", None)] * 96 + [(1.5, "many", None)] * 4
-    rescued = [(None, None, payload) for payload in [*unreadable, None]]
-    found = tables.read(spark).select("payload.v", "payload.n", "rescued_bytes")
+    typed = [(1.0, 1, "1", None)] * 96 + [(1.5, None, "many", None)] * 4
+    rescued = [(None, None, None, payload) for payload in [*unreadable, None]]
+    found = tables.read(spark).select("payload.v", "payload.n", "payload.n_text", "rescued_bytes")
     assert_rows(found, typed + rescued)
 
 
+def test_mixed_paths_stay_typed_and_nested_and_keep_every_value(spark, load):
+    usual = {"plan": {"hops": [{"cost": 1}]}, "plan_text": True}
+    odd = [{"plan": "free"}, {"plan": {"hops": [{"cost": [2]}]}}]
+    (tables,) = load({"t": [usual, usual, *odd]})
+    plans = tables.read(spark).where("rescued_bytes IS NULL").select("payload.*")
+    assert_rows(
+        plans.select("plan.hops.cost", "plan.hops.cost_text", "plan_text", "plan_text_"),
+        [((1,), ("1",), True, '{"hops":[{"cost":1}]}')] * 2
+        + [(None, None, None, "free"), ((None,), ("[2]",), None, '{"hops":[{"cost":[2]}]}')],
+    )
+
+
 def test_awkward_keys_become_distinct_columns(spark, load):
     (tables,) = load({"t": [{"id": 1, "ID": 2, "": 3, "a.b `c`": 4, "empty": {}}]})
     assert sorted(map(str, tables.read(spark).first().payload)) == ["1", "2", "3", "4", "{}"]
