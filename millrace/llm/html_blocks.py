@@ -9,7 +9,8 @@ BLOCKS = (
     " in_article: boolean, in_furniture: boolean, is_heading: boolean>>"
 )
 
-_PLAIN, _ARTICLE, _FURNITURE = range(3)
+# A form is furniture too, but some sites wrap the whole page in one, article and all.
+_PLAIN, _ARTICLE, _FORM, _FURNITURE = range(4)
 
 # Elements that start a new block, those of them that never hold anything, and those whose content
 # is not text for readers.
@@ -22,7 +23,7 @@ _EMPTY_TAGS = frozenset(["hr", "html", "head", "body"])
 _UNREAD_TAGS = "script|style|title|textarea|noscript|template|iframe|svg|select|button"
 
 # How pages mark what surrounds an article, and the article itself: by element, class, id or role.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright disqus foot footer masthead menu "
@@ -91,7 +92,7 @@ class _OpenElements:
     def describe(self) -> tuple[bool, bool, bool]:
         """Whether text at this place is in an article, in the page's furniture, and a heading."""
         tag, zone = self._stack[-1]
-        return zone == _ARTICLE, zone == _FURNITURE, tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+        return zone == _ARTICLE, zone >= _FORM, tag in ("h1", "h2", "h3", "h4", "h5", "h6")
 
     def open(self, tag: str, attributes: str) -> None:
         # A paragraph ends where any block begins, and an item or a cell where the next one does.
@@ -122,6 +123,8 @@ def _zone_within(tag: str, attributes: str, outer: int) -> int:
         return _FURNITURE
     if not words.isdisjoint(_FURNITURE_WORDS) or (attributes and _HIDDEN.search(attributes)):
         return _FURNITURE
+    if tag == "form":
+        return _FURNITURE if outer == _ARTICLE else _FORM
     return _ARTICLE if tag == "article" or not words.isdisjoint(_ARTICLE_WORDS) else outer
 
 

@@ -103,7 +103,7 @@ def read_warc(
 
 
 class WarcDataSource(ds.DataSource):
-    """Web archives on any file system that Arrow can reach from driver and executors.
+    """Web archives on any file system that Arrow can reach from every machine of the cluster.
 
     Set the option ``push_filters`` only on a table that is filtered in one way, as
     :func:`read_warc` makes sure.

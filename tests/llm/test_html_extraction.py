@@ -66,8 +66,9 @@ def test_layouts_that_the_tree_has_not_seen_give_their_articles(spark, tree):
         f"<div id=comments><article><p>{COMMENT}</article></div></main><p>{COMMENT}",
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}"
         f"<tr><td><ul>{LINKS}</ul><div>Made by <a href=/>us</a></div></table>",
+        f"<form><p>{COMMENT}<div id=story><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</div></form>",
     ]
-    assert extract(spark, tree, pages) == [f"Title\n\n{FIRST}\n\nYes.\n\n{SECOND}"] * 2
+    assert extract(spark, tree, pages) == [f"Title\n\n{FIRST}\n\nYes.\n\n{SECOND}"] * 3
 
 
 def test_held_out_examples_are_nearly_all_exact(spark, tree):
