@@ -4,6 +4,8 @@ Each stage takes all the documents that the one before it kept. Its result is wr
 below ``spark.checkpoint.dir`` and read back, so a lost executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     All stages but the last pass any further columns on as they are, and none fails on an empty
     table or on nulls.
     """
+    return materialize(_last_stage(spark, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("millrace corpus pipeline").getOrCreate()
+    _last_stage(spark, arguments.data_dir).write.parquet(arguments.output)
+
+
+def _last_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main()
