@@ -94,7 +94,6 @@ def find_contamination(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     found = F.coalesce("passages", F.array())
-    covered = F.flatten(F.transform(found, lambda each: F.sequence(each.start, each.end - 1)))
     return (
         probes.where("token IS NULL")
         .join(passages.join(items, "doc_key"), "doc_key", "left")
@@ -102,7 +101,7 @@ def find_contamination(
             "doc_id",
             "n_words",
             found.alias("passages"),
-            F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
+            _n_covered(found).alias("n_hit"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
         )
     )
@@ -144,6 +143,19 @@ def _search(
     return probes, windows, materialize(_verified(probes, prefixes, matching))
 
 
+def _n_covered(passages: Column) -> Column:
+    """The number of positions inside any of some sorted passages."""
+
+    def state(total: Column, reach: Column) -> Column:
+        return F.struct(total.cast("long").alias("total"), reach.cast("long").alias("reach"))
+
+    def extend(before: Column, passage: Column) -> Column:
+        reach = F.greatest(before["reach"], passage["end"])
+        return state(before["total"] + reach - F.greatest(before["reach"], passage["start"]), reach)
+
+    return F.aggregate(passages, state(F.lit(0), F.lit(0)), extend)["total"]
+
+
 def _sliding(words: Column, size: int) -> Column:
     """All runs of ``size`` consecutive words, or the whole if there are fewer."""
 

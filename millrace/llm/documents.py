@@ -39,11 +39,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def n_shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def evenly_grouped(blocks: DataFrame, number: str) -> GroupedData:
     """Group by consecutive numbers, dealt to the tasks in turn. Hashing would load some double."""
-    n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = blocks.withColumn(number, F.col(number).cast("int"))
-    return numbered.repartitionById(n_tasks, number).groupBy(number)
+    return numbered.repartitionById(n_shuffle_tasks(blocks), number).groupBy(number)
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -29,7 +29,13 @@ from millrace.llm.batches import (
     flat_bytes,
     ranges,
 )
-from millrace.llm.documents import beside_findings, doc_key, evenly_grouped, use_small_batches
+from millrace.llm.documents import (
+    beside_findings,
+    doc_key,
+    evenly_grouped,
+    n_shuffle_tasks,
+    use_small_batches,
+)
 from millrace.operators.components import connected_components
 from millrace.operators.joins import Lookup
 from millrace.sources.scratch import materialize
@@ -110,7 +116,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         return pa.table({"node": node, "other": other})
 
     # The fingerprints are far smaller than their variants, so their files make too few tasks.
-    spread = fingerprints.select("fingerprint").repartition(n_buckets // 4 + 1)
+    n_tasks = min(n_buckets // 4 + 1, n_shuffle_tasks(fingerprints))
+    spread = fingerprints.select("fingerprint").repartition(n_tasks)
     blocks = spread.mapInArrow(emit, "bucket long, variants binary, flips binary")
     pairs = evenly_grouped(blocks, "bucket").applyInArrow(meet, "node long, other long").distinct()
     return pairs.where(F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_distance)
