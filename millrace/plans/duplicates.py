@@ -20,9 +20,9 @@ def suspected_duplicate_groups(envelopes: DataFrame) -> DataFrame:
     anchored = materialize(_anchors(envelopes))
     bridges = anchored.select("anchor", "other_anchor").toDF("node", "other")
     components = Lookup(connected_components(bridges).toDF("anchor", "component"), ["anchor"])
-    members = components.join(anchored, spread_by=["message_id"]).select(
-        "message_id", F.coalesce("component", "anchor").alias("component")
-    )
+    component = F.coalesce("component", "anchor").alias("component")
+    joined = components.join(anchored, spread_by=["message_id"])
+    members = materialize(joined.select("message_id", component))
     groups = members.groupBy("component").agg(
         F.min("message_id").alias("group_id"), F.count("*").alias("group_size")
     )
