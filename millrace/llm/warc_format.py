@@ -3,6 +3,7 @@
 import io
 import re
 import struct
+import sys
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import cached_property
@@ -12,7 +13,6 @@ _RECORD_END = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_OR_ZLIB = zlib.MAX_WBITS | 32
 _HEADER_READ_BYTES = 512
-_MAX_HEADER_BYTES = 2**20
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
@@ -61,7 +61,7 @@ class Record:
         """The status and the headers of the HTTP message that the record holds, if any."""
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
             return None, {}
-        head = self._stream.read_head(min(self.n_unread, _MAX_HEADER_BYTES))
+        head = self._stream.read_head(self.n_unread)
         self.n_unread -= len(head)
         status = re.match(rb"HTTP/\S+ +(\d{3})", head)
         return int(status[1]) if status else None, _fields(head)
@@ -89,10 +89,9 @@ def read_records(file: BinaryIO, name: str, start: int, end: int) -> Iterator[Re
     file.seek(start)
     stream = (_GzipStream if is_gzipped else _Stream)(file, end)
     while stream.skip_line_ends():
-        head = stream.read_head(_MAX_HEADER_BYTES)
-        if not head.startswith(b"WARC/"):
+        if stream.read(5) != b"WARC/":
             raise DamagedArchiveError("a record does not begin with its version")
-        record = Record(name, _fields(head), stream)
+        record = Record(name, _fields(stream.read_head()), stream)
         yield record
         stream.skip(record.n_unread)
 
@@ -113,7 +112,7 @@ class _Stream:
         self._buffer = rest
         return True
 
-    def read_head(self, max_bytes: int) -> bytes:
+    def read_head(self, max_bytes: int = sys.maxsize) -> bytes:
         """Read past the next blank line, or ``max_bytes`` if there is none before."""
         while not (blank := _BLANK_LINE.search(self._buffer, 0, max_bytes)):
             if len(self._buffer) >= max_bytes:

@@ -81,6 +81,7 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path, min_byte
     texts = [*ODD_TEXTS, "One", prose(0, 200_000), *[prose(1, 50)] * 9, "WARC/1.1\r\n\r\n"]
     rows = [(20 - n, f"http://example.org/{n}", text) for n, text in enumerate(texts)]
     rows += [rows[-1], rows[3], (None, "a\r\nWARC-Type: forged", prose(1, 50)), (None, None, "x")]
+    rows.append((99, "u" * 3_000_000, "long address"))
     archive_pages(with_clashing_columns(table_of(spark, PAGES, rows)), str(tmp_path), min_bytes)
     assert_rows(list_archived_pages(spark, str(tmp_path)), plain_listing(rows, min_bytes))
     unzipped = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
