@@ -70,10 +70,13 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance)
     is_first = F.col("doc_key") == F.col("first.doc_key")
     documents = members.groupBy("doc_key", is_first.alias("is_first")).count()
-    marked = beside_findings(docs, materialize(documents.where("NOT is_first OR count > 1")))
-    one_copy = F.min_by("row", F.to_json("row")).alias("row")
-    repeated = marked.where("is_first").groupBy("doc_key").agg(one_copy)
-    return marked.where("is_first IS NULL").select("row.*").union(repeated.select("row.*"))
+    contested = materialize(documents.where("NOT is_first OR count > 1"))
+    kept = beside_findings(docs, contested).where("is_first IS NULL").select("row.*")
+    repeated = contested.where("is_first")
+    if repeated.isEmpty():
+        return kept
+    copies = beside_findings(docs, repeated).where("is_first").groupBy("doc_key")
+    return kept.union(copies.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
