@@ -37,6 +37,8 @@ _LICENSES = {
     "Unlicense": ("public-domain", ["Unlicense"]),
     "MIT": ("permissive", ["MIT"]),
     "ISC": ("permissive", ["ISC"]),
+    "Zlib": ("permissive", ["zlib"]),
+    "0BSD": ("permissive", ["BSD Zero Clause", "0BSD"]),
     "BSD-2-Clause": ("permissive", ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD"]),
     "BSD-3-Clause": ("permissive", ["BSD 3-Clause", "3-Clause BSD", "New BSD"]),
     "Apache-2.0": ("permissive", _versions("2.0", "Apache", "Apache License")),
@@ -125,7 +127,8 @@ def _wordings(license_id: str, names: list[str]) -> Iterator[str]:
             yield from (f"{opening} {called}" for opening in _OPENINGS)
     if text := full_text(license_id):
         # Copies often add a title, or leave out the appendix on how to apply the license.
-        titles = "", f"{names[0]} License", f"The {names[0]} License ({license_id})"
+        name = f"{names[0]} License"
+        titles = "", name, f"The {name}", f"The {name} ({license_id})"
         yield from (f"{title}\n{text}" for title in titles)
         terms, end, _ = text.partition(_END_OF_TERMS)
         yield from (terms, terms + end)

@@ -1,8 +1,8 @@
 """Recognising licenses by the digests of their canonical texts.
 
-Copies of a license differ in case, layout, punctuation, copyright lines and spelling. With those
-taken out, a copy has the digest of the original, and a scan is one hash join. Nothing is matched
-approximately, so a license whose wording was changed is never mistaken for the original.
+Copies of a license differ in case, layout, punctuation, spelling, copyright lines and the holder's
+name. With those taken out, a copy has the digest of the original, and a scan is one hash join.
+Nothing is matched approximately, so a license with other wording is not taken for the original.
 """
 
 from functools import reduce
@@ -30,9 +30,19 @@ _EQUIVALENTS = {
     "whilst": "while",
     "https": "http",
 }
-# A line that names who holds the copyright, as opposed to a sentence that begins with the word.
-_COPYRIGHT_LINE = r"[^\p{L}\n©(]*+(?:copyright[ :]*+(?:©|\(c\)|[\d<\[{])|©|\(c\) *+\d{4}).*+"
+# A line that names who holds the copyright, as opposed to a sentence that begins with the word,
+# and the formula that often follows it.
+_COPYRIGHT_LINE = (
+    r"[^\p{L}\n©(]*+(?:copyright[ :]*+(?:©|\(c\)|[\d<\[{])|©|\(c\) *+\d{4}).*+"
+    r"(?:\P{L}++all rights reserved)?"
+)
 _LIST_MARKER = r"[^\p{L}\p{N}\n]*+(?:\d\d?|[a-z]|[ivx]{2,4})[.)](?= )"
+# The words between which short licenses leave a place for the holder's name.
+_AROUND_HOLDER = {
+    "neitherthenameof": "northenamesof",
+    "softwareisprovidedby": "asisand",
+    "innoeventshall": "beliable",
+}
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -85,7 +95,13 @@ def _canonical_lines() -> Column:
 
 
 def _joined(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"))
+    """Canonical lines as one, without the holder's name."""
+    holder = "|".join(f"(?<={a}).{{1,80}}?(?={b})" for a, b in _AROUND_HOLDER.items())
+
+    def anonymous(text: Column) -> Column:
+        return F.when(text.contains("beliable"), F.regexp_replace(text, holder, "")).otherwise(text)
+
+    return let(F.replace(lines, F.lit("\n")), anonymous)
 
 
 def _unit_digests(lines: Column) -> Column:

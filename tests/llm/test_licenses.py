@@ -1,6 +1,7 @@
 """License scans. The copyright holders are made up."""
 
 import hashlib
+import re
 import textwrap
 
 from millrace.llm.license_catalog import full_text
@@ -38,6 +39,12 @@ def test_layout_does_not_matter_but_wording_does(spark):
     assert scan(spark, texts) == [*expected, (False, [], None), (False, [], None)]
 
 
+def test_the_holder_may_put_in_a_name_and_reserve_all_rights(spark):
+    text = re.sub("(?i)the copyright holders?", "Nobody & Sons, Ltd.", full_text("BSD-3-Clause"))
+    titled = f"BSD 3-Clause License\n\nCopyright (c) 2030, Nobody\nAll rights reserved.\n\n{text}"
+    assert scan(spark, [titled]) == [(True, ["BSD-3-Clause"], "permissive")]
+
+
 def test_notices_are_found_in_lines_and_paragraphs(spark):
     body = prose(0, 40_000)
     texts = [
