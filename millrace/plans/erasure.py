@@ -24,7 +24,9 @@ class ErasureIncompleteError(RuntimeError):
     """Erased records have left the log, but remain in ``folders`` that this run did not make."""
 
     def __init__(self, folders: list[str]):
-        super().__init__(f"to finish the erasure, delete these folders: {' '.join(folders)}")
+        # One of them could be a write that another job is about to commit.
+        advice = "stop the log's writers and delete those that unused_folders still lists"
+        super().__init__(f"erased records remain in {' '.join(folders)}; {advice}")
         self.folders = folders
 
 

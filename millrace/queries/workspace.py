@@ -28,7 +28,10 @@ NAMESPACE_SETTING = "spark.millrace.namespace"
 
 
 class Workspace:
-    """A folder of input tables, and a new folder on shared storage for all that a run writes."""
+    """A folder of input tables, and a new folder on shared storage for all that a run writes.
+
+    The new folder lasts until the application ends, as a query's result is read from it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -90,4 +93,7 @@ class Workspace:
     @cached_property
     def _folder(self) -> str:
         storage = shared_storage(self.spark)
-        return storage.locate(storage.new_folder("query-"))
+        folder = storage.new_folder("query-")
+        storage.make_folder(folder)
+        storage.remove_own(folder, at_exit=True)
+        return storage.locate(folder)
