@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.jobs import JOBS, find_job
-from millrace.settings import SettingsError, as_table, is_required
+from millrace.settings import Job, SettingsError, as_table, is_required
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job until it ends. Bad arguments exit with status 2 before Spark is started."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.list:
-        print(_job_list())
+        print(_job_list(jobs))
         return
     try:
-        job = find_job(arguments.job)
+        job = find_job(arguments.job, jobs)
         file = arguments.settings
         sections = tomllib.loads(file.read_text(encoding="utf-8")) if file else {}
         settings = with_overrides(sections.get(arguments.job, {}), arguments.set)
@@ -72,9 +72,9 @@ def _finish(result: Any, output: str | None) -> None:
                 print(item)
 
 
-def _job_list() -> str:
+def _job_list(jobs: Mapping[str, Job]) -> str:
     lines = []
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         settings = sorted(job.settings().values(), key=is_required, reverse=True)
         shown = (s.name if is_required(s) else f"[{s.name}]" for s in settings)
         lines.append(f"{name}: {job.summary}\n    {' '.join(shown)}")
@@ -83,7 +83,7 @@ def _job_list() -> str:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Run one job on Spark.")
-    parser.add_argument("job", nargs="?", help="the job's name, such as publish, relay or ingest")
+    parser.add_argument("job", nargs="?", help="the job's name, as --list shows it")
     parser.add_argument("--list", action="store_true", help="show all jobs and their settings")
     parser.add_argument("--settings", type=Path, help="a TOML file with one section per job")
     parser.add_argument(

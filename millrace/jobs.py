@@ -159,13 +159,13 @@ JOBS = {
 }
 
 
-def find_job(name: str | None) -> Job:
+def find_job(name: str | None, jobs: Mapping[str, Job] = JOBS) -> Job:
     """The job of that name. A missing or unknown name is refused."""
     if not name:
         raise SettingsError("a job name is required")
-    if name not in JOBS:
+    if name not in jobs:
         raise SettingsError(f"unknown job {name!r}")
-    return JOBS[name]
+    return jobs[name]
 
 
 def start_job(spark: SparkSession, name: str | None, settings: Mapping[str, Any]) -> Any:
