@@ -6,6 +6,7 @@ without a conflict is thus left exactly as it is. All of this is Spark expressio
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,7 +103,7 @@ def format_conversations(
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = template.as_text(F.col("rendered"))
 
-    def body_span(length, prefix: str) -> list[Column]:
+    def body_span(length: Callable[[Column | str], Column], prefix: str) -> list[Column]:
         start = F.sum(length(whole)).over(so_far) - length(whole) + length("rendered.head")
         end = start + length("rendered.body")
         return [start.alias(f"{prefix}start"), end.alias(f"{prefix}end")]

@@ -10,7 +10,7 @@ The corpus is scanned twice, to count shingles and to probe, and its texts are n
 
 import string
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,8 @@ _PROBE = pa.schema(
 )
 
 
-class Matching(NamedTuple):
+@dataclass(frozen=True)
+class Matching:
     """When a passage of a document counts as a window of an item.
 
     An item of fewer than ``window_words`` words is one window, and a window of fewer than
@@ -68,11 +69,17 @@ class Matching(NamedTuple):
     shingle_words: int = 5
     min_containment: float = 1.0
 
+    def __post_init__(self):
+        if not 1 <= self.shingle_words <= self.window_words:
+            raise ValueError("a shingle needs at least one word and must fit into a window")
+        if not 0 < self.min_containment <= 1:
+            raise ValueError("min_containment must be above 0 and at most 1")
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """For each row of ``docs``, what it shares with the ``(item_id, text)`` of a benchmark.
+    """For each document, what it shares with the ``(item_id, text)`` of a benchmark.
 
     Returns ``doc_id``, ``n_words``, the matching ``passages`` as ``(start, end)`` word positions,
     the number of words ``n_hit`` inside any of them, and the distinct ``item_ids``. Case in A-Z and
@@ -120,11 +127,6 @@ def _search(
     docs: DataFrame, benchmark: DataFrame, matching: Matching
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The stored probes of the documents, windows of the items, and matches between the two."""
-    if not 1 <= matching.shingle_words <= matching.window_words:
-        raise ValueError("a shingle needs at least one word and must fit into a window")
-    if not 0 < matching.min_containment <= 1:
-        raise ValueError("min_containment must be above 0 and at most 1")
-
     use_small_batches(docs.sparkSession)
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     items = benchmark.select("item_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("all"))

@@ -5,6 +5,8 @@ link density, by those of its two neighbours, and by what the markup around it c
 the flattening runs in Python; features and tree are Spark expressions, and nothing is shuffled.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +73,7 @@ def _blocks(html: Column) -> Column:
     return blocks(html)
 
 
-def _for_each_block(blocks: Column, judge) -> Column:
+def _for_each_block(blocks: Column, judge: Callable[[Column, dict[str, Column]], Column]) -> Column:
     """An array of ``judge(block, features)``. A missing neighbour has neither words nor links."""
 
     def features(index: Column, marks_article: Column) -> dict[str, Column]:

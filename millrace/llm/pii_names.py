@@ -2,6 +2,7 @@
 
 import hmac
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -115,7 +116,9 @@ def swapped_given_name(identity: Column, key: str) -> Column:
     return _looked_up(swaps, identity)
 
 
-def made_up_name(identity: Column, role: Column, pick, n_syllables: int) -> Column:
+def made_up_name(
+    identity: Column, role: Column, pick: Callable[[str, Column], Column], n_syllables: int
+) -> Column:
     """A pronounceable name in the same script, with an ending that suits its role."""
 
     def in_script(script: Script) -> Column:

@@ -8,6 +8,7 @@ that takes nothing from a source that is clean throughout.
 
 import string
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -64,7 +65,8 @@ RULES = (
 )
 
 
-class Policy(NamedTuple):
+@dataclass(frozen=True)
+class Policy:
     """The rules, and how their thresholds follow from the sketches.
 
     A threshold lies ``fence`` times the spread beyond a quartile. A source with fewer than

@@ -164,11 +164,9 @@ class WarcReader(ds.DataSourceReader):
         return planned
 
     def read(self, partition: FileRanges) -> Iterator[pa.RecordBatch]:
-        tests = [(each, _getter(_column_of(each))) for each in self.filters]
-        getters = [_getter(name) for name in self.schema.names]
         has_payload = "payload" in self.schema.names
         rows, n_bytes = [], 0
-        for row, record in self._rows(partition, tests, getters):
+        for row, record in self._rows(partition):
             rows.append(row)
             n_bytes += 512 + (len(record.payload) if has_payload else 0)
             if n_bytes >= _BATCH_BYTES:
@@ -177,9 +175,9 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.record_batch(list(zip(*rows)), self.schema)
 
-    def _rows(
-        self, partition: FileRanges, tests: list, getters: list
-    ) -> Iterator[tuple[list, Record]]:
+    def _rows(self, partition: FileRanges) -> Iterator[tuple[list, Record]]:
+        tests = [(each, _getter(_column_of(each))) for each in self.filters]
+        getters = [_getter(name) for name in self.schema.names]
         store, _ = _open_store(self.path)
         for path, start, end in partition.ranges:
             with io.BufferedReader(store.open_input_file(path), 2**18) as file:
