@@ -91,8 +91,9 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     revisits = records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id")
     revisits = materialize(revisits.select(page_id, "record_type", "record_id"))
-    originals = responses.withColumnRenamed("page_id", "refers_to").drop("record_type").distinct()
-    resolved = Lookup(originals, ["record_id"]).join(revisits, spread_by=["page_id"])
+    revisited = responses.join(revisits.select("record_id").distinct(), "record_id", "semi")
+    originals = revisited.withColumnRenamed("page_id", "refers_to").drop("record_type").distinct()
+    resolved = Lookup(materialize(originals), ["record_id"]).join(revisits, spread_by=["page_id"])
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
 
