@@ -76,6 +76,8 @@ _COMPARISONS = {
 def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session, and let Spark push predicates into it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks Python sources up in the thread's active session, not in the one that is asked.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -88,6 +89,18 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path, min_byte
     assert len({each.headers["warc-record-id"] for each in records_in(unzipped)}) == len(rows)
 
 
+def test_a_second_session_on_another_thread_finds_the_format(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path)
+    pages = session.sql("SELECT 1L AS page_id, 'u' AS url, 'x' AS html")
+
+    def on_a_new_thread(task):
+        with ThreadPoolExecutor(1) as pool:
+            return pool.submit(task).result()
+
+    on_a_new_thread(lambda: archive_pages(pages, folder))
+    assert on_a_new_thread(lambda: read_warc(session, folder)).count() == 1
+
+
 def test_an_empty_table_leaves_an_empty_archive(spark, tmp_path):
     archive_pages(table_of(spark, PAGES, []), str(tmp_path / "new"))
     assert list_archived_pages(spark, str(tmp_path / "new")).isEmpty()
