@@ -4,16 +4,15 @@ import re
 from collections import Counter
 from html import unescape
 
+from millrace.llm.html_regions import Block, Element, is_inserted, names_furniture, place_blocks
+
 BLOCKS = (
-    "array<struct<text: string, n_words: int, link_density: double,"
-    " in_article: boolean, in_furniture: boolean, is_heading: boolean>>"
+    "array<struct<text: string, n_words: int, link_density: double, is_heading: boolean,"
+    " in_article: boolean, in_furniture: boolean, beside_article: boolean>>"
 )
 
-# A form is furniture too, but some sites wrap the whole page in one, article and all.
-_PLAIN, _ARTICLE, _FORM, _FURNITURE = range(4)
-
-# Elements that start a new block, those of them that never hold anything, and those whose content
-# is not text for readers.
+# Elements that start a new block, those of them that never hold anything, those whose content is
+# not text for readers, and those that slip adverts and hidden text into a block.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav "
@@ -21,18 +20,7 @@ _BLOCK_TAGS = frozenset(
 )
 _EMPTY_TAGS = frozenset(["hr", "html", "head", "body"])
 _UNREAD_TAGS = "script|style|title|textarea|noscript|template|iframe|svg|select|button"
-
-# How pages mark what surrounds an article, and the article itself: by element, class, id or role.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disqus foot footer masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-# Class names that begin like this describe a layout or a topic, not the element's own part.
-_DESCRIPTIVE = ("has-", "no-", "with-", "tag-", "category-")
+_INSERT_TAGS = frozenset(["a", "ins", "small", "span"])
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
@@ -42,98 +30,97 @@ _TOKEN = re.compile(
     r"|<!--.*?(?:-->|\Z)|<[^>]*+>?",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display:\s*none""", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#0*+\d{8,}")
 _LEADING_ZEROS = re.compile(r"(?<=&#)0+(?=\d)")
 
 
-def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
+def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool, bool]]:
     """A page's blocks that hold text, in order, with the fields of :data:`BLOCKS`."""
-    blocks, parts, linked_parts = [], [], []
-    elements, in_link = _OpenElements(), False
-
-    def end_block() -> None:
-        if words := "".join(parts).split():
-            density = min(len(" ".join(linked_parts).split()) / len(words), 1.0)
-            blocks.append((" ".join(words), len(words), density, *elements.describe()))
-        parts.clear()
-        linked_parts.clear()
-
+    page = _Page()
     for text, _, closes, tag, attributes in _TOKEN.findall(html.removeprefix("\ufeff")):
         if text:
-            parts.append(_decoded(text) if "&" in text else text)
-            if in_link:
-                linked_parts.append(parts[-1])
-        elif (tag := tag.lower()) in _BLOCK_TAGS:
-            if parts:
-                end_block()
-            if closes:
-                elements.close(tag)
-                in_link = False
-            elif tag not in _EMPTY_TAGS:
-                elements.open(tag, attributes)
-        elif tag == "a":
-            in_link = not closes and "href" in attributes.lower()
-        elif tag == "br":
-            parts.append(" ")
-    end_block()
-    return blocks
+            page.add_text(_decoded(text) if "&" in text else text)
+        elif closes:
+            page.close(tag.lower())
+        elif tag:
+            page.open(tag.lower(), attributes)
+    page.finish()
+    return [
+        (block.text, block.n_words, block.n_linked / block.n_words, block.is_heading, *place)
+        for block, place in zip(page.blocks, place_blocks(page.blocks, page.elements))
+    ]
 
 
-class _OpenElements:
-    """The block elements around the current place, each with the zone that it puts its text in."""
+class _Page:
+    """The blocks and block elements of a page, as far as it has been read."""
 
     def __init__(self):
-        self._stack = [("", _PLAIN)]
-        self._n_open = Counter()
-
-    def describe(self) -> tuple[bool, bool, bool]:
-        """Whether text at this place is in an article, in the page's furniture, and a heading."""
-        tag, zone = self._stack[-1]
-        return zone == _ARTICLE, zone >= _FORM, tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+        self.blocks: list[Block] = []
+        self.elements = [Element("", "", None, 0)]
+        self._innermost = self.elements[0]
+        self._n_open = Counter([""])
+        self._parts, self._linked_parts = [], []
+        self._in_link = False
+        # The tag of an insert whose text is being left out, once for each level of nesting.
+        self._insert: list[str] = []
+
+    def add_text(self, text: str) -> None:
+        if not self._insert:
+            self._parts.append(text)
+            if self._in_link:
+                self._linked_parts.append(text)
 
     def open(self, tag: str, attributes: str) -> None:
+        if tag in _BLOCK_TAGS or ("-" in tag and names_furniture(tag, attributes)):
+            self._end_block()
+            if tag not in _EMPTY_TAGS:
+                self._enter(tag, attributes)
+        elif tag == "br":
+            self._parts.append(" ")
+        elif tag in _INSERT_TAGS:
+            if tag == "a":
+                self._in_link = "href" in attributes.lower()
+            if self._insert[-1] == tag if self._insert else is_inserted(attributes):
+                self._insert.append(tag)
+
+    def close(self, tag: str) -> None:
+        if tag in _BLOCK_TAGS or self._n_open[tag]:
+            self._end_block()
+            self._leave(tag)
+            self._in_link = False
+        elif tag == "a":
+            self._in_link = False
+        if self._insert[-1:] == [tag]:
+            self._insert.pop()
+
+    def finish(self) -> None:
+        self.close("")
+
+    def _end_block(self) -> None:
+        if words := "".join(self._parts).split():
+            n_linked = min(len(" ".join(self._linked_parts).split()), len(words))
+            self.blocks.append(Block(" ".join(words), len(words), n_linked, self._innermost))
+        self._parts, self._linked_parts, self._insert = [], [], []
+
+    def _enter(self, tag: str, attributes: str) -> None:
         # A paragraph ends where any block begins, and an item or a cell where the next one does.
-        if self._stack[-1][0] == "p":
-            self.close("p")
-        if self._stack[-1][0] == tag and tag in ("li", "dd", "dt", "td", "th"):
-            self.close(tag)
-        self._stack.append((tag, _zone_within(tag, attributes, self._stack[-1][1])))
+        if self._innermost.tag == "p":
+            self._leave("p")
+        if self._innermost.tag == tag and tag in ("li", "dd", "dt", "td", "th"):
+            self._leave(tag)
+        self._innermost = Element(tag, attributes, self._innermost, len(self.blocks))
+        self.elements.append(self._innermost)
         self._n_open[tag] += 1
 
-    def close(self, tag: str) -> None:
+    def _leave(self, tag: str) -> None:
         while self._n_open[tag]:
-            closed, _ = self._stack.pop()
-            self._n_open[closed] -= 1
-            if closed == tag:
+            closed, self._innermost = self._innermost, self._innermost.parent
+            closed.end = len(self.blocks)
+            self._n_open[closed.tag] -= 1
+            if closed.tag == tag:
                 return
 
 
-def _zone_within(tag: str, attributes: str, outer: int) -> int:
-    if tag == "main":
-        return _ARTICLE
-    words = _name_words(attributes) if attributes else set()
-    # An article's own header holds its title.
-    is_header = tag == "header" or "header" in words
-    if is_header and outer == _ARTICLE and words.isdisjoint(_FURNITURE_WORDS):
-        return outer
-    if outer == _FURNITURE or is_header or tag in _FURNITURE_TAGS:
-        return _FURNITURE
-    if not words.isdisjoint(_FURNITURE_WORDS) or (attributes and _HIDDEN.search(attributes)):
-        return _FURNITURE
-    if tag == "form":
-        return _FURNITURE if outer == _ARTICLE else _FORM
-    return _ARTICLE if tag == "article" or not words.isdisjoint(_ARTICLE_WORDS) else outer
-
-
-def _name_words(attributes: str) -> set[str]:
-    names = (name for value in _NAMES.findall(attributes) for name in value.strip("\"'").split())
-    own = (name for name in names if not name.startswith(_DESCRIPTIVE))
-    return {word.lower() for name in own for word in _NAME_WORD.findall(name)}
-
-
 def _decoded(text: str) -> str:
     if "&#" in text:
         # Python refuses numbers of thousands of digits, which stand for U+FFFD anyway.

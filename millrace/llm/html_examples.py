@@ -1,7 +1,8 @@
 """A small labelled table of made-up pages, for training when there are no labels of one's own.
 
 The pages come in the three usual styles: with semantic elements, with telling class names, and
-with bare layout elements, where only the blocks' lengths and links give the article away.
+with bare layout elements. Most of the last have no element around the article at all, so that
+only the blocks' lengths and links give it away.
 """
 
 import random
@@ -54,7 +55,9 @@ class _Page:
             self._part("menu", self._links()),
             self._advert(),
         ]
-        article = self._part("article", self._article())
+        article = self._article()
+        if "article" in style or draw.random() < 0.25:
+            article = self._part("article", article)
         teaser = f"<p>{self._words(5, 60)}</p>" if style else ""
         after = [
             self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links()}{teaser}"),

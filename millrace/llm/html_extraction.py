@@ -1,7 +1,7 @@
 """The main text of web pages, from shallow features of their blocks (Kohlschütter, WSDM 2010).
 
 A page is flattened into text blocks. A decision tree judges each by its number of words and its
-link density, by those of its two neighbours, and by what the markup around it claims to be. Only
+link density, by those of its two neighbours, and by the region of the page that it lies in. Only
 the flattening runs in Python; features and tree are Spark expressions, and nothing is shuffled.
 """
 
@@ -15,9 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.llm.batches import chunks
 from millrace.llm.decision_tree import Tree, classify, grow_tree
-from millrace.llm.documents import let, or_empty, use_small_batches
+from millrace.llm.documents import or_empty, use_small_batches
 from millrace.llm.html_blocks import BLOCKS, text_blocks
 
+_FLAGS = ("is_heading", "in_article", "in_furniture", "beside_article")
+
 
 def train_block_classifier(
     labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 8, min_leaf: int = 8
@@ -76,22 +78,12 @@ def _blocks(html: Column) -> Column:
 def _for_each_block(blocks: Column, judge: Callable[[Column, dict[str, Column]], Column]) -> Column:
     """An array of ``judge(block, features)``. A missing neighbour has neither words nor links."""
 
-    def features(index: Column, marks_article: Column) -> dict[str, Column]:
+    def features(index: Column) -> dict[str, Column]:
         found = {
             f"{place}_{measure}": F.coalesce(F.get(blocks, index + step)[measure], F.lit(0))
             for place, step in {"previous": -1, "own": 0, "next": 1}.items()
             for measure in ("n_words", "link_density")
         }
-        block = F.get(blocks, index)
-        flags = {
-            "in_article": block["in_article"],
-            "in_furniture": block["in_furniture"],
-            "is_heading": block["is_heading"],
-            "beside_article": marks_article & ~block["in_article"],
-        }
-        return found | {name: flag.cast("int") for name, flag in flags.items()}
+        return found | {flag: F.get(blocks, index)[flag].cast("int") for flag in _FLAGS}
 
-    return let(
-        F.array_contains(blocks["in_article"], True),
-        lambda marks: F.transform(blocks, lambda block, at: judge(block, features(at, marks))),
-    )
+    return F.transform(blocks, lambda block, index: judge(block, features(index)))

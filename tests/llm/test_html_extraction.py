@@ -71,6 +71,41 @@ def test_layouts_that_the_tree_has_not_seen_give_their_articles(spark, tree):
     assert extract(spark, tree, pages) == [f"Title\n\n{FIRST}\n\nYes.\n\n{SECOND}"] * 3
 
 
+ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+MENU, THREAD = f"<ul>{LINKS}</ul>", f"<div><p>{COMMENT}</p></div>" * 4
+MISLEADING = {
+    "a wrapper named like a sidebar": f"<div class=content-sidebar><article>{ARTICLE}</article>"
+    f"<aside>{COMMENT}</aside></div>",
+    "an article named like comments": f"<article class='post comments-open'>{ARTICLE}</article>"
+    f"<div id=comments><article>{THREAD}</article></div>",
+    "a menu that never closes": f"<nav>{MENU}<article>{ARTICLE}</article><footer>{COMMENT}",
+    "a titled box in a sidebar": f"<div class=sidebar-content><h1>About</h1><p>{COMMENT}</div>"
+    f"<div>{ARTICLE}</div>",
+    "inserts within blocks": f"<article><h1>Title</h1><p>{FIRST}<span class=ad><span>Buy</span> now"
+    f"</span></p><ins class=adsbygoogle>{COMMENT}</ins><p>Y<span hidden>no</span>es.<p>{SECOND}",
+    "custom elements": f"<cookie-banner>{COMMENT}</cookie-banner><article>{ARTICLE}"
+    f"<newsletter-signup>{COMMENT}</newsletter-signup></article>",
+    "more than the article in main": f"<main><p>{COMMENT}<article>{ARTICLE}</article>{THREAD}",
+    "teasers": f"<article>{ARTICLE}</article><article><h2>More</h2><p>{COMMENT}</article>",
+    "comments known by their heading": f"<div>{ARTICLE}</div><div><h3>4 Comments</h3>{THREAD}",
+    "notices without a name": f"<div>{COMMENT}</div>{MENU}<div>{ARTICLE}</div><p>{prose(4, 30)}",
+    "a table for a layout": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{COMMENT}</table>",
+    "a headline above the marked text": f"{MENU}<h1>Title</h1><div class=entry><p>{FIRST}<p>Yes."
+    f"<p>{SECOND}</div><p>{COMMENT}",
+    "an article in parts": f"<div class=story><h1>Title</h1><p>{FIRST}<p>Yes.</div><p>{COMMENT}"
+    f"<div class=story><p>{SECOND}</div>",
+    "bare sections": f"<div><section><h1>Title</h1><p>{FIRST}</section>"
+    f"<section><p>Yes.<p>{SECOND}</section></div><p>{COMMENT}",
+    "a lead apart from the body": f"<article><div class=post-lead><h1>Title</h1><p>{FIRST}</div>"
+    f"<div class=post-body><p>Yes.<p>{SECOND}</div></article><p>{COMMENT}",
+}
+
+
+def test_misleading_markup_neither_loses_the_article_nor_adds_to_it(spark, tree):
+    found = dict(zip(MISLEADING, extract(spark, tree, MISLEADING.values())))
+    assert found == dict.fromkeys(MISLEADING, f"Title\n\n{FIRST}\n\nYes.\n\n{SECOND}")
+
+
 def test_held_out_examples_are_nearly_all_exact(spark, tree):
     held_out = example_pages(spark, 800).exceptAll(example_pages(spark))
     extracted = extract_main_text(held_out, tree)
