@@ -85,8 +85,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
             )
 
         names = F.filter(F.transform(found, _classified), lambda each: each["kind"] == "name")
-        words = F.array_distinct(F.split(F.array_join(names["value"], " "), "[ -]"))
-        return let(F.when(F.size(names) > 0, F.array_join(words, "|")), numbered)
+        words = F.regexp_extract_all(F.array_join(names["value"], " "), F.lit(pii_names.WORD), 0)
+        return let(F.when(F.size(names) > 0, F.array_join(F.array_distinct(words), "|")), numbered)
 
     found = F.regexp_extract_all("text", _mention_pattern(F.lit(None)), 0)
     mentions = docs.select(doc_key(), F.inline(let(found, with_bare_names)))

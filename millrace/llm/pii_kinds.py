@@ -17,6 +17,24 @@ _MAILBOX = rf"[\w{_CASED}][\w{_CASED}.%+-]{{0,254}}+"
 _DOMAIN = rf"(?:[\w{_CASED}-]++\.){{1,9}}[{_CASED}]{{2,}}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
+_HEX_PAIR = r"\p{XDigit}{2}"
+
+# What English, French, Spanish and German addresses call a street.
+_STREET = {
+    "en": "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Terrace",
+    "fr": "[Rr]ue|[Aa]venue|[Bb]oulevard|[Ii]mpasse|[Qq]uai",
+    "es": "Calle|Avenida|Plaza|Paseo",
+    "de": r"straße|strasse|str\.|gasse|allee",
+}
+_HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
+_STREET_NAME = r"\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){0,2}"
+_OF = "(?:de la |de |des |du |del )?"
+_ADDRESS = (
+    rf"{_HOUSE} {_STREET_NAME} (?:{_STREET['en']})"
+    rf"|{_HOUSE},? (?:{_STREET['fr']}) {_OF}{_STREET_NAME}"
+    rf"|(?=\p{{Lu}})(?:(?:{_STREET['es']}) {_OF}{_STREET_NAME},?"
+    rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET['de']})) {_HOUSE}"
+)
 
 # A mention neither begins nor ends inside a word. Scripts without spaces may touch it.
 OUTSIDE_WORD_BEFORE = rf"(?<![\w{_CASED}])"
@@ -92,6 +110,10 @@ def _with_layout_of(surface: Column, surrogate: Column) -> Column:
     return F.array_join(F.zip_with(separators, characters, lambda a, b: F.concat_ws("", a, b)), "")
 
 
+def _with_layout_and_case_of(surface: Column, surrogate: Column) -> Column:
+    return _in_case(surface, F.lower(_with_layout_of(F.upper(surface), surrogate)))
+
+
 def _scrambled(identity: Column, _: Column, draw: Draw) -> Column:
     return draw.scramble(identity)
 
@@ -161,6 +183,20 @@ def _name(identity: Column, role: Column, draw: Draw) -> Column:
     return pii_names.made_up_name(identity, role, draw.pick, n_syllables=2 + draw.attempt // 2)
 
 
+def _address(identity: Column, role: Column, draw: Draw) -> Column:
+    """Another house in a made-up street. The word for a street, and thus the language, stays."""
+
+    def replaced(part: Column, index: Column) -> Column:
+        own = draw._replace(seed=F.concat(draw.seed, index.cast("string")))
+        house = F.concat(own.pick("123456789", F.lit(-1)), own.scramble(F.substr(part, F.lit(2))))
+        is_name = part.rlike(rf"\A(?!(?:{'|'.join(_STREET.values())})\z)\p{{Lu}}")
+        name = F.initcap(_name(part, role, own))
+        return F.when(part.rlike(r"\A\d"), house).when(is_name, name).otherwise(part)
+
+    parts = F.split(identity, f"(?<=[ -])|(?=[ ,-]|(?:{_STREET['de']}) )")
+    return F.array_join(F.transform(parts, replaced), "")
+
+
 _SECRET_SETTING = (
     r"""(?=[\w-]{3,60}+["']? ?[:=])[\w-]*?"""
     r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
@@ -174,6 +210,7 @@ KINDS = {
             _SECRET_SETTING: r"""[^\s"']{3,}[\p{L}\d]""",
             "AKIA|ASIA": r"[A-Z\d]{16}",
             "(?i:gh[opsu]_|github_pat_|sk-|[rs]k_live_|xox[abp]-)|AIza": r"[\w-]{19,}\p{Alnum}",
+            "eyJ": r"[\w-]{8,999}+\.[\w-]{8,}+\.[\w-]{8,}\p{Alnum}",
             "Bearer ": r"[\w.+/-]{19,}\p{Alnum}",
             r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s++": r"[\p{Alnum}+/\s]{39,}\p{Alnum}",
         },
@@ -208,6 +245,12 @@ KINDS = {
         F.lower,
         _with_case_of,
     ),
+    "mac": Kind(
+        {"": f"{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})"},
+        _scrambled,
+        lambda surface: _without_layout(F.upper(surface)),
+        _with_layout_and_case_of,
+    ),
     "phone": Kind(
         {
             r"(?:\+?1[ .-]?)?": r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
@@ -218,6 +261,7 @@ KINDS = {
         _without_layout,
         _with_layout_of,
     ),
+    "address": Kind({"": _ADDRESS}, _address),
     "name": Kind(
         {pii_names.TITLE: pii_names.AFTER_TITLE, "": pii_names.FULL_NAME},
         _name,

@@ -69,36 +69,39 @@ _POOLS = [
 ]
 _GENDER_OF = {name.lower(): gender for gender, names in _POOLS for name in names}
 
-_WORD = r"(?:Ma?c|O')?\p{Lu}\p{Ll}++"
-_NAME = rf"{_WORD}(?:-{_WORD})?"
+WORD = r"(?:Ma?c|O')?\p{Lu}\p{Ll}++"
+_NAME = rf"{WORD}(?:-{WORD})?"
 _GIVEN = "|".join(re.escape(name) for _, names in _POOLS for name in names)
+# Initials and particles tell too little to be replaced, but a name goes on behind them.
+_LINK = r"(?:\p{Lu}\. ){0,2}(?:v[ao]n (?:de[nr]? )?|de (?:la )?|del |d[ai] )?"
+_REST = rf"{_NAME}(?: {_LINK}{_NAME})?"
 # The lookaheads spare nearly all words the comparison with each title and given name.
-TITLE = rf"(?=\p{{L}}{{2,8}}+\.? \p{{Lu}})(?:(?:{'|'.join(_TITLES.values())}) ){{1,3}}"
-AFTER_TITLE = rf"{_NAME}(?: {_NAME})?"
-FULL_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++[ -]\p{{Lu}})(?:(?:{_GIVEN})[ -]){{1,3}}{_NAME}"
+TITLE = rf"(?=\p{{L}}{{2,8}}+\.? [\p{{Lu}}vd])(?:(?:{'|'.join(_TITLES.values())}) ){{1,3}}{_LINK}"
+FULL_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++[ -][\p{{Lu}}vd])(?:(?:{_GIVEN})[ -]){{1,3}}{_LINK}{_REST}"
+AFTER_TITLE = f"{FULL_NAME}|{_REST}"
 
 _FEMININE_SURNAME = "(?<=ов|ев|ин)а$"
 
 
 def name_parts(name: Column, title: Column) -> Column:
-    """A name's words, each as its ``surface`` with the separator after it, and its ``role``."""
+    """A name's words, each as its ``surface`` with all up to the next word, and its ``role``."""
     by_title = F.coalesce(
         *(F.when(title.rlike(f"^(?:{titles}) "), role) for role, titles in _TITLES.items())
     )
-    first_word = F.lower(F.regexp_extract(name, r"^[^ -]+", 0))
+    first_word = F.lower(_first_word(name))
     gender = F.coalesce(_looked_up(_GENDER_OF, first_word), by_title)
-    n_given = F.regexp_count(F.regexp_extract(name, "^.* ", 0), F.lit("[ -]"))
+    n_given = F.regexp_count(F.regexp_extract(name, "^.* ", 0), F.lit(WORD))
 
     def part(surface: Column, index: Column) -> Column:
         role = F.when(index < n_given, gender).when((n_given > 0) | (title != ""), "surname")
         return F.struct(surface.alias("surface"), role.alias("role"))
 
-    return F.transform(F.split(name, "(?<=[ -])"), part)
+    return F.transform(F.split(name, f"(?<=[ -])(?={WORD})"), part)
 
 
 def name_identity(surface: Column) -> Column:
     """A name in lower case. The feminine form of a Russian surname counts as the masculine."""
-    word = F.lower(F.rtrim(surface, F.lit(" -")))
+    word = F.lower(_first_word(surface))
     family = F.regexp_replace(word, _FEMININE_SURNAME, "")
     return F.when(word.isin(list(_GENDER_OF)), word).otherwise(family)
 
@@ -136,11 +139,15 @@ def made_up_name(
 
 def written_name(surface: Column, surrogate: Column) -> Column:
     """A surrogate name with the capital, the gender ending and the separator of a mention."""
-    word = F.rtrim(surface, F.lit(" -"))
+    word = _first_word(surface)
     ending = F.when(word.rlike(_FEMININE_SURNAME) & surrogate.endswith("ов"), "а").otherwise("")
     return F.concat(F.initcap(surrogate), ending, F.substr(surface, F.length(word) + 1))
 
 
+def _first_word(text: Column) -> Column:
+    return F.regexp_extract(text, "^[^ -]+", 0)
+
+
 def _looked_up(table: dict[str, str], key: Column) -> Column:
     pairs = ",".join(f"{name}:{value}" for name, value in table.items())
     return F.try_element_at(F.str_to_map(F.lit(pairs)), key)

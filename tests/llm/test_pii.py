@@ -29,16 +29,27 @@ VALUES = {
     "token": ('auth_token = "', "0123456789abcdef0123456789abcdef"),
     "password": ("password=", "Tr0ub4dor&3"),
     "access key": ("AKIA", "MADEUPFORTESTS42"),
+    "web token": ("eyJ", "madeUpHeader9.madeUpClaims0.made-Up_Signature"),
 }
 NAMES = {
     "english": "Mary Stone met John Stone. Then Mrs. Stone left, and Mary's dog, not Stonehenge.",
     "unknown": "so Mrs. Zelda Brook-Hill told Dr. Stone about Zelda",
     "russian": "Иван Петров и Ольга Петрова",
     "greek": "Ελένη Παππά",
+    "linked": "John F. Quill, Mr. van der Holm and Mary Ann Evers; der Holm, F. and Evers",
 }
+# Each text, and what must become of it.
+PLACES = {
+    "at 221B Old Mill Street, 221B Old Mill Street": r"at ([1-9]\d\d[A-Z] \w+ner \w+ner Street), \1",
+    "au 12, rue de la Mill": r"au [1-9]\d, rue de la [A-Z]\w+ner",
+    "en Calle Mill, 5": r"en Calle [A-Z]\w+ner, [1-9]",
+    "in der Millstraße 7a": r"in der [A-Z]\w+nerstraße [1-9][a-z]",
+}
+DEVICE = "00:00:5E:00:53:AF is 00-00-5e-00-53-af"
 HARMLESS = [
     "Version 2.0.1 of 2023-10-25 at 12:30:45 cost $1,234,567.89 in 1698235200000 ms",
     "1.2.3.4.5 and 999.1.1.1, the token: ring, std::vector, a@b, Stone Age, Mary said. New York",
+    "Wall Street fell 3 points, Route 66 is a road, Maria drove 12 Miles, Paul von dort, 10:20:30",
 ]
 
 
@@ -66,7 +77,7 @@ def replaced(spark, texts, key=KEY):
 @pytest.fixture(scope="module")
 def results(spark):
     texts = {name: f"so 見{lead}{value}!! {lead}{value}" for name, (lead, value) in VALUES.items()}
-    texts |= NAMES
+    texts |= NAMES | {text: text for text in [*PLACES, DEVICE]}
     return dict(zip(texts, replaced(spark, texts.values())))
 
 
@@ -114,6 +125,22 @@ def test_names_keep_gender_script_and_who_is_who(results):
     assert woman in pool("Greek", "female") and re.fullmatch("[Α-ω]+", family)
 
 
+def test_a_name_goes_on_behind_initials_particles_and_middle_names(results):
+    names = r"\w+ F\. \w+ner, Mr\. van der (\w+ner) and \w+ \w+na (\w+ner); der \1, F\. and \2"
+    assert re.fullmatch(names, results["linked"])
+
+
+@pytest.mark.parametrize("text", PLACES)
+def test_an_address_moves_to_a_made_up_street_of_its_language(results, text):
+    assert re.fullmatch(PLACES[text], results[text])
+
+
+def test_spellings_of_a_hardware_address_share_a_surrogate(results):
+    loud, quiet = results[DEVICE].split(" is ")
+    assert re.fullmatch(r"[\dA-F]{2}(:[\dA-F]{2}){5}", loud) and loud not in DEVICE
+    assert quiet == loud.lower().replace(":", "-")
+
+
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_not_real(spark, as_if_large):
     addresses = [".".join(f"{n:04}") for n in range(1_500)]
     new = replaced(spark, [" ".join(addresses), *[addresses[7]] * 1_500])
