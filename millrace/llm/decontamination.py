@@ -31,7 +31,7 @@ from millrace.llm.batches import (
     ranges,
 )
 from millrace.llm.documents import beside_findings, doc_key, let, use_small_batches
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import Lookup
 from millrace.sources.scratch import materialize
 
 # Words consist of ASCII letters and digits and of anything beyond ASCII.
@@ -94,9 +94,8 @@ def find_contamination(
     in_order = F.sort_array(F.collect_set(passage))
     passages = matches.groupBy("doc_key").agg(in_order.alias("passages"))
     items = (
-        matches.select("doc_key", "words")
-        .distinct()
-        .join(broadcast_if_small(windows), "words")
+        Lookup(windows, ["words"])
+        .join(matches.select("doc_key", "words").distinct(), spread_by=["doc_key"], how="inner")
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -207,7 +206,8 @@ def _verified(probes: DataFrame, prefixes: DataFrame, matching: Matching) -> Dat
         is_match = passage == F.col("words")
 
     return (
-        probes.join(broadcast_if_small(prefixes), "token")
+        Lookup(prefixes, ["token"])
+        .join(probes.where("token IS NOT NULL"), spread_by=["doc_key", "position"], how="inner")
         .where(long_enough)
         .withColumn("start", F.explode(starts))
         .where((n_possible >= n_needed) & is_match)

@@ -8,7 +8,7 @@ import pytest
 
 from millrace.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows
-from tests.support import assert_rows, rows_of, table_of
+from tests.support import assert_rows, physical_plan, rows_of, table_of
 
 # Made-up items: long and short ones, some with a common opening, and repeated and null rows.
 ITEMS = [(n, prose(1_000 + n, 12 + 3 * n)) for n in range(8)]
@@ -86,6 +86,15 @@ def test_only_contaminated_rows_go_even_without_broadcasts(spark, benchmark, as_
     assert_rows(kept, rows_of(with_clashing_columns(documents(spark, clean))))
 
 
+def test_a_passage_in_most_documents_is_found_in_each_without_broadcasts(
+    spark, benchmark, as_if_large
+):
+    rows = [(n, f"{n} {ITEMS[1][1] if n % 5 else 'clean'}") for n in range(3_000)]
+    found = find_contamination(documents(spark, rows), benchmark)
+    assert "_salt" in physical_plan(found)
+    assert_rows(found, plain_contamination(rows, Matching()))
+
+
 def test_empty_tables_match_nothing(spark, benchmark):
     docs = documents(spark, [(1, "one two")])
     assert_rows(find_contamination(docs, benchmark.limit(0)), [(1, 2, (), 0, ())])
