@@ -17,6 +17,7 @@ from millrace.llm.documents import let, or_empty
 # Escaping adds a backslash after a marker's first character. The first level escapes nothing, the
 # second the markers in a text, and the third also what already looks like an escaped marker.
 _ESCAPE_LEVELS = range(3)
+_SEGMENT_TURNS = 1024
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     trained_role: str = "assistant",
-    segment_turns: int | None = 1024,
+    segment_turns: int | None = _SEGMENT_TURNS,
 ) -> DataFrame:
     """Render rows of ``(conv_id, turn, role, text)`` in the order of their turns.
 
@@ -88,10 +89,9 @@ def format_conversations(
     an empty table gives an empty result.
     """
     source = F.struct(*(F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")))
-    segment = F.floor(F.col("turn") / segment_turns) if segment_turns else F.lit(0).cast("long")
     rendered = turns.select("conv_id", "turn", source.alias("source")).select(
         "conv_id",
-        segment.alias("segment"),
+        segment_of_turn(segment_turns).alias("segment"),
         "turn",
         _escaped_until_identical(F.col("source"), template).alias("rendered"),
         (F.col("source.role") == trained_role).alias("is_trained"),
@@ -138,6 +138,11 @@ def format_conversations(
     )
 
 
+def segment_of_turn(segment_turns: int | None = _SEGMENT_TURNS) -> Column:
+    """The segment that a row's ``turn`` is formatted in."""
+    return F.floor(F.col("turn") / segment_turns) if segment_turns else F.lit(0).cast("long")
+
+
 def masked_texts(formatted: Column, loss_mask: Column, template: Template = Template()) -> Column:
     """The texts that a loss mask covers, unescaped."""
 

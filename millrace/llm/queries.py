@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe import Codec
-from millrace.llm.chat import Template, format_conversations, masked_texts
+from millrace.llm.chat import Template, format_conversations, masked_texts, segment_of_turn
 from millrace.llm.decontamination import find_contamination
 from millrace.llm.html_examples import example_pages
 from millrace.llm.html_extraction import extract_main_text, train_block_classifier
@@ -19,6 +19,7 @@ from millrace.llm.quality import judge_quality
 from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.suffix_dedup import remove_repeats
 from millrace.llm.warc import archive_pages, list_archived_pages
+from millrace.operators.joins import Lookup
 from millrace.sources.scratch import shared_storage
 
 
@@ -90,23 +91,37 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that are read back.
 
-    One digest covers a whole conversation, so each is formatted as a single row.
+    Long conversations are formatted and parsed in segments, side by side. As SHA-256 cannot be
+    computed in parts, the texts read back from these then meet for their digests. Of a conversation
+    in one segment, only the digests are shuffled again.
     """
-    formatted = F.col("formatted")
-    read_back = format_conversations(turns, segment_turns=None).select(
-        "conv_id",
+    # Within a struct, a null id equals a null id.
+    key, formatted = F.struct("conv_id").alias("key"), F.col("formatted")
+    n_segments = turns.select(key, segment_of_turn()).distinct().groupBy("key").count()
+    split = Lookup(n_segments.where("count > 1"), ["key"])
+    read_back = format_conversations(turns).select(
+        key,
+        "segment",
         Template().parse(formatted).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_mask")), "").alias("trained"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        F.length(formatted).alias("formatted_chars"),
     )
+    is_split = F.col("count").isNotNull()
+
+    def digest(text: Column) -> Column:
+        part = F.when(is_split, text).otherwise(_sha256(text)).alias("part")
+        in_order = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", part)))
+        whole = F.array_join(in_order["part"], "")
+        return F.when(F.bool_or(is_split), _sha256(whole)).otherwise(whole)
+
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        _count(F.col("turns")).alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        _sha256(F.col("trained")).alias("loss_sha256"),
-        "formatted_chars",
+    conversations = split.join(read_back, spread_by=["segment"]).groupBy("key.conv_id")
+    return conversations.agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        digest(F.col("trained")).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
 
 

@@ -12,7 +12,7 @@ from millrace.llm import queries
 from millrace.queries.expected import expected_sql
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_simhash import close_pairs, components, plain_fingerprint
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of, table_of
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,28 @@ def test_token_digests(spark, folder, texts):
     assert_rows(queries.token_digests(spark, folder), expected)
 
 
+def test_digests_cover_whole_conversations_however_many_segments_they_have(spark):
+    # Made-up turns: one conversation holds most of them, and one has no id.
+    roles = "user", "assistant"
+    conversations = {
+        1: [(n, roles[n % 2], f"é{n}") for n in range(-5, 5_000)],
+        None: [(3, "assistant", "first"), (None, "assistant", "last")],
+        2: [(0, "user", "")],
+    }
+
+    def digests(turns):
+        spoken = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        trained = "".join(text for _, role, text in turns if role == "assistant")
+        n_formatted = len(spoken) + len(turns) * len("<|im_start|><|im_end|>")
+        return len(turns), sha256(spoken), len(trained), sha256(trained), n_formatted
+
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    table = table_of(spark, "conv_id long, turn long, role string, text string", rows)
+    expected = [(conv_id, *digests(turns)) for conv_id, turns in conversations.items()]
+    assert_rows(queries.conversation_digests(table), expected)
+    assert queries.conversation_digests(table.limit(0)).isEmpty()
+
+
 def test_quality_verdicts(spark, folder, texts):
     counts = {doc_id: plain_counts(text)[:5] for doc_id, text in texts.items()}
     expected = [(n, *own, own[0] < 50 or 2 * own[4] > own[0]) for n, own in counts.items()]
