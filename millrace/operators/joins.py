@@ -32,7 +32,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 class Lookup:
-    """A table with at most one row per key, to be joined to many rows.
+    """A table with one or a few rows per key, to be joined to many rows.
 
     Its size is measured once. A small table is broadcast; a larger one is joined by
     :func:`salted_join`, so that neither its growth nor a hot key can overload a task. Measuring
@@ -54,7 +54,7 @@ class Lookup:
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    """Join a table with one row per key, splitting each hot key by a hash of ``spread_by``.
+    """Join a table with few rows per key, splitting each hot key by a hash of ``spread_by``.
 
     A first pass over the rows' keys finds the hot ones, and only their table rows are copied.
     That pass decides how the work is spread, never what the result is.
