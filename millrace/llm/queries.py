@@ -20,7 +20,7 @@ from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.suffix_dedup import remove_repeats
 from millrace.llm.warc import archive_pages, list_archived_pages
 from millrace.operators.joins import Lookup
-from millrace.sources.scratch import shared_storage
+from millrace.sources.scratch import materialize, shared_storage
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     # Within a struct, a null id equals a null id.
     key, formatted = F.struct("conv_id").alias("key"), F.col("formatted")
     n_segments = turns.select(key, segment_of_turn()).distinct().groupBy("key").count()
-    split = Lookup(n_segments.where("count > 1"), ["key"])
+    split = Lookup(materialize(n_segments.where("count > 1")), ["key"])
     read_back = format_conversations(turns).select(
         key,
         "segment",
