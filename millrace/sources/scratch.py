@@ -14,6 +14,14 @@ from millrace.sources.storage import Storage
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # Nothing reads a stored step's shuffles again, yet they would stay until a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# On a mounted folder, Hadoop adds a checksum file to each file and, without its native library,
+# starts a process for each. The checksums of Parquet's own pages serve as well.
+_PAGE_CHECKSUMS_ONLY = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.write-checksum.enabled": "true",
+}
+_VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
 
 
 def shared_storage(spark: SparkSession) -> Storage:
@@ -47,8 +55,9 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     loss of any executor. Unlike ``checkpoint()`` it keeps column pruning and size statistics.
     """
     spark = rows.sparkSession
-    path = write_scratch(spark, rows.write.partitionBy(*partition_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    writer = rows.write.options(**_PAGE_CHECKSUMS_ONLY).partitionBy(*partition_by)
+    path = write_scratch(spark, writer)
+    return spark.read.schema(rows.schema).options(**_VERIFY_PAGES).parquet(path)
 
 
 @contextmanager
