@@ -6,9 +6,12 @@ import struct
 import sys
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from functools import cached_property
 from typing import BinaryIO
 
+import pyarrow as pa
+
 _RECORD_END = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_OR_ZLIB = zlib.MAX_WBITS | 32
@@ -68,16 +71,16 @@ class Record:
 
     @cached_property
     def payload(self) -> bytes:
-        """The content without HTTP's headers and codings. A coding that is broken stays on."""
+        """The content without HTTP's headers and codings. A broken or unknown coding stays on."""
         _, http = self.http
         body, self.n_unread = self._stream.read(self.n_unread), 0
         self._stream.verify()
         try:
             if "chunked" in http.get("transfer-encoding", "").lower():
                 body = _without_chunks(body)
-            if http.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-                return zlib.decompress(body, _GZIP_OR_ZLIB)
-        except (ValueError, zlib.error):
+            for coding in reversed(http.get("content-encoding", "").lower().split(",")):
+                body = _without_coding(body, coding.strip())
+        except (OSError, ValueError, zlib.error):
             pass
         return body
 
@@ -211,6 +214,24 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in fields if colon}
 
 
+def _without_coding(body: bytes, coding: str) -> bytes:
+    match coding:
+        case "" | "identity":
+            return body
+        case "gzip" | "x-gzip":
+            return zlib.decompress(body, _GZIP_OR_ZLIB)
+        case "deflate":
+            # Some servers leave out the zlib wrapper that this name stands for.
+            with suppress(zlib.error):
+                return zlib.decompress(body, _GZIP_OR_ZLIB)
+            return zlib.decompress(body, -zlib.MAX_WBITS)
+        case "br":
+            return pa.CompressedInputStream(pa.BufferReader(body), "brotli").read()
+        case "zstd":
+            return pa.CompressedInputStream(pa.BufferReader(body), "zstd").read()
+    raise ValueError(f"unknown content coding {coding}")
+
+
 def _without_chunks(body: bytes) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while size := int(stream.readline().partition(b";")[0], 16):

@@ -6,9 +6,11 @@ import hashlib
 import io
 import random
 import re
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,25 @@ def test_payloads_are_decoded_however_many_others_are_skipped(packing, step):
     assert payloads == [payload for _, payload in cases[::step]]
 
 
+@pytest.mark.parametrize(
+    ("coding", "encode"),
+    [
+        (b"identity", bytes),
+        (b"deflate", zlib.compress),
+        (b"deflate", lambda page: zlib.compress(page, wbits=-zlib.MAX_WBITS)),
+        (b"br", lambda page: pa.compress(page, "brotli", asbytes=True)),
+        (b"zstd", lambda page: pa.compress(page, "zstd", asbytes=True)),
+        (b"gzip, BR", lambda page: pa.compress(gzip.compress(page), "brotli", asbytes=True)),
+        (b"gzip, unknown", bytes),
+    ],
+)
+def test_content_codings_come_off_unless_they_are_broken(coding, encode):
+    page, header = prose(0, 20_000).encode(), b"Content-Encoding: %s\r\n" % coding
+    bodies = [encode(page), encode(page)[:-50], b""]
+    found = records_in(b"".join(response(header, body) for body in bodies))
+    assert [record.payload for record in found] == [page, *bodies[1:]]
+
+
 @pytest.mark.parametrize("packing", PACKINGS)
 def test_a_cut_file_is_noticed(packing):
     content = PACKINGS[packing]([response(b"", random.Random(0).randbytes(9_000))])
