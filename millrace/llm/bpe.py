@@ -135,7 +135,7 @@ def _encoded(
         words, firsts = _words(chunk)
         words = words.dictionary_encode()
         is_known, known = lexicon.look_up(words.dictionary)
-        unseen = vocabulary.encode_words(words.dictionary.filter(~is_known).to_numpy(False))
+        unseen = vocabulary.encode_words(words.dictionary.filter(~is_known))
         yield join_lists(interleave(is_known, known, unseen).take(words.indices), firsts)
 
 

@@ -11,6 +11,7 @@ from pyarrow import compute
 from tokenizers import Tokenizer
 
 from millrace.llm.batches import as_lists, borders_of, flat_bytes
+from millrace.llm.latin_words import FIRST_COMBINING_MARK, LatinSplitter
 
 # The split pattern that the format's ByteLevel step stands for.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -29,8 +30,6 @@ _INVISIBLE = [byte for byte in range(256) if byte not in _VISIBLE]
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
     chr(0x100 + index): byte for index, byte in enumerate(_INVISIBLE)
 }
-# Below the combining marks, text is always in NFC and all versions of Unicode agree.
-_FIRST_COMBINING_MARK = "\u0300"
 # Longer pieces are merged one at a time with a heap, as side by side they take quadratic time.
 _MAX_SIDE_BY_SIDE_BYTES = 48
 
@@ -53,6 +52,7 @@ class Vocabulary:
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._latin = LatinSplitter(self._marks_word_ends, self._special_ids)
 
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
         spelled = sorted(_BYTE_OF, key=_BYTE_OF.get)
@@ -70,8 +70,31 @@ class Vocabulary:
         as_bytes = _bytes_of if self._joins_bytes else str.encode
         self._tokens = pa.array([as_bytes(names.get(each, "")) for each in range(max(names) + 1)])
 
-    def encode_words(self, words: Sequence[bytes]) -> pa.ListArray:
+    def encode_words(self, words: Sequence[bytes] | pa.Array) -> pa.ListArray:
         """The ids of each word: it is normalised and split into pieces, and these are merged."""
+        words = pa.array(words, pa.binary())
+        is_plain = self._latin.accepts(words)
+        pieces, borders = self._latin.split(words.filter(is_plain))
+        distinct = pieces.dictionary_encode()
+        plain = join_lists(self._merge(distinct.dictionary).take(distinct.indices), borders)
+        others = self._encode_one_by_one(words.filter(~is_plain).to_pylist())
+        return interleave(is_plain, plain, others)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, special tokens included. Unknown ids are skipped.
+
+        A vocabulary without a decoder gives its tokens as it spells them, with spaces between.
+        """
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        is_known = (flat >= 0) & (flat < len(self._tokens))
+        borders = borders_of(is_known)[borders_of(ids.value_lengths().fill_null(0).to_numpy())]
+        tokens = as_lists(self._tokens.take(flat[is_known]), np.diff(borders))
+        if not self._joins_bytes:
+            return compute.binary_join(tokens, b" ").cast(pa.string())
+        joined = compute.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+    def _encode_one_by_one(self, words: Sequence[bytes]) -> pa.ListArray:
         pieces, n_pieces, special_ids = [], [], {}
         may_be_special = self._special.search(b" ".join(words).decode(errors="replace"))
         for word in words:
@@ -89,22 +112,8 @@ class Vocabulary:
         choices = pa.concat_arrays([merged, pa.array(list(special_ids.values()), merged.type)])
         return join_lists(choices.take(choice), borders_of(n_pieces))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids, special tokens included. Unknown ids are skipped.
-
-        A vocabulary without a decoder gives its tokens as it spells them, with spaces between.
-        """
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        is_known = (flat >= 0) & (flat < len(self._tokens))
-        borders = borders_of(is_known)[borders_of(ids.value_lengths().fill_null(0).to_numpy())]
-        tokens = as_lists(self._tokens.take(flat[is_known]), np.diff(borders))
-        if not self._joins_bytes:
-            return compute.binary_join(tokens, b" ").cast(pa.string())
-        joined = compute.binary_join(tokens, b"").to_pylist()
-        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
-
     def _pieces(self, text: str) -> list[str] | list[bytes]:
-        if text.isascii() or max(text) < _FIRST_COMBINING_MARK:
+        if text.isascii() or max(text) < FIRST_COMBINING_MARK:
             return self._split.findall(text.lower() if self._marks_word_ends else text)
         text = self._normalizer.normalize_str(text) if self._normalizer else text
         return [_bytes_of(piece) for piece, _ in self._pre_tokenizer.pre_tokenize_str(text)]

@@ -73,6 +73,20 @@ def test_every_latin_character_is_treated_as_the_library_does(vocabulary, librar
     assert found.to_pylist() == [library_ids(library, word) for word in words]
 
 
+@pytest.mark.parametrize("form", ["{0}", " {0}", "{0} ", " A{0}{0}12{0}!?{0}é", "{0}½²{0}"])
+def test_words_split_in_bulk_are_treated_as_the_library_does(vocabulary, library, form):
+    words = [form.format(each) for each in map(chr, range(0x380))]
+    found = vocabulary.encode_words([word.encode() for word in words])
+    assert found.to_pylist() == [library_ids(library, word) for word in words]
+
+
+def test_invalid_bytes_do_not_disturb_the_words_around_them(vocabulary, library):
+    # Broken UTF-8, made up for the test.
+    words = [b" cut\xc3", b"\xa9rest", b"", b" Whole", b"\xc1\x81", b"\xff", b" "]
+    expected = [library_ids(library, word.decode(errors="replace")) for word in words]
+    assert vocabulary.encode_words(words).to_pylist() == expected
+
+
 @pytest.mark.parametrize("lexicon_words", [0, 500])
 def test_whole_texts_go_both_ways_as_in_the_library(spark, vocabulary, library, lexicon_words):
     spaces = "a  b \n c\u00a0 \u00a0d \u2003 e\n\n f  \u0301 ¡g …h "
