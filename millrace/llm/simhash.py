@@ -19,12 +19,12 @@ from xxhash import xxh64_intdigest
 from millrace.llm.batches import (
     ASCII_LOWER,
     NOT_SPACE,
+    as_binary,
     as_lists,
     borders_of,
     bucket_of,
     changes,
     chunks,
-    equal_runs,
     find_runs,
     flat_bytes,
     ranges,
@@ -104,6 +104,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     ball = _Ball(max_distance)
     n_buckets = int(fingerprints.count() * ball.mean_size) // _VARIANTS_PER_BUCKET + 1
+    if n_buckets > n_shuffle_tasks(fingerprints):
+        # All tasks would wait for the few that got one bucket more.
+        n_buckets += -n_buckets % n_shuffle_tasks(fingerprints)
     step = max(1, int(2 * _VARIANTS_PER_BUCKET / ball.mean_size))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,9 +223,9 @@ def _pack(variants: np.ndarray, flips: np.ndarray, n_buckets: int) -> pa.RecordB
     """One row for the variants of each bucket, as a row for each would triple the shuffle."""
     buckets = bucket_of(variants, n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
-    variants, flips = variants[order], flips[order]
-    blocks = [
-        {"bucket": bucket, "variants": variants[rows].tobytes(), "flips": flips[rows].tobytes()}
-        for bucket, rows in equal_runs(buckets[order])
-    ]
-    return pa.RecordBatch.from_pylist(blocks)
+    borders = np.append(np.flatnonzero(changes(buckets[order])), len(order))
+    blocks = {
+        name: as_binary(values[order].view(np.uint8), borders * values.itemsize).cast(pa.binary())
+        for name, values in {"variants": variants, "flips": flips}.items()
+    }
+    return pa.record_batch({"bucket": buckets[order[borders[:-1]]].astype(np.int64), **blocks})

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from millrace.llm import simhash
 from millrace.llm.simhash import (
     drop_near_duplicates,
     fingerprint,
@@ -67,6 +68,18 @@ def test_links_connect_exactly_what_comparing_all_pairs_does(spark, radius):
     assert components(nodes, links) == components(nodes, close_pairs(nodes, radius))
 
 
+@pytest.mark.parametrize("bucket_size", [64, 5_000])
+def test_links_do_not_depend_on_the_number_of_buckets(spark, monkeypatch, bucket_size):
+    draw = random.Random(0)
+    centres = [draw.getrandbits(64) for _ in range(10)]
+    nodes = {signed(each ^ 7 << draw.randrange(5)) for each in centres for _ in range(6)}
+    fingerprints = table_of(spark, "fingerprint long", zip(nodes | set(map(signed, centres))))
+    in_one_bucket = rows_of(link_fingerprints(fingerprints, 3))
+    assert len(in_one_bucket) >= len(nodes)
+    monkeypatch.setattr(simhash, "_VARIANTS_PER_BUCKET", bucket_size)
+    assert_rows(link_fingerprints(fingerprints, 3), in_one_bucket)
+
+
 def test_groups_are_named_after_their_smallest_id(spark, rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     distinct = {each for _, each in prints}
