Shuffle fingerprints instead of their variants in simhash_groups

Symptom: simhash_groups (op3) shuffled 2.26 times its input, about 5 kB for each distinct fingerprint; drop_near_duplicates shares that code.
Evidence: On 0.51 GB of documents, one stage wrote 1141 of the 1152 MB: it sent all variants of every fingerprint, 561 on average, to hashed buckets.
Fix: Buckets are numbered by parities of a variant's bits, so a fingerprint is sent as a plain row to the few buckets that hold its variants, and each bucket makes and matches them itself, in portions if near copies overfill it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 358 -> 433 s, shuffle 1.68 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 67 -> 69 MB; at 6 GB of input CPU 2306 -> 1980 s, shuffle 18.98 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 135 -> 84 MB; with hot keys, at 0.6 GB of input CPU 388 -> 321 s, shuffle 1.30 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 67 -> 69 MB.

@@ -1,13 +1,16 @@
 """Near-duplicate documents by SimHash (Charikar, STOC 2002) and meet-in-the-middle ball hashing.
 
 Two fingerprints within some radius of each other have a variant half way between them. So every
-distinct fingerprint emits all its variants within half the radius, the variants are shuffled, and
-fingerprints that emitted the same one are linked. Only a fixed number of fingerprints can emit any
-one variant, so no group of copies or near copies can overload a task.
+distinct fingerprint emits all its variants within half the radius, and fingerprints that emitted
+the same one are linked. Only a fixed number of fingerprints can emit any one variant, so no group
+of copies or near copies is ever compared each to each.
+
+Equal variants meet in a bucket. A fingerprint's many variants lie in a few buckets, so it is the
+fingerprint that is shuffled to those, and each bucket makes its own variants.
 """
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,6 @@ from xxhash import xxh64_intdigest
 from millrace.llm.batches import (
     ASCII_LOWER,
     NOT_SPACE,
-    as_binary,
     as_lists,
     borders_of,
     bucket_of,
@@ -42,6 +44,7 @@ from millrace.sources.scratch import materialize
 
 _SEED = 42
 _VARIANTS_PER_BUCKET = 2**20
+_ROWS_PER_TASK = 2**19
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -103,29 +106,20 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     of their number, not each to each.
     """
     ball = _Ball(max_distance)
-    n_buckets = int(fingerprints.count() * ball.mean_size) // _VARIANTS_PER_BUCKET + 1
-    if n_buckets > n_shuffle_tasks(fingerprints):
-        # All tasks would wait for the few that got one bucket more.
-        n_buckets += -n_buckets % n_shuffle_tasks(fingerprints)
-    step = max(1, int(2 * _VARIANTS_PER_BUCKET / ball.mean_size))
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            centres = batch["fingerprint"].to_numpy().view(np.uint64)
-            for start in range(0, len(centres), step):
-                yield _pack(*ball.variants(centres[start : start + step]), n_buckets)
-
-    def meet(blocks: pa.Table) -> pa.Table:
-        variants = np.frombuffer(b"".join(blocks["variants"].to_pylist()), np.uint64)
-        flips = np.frombuffer(b"".join(blocks["flips"].to_pylist()), ball.flip_type)
-        node, other = ball.links(variants, flips).view(np.int64).T
-        return pa.table({"node": node, "other": other})
-
-    # The fingerprints are far smaller than their variants, so their files make too few tasks.
-    n_tasks = min(n_buckets // 4 + 1, n_shuffle_tasks(fingerprints))
-    spread = fingerprints.select("fingerprint").repartition(n_tasks)
-    blocks = spread.mapInArrow(emit, "bucket long, variants binary, flips binary")
-    pairs = evenly_grouped(blocks, "bucket").applyInArrow(meet, "node long, other long").distinct()
+    n_fingerprints = fingerprints.count()
+    buckets = _Buckets(ball, n_fingerprints, _VARIANTS_PER_BUCKET)
+
+    def meet(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres = np.concatenate([batch["fingerprint"].to_numpy() for batch in batches])
+        for variants, flips in buckets.portions(key[0].as_py(), centres.view(np.uint64)):
+            node, other = ball.links(variants, flips).view(np.int64).T
+            yield pa.record_batch({"node": node, "other": other})
+
+    # Each fingerprint is sent to several buckets, so their files make too few tasks.
+    n_sent = n_fingerprints * len(buckets.flips_by_step)
+    n_tasks = min(n_sent // _ROWS_PER_TASK + 1, n_shuffle_tasks(fingerprints))
+    sent = buckets.reached_by(fingerprints.select("fingerprint").repartition(n_tasks))
+    pairs = evenly_grouped(sent, "bucket").applyInArrow(meet, "node long, other long").distinct()
     return pairs.where(F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_distance)
 
 
@@ -196,10 +190,10 @@ class _Ball:
         self.mean_size = len(inner) + len(outer) / 2
         self.flip_type = np.min_scalar_type(len(self.masks))
 
-    def variants(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The variants of fingerprints, and the number of the flip that made each."""
+    def variants(self, centres: np.ndarray, flips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The variants that some of the flips make of fingerprints, and the flip that made each."""
         odd = centres[np.bitwise_count(centres) % 2 == 1]
-        inner, outer = np.split(np.arange(len(self.masks), dtype=self.flip_type), [self.n_inner])
+        inner, outer = flips[flips < self.n_inner], flips[flips >= self.n_inner]
         variants = np.append(centres[:, None] ^ self.masks[inner], odd[:, None] ^ self.masks[outer])
         return variants, np.append(np.tile(inner, len(centres)), np.tile(outer, len(odd)))
 
@@ -219,13 +213,67 @@ class _Ball:
         return np.unique(np.sort(pairs, axis=1), axis=0)
 
 
-def _pack(variants: np.ndarray, flips: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row for the variants of each bucket, as a row for each would triple the shuffle."""
-    buckets = bucket_of(variants, n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    borders = np.append(np.flatnonzero(changes(buckets[order])), len(order))
-    blocks = {
-        name: as_binary(values[order].view(np.uint8), borders * values.itemsize).cast(pa.binary())
-        for name, values in {"variants": variants, "flips": flips}.items()
-    }
-    return pa.record_batch({"bucket": buckets[order[borders[:-1]]].astype(np.int64), **blocks})
+class _Buckets:
+    """Buckets of at most ``size`` variants on average, of which a fingerprint reaches only a few.
+
+    The word is cut into fields, and a bucket's number has one bit for the parity of each. A flip
+    therefore changes the same bits of that number, its step, whatever the fingerprint, and all
+    flips within the same fields share a step. Parities spread evenly even where single bits do not.
+    """
+
+    def __init__(self, ball: _Ball, n_fingerprints: int, size: int):
+        self.ball, self.size = ball, size
+        n_fields = (int(n_fingerprints * ball.mean_size) // size).bit_length() + 1
+        borders = [64 * n // n_fields for n in range(n_fields + 1)]
+        fields = np.array([2**end - 2**start for start, end in pairwise(borders)], np.uint64)
+        # With every field, a bucket would hold variants of one parity, and one is far commoner.
+        self.fields = np.delete(fields, n_fields // 2)
+        steps = self._numbers(ball.masks)
+        flips = np.arange(len(steps), dtype=ball.flip_type)
+        self.flips_by_step = {step: flips[steps == step] for step in np.unique(steps).tolist()}
+        self.inner_steps = np.unique(steps[: ball.n_inner]).tolist()
+
+    def reached_by(self, fingerprints: DataFrame) -> DataFrame:
+        """Each ``fingerprint``, once for every ``bucket`` in which it has variants."""
+        centre, own = F.col("fingerprint"), F.lit(0)
+        for field in self.fields.view(np.int64).tolist():
+            own = 2 * own + F.bit_count(centre.bitwiseAND(field)) % 2
+        is_odd = F.bit_count(centre) % 2 == 1
+        steps = F.when(is_odd, F.lit(list(self.flips_by_step))).otherwise(F.lit(self.inner_steps))
+        stepped = fingerprints.withColumn("own", own).withColumn("step", F.explode(steps))
+        return stepped.select(F.col("own").bitwiseXOR(F.col("step")).alias("bucket"), centre)
+
+    def portions(self, bucket: int, centres: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The variants that fingerprints have in a bucket, with their flips, equal ones together.
+
+        A dense group of near copies can overfill a bucket, which then comes in several portions.
+        """
+        n_variants = sum(len(variants) for variants, _ in self._variants(bucket, centres))
+        n_portions = n_variants // self.size + 1
+        for portion in range(n_portions):
+            yield self._portion(bucket, centres, portion, n_portions)
+
+    def _portion(
+        self, bucket: int, centres: np.ndarray, portion: int, n_portions: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        kept_variants, kept_flips = [], []
+        for variants, flips in self._variants(bucket, centres):
+            kept = bucket_of(variants, n_portions) == portion
+            kept_variants.append(variants[kept])
+            kept_flips.append(flips[kept])
+        return np.concatenate(kept_variants), np.concatenate(kept_flips)
+
+    def _variants(
+        self, bucket: int, centres: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        steps = self._numbers(centres) ^ bucket
+        for step, flips in self.flips_by_step.items():
+            senders, n_at_once = centres[steps == step], max(1, self.size // len(flips))
+            for start in range(0, len(senders), n_at_once):
+                yield self.ball.variants(senders[start : start + n_at_once], flips)
+
+    def _numbers(self, words: np.ndarray) -> np.ndarray:
+        numbers = np.zeros(len(words), np.int64)
+        for field in self.fields:
+            numbers = 2 * numbers + np.bitwise_count(words & field) % 2
+        return numbers

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -13,7 +14,7 @@ from millrace.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, with_odd_rows
-from tests.support import assert_maps, assert_rows, rows_of, table_of
+from tests.support import assert_maps, assert_rows, rows_of, shuffled_bytes, table_of
 
 
 def plain_fingerprint(text, size=3):
@@ -43,6 +44,16 @@ def close_pairs(nodes, radius):
     return [pair for pair in combinations(nodes, 2) if distance(*pair) <= radius]
 
 
+def portion_sizes(spark, nodes, size):
+    """For each bucket, the number of variants in each of its portions."""
+    buckets = simhash._Buckets(simhash._Ball(3), len(nodes), size)
+    sent = buckets.reached_by(table_of(spark, "fingerprint long", zip(nodes)))
+    return [
+        [len(flips) for _, flips in buckets.portions(bucket, np.array(centres).view(np.uint64))]
+        for bucket, centres in rows_of(sent.groupBy("bucket").agg(F.collect_list("fingerprint")))
+    ]
+
+
 @pytest.fixture(scope="module")
 def rows():
     originals = [prose(seed, 300) for seed in range(6)]
@@ -80,6 +91,39 @@ def test_links_do_not_depend_on_the_number_of_buckets(spark, monkeypatch, bucket
     assert_rows(link_fingerprints(fingerprints, 3), in_one_bucket)
 
 
+def test_fingerprints_are_shuffled_rather_than_their_variants(spark):
+    twins = spark.range(20_000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    links = link_fingerprints(twins, 3)
+    assert 8 < shuffled_bytes(links) / 20_000 < 300
+    assert links.count() == 10_000
+
+
+def test_variants_spread_evenly_although_bits_are_biased(spark):
+    draw = random.Random(0)
+    nodes = {signed(draw.getrandbits(64) & draw.getrandbits(64)) for _ in range(4_000)}
+    sizes = [sum(portions) for portions in portion_sizes(spark, nodes, 2**17)]
+    assert sum(sizes) == sum(1_057 if distance(node, 0) % 2 else 65 for node in nodes)
+    assert max(sizes) < 1.25 * sum(sizes) / len(sizes)
+
+
+def test_a_dense_group_is_linked_whole_in_portions_of_bounded_size(spark, monkeypatch):
+    nodes, size = range(256), 2_000
+    fullest = max(portion_sizes(spark, nodes, size), key=sum)
+    assert max(fullest) < 1.25 * size < sum(fullest) / 2
+
+    fingerprints = table_of(spark, "fingerprint long", zip(nodes))
+    in_one_portion = rows_of(link_fingerprints(fingerprints, 3))
+    assert components(nodes, in_one_portion)[0] == set(nodes)
+    monkeypatch.setattr(simhash, "_VARIANTS_PER_BUCKET", size)
+    assert_rows(link_fingerprints(fingerprints, 3), in_one_portion)
+
+
+def test_odd_rows_get_the_same_groups_from_many_buckets(spark, monkeypatch, rows):
+    in_one_bucket = rows_of(near_duplicate_groups(documents(spark, rows)))
+    monkeypatch.setattr(simhash, "_VARIANTS_PER_BUCKET", 500)
+    assert_rows(near_duplicate_groups(documents(spark, rows)), in_one_bucket)
+
+
 def test_groups_are_named_after_their_smallest_id(spark, rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     distinct = {each for _, each in prints}

@@ -177,6 +177,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and return the bytes that their plan's shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     # Hashing every column keeps the optimizer from dropping the steps that compute them.
