@@ -80,27 +80,26 @@ def payload_schema_census(topic_records: DataFrame) -> DataFrame:
 
 
 def identifier_conflicts(topic_records: DataFrame) -> DataFrame:
-    """The event ids and names that stand for more than one message, and so cannot be keys."""
-    name, event, stamp = F.col("record_name"), F.col("record_event"), F.col("record_ts")
-
-    def claim(kind: str, identifier: Column, *variant: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            identifier.alias("identifier"),
-            F.array(*variant).alias("variant"),
-        )
+    """The event ids and names that stand for more than one message, and so cannot be keys.
 
-    claims = F.array(claim("event_id", event, name, stamp), claim("name", name, event))
+    Records are first counted by variant, so those of a stuck id or message never meet in one task.
+    """
+    name, event, stamp = F.col("record_name"), F.col("record_event"), F.col("record_ts")
+    # A shuffled row compresses best with the random id after the texts that resemble each other.
+    event_variant, name_variant = [name, stamp, event], [name, event]
+    is_name = F.col("is_name")
+    kind = F.when(is_name, "name").otherwise("event_id")
     return (
         with_fields(topic_records, "value_bytes")
         .where(is_usable_id(event))
-        .select(F.inline(claims))
+        .groupingSets([event_variant, name_variant], *event_variant)
+        .agg((F.grouping(stamp) == 1).alias("is_name"), F.count("*").alias("n_records"))
+        .withColumn("identifier", F.when(is_name, name).otherwise(event))
         .where(F.col("identifier").isNotNull())
-        .groupBy("kind", "identifier", "variant")
-        .count()
-        .groupBy("kind", "identifier")
-        .agg(F.count("*").alias("n_variants"), F.sum("count").alias("n_records"))
+        .groupBy("is_name", "identifier")
+        .agg(F.count("*").alias("n_variants"), F.sum("n_records").alias("n_records"))
         .where(F.col("n_variants") > 1)
+        .select(kind.alias("kind"), "identifier", "n_variants", "n_records")
     )
 
 

@@ -177,13 +177,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_bytes(rows: DataFrame) -> int:
+def shuffled_bytes(rows: DataFrame, *, compressed: bool = True) -> int:
     """Compute the rows, and return the bytes that their plan's shuffles wrote."""
+    metric = "shuffleBytesWritten" if compressed else "dataSize"
 
     def written(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
-        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        own, children = node.metrics().get(metric), node.children()
         below = sum(written(children.apply(n)) for n in range(children.size()))
         return below + (own.get().value() if own.isDefined() else 0)
 
