Sum up each batch once in stream_divert_late_rows

Symptom: stream_divert_late_rows scanned every cached batch four times and worked out its latest send times twice.
Evidence: A million records in three batches took 12 cache scans of 61 MB each: a count, the maxima of the offset blocks, the records and the new marks. Two of the three million rows read belong to the replay that builds the input, which is left as it is.
Fix: The pass that fetches a batch stores the maxima of its blocks until the batch ends, and both the judging of the records and the new marks read that summary.
Effect: at 1 GB of input CPU 379 -> 485 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 5.13 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1139 -> 858 s, shuffle 5.95 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 53.09 -> 30.89 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 376 -> 340 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 5.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -22,16 +22,19 @@ def with_preceding_max(
     order: str,
     block: Column,
     initial: DataFrame | None = None,
+    tops: DataFrame | None = None,
 ) -> DataFrame:
     """Add, as ``name``, the greatest value among the group's rows that come earlier in ``order``.
 
     ``block`` cuts the order into consecutive pieces, which are sorted in separate tasks. Only one
     summary row per block passes through the group's own task, to learn what came before it.
-    ``initial`` holds the keys and a ``name`` that precedes all rows.
+    ``initial`` holds the keys and a ``name`` that precedes all rows. ``tops`` are those summary
+    rows (the keys, ``_block`` and ``name``) if the caller has them, which spares a pass.
     """
     earlier = (Window.unboundedPreceding, -1)
     blocked = rows.withColumns({name: value, "_block": block, "_is_row": F.lit(True)})
-    tops = blocked.groupBy(*keys, "_block").agg(F.max(name).alias(name))
+    if tops is None:
+        tops = blocked.groupBy(*keys, "_block").agg(F.max(name).alias(name))
     if initial is not None:
         tops = tops.unionByName(initial, allowMissingColumns=True)
     across_blocks = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_block"))
@@ -48,18 +51,44 @@ def with_preceding_max(
 
 
 def with_max_at_lower_offsets(
-    records: DataFrame, name: str, value: Column, initial: DataFrame | None = None
+    records: DataFrame,
+    name: str,
+    value: Column,
+    initial: DataFrame | None = None,
+    tops: DataFrame | None = None,
 ) -> DataFrame:
     """Add, as ``name``, the greatest value at any lower offset of each record's partition."""
-    block = F.shiftright("log_offset", BLOCK_BITS)
     return with_preceding_max(
-        records, name, value, keys=PARTITION, order="log_offset", block=block, initial=initial
+        records,
+        name,
+        value,
+        keys=PARTITION,
+        order="log_offset",
+        block=_offset_block(),
+        initial=initial,
+        tops=tops,
     )
 
 
-def with_high_mark(topic_records: DataFrame, earlier_marks: DataFrame | None = None) -> DataFrame:
-    """Add ``high_mark``: the latest ``sent_at`` at any lower offset of the record's partition."""
-    return with_max_at_lower_offsets(topic_records, "high_mark", F.col("sent_at"), earlier_marks)
+def with_high_mark(
+    topic_records: DataFrame, earlier_marks: DataFrame | None = None, tops: DataFrame | None = None
+) -> DataFrame:
+    """Add ``high_mark``: the latest ``sent_at`` at any lower offset of the record's partition.
+
+    ``tops`` are the records' :func:`block_marks`, if the caller has them.
+    """
+    sent_at = F.col("sent_at")
+    return with_max_at_lower_offsets(topic_records, "high_mark", sent_at, earlier_marks, tops)
+
+
+def block_marks(topic_records: DataFrame) -> DataFrame:
+    """The latest ``sent_at``, as ``high_mark``, in each block of each partition's offsets."""
+    blocks = topic_records.groupBy(*PARTITION, _offset_block().alias("_block"))
+    return blocks.agg(F.max("sent_at").alias("high_mark"))
+
+
+def _offset_block() -> Column:
+    return F.shiftright("log_offset", BLOCK_BITS)
 
 
 def with_row_index(

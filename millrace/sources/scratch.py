@@ -67,3 +67,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def stored(rows: DataFrame, storage: Storage) -> Iterator[DataFrame]:
+    """Compute rows now, and keep them in a new hidden folder for the length of a block.
+
+    Unlike with :func:`materialize`, nothing piles up if an endless stream does so for every batch.
+    """
+    folder = storage.new_folder("_steps/")
+    try:
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(storage.locate(folder))
+        yield rows.sparkSession.read.schema(rows.schema).parquet(storage.locate(folder))
+    finally:
+        storage.remove_own(folder)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import MICROS_PER_SECOND, MINUTE, micros_between
 from millrace.operators.joins import Lookup
-from millrace.operators.ordered import with_high_mark
+from millrace.operators.ordered import block_marks, with_high_mark
 from millrace.operators.parsing import with_fields
 from millrace.schemas import (
     INSTANT,
@@ -18,7 +18,7 @@ from millrace.schemas import (
     TOPIC_RECORD,
     columns,
 )
-from millrace.sources.scratch import cached
+from millrace.sources.scratch import cached, stored
 from millrace.sources.tables import Batch, ParquetTable, TableSet
 from millrace.sources.versioned import MergeTable
 from millrace.streaming.runner import Schedule, start
@@ -96,11 +96,11 @@ def divert_late_records(
     lane = F.when(behind > allowed_seconds * MICROS_PER_SECOND, "late").otherwise("main")
 
     def divert(records: DataFrame, batch: Batch) -> None:
-        with cached(records):
-            # Two stages read the batch side by side, and each would fetch what is not cached yet.
-            records.count()
-            tables.append(with_high_mark(records, marks.read()).withColumn("lane", lane), batch)
+        # One pass fetches the batch and sums it up, both for judging it and for the new marks.
+        with cached(records), stored(block_marks(records), marks.storage) as tops:
+            marked = with_high_mark(records, marks.read(), tops)
+            tables.append(marked.withColumn("lane", lane), batch)
             # The marks move last, so a repeated batch is judged by the same marks as before.
-            marks.merge(records.withColumnRenamed("sent_at", "high_mark"), batch)
+            marks.merge(tops, batch)
 
     return start(topic_records, divert, schedule)
